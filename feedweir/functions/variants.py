@@ -1,0 +1,17 @@
+"""Typed access to JSON values, where ``0`` and ``"0"`` differ and so do null and absent."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def members(value: Column, *names: str) -> Column:
+    """The named members of an object as a struct of variants; null if it is not an object.
+
+    An absent member is SQL null, while a member that is JSON ``null`` is a variant.
+    """
+    return value.try_cast(f"struct<{', '.join(f'{name}: variant' for name in names)}>")
+
+
+def json_string(value: Column) -> Column:
+    """The text of a JSON string; null for any other value."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
