@@ -30,12 +30,19 @@ def date_from_text(text: Column) -> Column:
     return F.when(F.unix_date(day).between(_FIRST_SECOND // DAY, _END_SECOND // DAY - 1), day)
 
 
+def _usual_nanos(text: Column) -> Column:
+    """Text of the usual length as an integer, which is several times faster than as a double."""
+    return F.when((F.octet_length(text) == 19) & text.startswith("1"), text.try_cast("bigint"))
+
+
 def timestamp_from_nanos(nanos: Column) -> Column:
     """The instant that a decimal number of epoch nanoseconds names; null for other text.
 
     The arithmetic is in doubles, so about the last 128 ns of a day count as the next day.
     """
-    seconds = parse_as(nanos.cast("string"), rf"\s*{DECIMAL}\s*", "double") / 1e9
+    text = nanos.cast("string")
+    any_number = parse_as(text, rf"\s*{DECIMAL}\s*", "double")
+    seconds = F.coalesce(_usual_nanos(text).cast("double"), any_number) / 1e9
     return F.when((seconds >= _FIRST_SECOND) & (seconds < _END_SECOND), seconds.cast("timestamp"))
 
 
@@ -72,11 +79,12 @@ def exact_timestamp(text: Column) -> Column:
     return F.when(matches(text, rf"{_ISO_DATE} \d\d:\d\d:\d\d"), in_utc)
 
 
-def is_exact_nanos(text: Column) -> Column:
-    """Whether the text is plausible epoch nanoseconds: 19 digits, from 2001 to 2033."""
-    return matches(text, r"1\d{18}")
+def exact_nanos(text: Column) -> Column:
+    """The integer if the text is plausible epoch nanoseconds: 19 digits, from 2001 to 2033."""
+    nanos = _usual_nanos(text)
+    return F.when(nanos >= 10**18, nanos)
 
 
-def exact_nanos_second(text: Column) -> Column:
-    """The whole second of text for which ``is_exact_nanos`` holds, never rounded up."""
-    return F.timestamp_seconds(F.substring(text, 1, 10).try_cast("bigint"))
+def second_of_nanos(nanos: Column) -> Column:
+    """The whole second in which integer epoch nanoseconds lie, never rounded up."""
+    return F.timestamp_seconds(F.call_function("div", nanos, F.lit(10**9)))

@@ -1,12 +1,16 @@
 """Correct low-cost sensors, against one another and against the official stations."""
 
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.feeds import POLLUTION, SENSOR
 from feedweir.functions.times import HOUR, slot
 from feedweir.operators.readings import device_readings, exactly_timed
-from feedweir.operators.relational import join_skewed
+from feedweir.operators.relational import by_group_size, join_skewed
 from feedweir.scratch import materialize
 
 SENSOR_KEY = ["city", "sensor_id"]
@@ -24,13 +28,28 @@ def _sensor_hours(sensors: DataFrame) -> DataFrame:
     return readings.groupBy(*SENSOR_KEY, "hour").agg(F.avg("pm25").alias("observed"))
 
 
-def sensor_biases(sensors: DataFrame, sweeps: int = 10) -> DataFrame:
-    """Each sensor's constant offset from the other sensors of its city.
+def _biases_by_city(observations: DataFrame, sweeps: int) -> DataFrame:
+    """All sweeps of a city inside one task, since no city depends on another."""
 
-    Sensors report at different hours, so their plain means can't be compared. This fits
-    ``observed = level of the city's hour + bias of the sensor`` by alternating between the two.
-    """
-    observations = materialize(_sensor_hours(sensors), "sensor-hours")
+    def solve(city: pa.Table) -> pa.Table:
+        observed = city["observed"].to_numpy()
+        ids, sensor = np.unique(city["sensor_id"].to_numpy(), return_inverse=True)
+        _, hour = np.unique(city["hour"].to_numpy(), return_inverse=True)
+        hours_of_sensor, sensors_of_hour = np.bincount(sensor), np.bincount(hour)
+        bias = np.zeros(len(ids))
+        for _ in range(sweeps):
+            level = np.bincount(hour, observed - bias[sensor]) / sensors_of_hour
+            bias = np.bincount(sensor, observed - level[hour]) / hours_of_sensor
+        name = city["city"][: len(ids)]
+        return pa.table({"city": name, "sensor_id": ids, "hours": hours_of_sensor, "bias": bias})
+
+    schema = "city string, sensor_id bigint, hours bigint, bias double"
+    return observations.groupBy("city").applyInArrow(solve, schema)
+
+
+def _biases_by_joins(observations: DataFrame, sweeps: int) -> DataFrame:
+    """Each sweep as joins and aggregates, for cities that are too large for one task."""
+    observations = materialize(observations, "large-cities")
     observed = F.col("observed")
     biased = observations.withColumn("bias", F.lit(0.0))
     for _ in range(sweeps):
@@ -40,10 +59,29 @@ def sensor_biases(sensors: DataFrame, sweeps: int = 10) -> DataFrame:
             .groupBy(*SENSOR_KEY)
             .agg(F.count("*").alias("hours"), F.avg(observed - F.col("level")).alias("bias"))
         )
+        biases = materialize(biases, "biases")
         biased = join_skewed(observations, biases, SENSOR_KEY)
     return biases
 
 
+def sensor_biases(
+    sensors: DataFrame, sweeps: int = 10, max_city_hours: int = 2_000_000
+) -> DataFrame:
+    """Each sensor's constant offset from the other sensors of its city.
+
+    Sensors report at different hours, so their plain means can't be compared. This fits
+    ``observed = level of the city's hour + bias of the sensor`` by alternating between the two.
+    A task takes a city of up to ``max_city_hours`` sensor hours, by default about 100 MB.
+    """
+    return by_group_size(
+        materialize(_sensor_hours(sensors), "sensor-hours"),
+        ["city"],
+        partial(_biases_by_city, sweeps=sweeps),
+        partial(_biases_by_joins, sweeps=sweeps),
+        max_city_hours,
+    )
+
+
 def calibration_lines(
     sensors: DataFrame, pollution: DataFrame, max_pm25: float = 150.0, min_hours: int = 10
 ) -> DataFrame:

@@ -83,11 +83,12 @@ def cluster_days(pollution: DataFrame, clusters: int = 5, seed: int = 7) -> Data
     ]
     readings = device_readings(pollution, POLLUTION, "pm25")
     days = readings.groupBy("station_id", date_from_timestamp(at).alias("date")).agg(*means)
-    days, count = materialize_measuring(days.dropna(), "station-days", F.count("*"))
-    if not count:
+    profile = F.array(*DAY_QUARTERS)
+    days, differ = materialize_measuring(days.dropna(), "days", F.min(profile) != F.max(profile))
+    if not differ:
         return days.withColumn("cluster", F.lit(0))
 
-    points = days.withColumn("features", array_to_vector(F.array(*DAY_QUARTERS)))
+    points = days.withColumn("features", array_to_vector(profile))
     # The centres have settled once they move by less than the 0.1 µg/m³ that stations resolve.
     model = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.1, predictionCol="cluster").fit(points)
     return model.transform(points).drop("features")

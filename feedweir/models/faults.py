@@ -128,4 +128,4 @@ def maintenance_ranking(sensors: DataFrame, pollution: DataFrame, weather: DataF
         .drop("days", "city_days")
     )
     order = [F.desc("score"), *SENSOR_KEY]
-    return number_rows(range_blocks(materialize(scored, "scores"), *order), [], order, "rank")
+    return number_rows(range_blocks(scored, *order), [], order, "rank")

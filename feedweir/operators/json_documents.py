@@ -10,6 +10,13 @@ from feedweir.operators.relational import with_computed
 _FOREIGN_NUMBERS = {"INF": r"I\u004eF", "+Infinity": r"+I\u006efinity"}
 
 
+def _parse_with_nan(text: Column) -> Column:
+    """A parser that is half as fast as ``try_parse_json``, but knows NaN and the infinities."""
+    for spelling, escaped in _FOREIGN_NUMBERS.items():
+        text = F.replace(text, F.lit(spelling), F.lit(escaped))
+    return F.from_json(text, "array<variant>", {"allowSingleQuotes": "false"})
+
+
 def with_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
     """Add the text as a variant if it is exactly one JSON value, else null.
 
@@ -19,11 +26,11 @@ def with_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = F.xxhash64(text)
-    for spelling, escaped in _FOREIGN_NUMBERS.items():
-        text = F.replace(text, F.lit(spelling), F.lit(escaped))
     sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    parsed = F.from_json(sealed, "array<variant>", {"allowSingleQuotes": "false"})
-
+    parsed = F.coalesce(
+        F.try_parse_json(sealed).try_cast("array<variant>"),
+        F.when(text.rlike("NaN|Infinity"), _parse_with_nan(sealed)),
+    )
     pair = F.col(name)
     whole = (F.size(pair) == 2) & (F.get(pair, 1).try_cast("bigint") == seal)
     return with_computed(rows, name, parsed).withColumn(name, F.when(whole, F.get(pair, 0)))

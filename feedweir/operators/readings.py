@@ -10,9 +10,9 @@ from feedweir.functions.numbers import is_usable
 from feedweir.functions.times import (
     date_from_text,
     date_from_timestamp,
-    exact_nanos_second,
+    exact_nanos,
     exact_timestamp,
-    is_exact_nanos,
+    second_of_nanos,
     timestamp_from_nanos,
 )
 from feedweir.operators.relational import union_all, with_computed
@@ -66,11 +66,14 @@ def stack_feeds(frames: Mapping[Feed, DataFrame]) -> DataFrame:
 
 
 def exactly_timed(lines: DataFrame, feed: Feed) -> DataFrame:
-    """The lines with a complete, well-formed time, added as ``reading_time`` in whole seconds."""
+    """The lines with a complete, well-formed time, added as ``reading_time`` in whole seconds.
+
+    Sensor lines also get their exact ``nanos``.
+    """
     time = F.col(feed.time)
     if feed.counts_nanos:
-        timed = lines.where(is_exact_nanos(time))
-        return timed.withColumn("reading_time", exact_nanos_second(time))
+        timed = with_computed(lines, "nanos", exact_nanos(time)).where(F.isnotnull("nanos"))
+        return timed.withColumn("reading_time", second_of_nanos(F.col("nanos")))
     timed = with_computed(lines, "reading_time", exact_timestamp(time))
     return timed.where(F.col("reading_time").isNotNull())
 

@@ -1,11 +1,16 @@
 """Small relational building blocks that stay balanced when one key holds much of the data."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedweir.scratch import materialize_measuring
+
+# The most rows of one key that a single task is given; they take it about a second to sort.
+MAX_GROUP_ROWS = 250_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null."""
@@ -18,7 +23,7 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     Spark pushes a filter below a projection by repeating the projected expression at every place
     where the filter names it. It doesn't push one below a generator, so this evaluates it once.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
 def latest_per_key(
@@ -47,3 +52,23 @@ def join_skewed(
     """
     rows.sparkSession.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
     return rows.join(lookup.hint("rebalance"), list(keys), how)
+
+
+def by_group_size(
+    rows: DataFrame,
+    keys: Sequence[str],
+    small: Callable[[DataFrame], DataFrame],
+    large: Callable[[DataFrame], DataFrame],
+    limit: int = MAX_GROUP_ROWS,
+) -> DataFrame:
+    """Apply ``small`` to the keys with at most ``limit`` rows, and ``large`` to the others.
+
+    Both must compute the same thing. ``small`` may handle a key inside one task, which usually
+    takes a single shuffle, so only the hot keys pay for a method that spreads them out.
+    """
+    hot = rows.groupBy(*keys).count().where(F.col("count") > limit).dropna().select(*keys)
+    hot, hot_keys = materialize_measuring(hot, "hot-keys", F.count("*"))
+    if not hot_keys:
+        return small(rows)
+    cold_part = small(join_skewed(rows, hot, keys, "left_anti"))
+    return cold_part.unionByName(large(join_skewed(rows, hot, keys, "left_semi")))

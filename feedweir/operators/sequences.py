@@ -6,21 +6,22 @@ column. Windows run inside a block, and only a summary of each block meets the o
 
 from collections.abc import Callable, Sequence
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from feedweir.functions.times import slot
 from feedweir.operators.relational import union_all
 from feedweir.scratch import materialize
-from feedweir.session import task_count
 
+# Gets the order values of two neighbouring rows, and says whether one run may hold both.
+Adjoins = Callable[[Column, Column], Column]
 
-def _so_far(window):
+
+def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _before(window):
+def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
@@ -30,14 +31,6 @@ def range_blocks(rows: DataFrame, *order: Column | str) -> DataFrame:
     return materialize(blocks, "blocks")
 
 
-def quantile_blocks(rows: DataFrame, order: str, blocks: int | None = None) -> DataFrame:
-    """Add equally filled blocks of a numeric column without nulls, by one scan of that column."""
-    blocks = blocks or 4 * task_count(rows.sparkSession)
-    cuts = rows.approxQuantile(order, [n / blocks for n in range(1, blocks)], 0.25 / blocks)
-    splits = [float("-inf"), *sorted(set(cuts) or {0.0}), float("inf")]
-    return Bucketizer(splits=splits, inputCol=order, outputCol="block").transform(rows)
-
-
 def number_rows(
     blocks: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str
 ) -> DataFrame:
@@ -50,58 +43,76 @@ def number_rows(
     return numbered.withColumn(name, F.col("offset") + F.col(name)).drop("block", "offset")
 
 
-def collapse_runs(
-    blocks: DataFrame,
+def _merge_neighbours(
+    parts: DataFrame,
+    group: Sequence[str],
+    state: str,
+    adjoins: Adjoins | None,
+    peaks: Sequence[str],
+) -> DataFrame:
+    """Merge a group's consecutive parts of runs, and number the merged ones as ``run``."""
+    window = Window.partitionBy(*group).orderBy("first")
+    before, first = F.col("before"), F.col("first")
+    # A part that already knows what follows it has been closed inside its block.
+    continues = before["following"].isNull() & before[state].eqNullSafe(F.col(state))
+    if adjoins:
+        continues &= adjoins(before["last"], first)
+    starts_run = before.isNull() | ~continues
+    neighbours = {
+        "before": F.lag(F.struct(state, "last", "following")).over(window),
+        "following": F.coalesce("following", F.lead(first).over(window)),
+    }
+    return (
+        parts.withColumns(neighbours)
+        .withColumn("run", F.sum(starts_run.cast("int")).over(_so_far(window)))
+        .groupBy(*group, "run")
+        .agg(
+            F.first(state).alias(state),
+            F.min(first).alias("first"),
+            F.max("last").alias("last"),
+            F.sum("length").alias("length"),
+            F.max_by("following", "last").alias("following"),
+            *(F.max(name).alias(name) for name in peaks),
+        )
+    )
+
+
+def runs(
+    rows: DataFrame,
     keys: Sequence[str],
     order: str,
     state: str,
-    adjoins: Callable[[Column, Column], Column] | None = None,
+    adjoins: Adjoins | None = None,
     peaks: Sequence[str] = (),
 ) -> DataFrame:
     """One row per longest run of a key's consecutive rows with the same ``state``.
 
-    ``adjoins`` gets the ``order`` values of two neighbours and may end a run between them. A run
-    has its ``first`` and ``last`` order value, its ``length``, the greatest of each of ``peaks``,
-    the ``block`` in which it starts and the order value ``following`` it.
+    ``order`` is unique within a key. A run has its number ``run``, its ``first`` and ``last`` order
+    value, the one ``following`` it, its ``length`` and the greatest of each of ``peaks``. Each key
+    is sorted in one task, so this is for keys of bounded size; see ``runs_in_blocks``.
     """
-
-    def collapse(parts: DataFrame, scope: str, neighbours: Callable[[Column], Column]) -> DataFrame:
-        window = Window.partitionBy(*keys, scope).orderBy("first")
-        before = F.col("before")
-        continues = neighbours(before) & before[state].eqNullSafe(F.col(state))
-        if adjoins:
-            continues &= adjoins(before["last"], F.col("first"))
-        starts_run = ~F.coalesce(continues, F.lit(False))
-        return (
-            parts.withColumns(
-                {
-                    "before": F.lag(F.struct(state, "last", "block")).over(window),
-                    "following": F.coalesce("following", F.lead("first").over(window)),
-                }
-            )
-            .withColumn("run", F.sum(starts_run.cast("int")).over(_so_far(window)))
-            .groupBy(*keys, scope, "run")
-            .agg(
-                F.first(state).alias(state),
-                F.min("first").alias("first"),
-                F.max("last").alias("last"),
-                F.sum("length").alias("length"),
-                F.max_by("following", "last").alias("following"),
-                *([F.min("block").alias("block")] if scope != "block" else []),
-                *(F.max(name).alias(name) for name in peaks),
-            )
-        )
-
     at = F.col(order)
-    singles = blocks.withColumns(
-        {"first": at, "last": at, "length": F.lit(1), "following": F.lit(None)}
+    singles = rows.withColumns(
+        {"first": at, "last": at, "length": F.lit(1), "following": F.when(F.lit(False), at)}
     )
-    in_block = collapse(singles, "block", lambda before: before.isNotNull())
-    # Only a block's first and last run can go on in another block. Those of a key are merged in
-    # one group, while the inner runs stay with their block.
+    return _merge_neighbours(singles, keys, state, adjoins, peaks)
+
+
+def runs_in_blocks(
+    blocks: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    state: str,
+    adjoins: Adjoins | None = None,
+    peaks: Sequence[str] = (),
+) -> DataFrame:
+    """``runs`` for keys of any size. In place of its number, a run has its last ``block``."""
+    parts = runs(blocks, [*keys, "block"], order, state, adjoins, peaks)
+    # Only a block's first and last run can go on in another block. Those of a key meet in one
+    # group, while the inner runs stay with their block.
     is_inner = (F.col("run") > 1) & F.col("following").isNotNull()
-    grouped = in_block.withColumn("inner_block", F.when(is_inner, F.col("block")))
-    merged = collapse(grouped, "inner_block", lambda before: before["block"] != F.col("block"))
+    parts = parts.withColumn("inner_block", F.when(is_inner, F.col("block")))
+    merged = _merge_neighbours(parts, [*keys, "inner_block"], state, adjoins, [*peaks, "block"])
     return merged.drop("inner_block", "run")
 
 

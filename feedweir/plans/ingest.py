@@ -15,7 +15,7 @@ from feedweir.operators.csv_files import bind_by_name, bind_by_position
 from feedweir.operators.readings import loadable, stack_feeds, with_date
 from feedweir.session import side_by_side
 from feedweir.sources.csv_tree import csv_infer_schema, csv_scan_recursive
-from feedweir.sources.dated_table import write_by_date
+from feedweir.sources.dated_table import Transform, rebalanced, write_by_date
 from feedweir.sources.object_store import ObjectStore
 from feedweir.sources.objects import SOURCE, csv_pieces, list_buckets, object_probe, succeeded
 
@@ -61,6 +61,7 @@ def ingest_csv(
     schema: StructType | str | None = None,
     mode: str = "append",
     check_headers: bool = True,
+    layout: Transform = rebalanced,
     **csv_options,
 ) -> IngestReport:
     """Load every CSV file below ``source``, dropping the lines that have no date.
@@ -76,7 +77,7 @@ def ingest_csv(
 
     def write():
         spark.sparkContext.setJobDescription(job_name)
-        return write_by_date(rows, target, mode)
+        return write_by_date(rows, target, mode, layout)
 
     counts, sample = side_by_side(spark, [write, lambda: rows.take(SAMPLE_ROWS)])
     report = IngestReport(job_name, feed, lines.schema, rows.schema, sample, *counts)

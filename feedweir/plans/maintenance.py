@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedweir.feeds import Feed
 from feedweir.functions.times import date_from_timestamp
@@ -55,22 +56,40 @@ def merge_corrections(lines: DataFrame, feed: Feed, target: str) -> DataFrame:
 
 
 def _date_sizes(table: DataFrame, moment: str) -> DataFrame:
-    files = table.groupBy("date", "_metadata.file_name").count()
+    files = table.groupBy("date", "_metadata.file_name", "_metadata.file_size").count()
     return files.groupBy("date").agg(
-        F.sum("count").alias(f"rows_{moment}"), F.count("*").alias(f"files_{moment}")
+        F.sum("count").alias(f"rows_{moment}"),
+        F.count("*").alias(f"files_{moment}"),
+        F.sum("file_size").alias(f"bytes_{moment}"),
     )
 
 
-def compact(spark: SparkSession, path: str, dates: Collection[date] | None = None) -> DataFrame:
-    """Store identical rows once and rewrite ``dates``, by default all, into few files.
+def compact(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    dates: Collection[date] | None = None,
+    file_bytes: int = 128 << 20,
+) -> DataFrame:
+    """Store identical rows once, and rewrite ``dates``, by default all, into few files.
 
-    This repairs a table that a repeated load has doubled. Returns each date's numbers of rows and
+    This repairs a table that a repeated load has doubled. A date gets as many files of
+    ``file_bytes`` as it fills, and never more than it had. Returns each date's numbers of rows and
     files before and after.
     """
     dates = set(stored_dates(spark, path) if dates is None else dates)
-    table = read_dated(spark, path, dates=dates)
+    table = read_dated(spark, path, schema, dates)
     before = materialize(_date_sizes(table, "before"), "sizes")
-    rewrite_dates(spark, path, table.schema, dates, lambda rows: rows.distinct())
+    files = F.least("files_before", F.ceil(F.col("bytes_before") / file_bytes))
+
+    def few_files(rows: DataFrame) -> DataFrame:
+        # One row per date, so the calendar bounds the broadcast.
+        per_date = F.broadcast(before.select("date", files.alias("_files")))
+        file_no = F.pmod(F.xxhash64(*rows.columns), F.col("_files"))
+        dealt = rows.join(per_date, "date", "left").repartition("date", file_no)
+        return dealt.select(*rows.columns)
+
+    rewrite_dates(spark, path, table.schema, dates, lambda rows: rows.distinct(), few_files)
     after = _date_sizes(read_dated(spark, path, table.schema, dates), "after")
     return before.join(after, "date").select(
         "date", "rows_before", "rows_after", "files_before", "files_after"

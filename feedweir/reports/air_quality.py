@@ -1,15 +1,22 @@
 """Fine dust and weather by station, sensor and city. Inputs are the feeds' lines or tables."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedweir.feeds import POLLUTION, SENSOR, WEATHER
 from feedweir.functions.numbers import is_usable, usable
-from feedweir.functions.times import DAY, HOUR, date_from_timestamp, hour_start, slot
+from feedweir.functions.times import (
+    DAY,
+    HOUR,
+    date_from_timestamp,
+    hour_start,
+    second_of_nanos,
+    slot,
+)
 from feedweir.operators.medians import exact_median
 from feedweir.operators.readings import device_readings, drop_undated, exactly_timed, with_date
-from feedweir.operators.relational import join_skewed, union_all
-from feedweir.operators.sequences import asof_join, collapse_runs, trailing_mean
+from feedweir.operators.relational import MAX_GROUP_ROWS, by_group_size, join_skewed, union_all
+from feedweir.operators.sequences import asof_join, runs_in_blocks, trailing_mean
 from feedweir.scratch import materialize
 
 ATTACHED_WEATHER = ["temperature", "wind_speed", "rain_mm"]
@@ -22,10 +29,8 @@ def _station_dust(pollution: DataFrame) -> DataFrame:
 
 
 def _sensor_dust(sensors: DataFrame) -> DataFrame:
-    """The distinct usable readings, their time as a number because that shuffles more cheaply."""
-    readings = device_readings(sensors, SENSOR, "pm25")
-    nanos = F.col("time_nano").try_cast("bigint").alias("nanos")
-    return readings.select("sensor_id", nanos, "pm25").distinct()
+    """The usable readings, with their time as a number because that shuffles more cheaply."""
+    return device_readings(sensors, SENSOR, "pm25").select("sensor_id", "nanos", "pm25")
 
 
 def weather_summary(table: DataFrame) -> DataFrame:
@@ -45,9 +50,10 @@ def weather_summary(table: DataFrame) -> DataFrame:
 
 def hourly_dust(sensors: DataFrame) -> DataFrame:
     """Each sensor's hourly statistics of fine dust; a resent reading counts once."""
-    hour = hour_start(F.timestamp_micros(F.expr("nanos div 1000"))).alias("hour_start")
+    hour = hour_start(second_of_nanos(F.col("nanos"))).alias("hour_start")
     return (
         _sensor_dust(sensors)
+        .distinct()
         .groupBy("sensor_id", hour)
         .agg(
             F.count("*").alias("readings"),
@@ -94,7 +100,7 @@ def dust_episodes(pollution: DataFrame, limit: float = 50.0, max_gap_hours: int
         {"high": F.col("pm25") > limit, "block": slot(F.col("reading_time"), DAY)}
     )
     max_gap = F.make_dt_interval(hours=F.lit(max_gap_hours))
-    runs = collapse_runs(
+    runs = runs_in_blocks(
         readings,
         ["station_id"],
         order="reading_time",
@@ -132,24 +138,46 @@ def silences(sensors: DataFrame, seconds: int = 2 * HOUR) -> DataFrame:
     )
 
 
-def dust_spikes(sensors: DataFrame, deviations: float = 10.0) -> DataFrame:
+def _distance() -> Column:
+    return F.abs(F.col("pm25") - F.col("median_pm25"))
+
+
+def _spread_by_sorting(sensors: DataFrame) -> DataFrame:
+    """Add each sensor's median and deviation in one shuffle, which also removes the repeats."""
+
+    def median(name: str) -> Column:
+        exact = F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {name})")
+        return exact.over(Window.partitionBy("sensor_id"))
+
+    readings = _sensor_dust(sensors).repartition("sensor_id").distinct()
+    centred = readings.withColumn("median_pm25", median("pm25")).withColumn("distance", _distance())
+    return centred.withColumn("deviation", median("distance"))
+
+
+def _spread_by_counting(sensors: DataFrame) -> DataFrame:
+    """The same for sensors whose readings are too many for one task."""
+    sensor = ["sensor_id"]
+    readings = materialize(_sensor_dust(sensors).distinct(), "readings")
+    medians = exact_median(readings, sensor, "pm25").withColumnRenamed("median", "median_pm25")
+    centred = join_skewed(readings, medians, sensor).withColumn("distance", _distance())
+    spreads = exact_median(centred, sensor, "distance").withColumnRenamed("median", "deviation")
+    return join_skewed(centred, spreads, sensor)
+
+
+def dust_spikes(
+    sensors: DataFrame, deviations: float = 10.0, max_group_rows: int = MAX_GROUP_ROWS
+) -> DataFrame:
     """The readings more than ``deviations`` median absolute deviations from their sensor's median.
 
     A sensor whose deviation is 0 is stuck, and says nothing about what is unusual.
     """
-    sensor = ["sensor_id"]
-    readings = materialize(_sensor_dust(sensors), "readings")
-    medians = exact_median(readings, sensor, "pm25").withColumnRenamed("median", "median_pm25")
-    distances = join_skewed(readings, medians, sensor).withColumn(
-        "distance", F.abs(F.col("pm25") - F.col("median_pm25"))
+    readings = by_group_size(
+        sensors, ["sensor_id"], _spread_by_sorting, _spread_by_counting, max_group_rows
     )
-    spreads = exact_median(distances, sensor, "distance").withColumnRenamed("median", "deviation")
+    deviation = F.col("deviation")
+    spikes = readings.where((deviation > 0) & (F.col("distance") > deviations * deviation))
     time_nano = F.col("nanos").cast("string").alias("time_nano")
-    return (
-        join_skewed(distances, spreads.where(F.col("deviation") > 0), sensor)
-        .where(F.col("distance") > deviations * F.col("deviation"))
-        .select("sensor_id", time_nano, "pm25", "median_pm25", "deviation")
-    )
+    return spikes.select("sensor_id", time_nano, "pm25", "median_pm25", "deviation")
 
 
 def _visitors(estimates: DataFrame) -> DataFrame:

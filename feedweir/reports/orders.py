@@ -14,7 +14,8 @@ from feedweir.operators.orders import (
     order_flag_big,
     validate_orders,
 )
-from feedweir.operators.sequences import collapse_runs, number_rows, quantile_blocks
+from feedweir.operators.relational import MAX_GROUP_ROWS, by_group_size
+from feedweir.operators.sequences import number_rows, range_blocks, runs, runs_in_blocks
 from feedweir.scratch import materialize
 
 
@@ -36,16 +37,24 @@ def daily_orders(requests: DataFrame, threshold: float = BIG_ORDER_THRESHOLD) ->
     )
 
 
-def amount_history(requests: DataFrame) -> DataFrame:
+def amount_history(requests: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """The successive amounts of each order, of which the orders table keeps only the last.
 
     Consecutive accepted requests with the same amount form one ``version``.
     """
-    orders = accepted(validate_orders(quantile_blocks(requests, "seq")))
-    versions = materialize(collapse_runs(orders, ["order_id"], "seq", "amount"), "versions")
-    return number_rows(versions, ["order_id"], ["first"], "version").select(
+    key = ["order_id"]
+
+    def versions(orders: DataFrame) -> DataFrame:
+        return runs(orders, key, "seq", "amount")
+
+    def versions_of_hot_ids(orders: DataFrame) -> DataFrame:
+        merged = runs_in_blocks(range_blocks(orders, *key, "seq"), key, "seq", "amount")
+        return number_rows(materialize(merged, "versions"), key, ["first"], "run")
+
+    puts = materialize(accepted(validate_orders(requests)).select(*key, "seq", "amount"), "orders")
+    return by_group_size(puts, key, versions, versions_of_hot_ids, max_group_rows).select(
         "order_id",
-        F.col("version").cast("int"),
+        F.col("run").cast("int").alias("version"),
         "amount",
         F.col("first").alias("first_seq"),
         F.col("length").alias("requests"),

@@ -11,6 +11,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column costs more than planning a small job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A stream runs the same few hundred generated classes in every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -14,6 +14,8 @@ from feedweir.scratch import materialize
 from feedweir.sources.folders import Folder
 from feedweir.sources.tables import empty_table
 
+Transform = Callable[[DataFrame], DataFrame]
+
 # Our write modes, as Spark's save mode and partition overwrite mode.
 WRITE_MODES = {
     "append": ("append", "static"),
@@ -27,16 +29,28 @@ class RowCounts(NamedTuple):
     rows_valid: int
 
 
-def write_by_date(rows: DataFrame, path: str, mode: str = "append") -> RowCounts:
+def rebalanced(rows: DataFrame) -> DataFrame:
+    """The usual layout: one file for a small date, while a large one is split over many tasks."""
+    return rows.hint("rebalance", "date")
+
+
+def unshuffled(rows: DataFrame) -> DataFrame:
+    """The layout for input whose splits each hold few dates, which is then written as it lies."""
+    return rows
+
+
+def write_by_date(
+    rows: DataFrame, path: str, mode: str = "append", layout: Transform = rebalanced
+) -> RowCounts:
     """Write the rows that have a date, and count the rows before and after that filter.
 
     ``overwrite`` replaces the whole table and ``replace_dates`` only the dates in ``rows``.
-    Rebalancing gives a small date one file and splits a large one over many tasks.
+    ``layout`` deals the rows out to the writing tasks, each of which makes a file per date.
     """
     save_mode, scope = WRITE_MODES[mode]
     # Counting in the writing stage keeps the numbers exact when lost map output is recomputed.
     counts = Observation()
-    dated = drop_undated(rows.hint("rebalance", "date").observe(counts, *audit_counts()))
+    dated = drop_undated(layout(rows).observe(counts, *audit_counts()))
     writer = dated.write.mode(save_mode).option("partitionOverwriteMode", scope)
     writer.partitionBy("date").parquet(path)
     return RowCounts(**counts.get)
@@ -60,7 +74,8 @@ def read_dated(
 ) -> DataFrame:
     """Read a table, or only some ``dates`` of it, in which case no other folder is even listed.
 
-    With a ``schema``, a table that doesn't exist yet reads as empty.
+    With a ``schema``, a table that doesn't exist yet reads as empty. Without one, the footers of
+    all files are read, so that a column that only some loads had is not lost.
     """
     if dates is None:
         folders = [path] if Folder(spark, path).exists() else []
@@ -70,7 +85,7 @@ def read_dated(
         if schema is None:
             raise FileNotFoundError(f"No data at {path} to take a schema from")
         return empty_table(spark, schema)
-    reader = spark.read if schema is None else spark.read.schema(schema)
+    reader = spark.read.option("mergeSchema", True) if schema is None else spark.read.schema(schema)
     return reader.option("basePath", path).parquet(*folders)
 
 
@@ -111,7 +126,8 @@ def rewrite_dates(
     path: str,
     schema: StructType,
     dates: Collection[date],
-    merge: Callable[[DataFrame], DataFrame],
+    merge: Transform,
+    layout: Transform = rebalanced,
 ) -> None:
     """Replace the rows of ``dates`` by ``merge`` of them, losing none if the run stops halfway.
 
@@ -131,6 +147,6 @@ def rewrite_dates(
     with (saved / name).kept_on_failure() as copy:
         merged.write.mode("append").parquet(copy.path)
         (saved / "started").touch(name)
-        write_by_date(spark.read.schema(schema).parquet(copy.path), path, "replace_dates")
+        write_by_date(spark.read.schema(schema).parquet(copy.path), path, "replace_dates", layout)
         for done in (*unfinished, name):
             (saved / "finished").touch(done)

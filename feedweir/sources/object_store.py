@@ -39,7 +39,8 @@ class ObjectStore:
     """Buckets of objects under ``root``, a path or URI whose direct subfolders are the buckets.
 
     No bucket name or key can reach outside the root, so both may come from untrusted events.
-    Each task keeps ``concurrency`` calls in flight; raise it for a store across a network.
+    Each task keeps ``concurrency`` calls in flight; raise it for a store across a network. Where
+    folders are real, ``a`` and ``a/b`` can't both be keys, and writing the second fails.
     """
 
     root: str

@@ -12,7 +12,8 @@ from feedweir.functions.times import hour_start
 from feedweir.operators.notifications import arrivals, parse_notifications
 from feedweir.plans.ledger import record_arrivals
 from feedweir.sources.keyed_table import KeyedTable
-from feedweir.streaming.batches import start_batches
+from feedweir.sources.tables import spread
+from feedweir.streaming.batches import start_batches, start_upserts
 
 
 def stream_ledger(
@@ -26,7 +27,7 @@ def stream_ledger(
     """Keep the ledger current. Without a table for ``dead_letters``, a bad message stops it."""
 
     def record(batch: DataFrame, name: str) -> None:
-        record_arrivals(batch, ledger, dead_letters, prefixes, name)
+        record_arrivals(spread(batch), ledger, dead_letters, prefixes, name)
 
     return start_batches(messages, record, checkpoint, every)
 
@@ -61,4 +62,4 @@ def stream_arrival_rates(
         .groupBy("feed", "hour_start")
         .agg(F.count_if(~F.col("is_file")).alias("records"), F.count_if("is_file").alias("files"))
     )
-    return start_batches(counts, rates.upsert, checkpoint, every, output_mode="update")
+    return start_upserts(counts, rates, checkpoint, every)

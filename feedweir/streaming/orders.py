@@ -9,6 +9,7 @@ from feedweir.plans.orders import respond, store_orders
 from feedweir.scratch import materialize
 from feedweir.sources.batch_log import BatchLog
 from feedweir.sources.keyed_table import KeyedTable
+from feedweir.sources.tables import spread
 from feedweir.streaming.batches import start_batches
 
 
@@ -30,7 +31,7 @@ def stream_orders(
     """
 
     def take(batch: DataFrame, name: str) -> None:
-        orders = materialize(validate_orders(batch), "orders")
+        orders = materialize(validate_orders(spread(batch)), "orders")
         store_orders(orders, table, name)
         answers = respond(orders, F.lit(True), threshold)
         responses.write(name, answers.select("seq", "status_code", "content_type", "body"))

@@ -19,7 +19,7 @@ from feedweir.scratch import materialize_measuring
 from feedweir.session import side_by_side
 from feedweir.sources.dated_table import append_distinct, read_dated, stored_dates
 from feedweir.sources.keyed_table import KeyedTable
-from feedweir.streaming.batches import start_batches
+from feedweir.streaming.batches import start_batches, start_upserts
 
 PAIRS_SCHEMA = (
     "station_id bigint, pollution_time timestamp, pm25 double, weather_time timestamp,"
@@ -47,7 +47,7 @@ def stream_latest_pm25(
     """Keep each station's newest fine-dust value current. The state is one row per station."""
     readings = device_readings(pollution, POLLUTION, "pm25").select(*table.keys, *table.order_by)
     latest = latest_per_key(readings, table.keys, table.order_by)
-    return start_batches(latest, table.upsert, checkpoint, every, output_mode="update")
+    return start_upserts(latest, table, checkpoint, every)
 
 
 def _pairs(pollution_side: DataFrame, weather_side: DataFrame) -> DataFrame:

@@ -1,18 +1,23 @@
 """Helpers that the tests share."""
 
+import hashlib
 import math
 import os
 from collections.abc import Iterable
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from feedweir.session import build_session
+from feedweir.sources.object_store import ObjectStore
 from feedweir.sources.tables import SCHEMAS
 
 
@@ -22,6 +27,7 @@ def start_spark(scratch: Path) -> SparkSession:
         "spark.checkpoint.dir": str(scratch),
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
     }
     spark = build_session("feedweir-tests", "local[*]", settings)
@@ -100,3 +106,42 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
     assert _column_types(actual) == _column_types(expected), (actual.schema, expected.schema)
     assert_rows(actual, rows_of(expected))
+
+
+def put_all(store: ObjectStore, bucket: str, files: dict[str, bytes]) -> None:
+    for key, content in files.items():
+        store.put(bucket, key, content)
+
+
+def files_in(folder: Path | str) -> dict[str, bytes]:
+    """The files below a folder by relative path, read without the library."""
+    found = (path for path in Path(folder).rglob("*") if path.is_file())
+    return {str(path.relative_to(folder)): path.read_bytes() for path in found}
+
+
+def data_files(table: Path | str) -> set[str]:
+    """The Parquet files in a dated table's folders."""
+    return {str(path.relative_to(table)) for path in Path(table).glob("date=*/*.parquet")}
+
+
+def sha256(content: bytes) -> str:
+    return hashlib.sha256(content).hexdigest()
+
+
+class Interrupted(Exception):
+    """Stands for the job being killed."""
+
+
+@contextmanager
+def interrupted(owner, name: str, when=lambda *args: True, before_stop=lambda *args: None):
+    """Expect the block to be stopped at a call of ``owner.name`` for which ``when`` holds."""
+    original = getattr(owner, name)
+
+    def stop(*args, **kwargs):
+        if not when(*args):
+            return original(*args, **kwargs)
+        before_stop(*args)
+        raise Interrupted("stopped by the test")
+
+    with mock.patch.object(owner, name, stop), pytest.raises(Exception, match="stopped by the test"):
+        yield
