@@ -13,10 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedweir import queries
 from feedweir.feeds import FEED_PREFIXES, FEEDS, LANDING_BUCKET
+from feedweir.operators.manifests import DEFAULT_MAX_DAY, DEFAULT_MIN_DAY
 from feedweir.operators.orders import BIG_ORDER_THRESHOLD
 from feedweir.operators.readings import with_date
-from feedweir.plans.archive import archive_task, resume_archive, run_archive
-from feedweir.plans.estimates import fetch_estimates, refetch_gaps
+from feedweir.plans.archive import archive_day_range, archive_prefix, resume_archive, run_archive
+from feedweir.plans.estimates import (
+    estimates_table,
+    fetch_estimates,
+    refetch_gaps,
+    upsert_estimates,
+)
 from feedweir.plans.incremental import ingest_announced_files, ingest_new_files
 from feedweir.plans.ingest import ingest_csv
 from feedweir.plans.inventory import take_inventory
@@ -31,7 +37,18 @@ from feedweir.sources.estimate_service import Fetch, http_fetch, live_source
 from feedweir.sources.object_store import ObjectStore
 from feedweir.sources.tables import SCHEMAS, stream_files
 from feedweir.streaming.arrivals import stream_ledger
+from feedweir.streaming.orders import response_log, stream_orders
 from feedweir.streaming.readings import stream_ingest
+from feedweir.streaming.relay import failed_events_table, relayed_files_table, stream_relay
+
+KEYED_TABLES = {
+    "ledger": ledger_table,
+    "dead-letters": dead_letter_table,
+    "orders": orders_table,
+    "estimates": estimates_table,
+    "relayed": relayed_files_table,
+    "failed-events": failed_events_table,
+}
 
 # Every argument by name, with its settings. A command lists the names that it takes.
 ARGUMENTS = {
@@ -50,6 +67,11 @@ ARGUMENTS = {
     "requests": {"help": "Parquet table of order requests"},
     "ledger": {"help": "folder of the arrival ledger"},
     "orders": {"help": "folder of the orders table"},
+    "responses": {"help": "folder of the response log"},
+    "relayed": {"help": "folder of the table of relayed files"},
+    "failed": {"help": "folder of the table of failed events"},
+    "kind": {"choices": list(KEYED_TABLES)},
+    "table": {"help": "folder of the keyed table"},
     "tables_root": {"help": "folder that holds a dated table per feed"},
     "call_log": {"help": "Parquet folder of calls to the estimate services"},
     "url": {"help": "address of the estimate service"},
@@ -65,10 +87,10 @@ ARGUMENTS = {
     "--bucket": {"default": LANDING_BUCKET},
     "--run-no": {"type": int, "help": "a number that makes repeating this run harmless"},
     "--concurrency": {"type": int, "default": 1, "help": "storage calls in flight per task"},
-    "--by-day": {"action": "store_true", "help": "copy only some days' folders, by default 21-31"},
-    "--min-day": {"type": int},
-    "--max-day": {"type": int},
+    "--min-day": {"type": int, "default": DEFAULT_MIN_DAY},
+    "--max-day": {"type": int, "default": DEFAULT_MAX_DAY},
     "--resume": {"action": "store_true", "help": "copy only what is missing or different"},
+    "--snapshot": {"action": "store_true", "help": "first store them, to speed up later reads"},
     "--checkpoint": {"required": True, "help": "shared folder that keeps the stream's progress"},
     "--every": {"help": "keep running, with a batch e.g. every '1 minute'"},
     "--dead-letters": {"help": "table for bad messages; without it they stop the stream"},
@@ -162,18 +184,25 @@ def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
     return compact(spark, args.target)
 
 
-@command(
-    "archive store source_bucket dest_bucket prefix dest_prefix"
-    " --by-day --min-day --max-day --concurrency --output"
-)
+_PLACES = "store source_bucket dest_bucket prefix dest_prefix"
+
+
+def _places(args: Namespace) -> tuple:
+    return _store(args), args.source_bucket, args.dest_bucket, args.prefix, args.dest_prefix
+
+
+@command(f"archive {_PLACES} --concurrency --output")
 def _archive(spark: SparkSession, args: Namespace) -> DataFrame:
     """Copy the files under one prefix into an archive."""
-    bounds = args.min_day, args.max_day
-    days = bounds if args.by_day or bounds != (None, None) else None
-    places = args.source_bucket, args.dest_bucket, args.prefix, args.dest_prefix
-    run = run_archive(_store(args), archive_task(spark, *places, days), verify=False)
-    if days:
-        run.folders().orderBy("position").show(truncate=False)
+    return archive_prefix(spark, *_places(args)).summary()
+
+
+@command(f"archive-days {_PLACES} --min-day --max-day --concurrency --output")
+def _archive_days(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Copy the folders of some days of the month into an archive."""
+    run = archive_day_range(spark, *_places(args), args.min_day, args.max_day)
+    for folder in run.folders().orderBy("position").toLocalIterator():
+        print(f"{folder.date_folder}: {'selected' if folder.selected else 'left out'}")
     return run.summary()
 
 
@@ -200,6 +229,24 @@ def _relay(spark: SparkSession, args: Namespace) -> DataFrame:
     return relay_files(_store(args), events, args.dest_bucket, args.output_prefix)
 
 
+@command(
+    "relay-stream store events dest_bucket relayed failed"
+    " --checkpoint --output-prefix --concurrency --every"
+)
+def _relay_stream(spark: SparkSession, args: Namespace) -> None:
+    """Relay files as their events arrive, keeping the latest file of each name."""
+    stream_relay(
+        stream_files(spark, args.events, "relay_events"),
+        _store(args),
+        args.dest_bucket,
+        relayed_files_table(spark, args.relayed),
+        failed_events_table(spark, args.failed),
+        args.checkpoint,
+        args.output_prefix,
+        args.every,
+    ).awaitTermination()
+
+
 @command("ledger messages ledger --checkpoint --dead-letters --allow --every")
 def _ledger(spark: SparkSession, args: Namespace) -> None:
     """Record file-arrival notifications in the ledger."""
@@ -217,6 +264,19 @@ def _orders(spark: SparkSession, args: Namespace) -> DataFrame:
     return take_orders(requests, orders_table(spark, args.orders), args.threshold)
 
 
+@command("orders-stream requests orders responses --checkpoint --threshold --every")
+def _orders_stream(spark: SparkSession, args: Namespace) -> None:
+    """Take orders as their requests arrive, and log one response for each."""
+    stream_orders(
+        stream_files(spark, args.requests, "order_requests"),
+        orders_table(spark, args.orders),
+        response_log(spark, args.responses),
+        args.checkpoint,
+        args.threshold,
+        args.every,
+    ).awaitTermination()
+
+
 @command("estimates url token_file --start --end --errors --parallel-calls --output")
 def _estimates(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fetch the visitor estimates of a range of dates, by default today's."""
@@ -230,6 +290,22 @@ def _refetch(spark: SparkSession, args: Namespace) -> DataFrame:
     return refetch_gaps(spark, args.call_log, _fetch(args), args.parallel_calls)
 
 
+@command("merge-estimates call_log table")
+def _merge_estimates(spark: SparkSession, args: Namespace) -> None:
+    """Bring the table of current estimates up to date with the call log."""
+    calls = _read(spark, args.call_log, "estimate_responses")
+    upsert_estimates(calls, estimates_table(spark, args.table))
+
+
+@command("current kind table --snapshot --output")
+def _current(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Give the current rows of a keyed table."""
+    table = KEYED_TABLES[args.kind](spark, args.table)
+    if args.snapshot:
+        table.snapshot()
+    return table.read()
+
+
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The functions of ``feedweir.queries`` that run over a data folder, by name."""
     modules = pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.")

@@ -10,6 +10,16 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from feedweir.functions.times import date_from_text
+
+# The well-formed byte sequences of UTF-8 (RFC 3629, section 4), each byte written as %XX.
+_TAIL = "(?:%[89AB][0-9A-F])"
+_ESCAPED_CHARACTER = (
+    f"(?i)%[0-7][0-9A-F]|%(?:C[2-9A-F]|D[0-9A-F]){_TAIL}"
+    f"|(?:%E0%[AB][0-9A-F]|%E[1-9A-CEF]{_TAIL}|%ED%[89][0-9A-F]){_TAIL}"
+    f"|(?:%F0%[9AB][0-9A-F]|%F[1-3]{_TAIL}|%F4%8[0-9A-F]){_TAIL}{{2}}"
+)
+
 
 def is_folder_marker(key: Column) -> Column:
     return key.endswith("/")
@@ -67,7 +77,14 @@ def folder_day(path: Column) -> Column:
     return F.nullif(digits, F.lit("")).try_cast("int")
 
 
+def folder_date(key: Column) -> Column:
+    """The date of a key's day folder; null unless that is exactly a real ``dd-MM-yyyy``."""
+    layout = r"(?s)\A(?:[^/]+/){3}(\d\d)-(\d\d)-(\d{4})/.*"
+    return F.when(key.rlike(layout), date_from_text(F.regexp_replace(key, layout, "$3-$2-$1")))
+
+
 def decode_key(encoded: Column) -> Column:
-    """The key behind a notification's URL-encoded one; null if an escape is malformed."""
-    # The built-in decoder would read "%+1" as a signed hexadecimal number.
-    return F.when(~encoded.rlike(r"%(?!\p{XDigit}{2})"), F.try_url_decode(encoded))
+    """The key behind a notification's URL-encoded one; null unless its escapes are valid UTF-8."""
+    # The built-in decoder would read "%+1" as a signed number, and replace a stray byte.
+    malformed = F.regexp_replace(encoded, _ESCAPED_CHARACTER, "").contains("%")
+    return F.when(~malformed, F.try_url_decode(encoded))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedweir.feeds import POLLUTION, SENSOR
 from feedweir.functions.times import HOUR, slot
 from feedweir.operators.readings import device_readings, exactly_timed
-from feedweir.operators.relational import by_group_size, join_skewed
+from feedweir.operators.relational import by_group_size, join_aggregate, join_skewed
 from feedweir.scratch import materialize
 
 SENSOR_KEY = ["city", "sensor_id"]
@@ -55,7 +55,7 @@ def _biases_by_joins(observations: DataFrame, sweeps: int) -> DataFrame:
     for _ in range(sweeps):
         levels = biased.groupBy(*HOUR_KEY).agg(F.avg(observed - F.col("bias")).alias("level"))
         biases = (
-            join_skewed(observations, levels, HOUR_KEY)
+            join_aggregate(observations, levels, HOUR_KEY)
             .groupBy(*SENSOR_KEY)
             .agg(F.count("*").alias("hours"), F.avg(observed - F.col("level")).alias("bias"))
         )
@@ -101,7 +101,7 @@ def calibration_lines(
     # An exact fit leaves only the noise of the subtraction, which the root would magnify.
     rmse = F.when(unexplained > 1e-14 * F.var_pop(y), F.sqrt(unexplained)).otherwise(0.0)
     return (
-        join_skewed(_sensor_hours(sensors.where(in_range)), stations, HOUR_KEY)
+        join_aggregate(_sensor_hours(sensors.where(in_range)), stations, HOUR_KEY)
         .groupBy(*SENSOR_KEY)
         .agg(
             F.count("*").alias("hours"),

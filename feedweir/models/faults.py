@@ -4,25 +4,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedweir.feeds import POLLUTION, SENSOR, WEATHER
-from feedweir.functions.numbers import clamp, usable
+from feedweir.functions.numbers import usable
 from feedweir.models.calibration import HOUR_KEY, SENSOR_KEY, with_city_hour
 from feedweir.models.regression import fit_linear
 from feedweir.operators.readings import device_readings, exactly_timed
-from feedweir.operators.relational import join_skewed, union_all
+from feedweir.operators.relational import join_aggregate, union_all
 from feedweir.operators.sequences import number_rows, range_blocks
 from feedweir.scratch import materialize
 
 # Each symptom's measure, and the size from which it calls for a visit.
 TOLERANCES = {
-    "drifting": ("drift", 0.3),
+    "drifting": ("drift", 0.15),
     "stuck": ("stuck_share", 0.03),
     "spiking": ("spike_share", 0.05),
     "failing": ("fault_share", 0.1),
-    "silent": ("silent_share", 0.3),
+    "silent": ("silent_days", 6),
 }
 
-_MIN_HOURS_FOR_DRIFT = 24
-# A logarithmic residual beyond this, a factor of about 2.7, is a spike.
+_MIN_DAYS_FOR_DRIFT = 5
+# An hour's logarithmic residual this far from its day's, a factor of about 2.7, is a spike.
 _SPIKE = 1.0
 
 
@@ -32,6 +32,7 @@ def _log_dust() -> Column:
 
 def _sensor_hours(sensors: DataFrame) -> DataFrame:
     """Each sensor's hours; one is ``stuck`` if it only repeats the one value of the hour before."""
+    lowest, highest = F.min(usable("pm25")), F.max(usable("pm25"))
     hours = (
         with_city_hour(device_readings(sensors, SENSOR))
         .groupBy(*SENSOR_KEY, "hour")
@@ -39,9 +40,7 @@ def _sensor_hours(sensors: DataFrame) -> DataFrame:
             F.count("*").alias("readings"),
             F.count(_log_dust()).alias("usable"),
             F.avg(_log_dust()).alias("dust"),
-            F.when(F.min(usable("pm25")) == F.max(usable("pm25")), F.min(usable("pm25"))).alias(
-                "only_value"
-            ),
+            F.when(lowest == highest, lowest).alias("only_value"),
         )
         .withColumn("day", F.floor(F.col("hour") / 24))
     )
@@ -81,51 +80,76 @@ def _with_residual(hours: DataFrame, surroundings: DataFrame) -> DataFrame:
     for name in ("humidity", "wind"):
         features[f"{name}_or_zero"] = F.coalesce(name, F.lit(0.0))
         features[f"{name}_unknown"] = F.isnull(name).cast("double")
-    examples = join_skewed(hours, surroundings, HOUR_KEY).withColumns(features)
+    examples = join_aggregate(hours, surroundings, HOUR_KEY).withColumns(features)
     examples = materialize(examples.select(*hours.columns, *features), "examples")
     expected = fit_linear(examples.dropna(subset=["dust", "neighbours"]), list(features), "dust")
     return examples.withColumn("residual", F.col("dust") - expected)
 
 
-def maintenance_ranking(sensors: DataFrame, pollution: DataFrame, weather: DataFrame) -> DataFrame:
-    """Every sensor with its symptoms, the worst of them as ``verdict``, and its ``rank``.
+def _drift() -> Column:
+    """The change of the daily ``level`` from first day to last, less two standard errors."""
+    level, day = F.col("level"), F.col("day")
+    days, slope = F.count(level), F.regr_slope(level, day)
+    unexplained = F.greatest(F.regr_syy(level, day) - slope * F.regr_sxy(level, day), F.lit(0.0))
+    error = F.sqrt(F.try_divide(unexplained, (days - 2) * F.regr_sxx(level, day)))
+    certain = F.signum(slope) * F.greatest(F.abs(slope) - 2 * error, F.lit(0.0))
+    compared = F.when(level.isNotNull(), day)
+    return F.when(days >= _MIN_DAYS_FOR_DRIFT, certain * (F.max(compared) - F.min(compared)))
 
-    ``bias`` is the mean logarithmic residual, which calibration can remove, and ``drift`` its
-    change from the first hour to the last. ``stuck_share`` and ``spike_share`` are shares of the
-    sensor's hours, ``fault_share`` of its readings, and ``silent_share`` of the days on which its
-    city has sent any. ``score`` is the worst symptom in units of its tolerance; below 1 it is "ok".
-    """
-    hours = materialize(_sensor_hours(sensors), "sensor-hours")
-    residual = F.col("residual")
-    tamed = F.when(residual.isNotNull(), clamp(residual, -2 * _SPIKE, 2 * _SPIKE))
-    compared = F.when(residual.isNotNull(), F.col("hour"))
-    drift = F.regr_slope(tamed, "hour") * (F.max(compared) - F.min(compared))
-    symptoms = (
-        _with_residual(hours, _surroundings(hours, pollution, weather))
+
+def _symptoms(residuals: DataFrame) -> DataFrame:
+    """Reduce the hours to days, whose median no spike can move, and the days to sensors."""
+    days = residuals.groupBy(*SENSOR_KEY, "day").agg(
+        F.count("*").alias("hours"),
+        F.count_if("stuck").alias("stuck"),
+        F.sum("readings").alias("readings"),
+        F.sum("usable").alias("usable"),
+        F.sort_array(F.collect_list("residual")).alias("residuals"),
+    )
+    level = F.get("residuals", F.shiftright(F.size("residuals"), 1))
+    spikes = F.filter("residuals", lambda residual: F.abs(residual - F.col("level")) > _SPIKE)
+    return (
+        days.withColumn("level", level)
         .groupBy(*SENSOR_KEY)
         .agg(
-            F.count("*").alias("hours"),
-            F.count_distinct("day").alias("days"),
-            F.avg(tamed).alias("bias"),
-            F.when(F.count(residual) >= _MIN_HOURS_FOR_DRIFT, drift).alias("drift"),
-            (F.count_if("stuck") / F.count("*")).alias("stuck_share"),
-            (F.count_if(F.abs(residual) > _SPIKE) / F.count("*")).alias("spike_share"),
+            F.sum("hours").alias("hours"),
+            F.avg("level").alias("bias"),
+            _drift().alias("drift"),
+            (F.sum("stuck") / F.sum("hours")).alias("stuck_share"),
+            (F.sum(F.size(spikes)) / F.sum("hours")).alias("spike_share"),
             (1 - F.sum("usable") / F.sum("readings")).alias("fault_share"),
+            F.max("day").alias("last_day"),
         )
     )
-    city_days = hours.groupBy("city").agg(F.count_distinct("day").alias("city_days"))
+
+
+def maintenance_ranking(sensors: DataFrame, pollution: DataFrame, weather: DataFrame) -> DataFrame:
+    """Every sensor with its symptoms, the worst of them as ``verdict``, and its ``rank``.
+
+    ``bias`` is the usual logarithmic residual, which calibration can remove, and ``drift`` is its
+    change over time. ``stuck_share`` and ``spike_share`` are shares of the sensor's hours, and
+    ``fault_share`` of its readings. ``silent_days`` is how long before most of its city's sensors
+    it last reported. ``score`` is the worst symptom in units of its tolerance; below 1 it is "ok".
+    """
+    hours = materialize(_sensor_hours(sensors), "sensor-hours")
+    symptoms = _symptoms(_with_residual(hours, _surroundings(hours, pollution, weather)))
+    last_days = hours.groupBy(*SENSOR_KEY).agg(F.max("day").alias("day"))
+    cities = last_days.groupBy("city").agg(F.percentile_approx("day", 0.5).alias("usual_last_day"))
     worst = F.greatest(
         *(
             F.struct((F.abs(measure) / tolerance).alias("score"), F.lit(verdict).alias("verdict"))
             for verdict, (measure, tolerance) in TOLERANCES.items()
         )
     )
+    silent_days = F.greatest(F.col("usual_last_day") - F.col("last_day"), F.lit(0))
     scored = (
-        join_skewed(symptoms, city_days, ["city"])
-        .withColumn("silent_share", 1 - F.col("days") / F.col("city_days"))
+        join_aggregate(symptoms, cities, ["city"])
+        .withColumn("silent_days", silent_days)
         .withColumn("score", worst["score"])
         .withColumn("verdict", F.when(worst["score"] >= 1, worst["verdict"]).otherwise("ok"))
-        .drop("days", "city_days")
+        .drop("last_day", "usual_last_day")
     )
     order = [F.desc("score"), *SENSOR_KEY]
-    return number_rows(range_blocks(scored, *order), [], order, "rank")
+    # A recomputed score may differ in its last bits, and must not change blocks when it does.
+    blocks = range_blocks(materialize(scored, "scores"), *order)
+    return number_rows(blocks, [], order, "rank")

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedweir.operators.relational import join_skewed
+from feedweir.operators.relational import join_aggregate
 from feedweir.scratch import materialize
 
 
@@ -62,13 +62,13 @@ def _least_roots(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node's greater neighbours at its least neighbour."""
     least = _least_roots(edges).withColumnRenamed("node", "root")
-    moved = join_skewed(edges, least, ["root"], "left")
+    moved = join_aggregate(edges, least, ["root"], "left")
     return moved.select("node", F.coalesce("least", "root").alias("root")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node and its lesser neighbours at the least of them."""
-    moved = join_skewed(edges, _least_roots(edges), ["node"])
+    moved = join_aggregate(edges, _least_roots(edges), ["node"])
     node = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
     return moved.select(node.alias("node"), F.col("least").alias("root"))
 

@@ -3,6 +3,7 @@
 A task has ``task_id``, ``loader``, ``source_bucket``, ``dest_bucket``, ``city_prefix``,
 ``dest_prefix``, ``min_day`` and ``max_day``. The sensor loader treats its prefix as a folder and
 takes only some days of the month; the others take everything that starts with their prefix.
+A listing has one row per ``bucket_name``, ``prefix`` and ``object_key`` under that prefix.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -47,26 +48,25 @@ def task_settings(tasks: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(manifest: DataFrame, settings: DataFrame) -> DataFrame:
-    """One row per object and start of its key that may be a task's ``prefix``.
+def prefix_filter(manifest: DataFrame, settings: DataFrame) -> DataFrame:
+    """What ``object_listing`` would give for the tasks' prefixes, taken from a manifest.
 
-    This turns "starts with" into an equi-join. A start qualifies if some prefix has its length and
-    last character; the set of those pairs stays small however many tasks there are.
+    "Starts with" becomes an equi-join on the starts of each key that may be a prefix: those whose
+    length and last character some prefix has. That set stays small however many tasks there are.
     """
     ending = F.struct(F.length("prefix").alias("n"), F.right("prefix", F.lit(1)).alias("last"))
-    endings = settings.agg(F.collect_set(ending)).scalar()
     key = F.col("object_key")
 
     def fits(end: Column) -> Column:
         return F.left(key, end["n"]).endswith(end["last"]) & (end["n"] <= F.length(key))
 
-    return (
-        skip_folder_markers(manifest)
-        .withColumn("endings", endings)
+    starts = (
+        manifest.withColumn("endings", settings.agg(F.collect_set(ending)).scalar())
         .withColumn("ending", F.explode(F.filter("endings", fits)))
         .withColumn("prefix", F.left(key, F.col("ending.n")))
         .drop("endings", "ending")
     )
+    return join_skewed(starts, settings, _SCOPE, "left_semi")
 
 
 def _rest_of_key() -> Column:
@@ -77,9 +77,9 @@ def _in_day_range(day: Column) -> Column:
     return F.coalesce(day.between(F.col("min_day"), F.col("max_day")), F.lit(False))
 
 
-def prefix_filter(manifest: DataFrame, settings: DataFrame) -> DataFrame:
-    """One row per task and object under its prefix, with the columns of both and ``day``."""
-    matched = join_skewed(_candidates(manifest, settings), settings, _SCOPE)
+def task_objects(listing: DataFrame, settings: DataFrame) -> DataFrame:
+    """One row per task and file under its prefix, with the columns of both and ``day``."""
+    matched = join_skewed(skip_folder_markers(listing), settings, _SCOPE)
     return matched.withColumn("day", folder_day(_rest_of_key()))
 
 
@@ -88,22 +88,23 @@ def day_range_filter(matched: DataFrame) -> DataFrame:
     return matched.where(~F.col("by_day") | _in_day_range(F.col("day")))
 
 
-def plan_copies(manifest: DataFrame, settings: DataFrame) -> DataFrame:
+def plan_copies(listing: DataFrame, settings: DataFrame) -> DataFrame:
     """One row per task and object that it takes, with its ``day`` and destination."""
     dest_key = rebase_key(F.col("object_key"), F.col("prefix"), F.col("dest_prefix"))
-    taken = day_range_filter(prefix_filter(manifest, settings))
+    taken = day_range_filter(task_objects(listing, settings))
     return taken.select(
-        "task_id", *manifest.columns, "day", "dest_bucket", dest_key.alias("dest_key")
+        "task_id", "bucket_name", "object_key", "day", "dest_bucket", dest_key.alias("dest_key")
     )
 
 
-def folders_seen(manifest: DataFrame, settings: DataFrame) -> DataFrame:
+def folders_seen(listing: DataFrame, settings: DataFrame) -> DataFrame:
     """The folders that each by-day task meets, numbered in text order, selected or not."""
     by_day = settings.where("by_day")
-    met = join_skewed(_candidates(manifest, by_day), by_day, _SCOPE, "left_semi")
+    met = join_skewed(skip_folder_markers(listing), by_day, _SCOPE, "left_semi")
     folders = met.groupBy(*_SCOPE, first_segment(_rest_of_key()).alias("date_folder")).agg(
         F.count("*").alias("objects")
     )
+    # Files directly under a prefix count as folders, so one prefix can have any number of them.
     blocks = range_blocks(folders, *_SCOPE, "date_folder")
     numbered = number_rows(blocks, _SCOPE, ["date_folder"], "position")
     return join_skewed(numbered, by_day, _SCOPE).select(
@@ -137,13 +138,13 @@ def copy_summary(outcomes: DataFrame, settings: DataFrame) -> DataFrame:
     )
 
 
-def dry_run_summary(manifest: DataFrame, settings: DataFrame) -> DataFrame:
-    """``copy_summary`` without copying, from a manifest in which no size means unreadable.
+def dry_run_summary(listing: DataFrame, settings: DataFrame) -> DataFrame:
+    """``copy_summary`` without copying, from a listing in which no size means unreadable.
 
     Objects are totalled before they meet the tasks, so tasks that share a prefix cost no more.
     """
     totals = (
-        _candidates(manifest, settings)
+        skip_folder_markers(listing)
         .groupBy(
             *_SCOPE,
             folder_day(_rest_of_key()).alias("day"),

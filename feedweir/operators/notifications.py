@@ -13,7 +13,7 @@ from feedweir.feeds import FEED_PREFIXES
 from feedweir.functions.keys import starts_with_any
 from feedweir.functions.variants import json_string, members
 from feedweir.operators.json_documents import with_json
-from feedweir.operators.relational import join_skewed, with_computed
+from feedweir.operators.relational import join_aggregate, with_computed
 
 # A ledger entry's status: announced, or with its rows in the dated tables.
 STATUS_NEW = 0
@@ -94,7 +94,21 @@ def arrivals(parsed: DataFrame, prefixes: Sequence[str] = FEED_PREFIXES) -> Data
 def dead_letter_split(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The valid events, and the bad messages with their untouched body."""
     bad = parsed.where(F.col("reason").isNotNull())
-    return valid_events(parsed), bad.select("message_id", "reason", "bad_pos", "body")
+    dead_letters = bad.select("message_id", "received_at", "reason", "bad_pos", "body")
+    return valid_events(parsed), dead_letters
+
+
+def salvage_events(dead_letters: DataFrame) -> DataFrame:
+    """The sound records that bad messages have cost.
+
+    Those are the records after an invalid one, and those of a body that is wrong only by its single
+    quotes or by trailing text.
+    """
+    listed = F.from_json("body", "Records variant")["Records"]
+    records = F.transform(listed.try_cast(_RECORDS), _object_event)
+    events = explode_object_events(with_computed(dead_letters, "records", records))
+    was_lost = F.col("bad_pos").isNull() | (F.col("pos") > F.col("bad_pos"))
+    return event_validate(events).where(was_lost & F.col("error").isNull()).drop("bad_pos", "error")
 
 
 def ledger_entries(events: DataFrame) -> DataFrame:
@@ -128,4 +142,4 @@ def stop_at_first_error(parsed: DataFrame) -> DataFrame:
         .agg(F.min("message_id").alias("failed_message_id"))
     )
     reached = F.coalesce(F.col("message_id") <= F.col("failed_message_id"), F.lit(True))
-    return join_skewed(parsed, failures, ["batch_id"], "left").withColumn("reached", reached)
+    return join_aggregate(parsed, failures, ["batch_id"], "left").withColumn("reached", reached)

@@ -46,12 +46,21 @@ def join_skewed(
     """Join ``rows``, in which one key may be hot, with a table of few rows per key.
 
     Spark broadcasts ``lookup`` if it is small enough, and otherwise splits the hot partitions of
-    ``rows`` over several tasks. It splits only when both sides come straight from a shuffle, which
-    an aggregate by the same keys does not; hence the rebalance. And unless forced, it doesn't split
-    ahead of such an aggregate either.
+    ``rows`` over several tasks. It has to be told to do so even where that costs a later shuffle.
     """
     rows.sparkSession.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-    return rows.join(lookup.hint("rebalance"), list(keys), how)
+    return rows.join(lookup, list(keys), how)
+
+
+def join_aggregate(
+    rows: DataFrame, aggregate: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """``join_skewed`` with a lookup that has just been grouped by the same keys.
+
+    Spark splits a hot partition only if both sides come straight from a shuffle, and such a lookup
+    would need none. Rebalancing it restores the split.
+    """
+    return join_skewed(rows, aggregate.hint("rebalance"), keys, how)
 
 
 def by_group_size(
@@ -64,7 +73,8 @@ def by_group_size(
     """Apply ``small`` to the keys with at most ``limit`` rows, and ``large`` to the others.
 
     Both must compute the same thing. ``small`` may handle a key inside one task, which usually
-    takes a single shuffle, so only the hot keys pay for a method that spreads them out.
+    takes a single shuffle, so only the hot keys pay for a method that spreads them out. Rows with
+    a null key belong to no group, and go to ``small``.
     """
     hot = rows.groupBy(*keys).count().where(F.col("count") > limit).dropna().select(*keys)
     hot, hot_keys = materialize_measuring(hot, "hot-keys", F.count("*"))

@@ -12,6 +12,7 @@ from feedweir.operators.notifications import (
     ledger_entries,
     parse_notifications,
     prefix_allowlist,
+    salvage_events,
     stop_at_first_error,
 )
 from feedweir.scratch import materialize
@@ -30,7 +31,7 @@ def ledger_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def dead_letter_table(spark: SparkSession, path: str) -> KeyedTable:
-    schema = "message_id bigint, reason string, bad_pos int, body string"
+    schema = "message_id bigint, received_at timestamp, reason string, bad_pos int, body string"
     return KeyedTable(spark, path, schema, keys=["message_id"], order_by=[])
 
 
@@ -58,6 +59,18 @@ def record_arrivals(
     side_by_side(messages.sparkSession, writes)
 
 
+def replay_dead_letters(
+    dead_letters: KeyedTable, ledger: KeyedTable, prefixes: Sequence[str] = FEED_PREFIXES
+) -> DataFrame:
+    """Enter in the ledger what can be salvaged from the dead letters, and return those events.
+
+    An entry keeps its message's place in the queue, so it never replaces that of a later message.
+    """
+    events = prefix_allowlist(salvage_events(dead_letters.read()), prefixes)
+    ledger.upsert(ledger_entries(events))
+    return events
+
+
 def record_queue_batches(
     messages: DataFrame,
     ledger: KeyedTable,

@@ -47,9 +47,10 @@ def take_orders(
 
     If the write fails, none of the batch is stored and all its valid requests get status 500. So
     do the requests for which the store is ``closed``, such as those received during an outage. The
-    batch is known by its ``seq`` numbers, so taking it again changes nothing.
+    batch is known by its content, so taking it again changes nothing.
     """
-    fingerprint = F.format_string("%d-%x", F.count("*"), F.bit_xor(F.xxhash64("seq", "saved")))
+    checksum = F.bit_xor(F.xxhash64("seq", "order_id", "amount", "saved"))
+    fingerprint = F.format_string("%d-%x", F.count("*"), checksum)
     saved = F.lit(True) if closed is None else ~closed.eqNullSafe(True)
     orders, batch = materialize_measuring(
         validate_orders(requests.withColumn("saved", saved)), "orders", fingerprint

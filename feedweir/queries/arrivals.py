@@ -2,12 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedweir.operators.notifications import event_log, parse_notifications
-from feedweir.plans.ledger import dead_letter_table, ledger_table, record_queue_batches
+from feedweir.operators.notifications import arrivals, event_log, parse_notifications
+from feedweir.plans.ledger import (
+    dead_letter_table,
+    ledger_table,
+    record_queue_batches,
+    replay_dead_letters,
+)
 from feedweir.queries import sql_parts as sql
+from feedweir.reports.storage import removed_files
 from feedweir.scratch import scratch_path
 from feedweir.sources.keyed_table import KeyedTable
-from feedweir.sources.tables import read_table, stream_table
+from feedweir.sources.tables import read_table, spread, stream_table
 from feedweir.streaming.arrivals import arrival_rate_table, stream_arrival_rates, stream_ledger
 
 
@@ -36,7 +42,7 @@ FROM {sql.ARRIVALS} GROUP BY object_key
 def arrival_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the queue, and give the messages that can never be processed, for repair."""
     _, dead_letters = _drain_queue(spark, data_dir)
-    return dead_letters.read()
+    return dead_letters.read().drop("received_at")
 
 
 ARRIVAL_DEAD_LETTERS_SQL = f"""
@@ -44,6 +50,12 @@ SELECT message_id, reason, bad_pos, body FROM {sql.JUDGED_MESSAGES} WHERE reason
 """
 
 
+def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the queue, then win back for the ledger the sound records of its bad messages."""
+    ledger, dead_letters = _drain_queue(spark, data_dir)
+    return replay_dead_letters(dead_letters, ledger).select("message_id", "pos", "object_key")
+
+
 def arrival_batch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work each queue batch up to its first error; report which are accepted or handed back."""
     root = scratch_path(spark, "arrivals")
@@ -94,3 +106,17 @@ SELECT message_id, pos, bucket_name, object_key, event_name,
             ELSE 'skipped' END AS outcome
 FROM {sql.OBJECT_EVENTS}
 """
+
+
+def ledger_removed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the ledger entries whose latest event removed the file instead of creating it."""
+    messages = spread(read_table(spark, data_dir, "arrival_messages"))
+    return removed_files(arrivals(parse_notifications(messages)))
+
+
+LEDGER_REMOVED_FILES_SQL = f"""
+SELECT object_key AS filename, message_id, event_name, {sql.utc("received_at")} AS received_at
+FROM {sql.ARRIVALS}
+QUALIFY row_number() OVER (PARTITION BY object_key ORDER BY message_id DESC, pos DESC) = 1
+    AND event_name LIKE 'ObjectRemoved%'
+"""

@@ -111,7 +111,8 @@ def notification_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "deliveries")
     log = BatchLog(spark, f"{root}/log", "message_id bigint")
     deliveries = stream_table(spark, data_dir, "arrival_messages").select("message_id")
-    query = start_batches(deliveries, lambda rows, name: log.write(name, rows), f"{root}/checkpoint")
+    checkpoint = f"{root}/checkpoint"
+    query = start_batches(deliveries, lambda rows, name: log.write(name, rows), checkpoint)
     query.awaitTermination()
     return log.read().groupBy("message_id").agg(F.count("*").alias("deliveries"))
 

@@ -18,12 +18,13 @@ def _manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "lake_objects").select(*SOURCE)
 
 
-def _settings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return manifests.task_settings(read_table(spark, data_dir, "archive_tasks"))
+def _listing_and_settings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    settings = manifests.task_settings(read_table(spark, data_dir, "archive_tasks"))
+    return manifests.prefix_filter(_manifest(spark, data_dir), settings), settings
 
 
 def _matched(spark: SparkSession, data_dir: str) -> DataFrame:
-    return manifests.prefix_filter(_manifest(spark, data_dir), _settings(spark, data_dir))
+    return manifests.task_objects(*_listing_and_settings(spark, data_dir))
 
 
 def skip_folder_markers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +66,7 @@ SELECT task_id, object_key, day, min_day, max_day FROM {sql.PLANNED_COPIES} WHER
 
 def rebase_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each archive task would put each of its files."""
-    plan = manifests.plan_copies(_manifest(spark, data_dir), _settings(spark, data_dir))
+    plan = manifests.plan_copies(*_listing_and_settings(spark, data_dir))
     return plan.select("task_id", "object_key", *DESTINATION)
 
 

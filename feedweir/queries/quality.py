@@ -58,6 +58,22 @@ FROM (SELECT feed, city, ({sql.utc("uploaded_at")}::DATE - reading_time::DATE)::
 """
 
 
+def misfiled_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the files whose lines belong to other days than the folder in which they lie."""
+    return feed_quality.misfiled_lines(read_feeds(spark, data_dir))
+
+
+MISFILED_READINGS_SQL = rf"""
+SELECT feed, source_key, folder_date, count(*) AS dated_lines,
+       count(*) FILTER (date <> folder_date) AS misfiled_lines,
+       min(date) AS first_date, max(date) AS last_date
+FROM (SELECT *, try_strptime(split_part(source_key, '/', 4), '%d-%m-%Y')::DATE AS folder_date
+      FROM {sql.DATED_FEEDS}
+      WHERE date IS NOT NULL AND regexp_matches(source_key, '^([^/]+/){{3}}\d\d-\d\d-\d{{4}}/'))
+GROUP BY feed, source_key, folder_date HAVING misfiled_lines > 0
+"""
+
+
 def approx_distinct_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each upload day's distinct sensor readings, to watch the share of resent lines."""
     return feed_quality.distinct_reading_estimates(read_feed(spark, data_dir, SENSOR))

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedweir.operators.manifests import dry_run_summary, folders_seen, task_settings
+from feedweir.operators.manifests import dry_run_summary, folders_seen, prefix_filter, task_settings
 from feedweir.operators.notifications import arrivals, ledger_entries, parse_notifications
 from feedweir.plans.relay import relay_requests
 from feedweir.queries import sql_parts as sql
 from feedweir.reports import storage
-from feedweir.sources.objects import SOURCE, succeeded
+from feedweir.sources.objects import succeeded
 from feedweir.sources.tables import read_table, spread
 
 
@@ -21,7 +21,8 @@ def _settings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each archive task's closing report: files copied and failed, bytes and message."""
-    return dry_run_summary(_manifest(spark, data_dir), _settings(spark, data_dir))
+    settings = _settings(spark, data_dir)
+    return dry_run_summary(prefix_filter(_manifest(spark, data_dir), settings), settings)
 
 
 ARCHIVE_RUN_SUMMARY_SQL = f"""
@@ -36,7 +37,8 @@ GROUP BY task_id, t.loader, t.min_day, t.max_day
 
 def archive_folders_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the day folders that each sensor archive task meets, and which of them it selects."""
-    return folders_seen(_manifest(spark, data_dir).select(*SOURCE), _settings(spark, data_dir))
+    settings = _settings(spark, data_dir).where("by_day")
+    return folders_seen(prefix_filter(_manifest(spark, data_dir), settings), settings)
 
 
 ARCHIVE_FOLDERS_SEEN_SQL = f"""
@@ -47,6 +49,22 @@ FROM {sql.TASK_OBJECTS} WHERE loader = 'sensor' GROUP BY task_id, date_folder
 """
 
 
+def archive_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the archived files whose source is gone, or is no longer taken by any task."""
+    return storage.orphaned_copies(_manifest(spark, data_dir), _settings(spark, data_dir))
+
+
+ARCHIVE_ORPHANS_SQL = f"""
+SELECT bucket_name, object_key, octet_length(content) AS size_bytes,
+       {sql.utc("last_modified")} AS last_modified
+FROM lake_objects o
+WHERE object_key NOT LIKE '%/'
+  AND EXISTS (FROM archive_tasks
+              WHERE dest_bucket = o.bucket_name AND starts_with(o.object_key, dest_prefix))
+  AND (bucket_name, object_key) NOT IN (SELECT (dest_bucket, dest_key) FROM {sql.PLANNED_COPIES})
+"""
+
+
 def folder_size_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the files and bytes of every folder at every depth."""
     return storage.folder_sizes(_manifest(spark, data_dir))

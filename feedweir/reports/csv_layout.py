@@ -8,7 +8,7 @@ from feedweir.functions.keys import feed_of
 from feedweir.functions.numbers import DECIMAL, INTEGER, matches
 from feedweir.functions.times import exact_timestamp
 from feedweir.operators.csv_files import with_header
-from feedweir.operators.relational import join_skewed, with_computed
+from feedweir.operators.relational import join_aggregate, with_computed
 from feedweir.scratch import materialize
 
 # Each of the first three types also holds the values of those before it.
@@ -89,5 +89,5 @@ def header_drift(files: DataFrame) -> DataFrame:
         .otherwise("different")
     )
     variants = materialize(variants, "headers")
-    judged = join_skewed(variants, variants.groupBy("feed").agg(commonest), ["feed"])
+    judged = join_aggregate(variants, variants.groupBy("feed").agg(commonest), ["feed"])
     return judged.withColumn("verdict", verdict).drop("usual")

@@ -6,11 +6,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedweir.feeds import Feed
+from feedweir.functions.keys import folder_date
 from feedweir.functions.numbers import is_usable, matches, usable
 from feedweir.functions.times import date_from_timestamp
 from feedweir.operators.components import connected_components
-from feedweir.operators.readings import audit_counts, exactly_timed, stack_feeds, with_date
-from feedweir.operators.relational import join_skewed
+from feedweir.operators.readings import (
+    audit_counts,
+    drop_undated,
+    exactly_timed,
+    stack_feeds,
+    with_date,
+)
+from feedweir.operators.relational import join_aggregate
 
 
 def _upload_date() -> Column:
@@ -84,6 +91,29 @@ def lateness(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
     return counts.withColumn("share_arrived", arrived / F.sum("readings").over(city))
 
 
+def misfiled_lines(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
+    """The files with lines of other days than their folder's, which by-day archives misplace."""
+    lines = stack_feeds(
+        {
+            feed: drop_undated(with_date(lines, feed)).select("source_key", "date")
+            for feed, lines in feeds.items()
+        }
+    )
+    days = lines.groupBy("feed", "source_key", "date").count()
+    elsewhere = F.col("date") != F.col("folder_date")
+    return (
+        days.withColumn("folder_date", folder_date(F.col("source_key")))
+        .groupBy("feed", "source_key", "folder_date")
+        .agg(
+            F.sum("count").alias("dated_lines"),
+            F.sum(F.when(elsewhere, F.col("count"))).alias("misfiled_lines"),
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+        )
+        .where(F.col("misfiled_lines") > 0)
+    )
+
+
 def distinct_reading_estimates(sensors: DataFrame) -> DataFrame:
     """Rows and about how many distinct readings arrived on each day and in the period ``all``.
 
@@ -129,17 +159,19 @@ def overlapping_files(sensors: DataFrame) -> DataFrame:
     reading = ["sensor_id", "time_nano"]
     sent = sensors.where(
         F.col("sensor_id").isNotNull() & matches(F.col("time_nano"), r"\d{19}")
-    ).select(*reading, "source_key")
-    # Almost no reading comes twice, and a count finds the rest without shuffling any file name.
-    repeated = sent.groupBy(*reading).count().where(F.col("count") > 1)
-    resent = join_skewed(sent, repeated, reading, "left_semi").distinct()
+    ).select(*reading, "source_key", F.xxhash64(*reading).alias("hash"))
+    # Few readings come twice, and counting hashes finds them with eight bytes a row. A hash that
+    # two readings share does no harm, since the links are made by the readings themselves.
+    repeated = sent.groupBy("hash").count().where(F.col("count") > 1)
+    resent = join_aggregate(sent, repeated, ["hash"], "left_semi").distinct()
     least = resent.groupBy(*reading).agg(F.min("source_key").alias("least"))
-    roots = connected_components(join_skewed(resent, least, reading).select("source_key", "least"))
+    links = join_aggregate(resent, least, reading).select("source_key", "least")
+    roots = connected_components(links)
 
     sizes = roots.groupBy("root").agg((F.count("*") + 1).alias("group_files"))
     files = sensors.select(F.col("source_key").alias("node")).distinct()
     grouped = files.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    return join_skewed(grouped, sizes, ["root"], "left").select(
+    return join_aggregate(grouped, sizes, ["root"], "left").select(
         F.col("node").alias("source_key"),
         F.col("root").alias("group_key"),
         F.coalesce("group_files", F.lit(1)).alias("group_files"),

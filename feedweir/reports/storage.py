@@ -9,11 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedweir.feeds import FEED_PREFIXES, FEEDS, LANDING_BUCKET
-from feedweir.functions.keys import decode_key, starts_with_any
-from feedweir.functions.times import exact_date
-from feedweir.operators.manifests import skip_folder_markers
-from feedweir.operators.relational import join_skewed, with_computed
+from feedweir.feeds import FEED_PREFIXES, LANDING_BUCKET
+from feedweir.functions.keys import decode_key, folder_date, starts_with_any
+from feedweir.operators.manifests import plan_copies, prefix_filter, skip_folder_markers
+from feedweir.operators.relational import join_aggregate, latest_per_key, with_computed
 from feedweir.scratch import materialize
 
 
@@ -26,6 +25,11 @@ def manifest_of(objects: DataFrame) -> DataFrame:
     return objects.withColumns(measures).drop("content")
 
 
+def _feed_files(manifest: DataFrame, bucket: str, prefixes: Sequence[str]) -> DataFrame:
+    under_prefix = starts_with_any(F.col("object_key"), prefixes)
+    return skip_folder_markers(manifest).where((F.col("bucket_name") == bucket) & under_prefix)
+
+
 def folder_sizes(manifest: DataFrame) -> DataFrame:
     """Files, bytes and the newest write in or below every folder; ``''`` is a bucket's root."""
     above = F.slice("segments", 1, F.col("depth"))
@@ -45,12 +49,9 @@ def folder_sizes(manifest: DataFrame) -> DataFrame:
 
 def missing_days(manifest: DataFrame, bucket: str = LANDING_BUCKET) -> DataFrame:
     """The days between a city's first and last delivery to a feed on which no data came."""
-    layout = rf"(?s)\Araw/(?:{'|'.join(FEEDS)})/[^/]+/(\d\d)-(\d\d)-(\d{{4}})/.*"
     key = F.col("object_key")
-    files = skip_folder_markers(manifest).where(
-        (F.col("bucket_name") == bucket) & (F.col("size_bytes") > 0) & key.rlike(layout)
-    )
-    dated = with_computed(files, "day", exact_date(F.regexp_replace(key, layout, "$3-$2-$1")))
+    files = _feed_files(manifest, bucket, FEED_PREFIXES).where(F.col("size_bytes") > 0)
+    dated = with_computed(files, "day", folder_date(key))
     segments = F.split(key, "/")
     deliveries = dated.select(segments[1].alias("feed"), segments[2].alias("city"), "day")
     # A city has one row per day here, however many files it sends.
@@ -78,7 +79,7 @@ def duplicates(manifest: DataFrame) -> DataFrame:
         .where(F.col("copies") > 1)
     )
     return (
-        join_skewed(files, groups, same_bytes)
+        join_aggregate(files, groups, same_bytes)
         .where(F.col("object_key") != F.col("original_key"))
         .select("bucket_name", "object_key", "original_key", "size_bytes", "copies")
     )
@@ -94,9 +95,7 @@ def reconcile(
     filename = F.col("filename")
     keys = ledger.select(F.coalesce(decode_key(filename), filename).alias("object_key"))
     announced = skip_folder_markers(keys).distinct().withColumn("announced", F.lit(True))
-    stored = skip_folder_markers(manifest).where(
-        (F.col("bucket_name") == bucket) & starts_with_any(F.col("object_key"), prefixes)
-    )
+    stored = _feed_files(manifest, bucket, prefixes)
     state = (
         F.when(F.col("announced").isNull(), "unannounced")
         .when(F.col("bucket_name").isNull(), "no_file")
@@ -107,6 +106,26 @@ def reconcile(
     return both.select("object_key", state.alias("state"), "size_bytes")
 
 
+def removed_files(arrivals: DataFrame) -> DataFrame:
+    """The files whose latest event is a removal, which the ledger enters like any other."""
+    events = arrivals.select(
+        F.col("object_key").alias("filename"), "message_id", "pos", "event_name", "received_at"
+    )
+    latest = latest_per_key(events, ["filename"], ["message_id", "pos"])
+    return latest.where(F.col("event_name").startswith("ObjectRemoved")).drop("pos")
+
+
+def orphaned_copies(manifest: DataFrame, settings: DataFrame) -> DataFrame:
+    """The files under an archive task's destination that no task would write any more."""
+    destinations = settings.select("dest_bucket", "dest_prefix").toDF("bucket_name", "prefix")
+    archived = skip_folder_markers(prefix_filter(manifest, destinations))
+    address = ["bucket_name", "object_key"]
+    planned = plan_copies(prefix_filter(manifest, settings), settings)
+    written = planned.select("dest_bucket", "dest_key").toDF(*address)
+    orphans = archived.join(written, address, "left_anti")
+    return orphans.select(*address, "size_bytes", "last_modified").distinct()
+
+
 def name_collisions(requests: DataFrame, manifest: DataFrame) -> DataFrame:
     """The destinations that several sources of relay ``requests`` share, and how many lose out.
 

@@ -2,16 +2,19 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
 from feedweir.sources.folders import Folder
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-_OWN_FOLDER = f"feedweir-{uuid4().hex}"
+_short_lived: ContextVar[Folder | None] = ContextVar("short_lived_scratch", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -25,11 +28,29 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@cache
+def _own_folder(shared: Folder) -> Folder:
+    return shared.subfolder_until_exit("feedweir")
+
+
+def _scratch_folder(spark: SparkSession) -> Folder:
+    return _short_lived.get() or _own_folder(Folder(spark, _shared_folder(spark)))
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in a folder that this process makes, and removes when its JVM exits."""
-    own = Folder(spark, _shared_folder(spark)) / _OWN_FOLDER
-    own.create_until_exit()
-    return f"{own.path}/{label}-{uuid4().hex[:12]}"
+    return (_scratch_folder(spark) / f"{label}-{uuid4().hex[:12]}").path
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end of the block the scratch tables made in it, as an endless job must."""
+    with _scratch_folder(spark).subfolder_until_done("step") as folder:
+        outer = _short_lived.set(folder)
+        try:
+            yield
+        finally:
+            _short_lived.reset(outer)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -11,6 +12,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column costs more than planning a small job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The state of a stream that drops nothing as late must not have to fit the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # A stream runs the same few hundred generated classes in every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
@@ -33,5 +38,8 @@ def task_count(spark: SparkSession) -> int:
 def side_by_side[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run a few independent actions at once, so that one's last tasks don't idle the cluster."""
     with ThreadPoolExecutor() as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        started = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [future.result() for future in started]

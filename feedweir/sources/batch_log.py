@@ -1,7 +1,9 @@
 """Named batches of rows under one folder, each written once and seen whole or not at all."""
 
+import re
 from collections.abc import Iterable
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -12,7 +14,10 @@ from feedweir.sources.tables import empty_table
 
 @dataclass(frozen=True)
 class BatchLog:
-    """Rows lie in ``<path>/batch=<name>``, and count once ``<path>/_written/<name>`` exists."""
+    """Each attempt at a batch writes a new folder ``<name>@<attempt>``, so nothing is replaced.
+
+    The folder counts once a file of the same name exists in ``_written``.
+    """
 
     spark: SparkSession
     path: str
@@ -22,24 +27,26 @@ class BatchLog:
     def folder(self) -> Folder:
         return Folder(self.spark, self.path)
 
-    def _rows_path(self, name: str) -> str:
-        return (self.folder / f"batch={name}").path
+    def _written(self, pattern: str = "*") -> dict[str, Folder]:
+        attempts = (self.folder / "_written").names(pattern)
+        return {attempt.rpartition("@")[0]: self.folder / attempt for attempt in attempts}
 
     def names(self) -> list[str]:
-        return (self.folder / "_written").names()
-
-    def __contains__(self, name: str) -> bool:
-        return (self.folder / "_written" / name).exists()
+        return sorted(self._written())
 
     def write(self, name: str, rows: DataFrame) -> None:
         """Store a batch, unless an earlier attempt under the same name has completed."""
-        if name not in self:
-            rows.write.mode("overwrite").parquet(self._rows_path(name))
-            (self.folder / "_written").touch(name)
+        if not re.fullmatch(r"[^\W_][\w.-]*", name):
+            raise ValueError(f"A batch name must be a plain file name, not {name!r}")
+        if not self._written(f"{name}@*"):
+            attempt = f"{name}@{uuid4().hex[:12]}"
+            rows.write.parquet((self.folder / attempt).path)
+            (self.folder / "_written").touch(attempt)
 
     def read(self, names: Iterable[str] | None = None) -> DataFrame:
         """The rows of the named batches, or of all that are complete."""
-        paths = [self._rows_path(name) for name in (self.names() if names is None else names)]
+        written = self._written()
+        paths = [written[name].path for name in (written if names is None else names)]
         if not paths:
             return empty_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)

@@ -3,7 +3,6 @@
 from collections.abc import Callable, Collection
 from datetime import date
 from typing import NamedTuple
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -57,8 +56,8 @@ def write_by_date(
 
 
 def stored_dates(spark: SparkSession, path: str) -> list[date]:
-    names = Folder(spark, path).names()
-    return [date.fromisoformat(name[5:]) for name in names if name.startswith("date=")]
+    names = Folder(spark, path).names("date=????-??-??")
+    return [date.fromisoformat(name.removeprefix("date=")) for name in names]
 
 
 def dates_of(rows: DataFrame) -> set[date]:
@@ -143,10 +142,9 @@ def rewrite_dates(
         dates = {*dates, *dates_of(rescued)}
     merged = merge(read_dated(spark, path, schema, dates).unionByName(rescued))
 
-    name = uuid4().hex
-    with (saved / name).kept_on_failure() as copy:
+    with saved.subfolder_until_done("rows") as copy:
         merged.write.mode("append").parquet(copy.path)
-        (saved / "started").touch(name)
+        (saved / "started").touch(copy.name)
         write_by_date(spark.read.schema(schema).parquet(copy.path), path, "replace_dates", layout)
-        for done in (*unfinished, name):
+        for done in (*unfinished, copy.name):
             (saved / "finished").touch(done)

@@ -3,13 +3,14 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
 @dataclass(frozen=True)
 class Folder:
-    """A folder that need not exist yet. Meant for a table's few top-level names, not for data."""
+    """A folder that need not exist yet. Meant for a table's top-level names, not for its data."""
 
     spark: SparkSession
     path: str
@@ -17,6 +18,10 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rstrip("/").rpartition("/")[2]
+
     def _resolve(self):
         location = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
@@ -25,31 +30,28 @@ class Folder:
         system, location = self._resolve()
         return system.exists(location)
 
-    def names(self) -> list[str]:
-        """The sorted names directly inside; none if the folder is missing."""
-        system, location = self._resolve()
-        if not system.exists(location):
-            return []
-        return sorted(status.getPath().getName() for status in system.listStatus(location))
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted names directly inside that match a glob; none if the folder is missing."""
+        system, location = (self / pattern)._resolve()
+        return sorted(status.getPath().getName() for status in system.globStatus(location))
 
     def touch(self, name: str) -> None:
         """Create an empty file inside, which is atomic on every file system."""
         system, location = (self / name)._resolve()
         system.create(location).close()
 
-    def create_until_exit(self) -> None:
-        """Create the folder for the life of the JVM. One that is already there is left alone."""
-        system, location = self._resolve()
-        if not system.exists(location):
-            system.mkdirs(location)
-            system.deleteOnExit(location)
+    def subfolder_until_exit(self, label: str) -> "Folder":
+        """Make a new subfolder, named by its full URI, that is removed when the JVM exits."""
+        system, location = (self / f"{label}-{uuid4().hex}")._resolve()
+        system.mkdirs(location)
+        system.deleteOnExit(location)
+        return Folder(self.spark, system.makeQualified(location).toString())
 
     @contextmanager
-    def kept_on_failure(self) -> Iterator["Folder"]:
-        """Create the folder, which must be new, and remove it again if the block succeeds."""
-        system, location = self._resolve()
-        if system.exists(location):
-            raise FileExistsError(self.path)
+    def subfolder_until_done(self, label: str) -> Iterator["Folder"]:
+        """Make a new subfolder, which is removed if the block succeeds and kept if it fails."""
+        subfolder = self / f"{label}-{uuid4().hex}"
+        system, location = subfolder._resolve()
         system.mkdirs(location)
-        yield self
+        yield subfolder
         system.delete(location, True)

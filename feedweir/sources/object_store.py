@@ -5,6 +5,7 @@ move files go through Arrow's file systems.
 """
 
 import hashlib
+import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -46,14 +47,18 @@ class ObjectStore:
     root: str
     concurrency: int = 1
 
+    def __post_init__(self) -> None:
+        # Hadoop writes a local folder as "file:/x", without escapes.
+        if self.root.startswith("file:") or "://" not in self.root:
+            self.root = os.path.abspath(self.root.removeprefix("file:"))
+
     def __getstate__(self) -> dict:
         return {name: value for name, value in vars(self).items() if name != "_mount"}
 
     @cached_property
     def _mount(self) -> tuple[fs.FileSystem, str]:
-        # Hadoop writes local folders as "file:/x", without escapes, and calls S3 "s3a".
-        if self.root.startswith(("/", "file:")):
-            return fs.LocalFileSystem(), "/" + self.root.removeprefix("file:").lstrip("/")
+        if self.root.startswith("/"):
+            return fs.LocalFileSystem(), self.root
         return fs.FileSystem.from_uri(self.root.replace("s3a://", "s3://", 1))
 
     @property

@@ -37,8 +37,8 @@ DESTINATION = ["dest_bucket", "dest_key"]
 _BATCH_ROWS = 10_000
 _BATCH_BYTES = 32 << 20
 _ENTRY = (
-    "bucket_name string, object_key string, size_bytes bigint, modified_micros bigint,"
-    " unvisited boolean"
+    "bucket_name string, prefix string, object_key string, size_bytes bigint,"
+    " last_modified timestamp, unvisited boolean"
 )
 
 
@@ -46,30 +46,30 @@ def _columns(rows: Sequence[tuple], schema: pa.Schema) -> list[pa.Array]:
     return [pa.array(values, field.type) for values, field in zip(zip(*rows), schema)]
 
 
-def _walk(store: ObjectStore, starts: list[tuple[str, str]], deadline: float) -> Iterator[tuple]:
+def _walk(store: ObjectStore, starts: list[tuple], deadline: float) -> Iterator[tuple]:
     """List every start, then their subfolders until the deadline; hand back those left over."""
     queue = deque(starts)
     owed = len(starts)
     while queue and (owed > 0 or time.monotonic() < deadline):
         owed -= 1
-        bucket, prefix = queue.popleft()
-        for key, entry in store.children(bucket, prefix):
+        bucket, prefix, place = queue.popleft()
+        for key, entry in store.children(bucket, place):
             if entry.type == fs.FileType.Directory:
-                queue.append((bucket, key))
+                queue.append((bucket, prefix, key))
             else:
-                yield bucket, key, entry.size, entry.mtime_ns // 1_000, False
-    for bucket, prefix in queue:
-        yield bucket, prefix, None, None, True
+                yield bucket, prefix, key, entry.size, entry.mtime_ns // 1_000, False
+    for left_over in queue:
+        yield *left_over, None, None, True
 
 
 def object_listing(
     store: ObjectStore, prefixes: DataFrame, seconds_per_pass: float = 2.0
 ) -> DataFrame:
-    """The manifest of all objects under ``prefixes``, with ``size_bytes`` and ``last_modified``.
+    """One row per distinct ``bucket_name`` and ``prefix``, and object whose key starts with it.
 
-    ``prefixes`` has ``bucket_name`` and ``prefix``; they may overlap, and missing ones are empty.
-    Each task walks its share for a short time, and the folders it has not reached are dealt out
-    anew. So one huge subtree is soon listed by the whole cluster.
+    Gives ``size_bytes`` and ``last_modified`` too. A missing bucket or folder is empty. Each task
+    walks its share for a short time, and the folders it has not reached are dealt out anew. So one
+    huge subtree is soon listed by the whole cluster.
     """
     entry_type = StructType.fromDDL(_ENTRY)
     schema = to_arrow_schema(entry_type)
@@ -82,7 +82,7 @@ def object_listing(
                 yield pa.record_batch(_columns(entries, schema), schema=schema)
 
     found = []
-    frontier = prefixes.select("bucket_name", "prefix").distinct()
+    frontier = prefixes.select("bucket_name", "prefix", F.col("prefix").alias("place")).distinct()
     unvisited = F.col("unvisited")
     remaining = True
     while remaining:
@@ -91,23 +91,17 @@ def object_listing(
             shares.mapInArrow(list_folders, entry_type), "listing", F.count_if(unvisited)
         )
         found.append(entries.where(~unvisited))
-        frontier = entries.where(unvisited).select(*SOURCE)
-    return (
-        union_all(found)
-        .groupBy(*SOURCE)
-        .agg(
-            F.max("size_bytes").alias("size_bytes"),
-            F.timestamp_micros(F.max("modified_micros")).alias("last_modified"),
-        )
-    )
+        frontier = entries.where(unvisited).select("bucket_name", "prefix", "object_key")
+    return union_all(found).drop("unvisited")
 
 
 def list_buckets(
     spark: SparkSession, store: ObjectStore, buckets: Sequence[str], prefix: str = ""
 ) -> DataFrame:
-    """``object_listing`` of the same prefix in each of a few buckets."""
+    """The manifest of the objects under the same prefix in each of a few buckets."""
     names = F.explode(F.lit(list(buckets)).cast("array<string>")).alias("bucket_name")
-    return object_listing(store, spark.range(1).select(names, F.lit(prefix).alias("prefix")))
+    prefixes = spark.range(1).select(names, F.lit(prefix).alias("prefix"))
+    return object_listing(store, prefixes).drop("prefix")
 
 
 def _per_object(

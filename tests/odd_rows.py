@@ -1,4 +1,4 @@
-"""Awkward rows for every raw table. All of them, broken text included, are made up for the tests."""
+"""Awkward rows for every raw table, all made up for the tests, the broken text too."""
 
 import codecs
 import json
@@ -105,6 +105,7 @@ MESSAGE_BODIES = [
     notification("raw/sensor/odd/23-03-2024/locked.csv", record("raw/other/a", bucket=True)),
     notification("raw/pollution/odd/25-03-2024/bom.csv", {"s3": "flat"}, ["list"]),
     notification(record("raw/weather/a.csv") | {"eventName": 5}, record("", "")),
+    notification("raw/sensor/x", record("raw/sensor/x") | {"eventName": "ObjectRemoved:Delete"}),
     notification("raw/weather/trailing.csv") + "]",
     notification("raw/weather/twice.csv") + "," + notification(),
     *(" {} ", '{"Records": []}', '{"Records": null}', '{"Records": {}}', '{"records": 1}'),
@@ -128,7 +129,8 @@ _RELAY_RECORDS = [
 ]
 RELAY_EVENTS = [(n, EARLY, records) for n, records in enumerate(_RELAY_RECORDS)] * 2
 
-_IDS = ["17", '"17"', '"0"', '" "', "true", "1.5", '[1,"a"]', "0", "-0.0", "false", "[]", "{}", '""']
+_IDS = ["17", '"17"', '"0"', '" "', "true", "1.5", '[1,"a"]']
+_IDS += ["0", "-0.0", "false", "[]", "{}", '""']
 _AMOUNTS = ["100", "99.99", "true", "NaN", '"-NAN"', '" 1_0.5e1 "', '"inf"', '"1d"', "[1]", "null"]
 ORDER_BODIES = [
     *(f'{{"order_id": {order}, "amount": {amount}}}' for order in _IDS for amount in _AMOUNTS),

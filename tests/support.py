@@ -22,7 +22,7 @@ from feedweir.sources.tables import SCHEMAS
 
 
 def start_spark(scratch: Path) -> SparkSession:
-    """A local session far from UTC, so that any dependence on the time zone shows."""
+    """A local session that retries a failed task, far from UTC so that time-zone slips show."""
     settings = {
         "spark.checkpoint.dir": str(scratch),
         "spark.sql.session.timeZone": "Asia/Kathmandu",
@@ -30,7 +30,7 @@ def start_spark(scratch: Path) -> SparkSession:
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
     }
-    spark = build_session("feedweir-tests", "local[*]", settings)
+    spark = build_session("feedweir-tests", "local[*,2]", settings)
     spark.sparkContext.setLogLevel("OFF")
     return spark
 
@@ -143,5 +143,6 @@ def interrupted(owner, name: str, when=lambda *args: True, before_stop=lambda *a
         before_stop(*args)
         raise Interrupted("stopped by the test")
 
-    with mock.patch.object(owner, name, stop), pytest.raises(Exception, match="stopped by the test"):
-        yield
+    with mock.patch.object(owner, name, stop):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield

@@ -59,7 +59,8 @@ def test_errors_can_be_set_aside_instead(spark, tmp_path):
     expected = [("2024-02-28", 0, "Ash", 5), ("2024-02-28", 1, "Ash", None)]
     assert_rows(entries.select("for_date", "pos", "name", "estimated_no_people"), expected)
     errors = spark.read.parquet(str(tmp_path)).drop("fetched_at")
-    assert_rows(errors, [(DAYS[1], 503, "back shortly"), (DAYS[2], None, "TimeoutError: timed out")])
+    failures = [(DAYS[1], 503, "back shortly"), (DAYS[2], None, "TimeoutError: timed out")]
+    assert_rows(errors, failures)
 
 
 def test_the_http_client_sends_the_date_and_token_and_limits_its_wait(monkeypatch):
@@ -79,7 +80,8 @@ def test_the_http_client_sends_the_date_and_token_and_limits_its_wait(monkeypatc
 
 
 def test_overlapping_batches_of_calls_count_once(spark, tmp_path):
-    calls = [call(n, DAYS[0], answer(DAYS[0], *counts)) for n, counts in enumerate([[1], [2, 3], ["?"]])]
+    answers = [answer(DAYS[0], 1), answer(DAYS[0], 2, 3), answer(DAYS[0], "?")]
+    calls = [call(n, DAYS[0], body) for n, body in enumerate(answers)]
     table = estimates_table(spark, str(tmp_path))
     for batch in (calls[1:], calls, calls):
         upsert_estimates(frame(spark, batch, "estimate_responses"), table)
@@ -88,7 +90,8 @@ def test_overlapping_batches_of_calls_count_once(spark, tmp_path):
 
 def test_refetching_asks_once_for_each_gap_and_closes_it(spark, tmp_path):
     log = [call(n, day, answer(day)) for n, day in enumerate(DAYS)]
-    log += [call(7, DAYS[0], "", status=500, service=2), call(8, DAYS[1], answer(DAYS[0]), service=2)]
+    log.append(call(7, DAYS[0], "", status=500, service=2))
+    log.append(call(8, DAYS[1], answer(DAYS[0]), service=2))
     write_table(tmp_path / "log" / "earlier.parquet", log, "estimate_responses")
     asked = tmp_path / "asked"
     asked.mkdir()

@@ -2,6 +2,7 @@ import csv
 import io
 import random
 from datetime import date, datetime, timedelta
+from urllib.parse import quote
 
 import pytest
 from pyspark.sql import functions as F
@@ -96,7 +97,10 @@ def test_hidden_names_count_at_any_depth(check):
 
 def test_decode_key(check):
     decoded = {"a+b%3D1%2b": "a b=1+", "r%C3%A9sum%C3%A9": "résumé", "é%25": "é%"}
-    check(keys.decode_key, decoded | dict.fromkeys(["100%", "%zz", "%+1", "%4"]))
+    decoded |= {quote(chr(code)): chr(code) for code in range(0, 0xD800, 97)}
+    decoded |= {quote(chr(code)): chr(code) for code in range(0xFFFD, 0x110000, 4099)}
+    malformed = ["100%", "%zz", "%+1", "%4", "%FF", "%C3", "%C0%80", "%ED%A0%80", "%C3%20%A9"]
+    check(keys.decode_key, decoded | dict.fromkeys(malformed))
 
 
 def test_typed_cells_take_only_plain_numbers(check):

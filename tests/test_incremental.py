@@ -53,7 +53,8 @@ def test_a_run_stopped_in_the_middle_of_its_commit_is_finished_by_the_next(spark
 
     with interrupted(incremental, "write_by_date", before_stop=commit_one_row):
         incremental.ingest_new_uploads(uploads(spark, *lines), SENSOR, target, run_no=1)
-    incremental.ingest_new_uploads(uploads(spark, *lines, ("b", 2, FIRST)), SENSOR, target, run_no=2)
+    lines.append(("b", 2, FIRST))
+    incremental.ingest_new_uploads(uploads(spark, *lines), SENSOR, target, run_no=2)
     expected = [("a", FIRST, 1), ("a", FIRST, 1), ("a", SECOND, 1), ("b", FIRST, 2)]
     assert_rows(loaded(spark, target), expected)
 
@@ -88,6 +89,7 @@ def test_announced_files_are_marked_only_once_loaded_and_never_loaded_twice(spar
 
     announce(2)
     store.put("landing", names[3], b"TIME_DATE\n1970\n")
-    assert_rows(incremental.ingest_announced_files(ledger, store, target), [*done, (names[3], 1, 1, 1)])
+    report = incremental.ingest_announced_files(ledger, store, target)
+    assert_rows(report, [*done, (names[3], 1, 1, 1)])
     assert_rows(loaded(spark, f"{target}/sensor"), [("raw/sensor/a b.csv", FIRST, 1)] * 2)
     assert_rows(loaded(spark, f"{target}/pollution"), [(names[3], FIRST, 3)])

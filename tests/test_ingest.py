@@ -36,7 +36,10 @@ def test_a_load_infers_types_reads_nested_folders_and_reports(spark, store, sour
     assert str(report).startswith("nightly: 3 rows read, 2 with a date written")
     assert "2024-3-2 | 2024-03-02" in str(report)
     assert stored_dates(spark, target) == [FIRST, SECOND]
-    rows = [("2024-03-01 02:31:00", 1.0, ' say "hi", twice', FIRST), ("2024-3-2", 2.5, None, SECOND)]
+    rows = [
+        ("2024-03-01 02:31:00", 1.0, ' say "hi", twice', FIRST),
+        ("2024-3-2", 2.5, None, SECOND),
+    ]
     assert_rows(read_dated(spark, target), rows)
 
     ingest_csv(spark, WEATHER, source, target, schema=report.input_schema)
@@ -58,7 +61,8 @@ def test_the_sensor_load_keeps_the_nanoseconds_and_trims_its_paths(spark, store,
 
 
 def test_a_reordered_header_fails_the_load_unless_allowed(spark, store, source, target):
-    put_all(store, "landing", {"a.csv": b"time_date,x\n2024,a\n", "b.csv": b"x,time_date\nb,2024\n"})
+    store.put("landing", "a.csv", b"time_date,x\n2024,a\n")
+    store.put("landing", "b.csv", b"x,time_date\nb,2024\n")
     schema = "time_date string, x string"
     with pytest.raises(Exception, match="b.csv"):
         ingest_csv(spark, WEATHER, source, target, schema=schema)
@@ -73,7 +77,8 @@ def test_a_scan_by_position_marks_the_files_it_misreads(spark, store):
     put_all(store, "landing", {**files, "raw/.c.csv": usual + b"\n3\n", "raw/d.txt": b"a\n4\n"})
     lines = scan_by_position(spark, store, "landing", "raw/", SENSOR)
     unset = [None] * 4
-    assert_rows(lines, [("raw/a.csv", True, "1", "a", *unset), ("raw/b.csv", False, "b", "2", *unset)])
+    expected = [("raw/a.csv", True, "1", "a", *unset), ("raw/b.csv", False, "b", "2", *unset)]
+    assert_rows(lines, expected)
 
 
 def test_lines_of_the_wrong_width_are_quarantined_with_their_file(spark, target):

@@ -7,9 +7,11 @@ import pytest
 from feedweir.operators.notifications import arrivals, parse_notifications
 from feedweir.plans.ledger import (
     BadMessageError,
+    dead_letter_table,
     ledger_table,
     record_arrivals,
     record_queue_batches,
+    replay_dead_letters,
 )
 from tests.odd_rows import notification, record
 from tests.support import assert_rows, frame
@@ -24,7 +26,7 @@ def ledger(spark, tmp_path):
 
 def test_keys_are_json_unescaped_and_a_repeated_member_counts_last(spark):
     escaped = notification("raw/sensor/é+%20").replace("/", "\\/")
-    repeated = notification("raw/sensor/first").replace('first"', 'first", "key": "raw/sensor/last"')
+    repeated = notification("raw/sensor/1st").replace('1st"', '1st", "key": "raw/sensor/last"')
     messages = frame(spark, [(1, 1, NOON, escaped), (2, 1, NOON, repeated)], "arrival_messages")
     keys = arrivals(parse_notifications(messages)).select("object_key")
     assert_rows(keys, [("raw/sensor/é+%20",), ("raw/sensor/last",)])
@@ -51,3 +53,22 @@ def test_a_failed_queue_batch_keeps_its_earlier_puts_and_goes_back_whole(spark,
     assert_rows(outcomes, [(1, 3, False, 2, 1, 2), (2, 1, True, None, 0, 2)])
     assert_rows(ledger.read().select("filename"), [(f"raw/sensor/{name}",) for name in "abe"])
     assert_rows(spark.read.parquet(f"{tmp_path}/retries"), failing)
+
+
+def test_a_replay_wins_back_only_what_was_lost_and_replaces_no_later_entry(spark, ledger, tmp_path):
+    bodies = [
+        notification("in/kept", record(None), "in/after", record(5), "out/after"),
+        notification("in/quoted", "in/later").replace('"', "'"),
+        notification("in/trailing") + " ok",
+        notification("in/cut")[:-9],
+        None,
+        notification("in/later"),
+    ]
+    rows = [(n, 1, NOON, body) for n, body in enumerate(bodies)]
+    messages = frame(spark, rows, "arrival_messages")
+    dead_letters = dead_letter_table(spark, f"{tmp_path}/bad")
+    record_arrivals(messages, ledger, dead_letters, ["in/"])
+    salvaged = replay_dead_letters(dead_letters, ledger, ["in/"])
+    assert_rows(salvaged.select("message_id", "pos"), [(0, 2), (1, 0), (1, 1), (2, 0)])
+    entries = {"in/kept": 0, "in/after": 0, "in/quoted": 1, "in/trailing": 2, "in/later": 5}
+    assert_rows(ledger.read().select("filename", "message_id"), entries.items())

@@ -75,7 +75,8 @@ def test_compaction_keeps_a_column_that_only_some_files_have(spark, path):
     write_by_date(frame(spark, [(1.0, MONDAY)], DATED), path)
     write_by_date(frame(spark, [(1.0, TUESDAY, "v2")], f"{DATED}, firmware string"), path)
     compact(spark, path)
-    assert_rows(read_dated(spark, path).select("date", "firmware"), [(MONDAY, None), (TUESDAY, "v2")])
+    table = read_dated(spark, path)
+    assert_rows(table.select("date", "firmware"), [(MONDAY, None), (TUESDAY, "v2")])
 
 
 def test_a_stop_while_folders_are_swapped_loses_no_rows(spark, path):

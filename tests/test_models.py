@@ -7,7 +7,6 @@ from datetime import date, datetime, timedelta
 from statistics import fmean
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from feedweir.feeds import POLLUTION, WEATHER
@@ -42,6 +41,11 @@ def group_means(pairs) -> dict:
     return {key: fmean(values) for key, values in groups.items()}
 
 
+def error_ratio(week, truth) -> float:
+    """The absolute error of the prediction, as a share of that of the baseline."""
+    return (week.predicted - truth).abs().sum() / (week.baseline - truth).abs().sum()
+
+
 def test_biases_match_a_plain_loop_in_small_and_large_cities(spark):
     generator = random.Random(1)
     readings = [
@@ -66,7 +70,7 @@ def test_biases_match_a_plain_loop_in_small_and_large_cities(spark):
 def test_spikes_are_the_same_for_hot_and_cold_sensors(spark):
     generator = random.Random(2)
     values = [generator.gauss(20, 1) for _ in range(200)] + [90.0, -50.0]
-    lines = [sensor_line(sensor, "a", n, value) for sensor in (1, 2) for n, value in enumerate(values)]
+    lines = [sensor_line(sensor, "a", *point) for sensor in (1, 2) for point in enumerate(values)]
     lines += [sensor_line(2, "a", 200, 90.0)] * 300
     lines += [sensor_line(3, "a", n, 5.0 if n else 900.0) for n in range(400)]
     median = sorted(values)[100]
@@ -116,7 +120,7 @@ def test_planted_faults_rank_first_under_their_own_names(spark):
         "stuck": lambda hour, value: 25.0 if 100 <= hour < 150 else value,
         "spiking": lambda hour, value: value * 30 if hour % 8 < 1 else value,
         "failing": lambda hour, value: -999.0 if hour % 3 < 1 else value,
-        "silent": lambda hour, value: value,
+        "silent": lambda hour, value: value if hour < 72 else None,
     }
     kinds = [*faults, *["ok"] * 10]
     sensors, stations = [], []
@@ -124,9 +128,10 @@ def test_planted_faults_rank_first_under_their_own_names(spark):
         air = 30 + 15 * math.sin(hour / 5)
         stations.append(station_line(1, "a", hour, air))
         for sensor, kind in enumerate(kinds):
-            value = air * (0.8 + sensor / 40) * generator.gauss(1, 0.03)
-            if kind != "silent" or hour < 72:
-                sensors.append(sensor_line(sensor, "a", hour, faults.get(kind, faults["silent"])(hour, value)))
+            value = air * (1.6 - sensor / 10) * generator.gauss(1, 0.03)
+            value = faults[kind](hour, value) if kind in faults else value
+            if value is not None:
+                sensors.append(sensor_line(sensor, "a", hour, value))
     ranking = maintenance_ranking(
         frame(spark, sensors + ODD_ROWS["sensor_readings"], "sensor_readings"),
         frame(spark, stations + ODD_ROWS["pollution_readings"], "pollution_readings"),
@@ -143,7 +148,7 @@ def test_weather_predicts_held_out_dust_without_seeing_it(spark):
     result = models.pm25_weather_model(spark, sample_dir())
     week = result.toPandas()
     assert len(week) > 1000 and np.isfinite(week.predicted).all() and (week.predicted >= 0).all()
-    assert (week.predicted - week.pm25).abs().mean() < 0.6 * (week.baseline - week.pm25).abs().mean()
+    assert error_ratio(week, week.pm25) < 0.6
 
     feeds = read_feeds(spark, sample_dir())
     held_out = (F.col("time_date") >= str(models.HELD_OUT_FROM)) & (F.col("pm25") >= 0)
@@ -163,7 +168,7 @@ def test_dust_predictions_are_sane_on_odd_rows(spark):
 def test_the_visitor_forecast_beats_the_mean_on_held_out_days(spark):
     week = models.visitor_forecast(spark, sample_dir()).toPandas()
     assert (week.groupby("place").size() == 7).all() and (week.predicted >= 0).all()
-    assert (week.predicted - week.actual).abs().sum() < 0.5 * (week.baseline - week.actual).abs().sum()
+    assert error_ratio(week, week.actual) < 0.5
 
 
 def test_the_forecast_repeats_the_week_and_ignores_later_estimates(spark):

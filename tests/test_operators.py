@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from feedweir.operators.components import connected_components
 from feedweir.operators.medians import exact_median
-from feedweir.operators.relational import by_group_size, join_skewed, latest_per_key, with_computed
+from feedweir.operators.relational import (
+    by_group_size,
+    join_aggregate,
+    join_skewed,
+    latest_per_key,
+    with_computed,
+)
 from feedweir.operators.sequences import (
     asof_join,
     number_rows,
@@ -18,6 +24,7 @@ from feedweir.operators.sequences import (
     runs_in_blocks,
     trailing_mean,
 )
+from feedweir.scratch import materialize
 from tests.support import assert_rows, frame
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -47,7 +54,8 @@ def test_a_filter_does_not_repeat_a_computed_value(spark, capsys):
     assert capsys.readouterr().out.count("sha1(") == 1
 
 
-def test_a_hot_key_is_split_even_when_joined_with_its_own_aggregate(spark, settings):
+@pytest.mark.parametrize("stored", [False, True])
+def test_a_hot_key_is_split_even_when_joined_with_its_own_aggregate(spark, settings, stored):
     settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -58,7 +66,11 @@ def test_a_hot_key_is_split_even_when_joined_with_its_own_aggregate(spark, setti
     )
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 999).alias("key")
     rows = spark.range(0, 90_000, numPartitions=8).select(key, F.xxhash64("id").alias("value"))
-    joined = join_skewed(rows, rows.groupBy("key").agg(F.max("value").alias("top")), ["key"])
+    tops = rows.groupBy("key").agg(F.max("value").alias("top"))
+    if stored:
+        joined = join_skewed(rows, materialize(tops, "tops"), ["key"])
+    else:
+        joined = join_aggregate(rows, tops, ["key"])
     hot_rows = F.count_if((F.col("key") == -1) & (F.col("value") <= F.col("top")))
     per_task = [row[1] for row in joined.groupBy(F.spark_partition_id()).agg(hot_rows).collect()]
     assert sum(per_task) == 30_000
@@ -102,7 +114,8 @@ def test_runs_are_merged_across_blocks(spark, block_width):
         "block", F.floor(F.col("n") / block_width)
     )
     runs = runs_in_blocks(blocks, ["key"], "n", "state", lambda a, b: b - a <= 6, ["value"])
-    assert_rows(runs.select("key", "state", "first", "last", "length", "value", "following"), expected)
+    columns = ["key", "state", "first", "last", "length", "value", "following"]
+    assert_rows(runs.select(columns), expected)
 
 
 def test_trailing_mean_excludes_the_windows_far_end_and_forgets_a_huge_value(spark):
@@ -111,7 +124,8 @@ def test_trailing_mean_excludes_the_windows_far_end_and_forgets_a_huge_value(spa
     for key, second, value in rows:
         window = [v for k, s, v in rows if k == key and second - 20 < s <= second]
         expected.append((key, at(second), value, len(window), sum(window) / len(window)))
-    table = frame(spark, [(k, at(s), v) for k, s, v in rows], "key string, time timestamp, v double")
+    timed = [(key, at(second), value) for key, second, value in rows]
+    table = frame(spark, timed, "key string, time timestamp, v double")
     assert_rows(trailing_mean(table, ["key"], "time", "v", 20), expected)
 
 
@@ -134,7 +148,7 @@ def test_exact_median_is_the_lower_middle_value(spark):
     generator = random.Random(6)
     groups = {
         "dense": [20 + generator.random() * 1e-7 for _ in range(2000)],
-        "wide": [generator.choice([-1, 1]) * 10 ** generator.uniform(-300, 300) for _ in range(500)],
+        "wide": [(-1) ** n * 10 ** generator.uniform(-300, 300) for n in range(500)],
         "ties": [float(generator.randrange(3)) for _ in range(101)],
         "two": [1.0, math.nextafter(1.0, 2.0)],
         "one": [-5.0],

@@ -18,7 +18,8 @@ def lines():
     generator = random.Random(1)
     rows = []
     for _ in range(60_000):
-        [sensor] = generator.choices([1, 2, 3, None, generator.randrange(20_000)], [330, 22, 8, 9, 631])
+        quiet = generator.randrange(20_000)
+        [sensor] = generator.choices([1, 2, 3, None, quiet], [330, 22, 8, 9, 631])
         [pm25] = generator.choices([generator.expovariate(0.05), -999.0, float("nan")], [98, 1, 1])
         nanos, day = generator.choice(["1", " 1", "2", "3", None]), generator.choice([1, 2])
         city = generator.choice(["a", "a", "A", None])

@@ -110,7 +110,8 @@ def test_ledger_and_dead_letters(spark, tmp_path, checkpoint, sample):
         interrupted(Folder, "touch", lambda folder, _: "/entries/" in folder.path),
     )
     assert_matches_sql(ledger.read().drop("message_id"), arrivals.ARRIVAL_LEDGER_SQL, sample)
-    assert_matches_sql(dead_letters.read(), arrivals.ARRIVAL_DEAD_LETTERS_SQL, sample)
+    bad_messages = dead_letters.read().drop("received_at")
+    assert_matches_sql(bad_messages, arrivals.ARRIVAL_DEAD_LETTERS_SQL, sample)
 
 
 def test_arrival_rates(spark, tmp_path, checkpoint, sample):

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedweir import scratch
+from feedweir.session import side_by_side
 from feedweir.sources.dated_table import (
     append_distinct,
     read_date_range,
@@ -54,10 +55,8 @@ def test_a_snapshot_stands_in_for_the_batches_before_it(spark, keyed):
             keyed.snapshot()
     keyed.upsert(frame(spark, [("a", 0, 1)], KEYED), "v0")
     assert_rows(keyed.read(), [("a", 2, 3)])
-    assert {file.split("/")[-2] for file in keyed.read().inputFiles()} == {
-        "batch=000000001",
-        "batch=v2",
-    }
+    folders = {file.split("/")[-2].split("@")[0] for file in keyed.read().inputFiles()}
+    assert folders == {"000000001", "v2"}
 
 
 @pytest.mark.parametrize(
@@ -109,7 +108,18 @@ def test_append_distinct_treats_null_and_nan_as_values(spark, path):
 
 
 def test_scratch_space_lies_in_the_shared_folder(spark):
-    assert scratch.scratch_path(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
+    shared = spark.conf.get("spark.checkpoint.dir")
+    assert scratch.scratch_path(spark, "x").startswith(f"file:{shared}/")
+
+
+def test_short_lived_scratch_removes_its_own_tables_and_no_others(spark):
+    lasting = scratch.materialize(spark.range(3), "lasting")
+    with scratch.short_lived_scratch(spark):
+        [passing] = side_by_side(spark, [lambda: scratch.materialize(spark.range(3), "passing")])
+        files = [Folder(spark, file) for file in passing.inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert lasting.count() == 3
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
