@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedweir.functions.numbers import matches
+from feedweir.functions.numbers import is_finite, matches
 from feedweir.functions.variants import members
 from feedweir.operators.json_documents import with_json
 from feedweir.operators.relational import with_computed
@@ -25,14 +25,14 @@ _SPACE = r"\p{IsWhite_Space}"
 def _order_id(value: Column, body: Column) -> Column:
     """The id as text, non-strings as compact JSON; null if absent, null, false, zero or empty."""
     kind = F.schema_of_variant(value)
-    text = value.cast("string")
+    text, number = value.cast("string"), value.try_cast("double")
     # A variant sorts members and forgets a trailing ".0", so rare kinds of id are read again.
     compact = F.from_json(body, "order_id string")["order_id"]
     without_exponent = F.when(text.contains("."), text).otherwise(F.concat(text, F.lit(".0")))
     return (
         F.when(kind == "STRING", F.nullif(text, F.lit("")))
-        .when(text.isNull() | text.isin("[]", "{}") | (value.try_cast("double") == 0), None)
-        .when(kind.isin("BIGINT", "BOOLEAN"), text)
+        .when(text.isNull() | text.isin("[]", "{}") | (number == 0), None)
+        .when(kind.isin("BIGINT", "BOOLEAN") | ~is_finite(number), text)
         .when(kind.startswith("DECIMAL") & compact.contains("E"), without_exponent)
         .otherwise(compact)
     )
@@ -116,7 +116,8 @@ def order_outcome(orders: DataFrame, saved: Column) -> DataFrame:
 
 
 def order_response_json(outcomes: DataFrame) -> DataFrame:
-    """Add the response's ``content_type`` and JSON ``body``: the order, or else the message."""
+    """Add the response's ``headers`` and JSON ``body``: the order, or else the message."""
     order = F.to_json(F.struct("order_id", "amount", "is_big"))
     body = F.when(F.col("status_code") == 200, order).otherwise(F.to_json(F.struct("message")))
-    return outcomes.withColumns({"content_type": F.lit(CONTENT_TYPE), "body": body})
+    headers = F.create_map(F.lit("Content-Type"), F.lit(CONTENT_TYPE))
+    return outcomes.withColumns({"headers": headers, "body": body})

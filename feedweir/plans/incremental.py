@@ -76,8 +76,8 @@ def ingest_announced_files(
 ) -> DataFrame:
     """Load the files that the ledger lists as new into ``<tables_root>/<feed>``, and mark them.
 
-    Nothing is listed, so a run costs only as much as its new files. An entry that names no
-    readable CSV file stays new. Returns the ledger with the row counts of the loaded files.
+    Storage is never listed, and only the new files are opened. An entry that names no readable CSV
+    file stays new. Returns the ledger with the row counts of the loaded files.
     """
     spark = ledger.spark
     counted = BatchLog(

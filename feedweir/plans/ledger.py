@@ -45,7 +45,10 @@ def record_arrivals(
     """Enter the files under ``prefixes`` in the ledger, and set the bad messages aside.
 
     Without a table for ``dead_letters``, a bad message raises before anything is written.
+    Messages without a column ``received_at`` are stamped with the present time.
     """
+    if "received_at" not in messages.columns:
+        messages = messages.withColumn("received_at", F.current_timestamp())
     parsed = parse_notifications(messages)
     only_bad_bodies = F.when(F.col("reason").isNotNull(), F.col("body"))
     events, bad = dead_letter_split(

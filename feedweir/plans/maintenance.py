@@ -15,6 +15,7 @@ from feedweir.scratch import materialize
 from feedweir.sources.dated_table import (
     dates_of,
     read_dated,
+    restore_interrupted,
     rewrite_dates,
     stored_dates,
     write_by_date,
@@ -77,7 +78,8 @@ def compact(
     ``file_bytes`` as it fills, and never more than it had. Returns each date's numbers of rows and
     files before and after.
     """
-    dates = set(stored_dates(spark, path) if dates is None else dates)
+    restored = restore_interrupted(spark, path)
+    dates = {*restored, *(stored_dates(spark, path) if dates is None else dates)}
     table = read_dated(spark, path, schema, dates)
     before = materialize(_date_sizes(table, "before"), "sizes")
     files = F.least("files_before", F.ceil(F.col("bytes_before") / file_bytes))

@@ -188,7 +188,7 @@ def order_response_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The response that each request would get if every order were saved."""
     validated = orders.validate_orders(_requests(spark, data_dir))
     responses = respond(validated, F.lit(True), orders.BIG_ORDER_THRESHOLD)
-    return responses.select("seq", "status_code", "content_type", "body")
+    return responses.select("seq", "status_code", F.to_json("headers").alias("headers"), "body")
 
 
 def request_dates(spark: SparkSession, data_dir: str) -> DataFrame:

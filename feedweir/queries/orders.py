@@ -54,7 +54,8 @@ def order_responses_outage(spark: SparkSession, data_dir: str) -> DataFrame:
     table = orders_table(spark, scratch_path(spark, "orders"))
     outage = date_from_timestamp(F.col("received_at")) == date(2024, 3, 10)
     responses = take_orders(_requests(spark, data_dir), table, closed=outage)
-    return responses.select("seq", "status_code", "message", "content_type", "body")
+    content_type = F.col("headers")["Content-Type"].alias("content_type")
+    return responses.select("seq", "status_code", "message", content_type, "body")
 
 
 def order_intake_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,25 +35,25 @@ def _narrowest_type(cell: Column) -> Column:
 def column_types(files: DataFrame) -> DataFrame:
     """Each header name's lowest position, number of files, and the type that fits all its cells.
 
-    Empty cells don't count, nor do lines with another number of cells than their header.
+    Empty cells don't count, nor do lines with another number of cells than their header. A large
+    file may come as several rows from ``csv_pieces``.
     """
-    headed = with_header(files.select(feed_of(F.col("object_key")).alias("feed"), "content"))
-    lines = headed.select("feed", "names", F.posexplode("lines").alias("line_no", "line"))
+    headed = with_header(files).withColumn("feed", feed_of(F.col("object_key")))
+    lines = headed.select("*", F.posexplode("lines").alias("line_no", "line"))
     cells = (
         with_computed(lines, "cells", split_cells(F.col("line")))
         .where(F.size("cells") == F.size("names"))
-        .select("feed", "names", "line_no", F.posexplode("cells").alias("position", "cell"))
+        .select("*", F.posexplode("cells").alias("position", "cell"))
         .withColumn("column_name", F.get("names", "position"))
         .where((F.col("cell") != "") & (F.col("column_name") != ""))
     )
     in_header = F.col("line_no") == 0
-    first_mention = F.array_position("names", F.col("cell")) == F.col("position") + 1
     typed = cells.withColumn("type", F.when(~in_header, _narrowest_type(F.col("cell"))))
     columns = typed.groupBy("feed", "column_name").agg(
         F.min("position").alias("position"),
         F.min("type").alias("narrowest"),
         F.max("type").alias("widest"),
-        F.count_if(in_header & first_mention).alias("files"),
+        F.count_distinct(F.when(in_header, F.col("object_key"))).alias("files"),
     )
     widest = F.col("widest")
     holds_all = (widest <= _TYPES.index("double")) | (widest == F.col("narrowest"))

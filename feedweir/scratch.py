@@ -1,6 +1,5 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
-import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -11,6 +10,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from feedweir.session import is_local
 from feedweir.sources.folders import Folder
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -22,7 +22,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not re.fullmatch(r"local(-cluster)?(\[.*\])?", context.master):
+    if not is_local(spark):
         raise RuntimeError(f"Set {_SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="feedweir-"))
     return context.getCheckpointDir()

@@ -1,5 +1,6 @@
 """A Spark session with the settings that suit these jobs, and ways to keep it busy."""
 
+import re
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -29,10 +30,19 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of the session's work runs on this machine."""
+    return bool(re.fullmatch(r"local(-cluster)?(\[.*\])?", spark.sparkContext.master))
+
+
 def task_count(spark: SparkSession) -> int:
-    """How many tasks to use for work whose cost the size of its input doesn't show."""
+    """How many tasks to use for work whose cost the size of its input doesn't show.
+
+    A cluster may grow while the job runs, so there its present cores are only a lower bound.
+    """
+    cores = spark.sparkContext.defaultParallelism
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+    return cores if is_local(spark) else max(cores, shuffle_partitions)
 
 
 def side_by_side[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

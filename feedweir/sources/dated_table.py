@@ -120,6 +120,21 @@ def complete_append(rows: DataFrame, path: str, written_by_it: Column) -> None:
     write_by_date(rows.exceptAll(_stored_beside(rows, path).where(written_by_it)), path)
 
 
+def _unfinished(rewrites: Folder) -> set[str]:
+    return set((rewrites / "started").names()) - set((rewrites / "finished").names())
+
+
+def restore_interrupted(spark: SparkSession, path: str) -> set[date]:
+    """Put back the rows that a stopped ``rewrite_dates`` was writing, and return their dates."""
+    rewrites = Folder(spark, path) / "_rewrites"
+    dates = set()
+    for name in _unfinished(rewrites):
+        saved = spark.read.parquet((rewrites / name).path)
+        append_distinct(saved, path)
+        dates |= dates_of(saved)
+    return dates
+
+
 def rewrite_dates(
     spark: SparkSession,
     path: str,
@@ -132,19 +147,13 @@ def rewrite_dates(
 
     Spark swaps a date's folder by removing it and then renaming the new one. So the result is
     first saved under ``_rewrites``, where the next call finds it after a stop and merges it back
-    in. For that, ``merge`` must not mind seeing a row twice.
+    in. For that, ``merge`` must not mind seeing a row twice, and must give distinct rows.
     """
-    saved = Folder(spark, path) / "_rewrites"
-    unfinished = set((saved / "started").names()) - set((saved / "finished").names())
-    rescued = empty_table(spark, schema)
-    if unfinished:
-        rescued = spark.read.schema(schema).parquet(*((saved / name).path for name in unfinished))
-        dates = {*dates, *dates_of(rescued)}
-    merged = merge(read_dated(spark, path, schema, dates).unionByName(rescued))
-
-    with saved.subfolder_until_done("rows") as copy:
-        merged.write.mode("append").parquet(copy.path)
-        (saved / "started").touch(copy.name)
-        write_by_date(spark.read.schema(schema).parquet(copy.path), path, "replace_dates", layout)
-        for done in (*unfinished, copy.name):
-            (saved / "finished").touch(done)
+    dates = {*dates, *restore_interrupted(spark, path)}
+    rewrites = Folder(spark, path) / "_rewrites"
+    with rewrites.subfolder_until_done("rows") as saved:
+        merge(read_dated(spark, path, schema, dates)).write.mode("append").parquet(saved.path)
+        (rewrites / "started").touch(saved.name)
+        write_by_date(spark.read.schema(schema).parquet(saved.path), path, "replace_dates", layout)
+        for name in _unfinished(rewrites):
+            (rewrites / "finished").touch(name)

@@ -10,6 +10,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
+from operator import attrgetter
+from typing import NamedTuple
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -35,6 +37,22 @@ def _to_segment(name: str) -> str:
     return name[1:] if name.lstrip("~") in _RESERVED_NAMES else name
 
 
+class Entry(NamedTuple):
+    """An object, or a subfolder, whose key then ends in ``/``."""
+
+    key: str
+    size_bytes: int | None
+    modified_micros: int | None
+    is_folder: bool
+
+
+def _entry(folder: str, info: fs.FileInfo) -> Entry:
+    key = folder + _to_segment(info.base_name)
+    if info.type == fs.FileType.Directory:
+        return Entry(f"{key}/", None, None, True)
+    return Entry(key, info.size, info.mtime_ns // 1_000, False)
+
+
 @dataclass
 class ObjectStore:
     """Buckets of objects under ``root``, a path or URI whose direct subfolders are the buckets.
@@ -71,18 +89,15 @@ class ObjectStore:
         base = self._mount[1]
         return f"{base.rstrip('/')}/{below}" if base else below
 
-    def children(self, bucket: str, prefix: str) -> Iterator[tuple[str, fs.FileInfo]]:
-        """The entries of one folder whose keys start with ``prefix``; subfolders end in ``/``."""
-        folder, slash, _ = prefix.rpartition("/")
-        selector = fs.FileSelector(self._path(bucket, folder if slash else None))
+    def children(self, bucket: str, folder: str) -> list[Entry]:
+        """What lies directly in a folder, which is empty text or ends in ``/``, sorted by key."""
+        selector = fs.FileSelector(self._path(bucket, folder[:-1] if folder else None))
         try:
-            entries = self._system.get_file_info(selector)
+            found = self._system.get_file_info(selector)
         except (FileNotFoundError, NotADirectoryError):
-            return
-        for entry in entries:
-            key = folder + slash + _to_segment(entry.base_name)
-            if entry.base_name != _PARTIAL_FOLDER and key.startswith(prefix):
-                yield (f"{key}/" if entry.type == fs.FileType.Directory else key), entry
+            return []
+        entries = (_entry(folder, info) for info in found if info.base_name != _PARTIAL_FOLDER)
+        return sorted(entries, key=attrgetter("key"))
 
     def exists(self, bucket: str, key: str) -> bool:
         return self._system.get_file_info(self._path(bucket, key)).is_file

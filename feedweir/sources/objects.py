@@ -11,14 +11,15 @@ import codecs
 import io
 import logging
 import time
+from bisect import bisect_left, bisect_right
 from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import lru_cache, partial
-from itertools import batched
+from itertools import batched, chain
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -46,18 +47,39 @@ def _columns(rows: Sequence[tuple], schema: pa.Schema) -> list[pa.Array]:
     return [pa.array(values, field.type) for values, field in zip(zip(*rows), schema)]
 
 
+@contextmanager
+def _concurrent_map(store: ObjectStore) -> Iterator[Callable]:
+    """A ``map`` that keeps as many calls in flight as suit the store."""
+    with ThreadPoolExecutor(store.concurrency) as pool:
+        yield pool.map if store.concurrency > 1 else map
+
+
 def _walk(store: ObjectStore, starts: list[tuple], deadline: float) -> Iterator[tuple]:
     """List every start, then their subfolders until the deadline; hand back those left over."""
+    # Many prefixes that end in the middle of a name share one parent, which is listed only once.
+    parent = lru_cache(16)(store.children)
+
+    def visit(item: tuple) -> list[tuple]:
+        bucket, prefix, place = item
+        folder = place[: place.rfind("/") + 1]
+        entries = (store.children if folder == place else parent)(bucket, folder)
+        first, end = (
+            find(entries, place, key=lambda entry: entry.key[: len(place)])
+            for find in (bisect_left, bisect_right)
+        )
+        return [(bucket, prefix, entry) for entry in entries[first:end]]
+
     queue = deque(starts)
     owed = len(starts)
-    while queue and (owed > 0 or time.monotonic() < deadline):
-        owed -= 1
-        bucket, prefix, place = queue.popleft()
-        for key, entry in store.children(bucket, place):
-            if entry.type == fs.FileType.Directory:
-                queue.append((bucket, prefix, key))
-            else:
-                yield bucket, prefix, key, entry.size, entry.mtime_ns // 1_000, False
+    with _concurrent_map(store) as each:
+        while queue and (owed > 0 or time.monotonic() < deadline):
+            wave = [queue.popleft() for _ in range(min(store.concurrency, len(queue)))]
+            owed -= len(wave)
+            for bucket, prefix, entry in chain.from_iterable(each(visit, wave)):
+                if entry.is_folder:
+                    queue.append((bucket, prefix, entry.key))
+                else:
+                    yield bucket, prefix, *entry
     for left_over in queue:
         yield *left_over, None, None, True
 
@@ -135,8 +157,7 @@ def _per_object(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         one = lru_cache(_BATCH_ROWS)(attempt) if remember else attempt
-        with ThreadPoolExecutor(store.concurrency) as pool:
-            each = pool.map if store.concurrency > 1 else map
+        with _concurrent_map(store) as each:
             for batch in batches:
                 calls = zip(*(batch[name].to_pylist() for name in arguments))
                 start, outcomes, held_bytes = 0, [], 0

@@ -14,7 +14,8 @@ from feedweir.streaming.batches import start_batches
 
 
 def response_log(spark: SparkSession, path: str) -> BatchLog:
-    return BatchLog(spark, path, "seq bigint, status_code int, content_type string, body string")
+    schema = "seq bigint, status_code int, headers map<string, string>, body string"
+    return BatchLog(spark, path, schema)
 
 
 def stream_orders(
@@ -34,6 +35,6 @@ def stream_orders(
         orders = materialize(validate_orders(spread(batch)), "orders")
         store_orders(orders, table, name)
         answers = respond(orders, F.lit(True), threshold)
-        responses.write(name, answers.select("seq", "status_code", "content_type", "body"))
+        responses.write(name, answers.select("seq", "status_code", "headers", "body"))
 
     return start_batches(requests, take, checkpoint, every)

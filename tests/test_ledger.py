@@ -1,5 +1,6 @@
 """Batches of notifications. The broken messages are made up for the tests."""
 
+import time
 from datetime import datetime
 
 import pytest
@@ -41,6 +42,13 @@ def test_without_dead_letters_a_bad_message_stops_its_whole_batch(spark, ledger)
     assert_rows(ledger.read(), [("in/a", 43_200, 0, 1)])
 
 
+def test_messages_without_a_time_are_stamped_by_the_clock(spark, ledger):
+    messages = frame(spark, [(1, notification("raw/sensor/a"))], "message_id bigint, body string")
+    started = int(time.time())
+    record_arrivals(messages, ledger, None)
+    assert started <= ledger.read().first().timestamp <= time.time()
+
+
 def test_a_failed_queue_batch_keeps_its_earlier_puts_and_goes_back_whole(spark, ledger, tmp_path):
     failing = [
         (1, 1, NOON, notification("raw/sensor/a")),

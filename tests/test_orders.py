@@ -70,7 +70,7 @@ def test_valid_orders_are_stored_and_every_request_is_answered(spark, table):
         (400, {"message": "order_id and amount required"}),
         (400, {"message": "Invalid JSON"}),
     ]
-    assert {row.content_type for row in responses} == {"application/json"}
+    assert all(row.headers == {"Content-Type": "application/json"} for row in responses)
     assert_rows(table.read(), [("a", 40.0, 0, 1), ("b", 100.0, 1, 1), ("c", 99.99, 2, 1)])
 
 
@@ -106,6 +106,7 @@ def test_the_highest_seq_wins_and_a_replay_changes_nothing(spark, table):
 
 def test_unusual_ids_amounts_and_documents(spark):
     ids = ["17.0", "4404998100.0", "12345678.5", "1e2", "0e5", str(10**45), '{"b": 1, "a": [2]}']
+    ids += ["NaN", "-Infinity"]
     amounts = ["1e999", "-Infinity", "+Infinity", "-INF", "nan", "01", "0.1234567890123456789012"]
     assert_judged_like_python(
         spark,
