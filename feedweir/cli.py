@@ -80,7 +80,7 @@ ARGUMENTS = {
     "last_day": {"type": date.fromisoformat},
     "name": {"help": "name of a function in feedweir.queries"},
     "data_dir": {"help": "folder of the raw tables"},
-    "--schema": {"help": "column types as DDL, which saves the pass that infers them"},
+    "--schema": {"help": "column types as DDL, or 'usual' for the feed's; saves inferring them"},
     "--mode": {"choices": list(WRITE_MODES), "default": "append"},
     "--by-position": {"action": "store_true", "help": "accept files whose headers differ"},
     "--no-shuffle": {"action": "store_true", "help": "for large files that each hold few dates"},
@@ -135,13 +135,14 @@ def _read(spark: SparkSession, path: str, table: str) -> DataFrame:
 @command("ingest feed source target --schema --mode --by-position --no-shuffle")
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Load all CSV files below a root into a dated table."""
+    feed = FEEDS[args.feed]
     report = ingest_csv(
         spark,
-        FEEDS[args.feed],
+        feed,
         args.source,
         args.target,
         job_name=args.job_name,
-        schema=args.schema,
+        schema=feed.schema if args.schema == "usual" else args.schema,
         mode=args.mode,
         check_headers=not args.by_position,
         layout=unshuffled if args.no_shuffle else rebalanced,

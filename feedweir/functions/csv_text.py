@@ -4,23 +4,28 @@ Files are UTF-8, perhaps after a byte-order mark, and their lines end in LF or C
 stand in double quotes, with the quotes inside it doubled, and holds no line break.
 """
 
+import codecs
 import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_BYTE_ORDER_MARK = codecs.BOM_UTF8.decode()
+
 # One cell and its comma. The quantifiers are possessive, so a long cell needs no backtracking.
 _CELL = r'((?:"[^"]*+")++|[^,]*+),'
 
 
 def split_lines(content: Column) -> Column:
     """The non-empty lines of a file's bytes, without line ends and byte-order mark."""
-    return F.array_remove(F.split(content.cast("string"), r"\r?\n|\A\uFEFF"), "")
+    text = F.replace(content.cast("string"), F.lit("\r\n"), F.lit("\n"))
+    unmarked = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+    return F.array_remove(F.split(unmarked, "\n"), "")
 
 
 def first_line(content: Column) -> Column:
     """The first of ``split_lines``, found without splitting the rest; null if there is none."""
-    pattern = r"\A\uFEFF?+(?:\r?\n)*+([^\n]+?)(?:\r?\n|\z)"
+    pattern = rf"\A{_BYTE_ORDER_MARK}?+(?:\r?\n)*+([^\n]+?)(?:\r?\n|\z)"
     return F.nullif(F.regexp_extract(content.cast("string"), pattern, 1), F.lit(""))
 
 

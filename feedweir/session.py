@@ -13,10 +13,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column costs more than planning a small job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # The state of a stream that drops nothing as late must not have to fit the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # A stream runs the same few hundred generated classes in every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

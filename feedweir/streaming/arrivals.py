@@ -1,6 +1,7 @@
 """Streams over the queue of file-arrival notifications."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,12 +9,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedweir.feeds import FEED_PREFIXES
 from feedweir.functions.keys import feed_of
-from feedweir.functions.times import hour_start
+from feedweir.functions.times import date_from_timestamp, hour_start
 from feedweir.operators.notifications import arrivals, parse_notifications
+from feedweir.operators.relational import join_aggregate
 from feedweir.plans.ledger import record_arrivals
+from feedweir.scratch import materialize_measuring
+from feedweir.session import side_by_side
+from feedweir.sources.dated_table import append_distinct, read_dated
 from feedweir.sources.keyed_table import KeyedTable
 from feedweir.sources.tables import spread
-from feedweir.streaming.batches import start_batches, start_upserts
+from feedweir.streaming.batches import start_batches
 
 
 def stream_ledger(
@@ -43,23 +48,29 @@ def stream_arrival_rates(
 ) -> StreamingQuery:
     """Count the records and distinct files of each feed and hour; a repeated message counts once.
 
-    Each record yields two marks, one for itself and one for its file, and a mark is counted the
-    first time it is seen. The marks spread evenly over the state store however busy an hour is.
-    They never expire, since a message may come again at any time.
+    A message may come again at any time, so state kept by Spark could never expire. The records are
+    kept in the dated table ``<rates>/_records`` instead, and a batch recounts the hours it touches.
     """
-    marks = F.array(
-        F.struct(F.lit(False).alias("is_file"), F.concat_ws(":", "message_id", "pos").alias("id")),
-        F.struct(F.lit(True).alias("is_file"), F.col("object_key").alias("id")),
-    )
-    counts = (
-        arrivals(parse_notifications(messages))
-        .select(
-            feed_of(F.col("object_key")).alias("feed"),
+    seen = f"{rates.path}/_records"
+
+    def recount(batch: DataFrame, name: str) -> None:
+        records = arrivals(parse_notifications(spread(batch))).select(
+            "message_id",
+            "pos",
+            "object_key",
             hour_start(F.col("received_at")).alias("hour_start"),
-            F.inline(marks),
+            date_from_timestamp(F.col("received_at")).alias("date"),
+        )
+        new, dates = materialize_measuring(records, "records", F.collect_set("date"))
+        same_days = read_dated(batch.sparkSession, seen, new.schema, dates)
+        hours = new.select("hour_start").distinct()
+        counts = (
+            new.unionByName(join_aggregate(same_days, hours, ["hour_start"], "left_semi"))
+            .distinct()
+            .groupBy(feed_of(F.col("object_key")).alias("feed"), "hour_start")
+            .agg(F.count("*").alias("records"), F.count_distinct("object_key").alias("files"))
         )
-        .dropDuplicates()
-        .groupBy("feed", "hour_start")
-        .agg(F.count_if(~F.col("is_file")).alias("records"), F.count_if("is_file").alias("files"))
-    )
-    return start_upserts(counts, rates, checkpoint, every)
+        writes = [partial(append_distinct, new, seen), partial(rates.upsert, counts, name)]
+        side_by_side(batch.sparkSession, writes)
+
+    return start_batches(messages, recount, checkpoint, every)
