@@ -24,7 +24,8 @@ _ISO_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 def date_from_text(text: Column) -> Column:
     """The day that ``yyyy``, ``yyyy-M`` or ``yyyy-M-d`` names; null for other text.
 
-    Whatever follows a full date after a space or ``T`` is ignored, a zone offset too.
+    Whatever follows a full date after a space or ``T`` is ignored, a zone offset too. The year
+    may have a sign or leading zeros, but must lie from 1 to 9999.
     """
     day = text.try_cast("date")
     return F.when(F.unix_date(day).between(_FIRST_SECOND // DAY, _END_SECOND // DAY - 1), day)

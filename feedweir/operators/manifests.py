@@ -48,6 +48,12 @@ def task_settings(tasks: DataFrame) -> DataFrame:
     )
 
 
+def distinct_settings(settings: DataFrame) -> DataFrame:
+    """Of the tasks that would make exactly the same copies, only the last."""
+    same_copies = settings.drop("task_id").columns
+    return settings.groupBy(*same_copies).agg(F.max("task_id").alias("task_id"))
+
+
 def prefix_filter(manifest: DataFrame, settings: DataFrame) -> DataFrame:
     """What ``object_listing`` would give for the tasks' prefixes, taken from a manifest.
 

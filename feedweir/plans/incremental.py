@@ -50,16 +50,18 @@ def ingest_new_uploads(
     load_once(f"{target}/_loads", lines.select(*_UPLOAD).distinct(), _UPLOAD, load, run_no)
 
 
-def ingest_new_files(
-    spark: SparkSession,
+def ingest_unseen_files(
     store: ObjectStore,
+    manifest: DataFrame,
+    version: str,
     feed: Feed,
     target: str,
-    bucket: str = LANDING_BUCKET,
     run_no: int | None = None,
 ) -> None:
-    """Append the feed's CSV files that are new or written anew. Unreadable ones wait their turn."""
-    listed = list_buckets(spark, store, [bucket], feed.prefix)
+    """Append the manifest's CSV files that have not been loaded with this value of ``version``.
+
+    A file that can't be read is left for a later run.
+    """
 
     def load(run: Run) -> None:
         _append(read_feed_files(store, run.claimed, feed), target, run)
@@ -67,8 +69,21 @@ def ingest_new_files(
     def readable(files: DataFrame) -> DataFrame:
         return succeeded(object_probe(store, files))
 
-    files = listed.where(is_csv_file(F.col("object_key")))
-    load_once(f"{target}/_loads", files, [*SOURCE, "last_modified"], load, run_no, readable)
+    files = manifest.where(is_csv_file(F.col("object_key")))
+    load_once(f"{target}/_loads", files, [*SOURCE, version], load, run_no, readable)
+
+
+def ingest_new_files(
+    spark: SparkSession,
+    store: ObjectStore,
+    feed: Feed,
+    target: str,
+    bucket: str = LANDING_BUCKET,
+    run_no: int | None = None,
+) -> None:
+    """List the feed's folder, and append the files that are new or have been written anew."""
+    listed = list_buckets(spark, store, [bucket], feed.prefix)
+    ingest_unseen_files(store, listed, "last_modified", feed, target, run_no)
 
 
 def ingest_announced_files(

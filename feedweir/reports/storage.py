@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 
 from feedweir.feeds import FEED_PREFIXES, LANDING_BUCKET
 from feedweir.functions.keys import decode_key, folder_date, starts_with_any
-from feedweir.operators.manifests import plan_copies, prefix_filter, skip_folder_markers
+from feedweir.operators.manifests import (
+    distinct_settings,
+    plan_copies,
+    prefix_filter,
+    skip_folder_markers,
+)
 from feedweir.operators.relational import join_aggregate, latest_per_key, with_computed
 from feedweir.scratch import materialize
 
@@ -120,7 +125,7 @@ def orphaned_copies(manifest: DataFrame, settings: DataFrame) -> DataFrame:
     destinations = settings.select("dest_bucket", "dest_prefix").toDF("bucket_name", "prefix")
     archived = skip_folder_markers(prefix_filter(manifest, destinations))
     address = ["bucket_name", "object_key"]
-    planned = plan_copies(prefix_filter(manifest, settings), settings)
+    planned = plan_copies(prefix_filter(manifest, settings), distinct_settings(settings))
     written = planned.select("dest_bucket", "dest_key").toDF(*address)
     orphans = archived.join(written, address, "left_anti")
     return orphans.select(*address, "size_bytes", "last_modified").distinct()

@@ -3,6 +3,7 @@
 import codecs
 import json
 import math
+import random
 from datetime import date, datetime
 from pathlib import Path
 
@@ -12,6 +13,7 @@ import pyarrow.parquet as pq
 from feedweir.sources.tables import SCHEMAS
 from tests.support import arrow_table, sample_dir
 
+JSON_MARKS = "{}[],:\"'\\ \t\n0-/.e"
 NAN, INF = math.nan, math.inf
 EARLY, LATE = datetime(2024, 3, 2, 1), datetime(2024, 3, 25, 23, 59, 59, 999_999)
 
@@ -160,7 +162,7 @@ ESTIMATE_RESPONSES = [
 ODD_ROWS = {
     "weather_readings": _lines(TEXT_TIMES, 5, remarks=True),
     "pollution_readings": _lines(TEXT_TIMES, 4),
-    "sensor_readings": _lines(NANO_TIMES[:-1], 3) + _lines(NANO_TIMES[-1:], 3),
+    "sensor_readings": _lines(NANO_TIMES, 3),
     "lake_objects": LAKE_OBJECTS,
     "archive_tasks": ARCHIVE_TASKS,
     "arrival_messages": ARRIVAL_MESSAGES,
@@ -170,6 +172,18 @@ ODD_ROWS = {
 }
 
 
+def damaged(texts: list[str], marks: str, count: int = 5000) -> list[str]:
+    """Variants of the texts with a few characters dropped, or replaced or joined by ``marks``."""
+    generator = random.Random(1)
+    variants = set(texts)
+    for text in generator.choices(texts, k=count):
+        for _ in range(generator.randrange(1, 4)):
+            at = generator.randrange(len(text) + 1)
+            text = text[:at] + generator.choice(["", *marks]) + text[at + generator.randrange(2) :]
+        variants.add(text)
+    return sorted(variants)
+
+
 def write_sample_with_odd_rows(folder: Path) -> str:
     """Write the smallest sample tables, with the odd rows added, and return their folder."""
     for name, rows in ODD_ROWS.items():

@@ -15,7 +15,7 @@ from feedweir.queries.message_steps import order_response_json
 from feedweir.queries.orders import order_responses_outage
 from feedweir.reports.orders import amount_history
 from feedweir.sources.tables import read_table
-from tests.odd_rows import ORDER_BODIES
+from tests.odd_rows import JSON_MARKS, ORDER_BODIES, damaged
 from tests.support import assert_rows, frame, rows_of, sample_dir
 
 
@@ -130,18 +130,8 @@ def test_amount_text_follows_pythons_float(spark):
 
 
 def test_damaged_bodies_are_judged_like_pythons_parser(spark):
-    generator = random.Random(4)
     whole = '{"x": [1.5, {"y": null}], "order_id": "a\\"b", "amount": 12, "z": NaN}'
-
-    def damaged() -> str:
-        text = generator.choice([whole, whole.replace("NaN", "true")])
-        for _ in range(generator.randrange(1, 3)):
-            at = generator.randrange(len(text) + 1)
-            inserted = generator.choice(["", *"{}[],:\"'\\ \t\n0-/"])
-            text = text[:at] + inserted + text[at + generator.randrange(2) :]
-        return text
-
-    assert_judged_like_python(spark, [damaged() for _ in range(4000)])
+    assert_judged_like_python(spark, damaged([whole, whole.replace("NaN", "true")], JSON_MARKS))
 
 
 @pytest.mark.parametrize(
