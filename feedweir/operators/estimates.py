@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from feedweir.functions.numbers import parse_as
 from feedweir.functions.times import exact_date
-from feedweir.functions.variants import json_string, members
-from feedweir.operators.json_documents import with_json
+from feedweir.operators.json_documents import json_string, with_json_object
 from feedweir.operators.relational import latest_per_key, with_computed
 
 _ENTRIES = "array<struct<name: variant, estimated_no_people: variant>>"
@@ -23,8 +22,8 @@ def parse_answers(calls: DataFrame) -> DataFrame:
 
     A good call has status 200 and one JSON object, whose ``info`` is absent or lists only objects.
     """
-    parsed = with_json(calls, "answer", F.when(F.col("http_status") == 200, F.col("body")))
-    parsed = with_computed(parsed, "answer", members(F.col("answer"), "for_date", "info"))
+    body = F.when(F.col("http_status") == 200, F.col("body"))
+    parsed = with_json_object(calls, "answer", body, ["for_date", "info"])
     info = F.col("answer.info")
     parsed = with_computed(parsed, "entries", info.try_cast(_ENTRIES))
     only_objects = F.coalesce(F.forall("entries", lambda entry: entry.isNotNull()), F.lit(False))
@@ -33,31 +32,27 @@ def parse_answers(calls: DataFrame) -> DataFrame:
             "good": F.col("answer").isNotNull() & (info.isNull() | only_objects),
             "for_date": json_string(F.col("answer.for_date")),
         }
-    ).drop("answer", "body")
+    ).drop("is_json", "answer", "body")
+
+
+def _entries(answers: DataFrame) -> DataFrame:
+    entries = answers.where("good").select("*", F.posexplode("entries").alias("pos", "entry"))
+    named = with_computed(entries, "name", json_string(F.col("entry.name")))
+    count = _head_count(F.col("entry.estimated_no_people"))
+    return with_computed(named, "estimated_no_people", count).drop("good", "entries", "entry")
 
 
 def flatten_estimates(calls: DataFrame) -> DataFrame:
     """One row per entry of a good call, with its ``pos``, ``name`` and ``estimated_no_people``."""
-    good = parse_answers(calls).where("good")
-    entries = good.select("*", F.posexplode("entries").alias("pos", "entry"))
-    typed = F.struct(
-        json_string(F.col("entry.name")).alias("name"),
-        _head_count(F.col("entry.estimated_no_people")).alias("estimated_no_people"),
-    )
-    flat = with_computed(entries, "entry", typed).select("*", "entry.*")
-    return flat.drop("good", "entries", "entry")
+    return _entries(parse_answers(calls))
 
 
 def counting_entries(calls: DataFrame) -> DataFrame:
     """The entries with a real ``for_date``, a name and a count; ``place`` is the folded name."""
-    entries = flatten_estimates(calls).select(
-        exact_date(F.col("for_date")).alias("for_date"),
-        F.nullif(F.lower(F.trim("name")), F.lit("")).alias("place"),
-        "estimated_no_people",
-        "call_id",
-        "pos",
-    )
-    return entries.dropna()
+    dated = with_computed(parse_answers(calls), "for_date", exact_date(F.col("for_date")))
+    placed = with_computed(_entries(dated), "place", F.lower(F.trim("name")))
+    entries = placed.select("for_date", "place", "estimated_no_people", "call_id", "pos")
+    return entries.dropna().where(F.col("place") != "")
 
 
 def current_estimates(calls: DataFrame) -> DataFrame:

@@ -1,4 +1,6 @@
-"""Strict JSON parsing with built-in expressions."""
+"""Strict JSON parsing with built-in expressions, in which ``0`` and ``"0"`` stay different."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,23 +16,32 @@ def _parse_with_nan(text: Column) -> Column:
     """A parser that is half as fast as ``try_parse_json``, but knows NaN and the infinities."""
     for spelling, escaped in _FOREIGN_NUMBERS.items():
         text = F.replace(text, F.lit(spelling), F.lit(escaped))
-    return F.from_json(text, "array<variant>", {"allowSingleQuotes": "false"})
+    return F.from_json(text, "array<variant>", {"allowSingleQuotes": "false"}).cast("variant")
+
 
+def with_json_object(rows: DataFrame, name: str, text: Column, members: Sequence[str]) -> DataFrame:
+    """Add ``is_json``, whether the text is exactly one JSON value, and its ``members`` as ``name``.
 
-def with_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
-    """Add the text as a variant if it is exactly one JSON value, else null.
+    That column is a struct of variants, and null unless the value is an object. An absent member is
+    SQL null, unlike one that is JSON ``null``. The last of a repeated member wins, and bare
+    ``NaN``, ``Infinity`` and ``-Infinity`` are numbers.
 
-    The last of a repeated member wins, and bare ``NaN``, ``Infinity`` and ``-Infinity`` are
-    numbers. Spark stops reading after the first value and would overlook trailing text. So the
-    text is parsed as ``[text, hash of text]`` and counts only if the parser reaches that hash.
+    Spark stops reading after the first value and would overlook trailing text. So the text is
+    parsed as ``[text, hash of text]`` and counts only if that hash comes out as the second element.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    parsed = F.coalesce(
-        F.try_parse_json(sealed).try_cast("array<variant>"),
-        F.when(text.rlike("NaN|Infinity"), _parse_with_nan(sealed)),
+    pair = F.coalesce(
+        F.try_parse_json(sealed), F.when(text.rlike("NaN|Infinity"), _parse_with_nan(sealed))
     )
-    pair = F.col(name)
-    whole = (F.size(pair) == 2) & (F.get(pair, 1).try_cast("bigint") == seal)
-    return with_computed(rows, name, parsed).withColumn(name, F.when(whole, F.get(pair, 0)))
+    shape = f"struct<{', '.join(f'{member}: variant' for member in members)}>"
+    is_json = F.try_variant_get(name, "$[1]", "bigint").eqNullSafe(seal)
+    parsed = with_computed(rows, name, pair).withColumn("is_json", is_json)
+    value = F.when(F.col("is_json"), F.try_variant_get(name, "$[0]", shape))
+    return with_computed(parsed, name, value)
+
+
+def json_string(value: Column) -> Column:
+    """The text of a variant that is a JSON string; null for any other value."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))

@@ -61,15 +61,12 @@ def prefix_filter(manifest: DataFrame, settings: DataFrame) -> DataFrame:
     length and last character some prefix has. That set stays small however many tasks there are.
     """
     ending = F.struct(F.length("prefix").alias("n"), F.right("prefix", F.lit(1)).alias("last"))
-    key = F.col("object_key")
-
-    def fits(end: Column) -> Column:
-        return F.left(key, end["n"]).endswith(end["last"]) & (end["n"] <= F.length(key))
-
+    start = F.col("prefix")
     starts = (
         manifest.withColumn("endings", settings.agg(F.collect_set(ending)).scalar())
-        .withColumn("ending", F.explode(F.filter("endings", fits)))
-        .withColumn("prefix", F.left(key, F.col("ending.n")))
+        .withColumn("ending", F.explode("endings"))
+        .withColumn("prefix", F.left("object_key", F.col("ending.n")))
+        .where(start.endswith(F.col("ending.last")) & (F.length(start) == F.col("ending.n")))
         .drop("endings", "ending")
     )
     return join_skewed(starts, settings, _SCOPE, "left_semi")

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from feedweir.feeds import FEED_PREFIXES
 from feedweir.functions.keys import starts_with_any
-from feedweir.functions.variants import json_string, members
-from feedweir.operators.json_documents import with_json
+from feedweir.operators.json_documents import json_string, with_json_object
 from feedweir.operators.relational import join_aggregate, with_computed
 
 # A ledger entry's status: announced, or with its rows in the dated tables.
@@ -39,8 +38,7 @@ def _lacks_address(bucket: Column, key: Column) -> Column:
 
 def parse_notifications(messages: DataFrame) -> DataFrame:
     """Add each message's ``records`` and, if it is bad, the ``reason`` and first ``bad_pos``."""
-    envelope = members(F.col("document"), "Records")
-    parsed = with_computed(with_json(messages, "document", F.col("body")), "envelope", envelope)
+    parsed = with_json_object(messages, "envelope", F.col("body"), ["Records"])
     listed = F.col("envelope.Records")
     parsed = with_computed(parsed, "records", F.transform(listed.try_cast(_RECORDS), _object_event))
 
@@ -48,12 +46,12 @@ def parse_notifications(messages: DataFrame) -> DataFrame:
     bad_pos = F.nullif(F.array_position(faults, True), F.lit(0)) - 1
     misshapen = F.col("envelope").isNull() | (listed.isNotNull() & F.col("records").isNull())
     reason = (
-        F.when(F.col("document").isNull(), "invalid_json")
+        F.when(~F.col("is_json"), "invalid_json")
         .when(misshapen, "bad_shape")
         .when(F.col("bad_pos").isNotNull(), "missing_bucket_or_key")
     )
     checked = parsed.withColumn("bad_pos", bad_pos.cast("int")).withColumn("reason", reason)
-    return checked.drop("document", "envelope")
+    return checked.drop("is_json", "envelope")
 
 
 def explode_object_events(parsed: DataFrame) -> DataFrame:

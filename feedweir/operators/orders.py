@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.functions.numbers import is_finite, matches
-from feedweir.functions.variants import members
-from feedweir.operators.json_documents import with_json
+from feedweir.operators.json_documents import with_json_object
 from feedweir.operators.relational import with_computed
 
 BIG_ORDER_THRESHOLD = 100.0
@@ -63,8 +62,7 @@ def parse_orders(requests: DataFrame) -> DataFrame:
     A null or empty body is an order without members.
     """
     body = F.coalesce(F.nullif(F.col("body"), F.lit("")), F.lit("{}"))
-    parsed = with_json(requests, "order", body)
-    return with_computed(parsed, "order", members(F.col("order"), "order_id", "amount"))
+    return with_json_object(requests, "order", body, ["order_id", "amount"]).drop("is_json")
 
 
 def order_required_fields(parsed: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from feedweir.operators.readings import (
     with_date,
 )
 from feedweir.operators.relational import join_aggregate
+from feedweir.scratch import materialize
 
 
 def _upload_date() -> Column:
@@ -164,6 +165,7 @@ def overlapping_files(sensors: DataFrame) -> DataFrame:
     # two readings share does no harm, since the links are made by the readings themselves.
     repeated = sent.groupBy("hash").count().where(F.col("count") > 1)
     resent = join_aggregate(sent, repeated, ["hash"], "left_semi").distinct()
+    resent = materialize(resent, "resent")
     least = resent.groupBy(*reading).agg(F.min("source_key").alias("least"))
     links = join_aggregate(resent, least, reading).select("source_key", "least")
     roots = connected_components(links)
