@@ -78,7 +78,7 @@ def _with_residual(hours: DataFrame, surroundings: DataFrame) -> DataFrame:
         "stations": F.coalesce(F.col("official"), others),
     }
     for name in ("humidity", "wind"):
-        features[f"{name}_or_zero"] = F.coalesce(name, F.lit(0.0))
+        features[f"{name}_or_zero"] = clamp(F.coalesce(name, F.lit(0.0)), 0.0, 100.0)
         features[f"{name}_unknown"] = F.isnull(name).cast("double")
     examples = join_aggregate(hours, surroundings, HOUR_KEY).withColumns(features)
     examples = materialize(examples.select(*hours.columns, *features), "examples")

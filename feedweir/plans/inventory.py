@@ -12,9 +12,9 @@ from feedweir.sources.objects import SOURCE, object_digest, object_listing
 def take_inventory(store: ObjectStore, buckets: DataFrame) -> DataFrame:
     """Every file in the buckets named by ``bucket_name``, empty and hidden ones too.
 
-    Gives ``size_bytes``, ``sha256`` and ``hidden``, or the ``error`` of a file that can't be read.
-    The files are read when the result is, so write it to a table to use it more than once.
+    This is the manifest that ``reports.storage`` takes, plus ``hidden`` and the ``error`` of a file
+    that can't be read. The files are read when the result is, so store it to use it more than once.
     """
     listing = object_listing(store, buckets.withColumn("prefix", F.lit("")))
-    files = object_digest(store, skip_folder_markers(listing).select(*SOURCE))
+    files = object_digest(store, skip_folder_markers(listing).select(*SOURCE, "last_modified"))
     return files.withColumn("hidden", is_hidden(F.col("object_key")))

@@ -11,6 +11,7 @@ from feedweir.models.faults import maintenance_ranking
 from feedweir.models.visitors import forecast_visitors
 from feedweir.operators.estimates import current_estimates
 from feedweir.queries import sql_parts as sql
+from feedweir.scratch import materialize
 from feedweir.sources.tables import read_feed, read_feeds, read_table, spread
 
 HELD_OUT_FROM = date(2024, 3, 25)
@@ -65,4 +66,4 @@ def pollution_day_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def visitor_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast every place's visitors in the held-out week from its earlier estimates."""
     calls = spread(read_table(spark, data_dir, "estimate_responses"))
-    return forecast_visitors(current_estimates(calls), HELD_OUT_FROM)
+    return forecast_visitors(materialize(current_estimates(calls), "estimates"), HELD_OUT_FROM)

@@ -3,8 +3,13 @@
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from feedweir.feeds import Feed
+from feedweir.functions.keys import relative_key
+from feedweir.sources.folders import Folder
+
 _OPTIONS = {"header": True, "recursiveFileLookup": True, "escape": '"'}
 
 
@@ -42,6 +47,23 @@ def csv_scan_recursive(
     return reader.csv(root, enforceSchema=not check_headers)
 
 
+def read_feed_csv(spark: SparkSession, bucket_root: str, feed: Feed, **options) -> DataFrame:
+    """A feed's files in a bucket as its raw table, which the reports and the quarantine take.
+
+    Each line gets its file's key as ``source_key``, and its time of writing as ``uploaded_at``.
+    """
+    lines = csv_scan_recursive(spark, f"{bucket_root}/{feed.prefix}", feed.schema, **options)
+    # The path is a URI, in which a plus stands for itself and not for a space.
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    root = F.lit(f"{Folder(spark, bucket_root).uri.rstrip('/')}/")
+    return lines.withColumns(
+        {
+            "source_key": relative_key(path, root),
+            "uploaded_at": F.col("_metadata.file_modification_time"),
+        }
+    )
+
+
 def csv_stream_recursive(
     spark: SparkSession, root: str, schema: StructType | str, files_per_batch: int = 10_000
 ) -> DataFrame:

@@ -26,6 +26,12 @@ class Folder:
         location = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
 
+    @property
+    def uri(self) -> str:
+        """The absolute path with its file system's scheme."""
+        system, location = self._resolve()
+        return system.makeQualified(location).toString()
+
     def exists(self) -> bool:
         system, location = self._resolve()
         return system.exists(location)
@@ -42,10 +48,11 @@ class Folder:
 
     def subfolder_until_exit(self, label: str) -> "Folder":
         """Make a new subfolder, named by its full URI, that is removed when the JVM exits."""
-        system, location = (self / f"{label}-{uuid4().hex}")._resolve()
+        subfolder = Folder(self.spark, self.uri) / f"{label}-{uuid4().hex}"
+        system, location = subfolder._resolve()
         system.mkdirs(location)
         system.deleteOnExit(location)
-        return Folder(self.spark, system.makeQualified(location).toString())
+        return subfolder
 
     @contextmanager
     def subfolder_until_done(self, label: str) -> Iterator["Folder"]:

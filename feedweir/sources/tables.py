@@ -62,10 +62,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_files(spark, f"{data_dir}/{{{name}.parquet}}", name)
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits; larger scans are not shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+def spread(scan: DataFrame, tasks_per_split: int = 8) -> DataFrame:
+    """Deal out a scan that would leave most cores idle during costly parsing; else do nothing."""
+    cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    if not 0 < splits <= cores // 2:
+        return scan
+    return scan.repartition(min(cores, splits * tasks_per_split))
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:

@@ -1,11 +1,13 @@
 """The full CSV loads. The damaged lines in them are made up for the tests."""
 
+import os
 from datetime import date, datetime
 
 import pytest
 
 from feedweir.feeds import POLLUTION, SENSOR, WEATHER
 from feedweir.plans.ingest import align_by_header, ingest_csv, quarantine_undated, scan_by_position
+from feedweir.sources.csv_tree import read_feed_csv
 from feedweir.sources.dated_table import read_dated, stored_dates
 from tests.support import assert_rows, frame, put_all
 
@@ -90,9 +92,13 @@ def test_lines_of_the_wrong_width_are_quarantined_with_their_file(spark, target)
     assert_rows(spark.read.parquet(target), broken)
 
 
-def test_the_quarantine_keeps_all_values_of_an_undated_line(spark, target):
-    upload = ("a.csv", datetime(2024, 3, 2))
-    lines = [(1, "a", time, 1.5, 2.5, 3.5, *upload) for time in ("0", " ", "soon")]
-    quarantine_undated({SENSOR: frame(spark, lines, "sensor_readings")}, target)
-    expected = [("sensor", *lines[1], "missing"), ("sensor", *lines[2], "unreadable")]
+def test_the_quarantine_keeps_all_values_of_an_undated_line(spark, store, source, target):
+    key, times = "raw/sensor/é/a+b 100%.csv", ["0", " ", "soon"]
+    content = [",".join(SENSOR.columns), *(f"1,a,{time},1.5,2.5,3.5" for time in times)]
+    store.put("landing", key, "\n".join(content).encode())
+    os.utime(f"{source}/{key}", (60, 60))
+    quarantine_undated({SENSOR: read_feed_csv(spark, source, SENSOR)}, target)
+    rest = (1.5, 2.5, 3.5, key, datetime(1970, 1, 1, 0, 1))
+    reasons = {" ": "missing", "soon": "unreadable"}
+    expected = [("sensor", 1, "a", time, *rest, reason) for time, reason in reasons.items()]
     assert_rows(spark.read.parquet(target), expected)

@@ -1,5 +1,6 @@
 """Every stream ends where a batch run would, whatever the arrival order, repeats and stops."""
 
+import os
 import random
 from pathlib import Path
 
@@ -54,8 +55,12 @@ class Inbox:
         middle = len(table) // 2
         self.halves = [table[:middle], table[middle // 2 if repeats else middle :]]
 
-    def deliver(self) -> None:
-        pq.write_table(self.halves.pop(0), self.folder / f"{len(self.halves)}.parquet")
+    def deliver(self, written_at: int | None = None) -> None:
+        hidden = self.folder / "_arriving"
+        pq.write_table(self.halves.pop(0), hidden)
+        if written_at:
+            os.utime(hidden, (written_at, written_at))
+        hidden.rename(self.folder / f"{len(self.halves)}.parquet")
 
 
 def run_with_a_stop(start, inboxes, stop) -> None:
@@ -100,6 +105,24 @@ def test_a_failed_batch_comes_again_under_its_name_and_a_finished_one_never(spar
     assert names[1] == names[2] and len(set(names)) == 3
 
 
+def test_a_running_stream_takes_a_new_file_however_old_it_looks(spark, tmp_path, checkpoint):
+    inbox, counts = Inbox(spark, tmp_path, "archive_tasks"), []
+    sizes = [len(half) for half in inbox.halves]
+
+    def count(rows, _):
+        counts.append(rows.count())
+
+    inbox.deliver()
+    query = start_batches(inbox.stream, count, checkpoint, every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        inbox.deliver(written_at=1)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert counts == sizes
+
+
 def test_ledger_and_dead_letters(spark, tmp_path, checkpoint, sample):
     inbox = Inbox(spark, tmp_path, "arrival_messages")
     ledger = ledger_table(spark, f"{tmp_path}/entries")
