@@ -35,7 +35,7 @@ from feedweir.sources.csv_tree import csv_scan_recursive, csv_stream_recursive
 from feedweir.sources.dated_table import WRITE_MODES, rebalanced, unshuffled
 from feedweir.sources.estimate_service import Fetch, http_fetch, live_source
 from feedweir.sources.object_store import ObjectStore
-from feedweir.sources.tables import SCHEMAS, stream_files
+from feedweir.sources.tables import SCHEMAS, append_table, stream_files
 from feedweir.streaming.arrivals import stream_ledger
 from feedweir.streaming.orders import response_log, stream_orders
 from feedweir.streaming.readings import stream_ingest
@@ -349,6 +349,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     if result is None:
         return
     if args.output:
-        result.write.mode("append").parquet(args.output)
+        append_table(result, args.output)
     else:
         result.show(truncate=False)

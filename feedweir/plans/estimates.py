@@ -10,7 +10,7 @@ from feedweir.operators.sequences import number_rows, range_blocks
 from feedweir.sources.estimate_service import Fetch, Source, dated_json_source, request_dates
 from feedweir.sources.keyed_table import KeyedTable
 from feedweir.sources.load_journal import Run, load_once
-from feedweir.sources.tables import SCHEMAS
+from feedweir.sources.tables import SCHEMAS, append_table
 
 
 class ServiceError(RuntimeError):
@@ -32,7 +32,7 @@ def fetch_estimates(
     calls = source(request_dates(spark, start, end))
     failed = calls.where(~F.col("http_status").eqNullSafe(200))
     if error_table:
-        failed.write.mode("append").parquet(error_table)
+        append_table(failed, error_table)
     elif call := failed.orderBy("request_date").first():
         raise ServiceError(f"Status {call.http_status} for {call.request_date}: {call.body}")
     return flatten_estimates(calls)
@@ -74,5 +74,5 @@ def refetch_gaps(
     highest_id = calls.agg(F.max("call_id")).first()[0] or 0
     numbered = number_rows(range_blocks(answers, *request), [], request, "call_id")
     new_calls = numbered.withColumn("call_id", F.col("call_id") + highest_id).select(*calls.columns)
-    new_calls.write.mode("append").parquet(call_log)
+    append_table(new_calls, call_log)
     return new_calls

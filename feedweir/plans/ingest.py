@@ -18,6 +18,7 @@ from feedweir.sources.csv_tree import csv_infer_schema, csv_scan_recursive
 from feedweir.sources.dated_table import Transform, rebalanced, write_by_date
 from feedweir.sources.object_store import ObjectStore
 from feedweir.sources.objects import SOURCE, csv_pieces, list_buckets, object_probe, succeeded
+from feedweir.sources.tables import append_table
 
 log = logging.getLogger(__name__)
 
@@ -121,7 +122,7 @@ def align_by_header(files: DataFrame, feed: Feed, quarantine: str) -> DataFrame:
     surplus = F.col("surplus_cells")
     reason = F.when(surplus < 0, "too_few_cells").otherwise("too_many_cells").alias("reason")
     broken = lines.where(surplus != 0).select("object_key", "line", reason)
-    broken.write.mode("append").parquet(quarantine)
+    append_table(broken, quarantine)
     return lines.where(surplus == 0).select("object_key", *feed.columns)
 
 
@@ -137,5 +138,5 @@ def quarantine_undated(feeds: Mapping[Feed, DataFrame], quarantine: str) -> Data
     blank = F.col("raw_time").isNull() | matches(F.col("raw_time"), r"\s*")
     dropped = stack_feeds({feed: undated(feed, lines) for feed, lines in feeds.items()})
     dropped = dropped.withColumn("reason", F.when(blank, "missing").otherwise("unreadable"))
-    dropped.write.mode("append").parquet(quarantine)
+    append_table(dropped, quarantine)
     return dropped.sparkSession.read.schema(dropped.schema).parquet(quarantine)

@@ -15,9 +15,11 @@ from feedweir.operators.notifications import (
     salvage_events,
     stop_at_first_error,
 )
+from feedweir.operators.relational import join_skewed
 from feedweir.scratch import materialize
 from feedweir.session import side_by_side
 from feedweir.sources.keyed_table import KeyedTable
+from feedweir.sources.tables import append_table
 
 
 class BadMessageError(ValueError):
@@ -85,16 +87,18 @@ def record_queue_batches(
     Entries made before the error stay. A failed batch is appended whole to the folder
     ``retry_queue``, from which it can be read again as messages.
     """
-    parsed = materialize(parse_notifications(messages.distinct()), "messages")
+    parsed = materialize(parse_notifications(messages.distinct()).drop("body"), "messages")
     worked = stop_at_first_error(parsed)
     failed_at = F.col("failed_message_id")
     puts = arrivals(worked.where("reached"), prefixes)
-    handed_back = worked.where(failed_at.isNotNull()).select(*messages.columns)
+    bad = parsed.where(F.col("reason").isNotNull())
+    in_failed_batches = join_skewed(messages, bad, ["batch_id"], "left_semi")
+    handed_back = in_failed_batches.select(*messages.columns).distinct()
     side_by_side(
         messages.sparkSession,
         [
             lambda: ledger.upsert(ledger_entries(puts)),
-            lambda: handed_back.write.mode("append").parquet(retry_queue),
+            lambda: append_table(handed_back, retry_queue),
         ],
     )
     batches = worked.groupBy("batch_id").agg(

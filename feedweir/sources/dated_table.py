@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from feedweir.operators.readings import audit_counts, drop_undated
 from feedweir.scratch import materialize
 from feedweir.sources.folders import Folder
-from feedweir.sources.tables import empty_table
+from feedweir.sources.tables import append_table, empty_table, isolated_writer
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -50,7 +50,7 @@ def write_by_date(
     # Counting in the writing stage keeps the numbers exact when lost map output is recomputed.
     counts = Observation()
     dated = drop_undated(layout(rows).observe(counts, *audit_counts()))
-    writer = dated.write.mode(save_mode).option("partitionOverwriteMode", scope)
+    writer = isolated_writer(dated).mode(save_mode).option("partitionOverwriteMode", scope)
     writer.partitionBy("date").parquet(path)
     return RowCounts(**counts.get)
 
@@ -152,7 +152,7 @@ def rewrite_dates(
     dates = {*dates, *restore_interrupted(spark, path)}
     rewrites = Folder(spark, path) / "_rewrites"
     with rewrites.subfolder_until_done("rows") as saved:
-        merge(read_dated(spark, path, schema, dates)).write.mode("append").parquet(saved.path)
+        append_table(merge(read_dated(spark, path, schema, dates)), saved.path)
         (rewrites / "started").touch(saved.name)
         write_by_date(spark.read.schema(schema).parquet(saved.path), path, "replace_dates", layout)
         for name in _unfinished(rewrites):

@@ -1,6 +1,8 @@
-"""The raw tables of a data folder, each stored as ``<name>.parquet``: a file or a folder."""
+"""Plain Parquet tables. In a data folder each raw one is a file or folder ``<name>.parquet``."""
 
-from pyspark.sql import DataFrame, SparkSession
+import secrets
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -75,3 +77,16 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
     return spark.range(1).select(*nulls).where(F.lit(False))
+
+
+def isolated_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that doesn't publish what a killed write has left in the same folder.
+
+    Hadoop commits all finished tasks under ``_temporary/<attempt>``, and Spark's attempt is always
+    0. With a number of its own, a write finds only its own tasks there.
+    """
+    return rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+
+
+def append_table(rows: DataFrame, path: str) -> None:
+    isolated_writer(rows).mode("append").parquet(path)

@@ -74,6 +74,13 @@ def test_write_modes(spark, path, mode, expected):
     assert_rows(read_dated(spark, path), expected)
 
 
+def test_what_a_killed_write_left_uncommitted_is_never_published(spark, path):
+    finished_task = f"{path}/_temporary/0/task_202403040000_0001_m_000000"
+    frame(spark, [(9.0, MONDAY)], DATED).write.partitionBy("date").parquet(finished_task)
+    write_by_date(frame(spark, [(1.0, MONDAY)], DATED), path)
+    assert_rows(read_dated(spark, path), [(1.0, MONDAY)])
+
+
 def test_nothing_to_write_and_nothing_to_read(spark, path):
     assert read_dated(spark, path, DATED).isEmpty()
     with pytest.raises(FileNotFoundError):
