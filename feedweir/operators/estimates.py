@@ -55,13 +55,16 @@ def counting_entries(calls: DataFrame) -> DataFrame:
     return entries.dropna().where(F.col("place") != "")
 
 
+def latest_entries(entries: DataFrame) -> DataFrame:
+    """The last of each day's and place's counting entries, and how many ``versions`` it has had."""
+    keys = ["for_date", "place"]
+    latest = latest_per_key(entries, keys, ["call_id", "pos"], versions=F.count("*"))
+    return latest.select(*keys, "estimated_no_people", "call_id", "versions")
+
+
 def current_estimates(calls: DataFrame) -> DataFrame:
-    """The last counting entry of each day and place, and how many ``versions`` it has had."""
-    entries = counting_entries(calls)
-    latest = latest_per_key(
-        entries, ["for_date", "place"], ["call_id", "pos"], versions=F.count("*")
-    )
-    return latest.select("for_date", "place", "estimated_no_people", "call_id", "versions")
+    """One estimate per day and place, from the latest call that has one."""
+    return latest_entries(counting_entries(calls))
 
 
 def backfill_gaps(calls: DataFrame) -> DataFrame:

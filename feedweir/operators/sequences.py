@@ -1,4 +1,4 @@
-"""Ordered work per key that never sorts a whole key in one task.
+"""Ordered work per key, for keys that are too large to be sorted in one task.
 
 Each key's rows are cut into blocks: stretches of the order, named by an ascending ``block``
 column. Windows run inside a block, and only a summary of each block meets the others.

@@ -5,7 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedweir.operators.estimates import backfill_gaps, current_estimates, flatten_estimates
+from feedweir.operators.estimates import (
+    backfill_gaps,
+    counting_entries,
+    flatten_estimates,
+    latest_entries,
+)
 from feedweir.operators.sequences import number_rows, range_blocks
 from feedweir.sources.estimate_service import Fetch, Source, dated_json_source, request_dates
 from feedweir.sources.keyed_table import KeyedTable
@@ -51,10 +56,9 @@ def upsert_estimates(calls: DataFrame, table: KeyedTable) -> None:
     """Merge in the calls that the table hasn't seen, so that batches of calls may overlap."""
 
     def load(run: Run) -> None:
-        new_calls = calls.join(run.claimed, "call_id", "left_semi")
-        table.upsert(current_estimates(new_calls), str(run.number))
+        table.upsert(latest_entries(run.claimed), str(run.number))
 
-    load_once(f"{table.path}/_loads", calls.select("call_id"), ["call_id"], load)
+    load_once(f"{table.path}/_loads", calls, ["call_id"], load, ready=counting_entries)
 
 
 def refetch_gaps(

@@ -5,7 +5,7 @@ Every stored row names its file and the ``run_no`` that added it. Earlier rows a
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedweir.feeds import FEEDS, LANDING_BUCKET, Feed
@@ -39,15 +39,18 @@ def ingest_new_uploads(
     lines: DataFrame, feed: Feed, target: str, run_no: int | None = None
 ) -> None:
     """Append the lines of each upload, a ``source_key`` and ``uploaded_at``, not seen before."""
+    uploads = lines.select(*_UPLOAD).distinct()
 
     def load(run: Run) -> None:
+        if run.resumed and (lacking := run.claimed.subtract(uploads).first()):
+            raise ValueError(f"Finishing run {run.number} takes the lines of {lacking.source_key}")
         # The bound reaches the scan, which then skips what has long been loaded.
         oldest = run.claimed.agg(F.min("uploaded_at")).scalar()
         recent = lines.where(F.col("uploaded_at") >= oldest)
         claimed = join_skewed(recent, run.claimed, _UPLOAD, "left_semi")
         _append(loadable(claimed, feed, "source_key"), target, run)
 
-    load_once(f"{target}/_loads", lines.select(*_UPLOAD).distinct(), _UPLOAD, load, run_no)
+    load_once(f"{target}/_loads", uploads, _UPLOAD, load, run_no)
 
 
 def ingest_unseen_files(
@@ -116,7 +119,7 @@ def ingest_announced_files(
     load_once(f"{tables_root}/_loads", files, SOURCE, load)
     ledger.upsert(entries.withColumn("status", F.lit(STATUS_LOADED)))
 
-    def if_loaded(count: str):
+    def if_loaded(count: str) -> Column:
         return F.when(F.col("status") == STATUS_LOADED, F.coalesce(count, F.lit(0))).alias(count)
 
     report = ledger.read().withColumns(address).join(counted.read(), "object_key", "left")

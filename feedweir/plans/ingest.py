@@ -15,7 +15,7 @@ from feedweir.operators.csv_files import bind_by_name, bind_by_position
 from feedweir.operators.readings import loadable, stack_feeds, with_date
 from feedweir.session import side_by_side
 from feedweir.sources.csv_tree import csv_infer_schema, csv_scan_recursive
-from feedweir.sources.dated_table import Transform, rebalanced, write_by_date
+from feedweir.sources.dated_table import RowCounts, Transform, rebalanced, write_by_date
 from feedweir.sources.object_store import ObjectStore
 from feedweir.sources.objects import SOURCE, csv_pieces, list_buckets, object_probe, succeeded
 from feedweir.sources.tables import append_table
@@ -76,7 +76,7 @@ def ingest_csv(
     lines = csv_scan_recursive(spark, source, schema, check_headers, **csv_options)
     rows = with_date(lines, feed)
 
-    def write():
+    def write() -> RowCounts:
         spark.sparkContext.setJobDescription(job_name)
         return write_by_date(rows, target, mode, layout)
 

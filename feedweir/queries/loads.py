@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedweir.feeds import POLLUTION, SENSOR, WEATHER
+from feedweir.feeds import POLLUTION, SENSOR, WEATHER, Feed
 from feedweir.functions.times import midnight
 from feedweir.operators.csv_files import landed_csv_files
 from feedweir.operators.readings import loadable, preview, with_date
@@ -32,7 +32,7 @@ def daily_valid_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "lake")
     rows = {feed: loadable(lines, feed) for feed, lines in read_feeds(spark, data_dir).items()}
 
-    def load(feed) -> DataFrame:
+    def load(feed: Feed) -> DataFrame:
         write_by_date(rows[feed], f"{root}/{feed.name}")
         return read_dated(spark, f"{root}/{feed.name}", rows[feed].schema)
 

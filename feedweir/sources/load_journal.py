@@ -26,22 +26,24 @@ def load_once(
 ) -> None:
     """Call ``load`` for the ``offered`` inputs whose ``keys`` no earlier run has claimed.
 
-    A run stores its claim before it loads. If it stops, the next call first resumes it with that
-    same claim, whatever is on offer by then. Repeating a finished ``run_no`` does nothing; without
-    one, the run takes the next free number. ``ready`` may hold new inputs back for a later run.
+    A run stores its claim before it loads: ``ready`` of the new inputs, which may hold some back
+    for a later run. If it stops, the next call first resumes it with that same claim, whatever is
+    on offer by then. Repeating a finished ``run_no`` does nothing; without one, the run takes the
+    next free number.
     """
-    claims = BatchLog(offered.sparkSession, journal_path, offered.schema)
+    claims = BatchLog(offered.sparkSession, journal_path, ready(offered).schema)
     finished = claims.folder / "_finished"
+    started, done = set(claims.names()), set(finished.names())
+    own = str(max(map(int, started), default=0) + 1 if run_no is None else run_no)
+    if own in done:
+        return
 
     def work_off(name: str, resumed: bool) -> None:
         load(Run(int(name), claims.read([name]), resumed))
         finished.touch(name)
 
-    earlier = claims.names()
-    for name in sorted(set(earlier) - set(finished.names()), key=int):
+    for name in sorted(started - done, key=int):
         work_off(name, resumed=True)
-
-    name = str(max(map(int, earlier), default=0) + 1 if run_no is None else run_no)
-    if name not in earlier:
-        claims.write(name, ready(offered.join(claims.read(earlier), list(keys), "left_anti")))
-        work_off(name, resumed=False)
+    if own not in started:
+        claims.write(own, ready(offered.join(claims.read(started), list(keys), "left_anti")))
+        work_off(own, resumed=False)

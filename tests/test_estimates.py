@@ -17,7 +17,8 @@ from feedweir.plans.estimates import (
 )
 from feedweir.sources import estimate_service
 from feedweir.sources.estimate_service import http_fetch, live_source, request_dates
-from tests.support import assert_rows, frame, write_table
+from feedweir.sources.keyed_table import KeyedTable
+from tests.support import assert_rows, frame, interrupted, write_table
 
 DAYS = [date(2024, 2, 28), date(2024, 2, 29), date(2024, 3, 1)]
 
@@ -88,6 +89,17 @@ def test_overlapping_batches_of_calls_count_once(spark, tmp_path):
     assert_rows(table.read(), [(DAYS[0], "ash", 3, 1, 3)])
 
 
+def test_a_stopped_merge_is_finished_by_the_next_even_with_other_calls(spark, tmp_path):
+    first, second = (
+        frame(spark, [call(n, DAYS[0], answer(DAYS[0], n))], "estimate_responses") for n in (1, 2)
+    )
+    table = estimates_table(spark, str(tmp_path))
+    with interrupted(KeyedTable, "upsert"):
+        upsert_estimates(second, table)
+    upsert_estimates(first, table)
+    assert_rows(table.read(), [(DAYS[0], "ash", 2, 2, 2)])
+
+
 def test_refetching_asks_once_for_each_gap_and_closes_it(spark, tmp_path):
     log = [call(n, day, answer(day)) for n, day in enumerate(DAYS)]
     log.append(call(7, DAYS[0], "", status=500, service=2))

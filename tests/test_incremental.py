@@ -59,6 +59,18 @@ def test_a_run_stopped_in_the_middle_of_its_commit_is_finished_by_the_next(spark
     assert_rows(loaded(spark, target), expected)
 
 
+def test_a_stopped_run_is_never_closed_without_its_lines(spark, target):
+    first, second = uploads(spark, ("a", 1, FIRST)), uploads(spark, ("b", 2, FIRST))
+    incremental.ingest_new_uploads(first, SENSOR, target, run_no=1)
+    with interrupted(incremental, "write_by_date"):
+        incremental.ingest_new_uploads(second, SENSOR, target, run_no=2)
+    incremental.ingest_new_uploads(first, SENSOR, target, run_no=1)
+    with pytest.raises(ValueError, match="run 2 takes the lines of b"):
+        incremental.ingest_new_uploads(first, SENSOR, target, run_no=3)
+    incremental.ingest_new_uploads(second, SENSOR, target, run_no=2)
+    assert_rows(loaded(spark, target), [("a", FIRST, 1), ("b", FIRST, 2)])
+
+
 def test_new_files_are_found_by_listing(spark, store, target):
     store.put("landing", "raw/weather/a.csv", b"time_date\n1970\n")
     incremental.ingest_new_files(spark, store, WEATHER, target)
