@@ -90,6 +90,7 @@ ARGUMENTS = {
     "--min-day": {"type": int, "default": DEFAULT_MIN_DAY},
     "--max-day": {"type": int, "default": DEFAULT_MAX_DAY},
     "--resume": {"action": "store_true", "help": "copy only what is missing or different"},
+    "--manifest": {"help": "Parquet table of the stored keys, which saves listing them"},
     "--snapshot": {"action": "store_true", "help": "first store them, to speed up later reads"},
     "--checkpoint": {"required": True, "help": "shared folder that keeps the stream's progress"},
     "--every": {"help": "keep running, with a batch e.g. every '1 minute'"},
@@ -207,13 +208,14 @@ def _archive_days(spark: SparkSession, args: Namespace) -> DataFrame:
     return run.summary()
 
 
-@command("archive-tasks store tasks --resume --concurrency --output")
+@command("archive-tasks store tasks --resume --manifest --concurrency --output")
 def _archive_tasks(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a whole table of archive tasks as one job."""
     tasks = _read(spark, args.tasks, "archive_tasks")
+    manifest = spark.read.parquet(args.manifest) if args.manifest else None
     if args.resume:
-        return resume_archive(_store(args), tasks)
-    return run_archive(_store(args), tasks, verify=False).summary()
+        return resume_archive(_store(args), tasks, manifest)
+    return run_archive(_store(args), tasks, verify=False, manifest=manifest).summary()
 
 
 @command("inventory store buckets --concurrency --output")

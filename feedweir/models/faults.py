@@ -98,7 +98,7 @@ def _drift() -> Column:
 
 
 def _symptoms(residuals: DataFrame) -> DataFrame:
-    """Reduce the hours to days, whose median no spike can move, and the days to sensors."""
+    """Reduce a day's at most 24 hours to their median, then the days to their sensor."""
     days = residuals.groupBy(*SENSOR_KEY, "day").agg(
         F.count("*").alias("hours"),
         F.count_if("stuck").alias("stuck"),

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.scratch import materialize_measuring
+from feedweir.session import enable_skew_splitting
 
 # The most rows of one key that a single task is given; they take it about a second to sort.
 MAX_GROUP_ROWS = 250_000
@@ -46,9 +47,9 @@ def join_skewed(
     """Join ``rows``, in which one key may be hot, with a table of few rows per key.
 
     Spark broadcasts ``lookup`` if it is small enough, and otherwise splits the hot partitions of
-    ``rows`` over several tasks. It has to be told to do so even where that costs a later shuffle.
+    ``rows`` over several tasks.
     """
-    rows.sparkSession.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+    enable_skew_splitting(rows.sparkSession)
     return rows.join(lookup, list(keys), how)
 
 

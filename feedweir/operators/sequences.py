@@ -35,6 +35,7 @@ def number_rows(
     blocks: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str
 ) -> DataFrame:
     """Replace ``block`` by each row's number within its key, from 1. Reads ``blocks`` twice."""
+    # This window sees a key whole, but only as one row per block.
     earlier = F.sum("count").over(_before(Window.partitionBy(*keys).orderBy("block")))
     sizes = blocks.groupBy(*keys, "block").count()
     offsets = sizes.select(*keys, "block", F.coalesce(earlier, F.lit(0)).alias("offset"))

@@ -87,6 +87,7 @@ def lateness(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
     counts = lags.groupBy("feed", "city", "lag_days").agg(
         F.count("*").alias("readings"), F.count_distinct("source_key").alias("files")
     )
+    # A city is down to one row per lag here, however many readings it has.
     city = Window.partitionBy("feed", "city")
     arrived = F.sum("readings").over(city.orderBy("lag_days"))
     return counts.withColumn("share_arrived", arrived / F.sum("readings").over(city))
@@ -139,7 +140,8 @@ def distinct_reading_estimates(sensors: DataFrame) -> DataFrame:
 def chatty_sensors(sensors: DataFrame, share: float = 0.015) -> DataFrame:
     """The sensors that sent about ``share`` or more of a day's uploaded rows.
 
-    A frequent-items sketch keeps each count within a tenth of that share of the day's rows.
+    A frequent-items sketch keeps each count within a tenth of that share of the day's rows. At
+    most ``1 / share`` sensors can qualify, so asking it for twice as many leaves none out.
     """
     reported, tracked = int(2 / share), int(40 / share)
     top = F.call_function("approx_top_k", F.col("sensor_id"), F.lit(reported), F.lit(tracked))

@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit these jobs, and ways to keep it busy."""
 
 import re
+import warnings
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -8,7 +9,13 @@ from contextvars import copy_context
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Beyond this many shuffle partitions, Spark averages the sizes of shuffle blocks and so overlooks
+# hot keys, unless it was started with the setting below.
+_EXACT_SIZE_PARTITIONS = 2000
+_SKEWED_BLOCKS_SETTING = "spark.shuffle.accurateBlockSkewedFactor"
+
 DEFAULT_SETTINGS = {
+    _SKEWED_BLOCKS_SETTING: "5",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column costs more than planning a small job.
@@ -41,6 +48,14 @@ def task_count(spark: SparkSession) -> int:
     return cores if is_local(spark) else max(cores, shuffle_partitions)
 
 
+def enable_skew_splitting(spark: SparkSession) -> None:
+    """Have Spark split a join's hot partitions even where that costs a later shuffle."""
+    spark.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if partitions > _EXACT_SIZE_PARTITIONS and not spark.conf.get(_SKEWED_BLOCKS_SETTING, None):
+        warnings.warn(f"Hot keys may go unsplit: start Spark with {_SKEWED_BLOCKS_SETTING}=5")
+
+
 def side_by_side[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run a few independent actions at once, so that one's last tasks don't idle the cluster."""
     with ThreadPoolExecutor() as pool:

@@ -27,7 +27,6 @@ def start_spark(scratch: Path) -> SparkSession:
         "spark.checkpoint.dir": str(scratch),
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         "spark.ui.showConsoleProgress": "false",
     }

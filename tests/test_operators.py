@@ -54,12 +54,12 @@ def test_a_filter_does_not_repeat_a_computed_value(spark, capsys):
     assert capsys.readouterr().out.count("sha1(") == 1
 
 
-@pytest.mark.parametrize("stored", [False, True])
-def test_a_hot_key_is_split_even_when_joined_with_its_own_aggregate(spark, settings, stored):
+@pytest.mark.parametrize("stored, partitions", [(True, "32"), (False, "32"), (False, "2500")])
+def test_a_hot_key_is_split_when_joined_with_its_own_aggregate(spark, settings, stored, partitions):
     settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.shuffle.partitions": "32",
+            "spark.sql.shuffle.partitions": partitions,
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
         }
