@@ -20,6 +20,9 @@ from feedweir.sources.dated_table import (
     stored_dates,
     write_by_date,
 )
+from feedweir.sources.tables import empty_table
+
+_SIZES = ["rows_before", "rows_after", "files_before", "files_after"]
 
 
 def reload_dates(rows: DataFrame, target: str, start: date, end: date) -> int:
@@ -79,7 +82,10 @@ def compact(
     files before and after.
     """
     restored = restore_interrupted(spark, path)
-    dates = {*restored, *(stored_dates(spark, path) if dates is None else dates)}
+    stored = set(stored_dates(spark, path))
+    dates = stored if dates is None else stored & {*restored, *dates}
+    if not dates:
+        return empty_table(spark, "date date, " + ", ".join(f"{name} bigint" for name in _SIZES))
     table = read_dated(spark, path, schema, dates)
     before = materialize(_date_sizes(table, "before"), "sizes")
     files = F.least("files_before", F.ceil(F.col("bytes_before") / file_bytes))
@@ -93,6 +99,4 @@ def compact(
 
     rewrite_dates(spark, path, table.schema, dates, lambda rows: rows.distinct(), few_files)
     after = _date_sizes(read_dated(spark, path, table.schema, dates), "after")
-    return before.join(after, "date").select(
-        "date", "rows_before", "rows_after", "files_before", "files_after"
-    )
+    return before.join(after, "date").select("date", *_SIZES)

@@ -11,7 +11,7 @@ from feedweir.scratch import materialize, scratch_path
 from feedweir.sources import objects
 from feedweir.sources.object_store import ObjectStore
 from feedweir.sources.objects import DESTINATION, SOURCE
-from feedweir.sources.tables import read_table
+from feedweir.sources.tables import read_table, spread
 
 
 def _manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +88,7 @@ def object_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the table of objects as files, and give the checksum of each file as read back."""
     store = ObjectStore(scratch_path(spark, "restored"))
     table = read_table(spark, data_dir, "lake_objects").dropna(subset="content")
-    files = table.select(*SOURCE, "content").toDF(*DESTINATION, "content")
+    files = spread(table.select(*SOURCE, "content")).toDF(*DESTINATION, "content")
     written = materialize(objects.object_write(store, files), "written")
     return objects.object_digest(store, written.select(*DESTINATION).toDF(*SOURCE)).drop("error")
 

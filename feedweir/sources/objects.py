@@ -138,8 +138,9 @@ def _per_object(
 ) -> DataFrame:
     """Add the ``results`` of ``call`` on each row's ``arguments``, and ``error``.
 
-    Rows are dealt out evenly, since a small manifest can stand for a great deal of work. With
-    ``remember``, a task asks only once about an object that many of its rows name.
+    Rows are dealt out evenly, since a small manifest can stand for a great deal of work; only rows
+    that bring their ``content`` stay where they are. With ``remember``, a task asks only once about
+    an object that many of its rows name.
     """
     added = StructType.fromDDL(", ".join([*results, "error string"]))
     added_schema = to_arrow_schema(added)
@@ -171,8 +172,9 @@ def _per_object(
                         yield pa.record_batch(columns, names=[*kept.names, *added.names])
                         start, outcomes, held_bytes = start + len(outcomes), [], 0
 
-    shares = manifest.repartition(task_count(manifest.sparkSession))
-    return shares.mapInArrow(run, StructType([*kept, *added]))
+    if "content" not in arguments:
+        manifest = manifest.drop("content").repartition(task_count(manifest.sparkSession))
+    return manifest.mapInArrow(run, StructType([*kept, *added]))
 
 
 def object_probe(store: ObjectStore, manifest: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import os
 from datetime import date, datetime
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from feedweir.feeds import POLLUTION, SENSOR, WEATHER
 from feedweir.plans.ingest import align_by_header, ingest_csv, quarantine_undated, scan_by_position
@@ -73,6 +74,13 @@ def test_a_reordered_header_fails_the_load_unless_allowed(spark, store, source,
     assert (report.rows_in, report.rows_valid) == (2, 1)
 
 
+def test_an_empty_folder_loads_with_a_schema_but_has_none_to_infer(spark, store, source, target):
+    store.put("landing", "_SUCCESS", b"")
+    assert ingest_csv(spark, SENSOR, source, target, schema=SENSOR.schema).rows_in == 0
+    with pytest.raises(AnalysisException, match="UNABLE_TO_INFER_SCHEMA"):
+        ingest_csv(spark, SENSOR, source, target)
+
+
 def test_a_scan_by_position_marks_the_files_it_misreads(spark, store):
     usual = ",".join(SENSOR.columns).encode()
     files = {"raw/a.csv": usual + b"\n1,a\n", "raw/b.csv": b"city,sensor_id\nb,2,,,,,surplus\n"}

@@ -62,6 +62,11 @@ def test_compaction_removes_only_identical_rows(spark, path, tmp_path):
     assert len(list(tmp_path.rglob("*.parquet"))) == 2
 
 
+def test_compacting_nothing_reports_nothing(spark, path):
+    assert compact(spark, path).isEmpty()
+    assert compact(spark, path, dates=[MONDAY]).isEmpty()
+
+
 def test_compaction_spreads_a_large_date_but_never_adds_files(spark, path, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.range(0, 4000, numPartitions=4).withColumn("date", F.lit(MONDAY))

@@ -2,6 +2,7 @@
 
 import os
 import random
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -24,6 +25,7 @@ from tests.odd_rows import EARLY, record
 from tests.support import (
     assert_matches_sql,
     assert_rows,
+    data_files,
     files_in,
     interrupted,
     put_all,
@@ -170,6 +172,8 @@ def test_sensor_readings_are_stored_once(spark, tmp_path, checkpoint, sample):
         after_part_of_an_append(),
     )
     assert_matches_sql(read_dated(spark, target), loads.SENSOR_INGEST_STREAM_SQL, sample)
+    files_per_date = Counter(file.split("/")[0] for file in data_files(target))
+    assert max(files_per_date.values()) <= 3
 
 
 def test_latest_value_of_each_station(spark, tmp_path, checkpoint, sample):

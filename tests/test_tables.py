@@ -48,6 +48,12 @@ def test_a_batch_counts_once_and_only_when_it_is_complete(spark, keyed):
     assert_rows(keyed.lookup(frame(spark, [("b",), ("c",)], "key string")), [("b", 1, 1)])
 
 
+@pytest.mark.parametrize("name", ["../up", "a*", "_hidden"])
+def test_a_batch_name_must_be_a_plain_file_name(spark, keyed, name):
+    with pytest.raises(ValueError):
+        keyed.upsert(frame(spark, [], KEYED), name)
+
+
 def test_a_snapshot_stands_in_for_the_batches_before_it(spark, keyed):
     for version in range(3):
         keyed.upsert(frame(spark, [("a", version, 1)], KEYED), f"v{version}")
