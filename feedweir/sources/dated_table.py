@@ -108,7 +108,8 @@ def append_distinct(rows: DataFrame, path: str) -> None:
     fresh = rows.distinct()
     if stored_dates(rows.sparkSession, path):
         fresh = materialize(fresh, "incoming")
-        fresh = fresh.subtract(_stored_beside(fresh, path))
+        # Intersecting first lets Spark broadcast a small batch, and not shuffle the stored dates.
+        fresh = fresh.subtract(_stored_beside(fresh, path).intersect(fresh))
     write_by_date(fresh, path)
 
 
