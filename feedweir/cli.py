@@ -24,14 +24,14 @@ from feedweir.plans.estimates import (
     upsert_estimates,
 )
 from feedweir.plans.incremental import ingest_announced_files, ingest_new_files
-from feedweir.plans.ingest import ingest_csv
+from feedweir.plans.ingest import ingest_csv, scan_feed
 from feedweir.plans.inventory import take_inventory
 from feedweir.plans.ledger import dead_letter_table, ledger_table
 from feedweir.plans.maintenance import compact, reload_dates
 from feedweir.plans.orders import orders_table, take_orders
 from feedweir.plans.relay import OUTPUT_PREFIX, relay_files
 from feedweir.session import build_session
-from feedweir.sources.csv_tree import csv_scan_recursive, csv_stream_recursive
+from feedweir.sources.csv_tree import csv_stream_recursive
 from feedweir.sources.dated_table import WRITE_MODES, rebalanced, unshuffled
 from feedweir.sources.estimate_service import Fetch, http_fetch, live_source
 from feedweir.sources.object_store import ObjectStore
@@ -129,6 +129,10 @@ def _fetch(args: Namespace) -> Fetch:
     return http_fetch(args.url, args.token_file.read_text().strip())
 
 
+def _schema(args: Namespace) -> str | None:
+    return FEEDS[args.feed].schema if args.schema == "usual" else args.schema
+
+
 def _read(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(path)
 
@@ -136,14 +140,13 @@ def _read(spark: SparkSession, path: str, table: str) -> DataFrame:
 @command("ingest feed source target --schema --mode --by-position --no-shuffle")
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Load all CSV files below a root into a dated table."""
-    feed = FEEDS[args.feed]
     report = ingest_csv(
         spark,
-        feed,
+        FEEDS[args.feed],
         args.source,
         args.target,
         job_name=args.job_name,
-        schema=feed.schema if args.schema == "usual" else args.schema,
+        schema=_schema(args),
         mode=args.mode,
         check_headers=not args.by_position,
         layout=unshuffled if args.no_shuffle else rebalanced,
@@ -172,11 +175,12 @@ def _ingest_stream(spark: SparkSession, args: Namespace) -> None:
     stream_ingest(lines, feed, args.target, args.checkpoint, args.every).awaitTermination()
 
 
-@command("reload feed source target first_day last_day")
+@command("reload feed source target first_day last_day --schema --by-position")
 def _reload(spark: SparkSession, args: Namespace) -> None:
     """Replace a range of dates by what the CSV files now hold for them."""
     feed = FEEDS[args.feed]
-    rows = with_date(csv_scan_recursive(spark, args.source, feed.schema), feed)
+    lines = scan_feed(spark, feed, args.source, _schema(args), not args.by_position)
+    rows = with_date(lines, feed)
     print(f"{reload_dates(rows, args.target, args.first_day, args.last_day)} rows reloaded")
 
 
@@ -344,6 +348,7 @@ def build_parser() -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one subcommand, and store or show the table that it gives, if any."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     spark = SparkSession.getActiveSession() or build_session(args.job_name or args.command)

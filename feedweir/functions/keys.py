@@ -22,6 +22,7 @@ _ESCAPED_CHARACTER = (
 
 
 def is_folder_marker(key: Column) -> Column:
+    """Whether the key only stands for a folder, as some stores keep them."""
     return key.endswith("/")
 
 
@@ -51,6 +52,7 @@ def folder_prefix(prefix: Column) -> Column:
 
 
 def relative_key(key: Column, prefix: Column) -> Column:
+    """What follows ``prefix`` in a key that starts with it."""
     return F.substr(key, F.length(prefix) + 1)
 
 

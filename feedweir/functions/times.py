@@ -53,6 +53,7 @@ def slot(instant: Column, seconds: int) -> Column:
 
 
 def date_from_timestamp(instant: Column) -> Column:
+    """The UTC day of an instant."""
     return F.date_from_unix_date(slot(instant, DAY).cast("int"))
 
 

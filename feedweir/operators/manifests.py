@@ -29,6 +29,7 @@ _SCOPE = ["bucket_name", "prefix"]
 
 
 def skip_folder_markers(manifest: DataFrame) -> DataFrame:
+    """Keep the keys that are files."""
     return manifest.where(~is_folder_marker(F.col("object_key")))
 
 

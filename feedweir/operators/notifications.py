@@ -74,6 +74,7 @@ def event_validate(events: DataFrame) -> DataFrame:
 
 
 def prefix_allowlist(events: DataFrame, prefixes: Sequence[str] = FEED_PREFIXES) -> DataFrame:
+    """Keep the events whose key starts with one of ``prefixes``, in any bucket."""
     return events.where(starts_with_any(F.col("object_key"), prefixes))
 
 

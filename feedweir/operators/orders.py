@@ -93,6 +93,7 @@ def validate_orders(requests: DataFrame) -> DataFrame:
 
 
 def accepted(orders: DataFrame) -> DataFrame:
+    """The validated orders that have no failure."""
     return orders.where(F.col("message").isNull())
 
 

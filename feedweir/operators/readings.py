@@ -28,6 +28,7 @@ def with_date(lines: DataFrame, feed: Feed) -> DataFrame:
 
 
 def drop_undated(rows: DataFrame) -> DataFrame:
+    """Drop the rows without a date, for which a dated table has no folder."""
     return rows.where(F.col("date").isNotNull())
 
 
@@ -49,6 +50,7 @@ def audit_counts() -> list[Column]:
 
 
 def row_audit(rows: DataFrame) -> DataFrame:
+    """One row with the numbers of all rows and of the dated ones."""
     return rows.agg(*audit_counts())
 
 

@@ -52,6 +52,19 @@ class IngestReport:
         )
 
 
+def scan_feed(
+    spark: SparkSession,
+    feed: Feed,
+    source: str,
+    schema: StructType | str | None = None,
+    check_headers: bool = True,
+    **csv_options,
+) -> DataFrame:
+    """The lines below ``source``. Without a schema, all types but the time's are inferred."""
+    schema = schema or csv_infer_schema(spark, source, keep_as_text=[feed.time], **csv_options)
+    return csv_scan_recursive(spark, source, schema, check_headers, **csv_options)
+
+
 def ingest_csv(
     spark: SparkSession,
     feed: Feed,
@@ -72,8 +85,7 @@ def ingest_csv(
     ``overwrite`` or ``replace_dates``; ``plans.incremental`` loads each file only once.
     """
     source, target, job_name = source.strip(), target.strip(), job_name or f"{feed.name}-ingest"
-    schema = schema or csv_infer_schema(spark, source, keep_as_text=[feed.time], **csv_options)
-    lines = csv_scan_recursive(spark, source, schema, check_headers, **csv_options)
+    lines = scan_feed(spark, feed, source, schema, check_headers, **csv_options)
     rows = with_date(lines, feed)
 
     def write() -> RowCounts:

@@ -33,6 +33,7 @@ def ledger_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def dead_letter_table(spark: SparkSession, path: str) -> KeyedTable:
+    """One row per bad message, however often it was delivered."""
     schema = "message_id bigint, received_at timestamp, reason string, bad_pos int, body string"
     return KeyedTable(spark, path, schema, keys=["message_id"], order_by=[])
 

@@ -34,6 +34,7 @@ def store_orders(orders: DataFrame, table: KeyedTable, batch: str) -> None:
 
 
 def respond(orders: DataFrame, saved: Column, threshold: float) -> DataFrame:
+    """Add the flag, status, headers and body with which each validated order is answered."""
     return order_response_json(order_outcome(order_flag_big(orders, threshold), saved))
 
 

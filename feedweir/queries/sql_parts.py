@@ -6,18 +6,22 @@ DECIMAL = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
 
 
 def utc(instant: str) -> str:
+    """An instant as a UTC timestamp without zone."""
     return f"make_timestamp(epoch_us({instant}))"
 
 
 def usable(value: str) -> str:
+    """A measurement, or null for a fault."""
     return f"(CASE WHEN isfinite({value}) AND {value} <> -999 THEN {value} END)"
 
 
 def typed(text: str, pattern: str, kind: str) -> str:
+    """Text as another type if it matches a pattern, else null."""
     return f"(CASE WHEN regexp_full_match({text}, '{pattern}') THEN try_cast({text} AS {kind}) END)"
 
 
 def text_date(text: str) -> str:
+    """The date that the loads give a time in calendar text."""
     shape = r"(?s)\s*(\d{4}(-\d\d?)?|\d{4}-\d\d?-\d\d?([ T].*)?)\s*"
     year, month, day = (
         rf"try_cast(regexp_extract({text}, '(\d+)(?:-(\d+))?(?:-(\d+))?', {part}) AS INT)"
@@ -28,11 +32,13 @@ def text_date(text: str) -> str:
 
 
 def nano_timestamp(text: str) -> str:
+    """The timestamp that the loads give a time in nanoseconds."""
     number = typed(text, rf"\s*{DECIMAL}\s*", "DOUBLE")
     return f"make_timestamp(try_cast(trunc({number} / 1e9 * 1e6) AS BIGINT))"
 
 
 def exact_time(text: str) -> str:
+    """A complete, real time as a timestamp, else null."""
     return typed(text, r"\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d", "TIMESTAMP")
 
 
@@ -44,21 +50,25 @@ def strict_json(text: str) -> str:
 
 
 def json_string(document: str, path: str) -> str:
+    """The JSON string at a path; null for any other value."""
     return f"""(CASE WHEN json_type({document}, '{path}') = 'VARCHAR'
         THEN json_extract_string({document}, '{path}') END)"""
 
 
 def cells(line: str) -> str:
+    """The unquoted cells of a CSV line."""
     return f"""list_transform(regexp_extract_all({line} || ',', '("(?:[^"]|"")*"|[^,]*),', 1),
         lambda c: CASE WHEN c LIKE '"%"' THEN replace(c[2:-2], '""', '"') ELSE c END)"""
 
 
 def named_cell(name: str) -> str:
+    """In ``data_lines``, the cell under the first header of a name in any case."""
     place = f"list_position(list_transform(names, lambda n: lower(n)), '{name}')"
     return f"nullif(cells[{place}], '')"
 
 
 def file_lines(files: str) -> str:
+    """Files with their non-empty ``lines`` in place of their content."""
     text = r"regexp_replace(try(decode(content)), '^\x{FEFF}', '')"
     return rf"""(SELECT * EXCLUDE (content),
         list_filter(regexp_split_to_array({text}, '\r?\n'), lambda l: l <> '') AS lines
@@ -66,12 +76,14 @@ def file_lines(files: str) -> str:
 
 
 def data_lines(files: str) -> str:
+    """One row per data line of some files, with its ``cells`` and its header's ``names``."""
     return f"""(SELECT *, {cells("line")} AS cells FROM (
         SELECT * EXCLUDE (lines), {cells("lines[1]")} AS names, unnest(lines[2:]) AS line
         FROM {file_lines(files)}))"""
 
 
 def landed(prefix: str = FEED_KEY) -> str:
+    """The readable CSV files in the landing bucket whose key matches a pattern."""
     return f"""(SELECT *, split_part(object_key, '/', 2) AS feed FROM lake_objects
         WHERE bucket_name = 'landing' AND content IS NOT NULL
           AND regexp_matches(object_key, {prefix}) AND {CSV_KEY})"""

@@ -24,6 +24,8 @@ WRITE_MODES = {
 
 
 class RowCounts(NamedTuple):
+    """How many rows a write was given, and how many of them had a date."""
+
     rows_in: int
     rows_valid: int
 
@@ -56,6 +58,7 @@ def write_by_date(
 
 
 def stored_dates(spark: SparkSession, path: str) -> list[date]:
+    """The dates for which the table has a folder."""
     names = Folder(spark, path).names("date=????-??-??")
     return [date.fromisoformat(name.removeprefix("date=")) for name in names]
 

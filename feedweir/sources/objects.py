@@ -241,6 +241,7 @@ def object_release(store: ObjectStore, held: DataFrame) -> DataFrame:
 
 
 def succeeded(outcomes: DataFrame) -> DataFrame:
+    """The rows without an ``error``, ready to be the next operator's manifest."""
     return outcomes.where(F.col("error").isNull()).drop("error")
 
 

@@ -35,6 +35,7 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A raw table with its declared schema, which saves a job to discover it."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -61,6 +62,7 @@ def stream_files(
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     # A stream takes a plain path for a folder. The braces make it a pattern, which may be a file.
+    """A raw table's files as a stream."""
     return stream_files(spark, f"{data_dir}/{{{name}.parquet}}", name)
 
 
@@ -89,4 +91,5 @@ def isolated_writer(rows: DataFrame) -> DataFrameWriter:
 
 
 def append_table(rows: DataFrame, path: str) -> None:
+    """Add rows to a plain Parquet table, creating it if need be."""
     isolated_writer(rows).mode("append").parquet(path)

@@ -14,6 +14,7 @@ from feedweir.streaming.batches import start_batches
 
 
 def response_log(spark: SparkSession, path: str) -> BatchLog:
+    """The responses to order requests, stored a batch at a time."""
     schema = "seq bigint, status_code int, headers map<string, string>, body string"
     return BatchLog(spark, path, schema)
 

@@ -36,6 +36,7 @@ def stream_ingest(
 
 
 def latest_pm25_table(spark: SparkSession, path: str) -> KeyedTable:
+    """Each station's newest reading; a later upload for the same time corrects it."""
     schema = "station_id bigint, reading_time timestamp, pm25 double, uploaded_at timestamp"
     order_by = ["reading_time", "uploaded_at", "pm25"]
     return KeyedTable(spark, path, schema, ["station_id"], order_by)
