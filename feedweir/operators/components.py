@@ -16,22 +16,29 @@ from feedweir.operators.relational import join_aggregate
 from feedweir.scratch import materialize
 
 
+def merge_roots(root: np.ndarray, one: np.ndarray, other: np.ndarray) -> None:
+    """Link positions ``one`` and ``other`` in place; ``root`` holds the least of each component."""
+    while (root[one] != root[other]).any():
+        ends = root[one], root[other]
+        np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
+        while (root[root] != root).any():
+            root[:] = root[root]
+
+
 def _stars(edges: pa.Table) -> pa.RecordBatch:
     """Edges with the same components, in which each node points at the least one."""
     names = pc.unique(pa.chunked_array(edges["node"].chunks + edges["root"].chunks)).sort()
-    one, other = (pc.index_in(edges[end], names).to_numpy() for end in ("node", "root"))
     own = np.arange(len(names))
     root = own.copy()
-    while (root[one] != root[other]).any():
-        ends = root[one], root[other]
-        np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
-        while (root[root] != root).any():
-            root = root[root]
+    merge_roots(root, *(pc.index_in(edges[end], names).to_numpy() for end in ("node", "root")))
     linked = root != own
     return pa.record_batch({"node": names.filter(linked), "root": names.take(root[linked])})
 
 
 def _contract(edges: DataFrame, edges_at_once: int) -> DataFrame:
+    if not edges_at_once:
+        return materialize(edges.distinct(), "components")
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in batches:
@@ -76,7 +83,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame, edges_at_once: int = 1_000_000) -> DataFrame:
     """For two columns of linked nodes: each ``node`` with ``root``, the least of its component.
 
-    Roots have no row of their own. A task holds about ``edges_at_once`` edges in memory.
+    Roots have no row of their own. A task holds about ``edges_at_once`` edges in memory; with 0
+    there are more passes, but they run no Python.
     """
     one, other = links.columns
     edges = links.where(F.col(one) != F.col(other)).select(
