@@ -3,13 +3,21 @@
 They report digests of the bulky outputs, so that two runs can be compared row by row.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedweir.llm import personal_data, secret_scan
+from feedweir.llm.columns import texts_of
+from feedweir.llm.neighbours import nearest_neighbours
 from feedweir.llm.packing import cut_pieces, pack_pieces
+from feedweir.llm.sentence_pieces import decode_pieces, encode_pieces
 from feedweir.llm.simhash import simhash_components
+from feedweir.llm.spotsigs import near_duplicate_classes
 from feedweir.llm.token_files import read_token_files, write_token_files
 from feedweir.llm.tokens import tokenizer_file
+from feedweir.llm.toxicity import ClassifierChain, score_toxicity, train_chain
 from feedweir.llm.warc import read_warc, write_warc
 from feedweir.operators.relational import join_aggregate
 from feedweir.scratch import materialize, scratch_path
@@ -20,6 +28,20 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def toxicity_chain(docs: DataFrame, data_dir: str) -> ClassifierChain:
+    """A chain over the two categories that ``labels`` has: ``low_quality``, then ``toxic``."""
+    labels = read_corpus_table(docs.sparkSession, data_dir, "labels")
+    labels = labels.withColumn("low_quality", 1 - F.col("quality"))
+    return train_chain(docs, labels, ["low_quality", "toxic"])
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted categories, and whether it is more likely toxic than not."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    scores = score_toxicity(docs, toxicity_chain(docs, data_dir))
+    return scores.withColumn("toxic", F.col("toxic_probability") > 0.5)
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hex, and the least id within steps of three bits."""
     groups = simhash_components(read_corpus_table(spark, data_dir, "documents"), 3, 3)
@@ -44,6 +66,59 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_token_files(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
+def _span_report(rows: DataFrame, rule_kinds: Collection[str]) -> DataFrame:
+    """How many ``spans`` each rule found, a digest of just those, and all spans as text."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def spelled(spans: Column) -> Column:
+        parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(parts, ",")
+
+    return rows.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in rule_kinds),
+        F.sha2(spelled(of_kinds(*rule_kinds)), 256).alias("base_sha256"),
+        spelled(F.col("spans")).alias("spans"),
+    )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data, or terms that would reveal it."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return _span_report(personal_data.sanitise(docs), personal_data.RULES)
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds secrets, by the rules and by models trained on the corpus."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    scanner = secret_scan.train_scanner(secret_scan.label_strings(docs))
+    return _span_report(secret_scan.scan_secrets(docs, scanner), secret_scan.RULES)
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest inner products among all embeddings, for those whose id 20 divides."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
+
+
+def spot_signature_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, at a likeness of 0.8 between spot signatures."""
+    return near_duplicate_classes(read_corpus_table(spark, data_dir, "documents"), 0.8)
+
+
+def sentence_piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives its text back."""
+    docs, model = read_corpus_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model")
+    return decode_pieces(encode_pieces(texts_of(docs), model), model, "decoded").select(
+        "doc_id",
+        "ids",
+        F.size("ids").cast("long").alias("n_tokens"),
+        (F.col("decoded") == F.col("text")).alias("round_trip"),
+    )
+
+
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, and measure each one's payload as read back, following the revisits."""
     path = scratch_path(spark, "warc")
