@@ -8,7 +8,7 @@ import numpy as np
 
 @dataclass(frozen=True)
 class WordCounts:
-    """A sparse matrix: document ``row[i]`` holds the word with hash ``word[i]`` ``count[i]`` times."""
+    """A sparse matrix: each ``row`` holds the word with the hash ``word`` ``count`` times."""
 
     row: np.ndarray
     word: np.ndarray
@@ -33,7 +33,8 @@ class LinearModel:
     def probabilities(self, words: WordCounts, dense: np.ndarray) -> np.ndarray:
         row, column, value = words.restricted(self.vocabulary)
         from_words = np.bincount(row, value * self.word_weights[column], len(dense))
-        return _sigmoid(from_words + (dense.clip(*self.dense_range) * self.dense_weights).sum(axis=1))
+        from_dense = (dense.clip(*self.dense_range) * self.dense_weights).sum(axis=1)
+        return _sigmoid(from_words + from_dense)
 
 
 def fit_logistic(

@@ -63,7 +63,9 @@ class CollisionIndex:
         self._ids, self._vectors, self._hashing = ids, vectors, hashing
         norms = np.linalg.norm(vectors, axis=1)
         self._scale = norms.max()
-        on_sphere = np.column_stack([vectors / self._scale, np.sqrt(1 - (norms / self._scale) ** 2)])
+        on_sphere = np.column_stack(
+            [vectors / self._scale, np.sqrt(1 - (norms / self._scale) ** 2)]
+        )
         self._lines = hashing.lines(on_sphere.shape[1])
         projected = self._lines.T @ on_sphere.T
         order = projected.argsort(axis=1, kind="stable")
@@ -127,8 +129,8 @@ def _usable(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
     vector = F.col("embedding")
     is_finite = F.forall(vector, lambda part: F.abs(part) < math.inf)
     valid = rows.where(F.isnotnull("vec_id") & is_finite & F.exists(vector, lambda part: part != 0))
-    once = valid.groupBy(F.col("vec_id").cast("long").alias("id")).agg(F.max(vector).alias("vector"))
-    return materialize_measuring(once, label, F.count("*"))
+    by_id = valid.groupBy(F.col("vec_id").cast("long").alias("id"))
+    return materialize_measuring(by_id.agg(F.max(vector).alias("vector")), label, F.count("*"))
 
 
 def _as_matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -153,8 +155,8 @@ def nearest_neighbours(
     so a crowd of equal vectors spreads over all tasks.
 
     A query meets neither its own id nor vectors of another length. Rows take no part if their id is
-    null, or their vector is null, zero, or has a null or non-finite component. Rows that share an id
-    count once, with the greatest vector. Other columns are ignored, and no rows give none.
+    null, or their vector is null, zero, or has a null or non-finite component. Rows that share an
+    id count once, with the greatest vector. Other columns are ignored, and no rows give none.
     """
     vectors, vector_count = _usable(vectors, "vectors")
     queries, query_count = _usable(queries, "query-vectors")
@@ -177,7 +179,8 @@ def nearest_neighbours(
             index, (ids, asked) = CollisionIndex(*_as_matrix(shard), hashing), _as_matrix(block)
             for start in range(0, len(ids), _QUERIES_AT_ONCE):
                 some = slice(start, start + _QUERIES_AT_ONCE)
-                for query, (hits, scores) in zip(ids[some], index.search(ids[some], asked[some], k)):
+                best = index.search(ids[some], asked[some], k)
+                for query, (hits, scores) in zip(ids[some], best):
                     found.append((np.full(len(hits), query), hits, scores))
         return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
 

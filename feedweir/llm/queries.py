@@ -110,7 +110,8 @@ def spot_signature_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentence_piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
-    docs, model = read_corpus_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model")
+    docs = read_corpus_table(spark, data_dir, "documents")
+    model = tokenizer_file("piece_bpe_32k.model")
     return decode_pieces(encode_pieces(texts_of(docs), model), model, "decoded").select(
         "doc_id",
         "ids",

@@ -71,7 +71,8 @@ class PieceModel:
         self._allowed_steps: dict[tuple[str, str], bool] = {}
         # A text can be cut before any character whose first byte follows the last in no piece.
         self._is_cut = np.tile(np.arange(256) & 0xC0 != 0x80, 256)
-        self._is_cut[byte_pairs(np.frombuffer(b"\xff".join(map(str.encode, self._ids)), "u1"))] = False
+        spellings = b"\xff".join(map(str.encode, self._ids))
+        self._is_cut[byte_pairs(np.frombuffer(spellings, np.uint8))] = False
         self._words = WordwiseEncoder(self._find_cuts, self.encode_words, 64 << 20)
         self.nodes_scored = 0
 
@@ -143,7 +144,9 @@ class PieceModel:
         """Whether merging the characters of both, best pair first, ends at just these pieces."""
         parts = list(left + right)
         while len(parts) > 1:
-            scores = [self._scores.get(one + other, -np.inf) for one, other in zip(parts, parts[1:])]
+            scores = [
+                self._scores.get(one + other, -np.inf) for one, other in zip(parts, parts[1:])
+            ]
             place = scores.index(max(scores))
             if scores[place] == -np.inf:
                 break
@@ -172,8 +175,8 @@ def encode_pieces(docs: DataFrame, model_path: str, output: str = "ids") -> Data
     """Add the ids that the SentencePiece library gives for each whole ``text``, with no shuffle.
 
     Each worker searches only the distinct words that it hasn't met. A null or empty text has no
-    ids. Of two unigram paths that tie, the one with the longer last piece wins. All rows and columns
-    are kept, repeated ones too, except that an earlier ``output`` is replaced.
+    ids. Of two unigram paths that tie, the one with the longer last piece wins. All rows and
+    columns are kept, repeated ones too, except that an earlier ``output`` is replaced.
     """
     model = _shared_model(docs, model_path)
     encode = batch_function(docs.sparkSession, lambda texts: model().encode(texts), "array<int>")

@@ -45,7 +45,9 @@ class ShardFolder:
         return pa.memory_map(path) if system.type_name == "local" else system.open_input_file(path)
 
 
-def split_into_files(batches: Batches, max_bytes: int, suffix: str) -> Iterator[tuple[str, Batches]]:
+def split_into_files(
+    batches: Batches, max_bytes: int, suffix: str
+) -> Iterator[tuple[str, Batches]]:
     """Runs of a task's batches of about ``max_bytes``, under new names that sort in their order."""
 
     def run_from(first: pa.RecordBatch) -> Batches:

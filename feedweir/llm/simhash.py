@@ -73,7 +73,9 @@ def _into_tables(buckets: DataFrame, radius: int) -> DataFrame:
             for table in masks.T:
                 yield pa.record_batch({"fingerprint": batch["fingerprint"], "mask": table[parent]})
 
-    tables = map_batches(buckets.select("fingerprint", "mask"), refine, "fingerprint long, mask long")
+    tables = map_batches(
+        buckets.select("fingerprint", "mask"), refine, "fingerprint long, mask long"
+    )
     return tables.withColumn("bucket", F.col("fingerprint").bitwiseAND(F.col("mask")))
 
 
@@ -98,7 +100,9 @@ def _links(buckets: DataFrame, radius: int, bucket_limit: int) -> DataFrame:
     """Links that connect every two fingerprints of a bucket that lie within the radius."""
 
     def compare(tables: DataFrame) -> DataFrame:
-        members = tables.groupBy("mask", "bucket").agg(F.collect_list("fingerprint").alias("members"))
+        members = tables.groupBy("mask", "bucket").agg(
+            F.collect_list("fingerprint").alias("members")
+        )
         shared = members.select("members").where(F.size("members") > 1)
         return map_batches(shared, partial(_spanning_links, radius), "one long, other long")
 

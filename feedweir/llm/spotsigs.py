@@ -98,7 +98,9 @@ def _index_entries(sets: DataFrame, threshold: float) -> DataFrame:
     ``remaining`` counts the signatures from that one on, and so bounds the overlap. Sets are
     partitioned by length so that similar ones lie in the same partition or in neighbouring ones.
     """
-    held = sets.select("set_id", F.size("signatures").alias("size"), F.explode("signatures").alias("spot"))
+    held = sets.select(
+        "set_id", F.size("signatures").alias("size"), F.explode("signatures").alias("spot")
+    )
     shared = held.groupBy("spot").count().where(F.col("count") > 1)
     commonest_first = Window.partitionBy("set_id").orderBy(F.desc("count"), "spot")
     ranked = join_aggregate(held, shared, ["spot"]).withColumns(

@@ -89,7 +89,9 @@ def _labelled_sample(
     present = verdicts.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     chosen = F.broadcast(training_sample(present, max_rows, "doc_id"))
     cells = batch_function(docs.sparkSession, counted, "array<struct<word: int, count: int>>")
-    rows = texts_of(docs).join(chosen, "doc_id").select("doc_id", "marks", cells("text").alias("cells"))
+    rows = texts_of(docs).join(chosen, "doc_id").select(
+        "doc_id", "marks", cells("text").alias("cells")
+    )
     once = rows.groupBy("doc_id").agg(F.min(F.struct("marks", "cells")).alias("row"))
     sample = once.select("doc_id", "row.*").toArrow().sort_by("doc_id")
     lists = sample["cells"].combine_chunks()
@@ -114,7 +116,7 @@ def train_chain(
     probabilities of the earlier ones, and so trust them only as far as they hold on unseen text.
 
     A null label leaves the document out for that category only. Of conflicting labels the positive
-    one counts, and a repeated document counts once. A category with no labels at all predicts a half.
+    one counts, and a repeated document counts once. A category without labels predicts a half.
     """
     words, targets = _labelled_sample(docs, labels, categories, max_rows)
     dense = _length_features(words, targets.shape[1])

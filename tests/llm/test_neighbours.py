@@ -26,7 +26,9 @@ def test_recall_against_brute_force_over_many_shards(spark, norm_spread):
     vectors = random.standard_normal((4000, 32)) * random.lognormal(0, norm_spread, (4000, 1))
     vectors = vectors.astype(np.float32).astype(float)
     rows = table(spark, list(enumerate(vectors.tolist())))
-    found = by_query(nearest_neighbours(rows.where("vec_id % 20 = 0"), rows, 20, Hashing(), 1500, 80))
+    found = by_query(
+        nearest_neighbours(rows.where("vec_id % 20 = 0"), rows, 20, Hashing(), 1500, 80)
+    )
 
     assert sorted(found) == list(range(0, 4000, 20))
     hits = 0
@@ -47,7 +49,9 @@ def test_only_a_small_share_of_a_shard_is_verified():
 
 
 def test_a_crowd_of_equal_vectors_is_ranked_by_id(spark):
-    rows = table(spark, [(n, [0.1, 0.7, 0.3] if n % 3 == 0 else [-1.0, 0.0, n / 1e4]) for n in range(900)])
+    rows = table(
+        spark, [(n, [0.1, 0.7, 0.3] if n % 3 == 0 else [-1.0, 0.0, n / 1e4]) for n in range(900)]
+    )
     found = by_query(nearest_neighbours(rows.where("vec_id = 6"), rows, 4, shard_size=200))
     assert [neighbour for neighbour, _ in found[6]] == [0, 3, 9, 12]
 

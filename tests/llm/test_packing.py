@@ -77,7 +77,9 @@ def test_pieces_hold_all_ids_and_are_assembled_in_place(spark):
 def test_packing_in_groups_loses_little_even_with_a_hot_length(spark):
     chance = random.Random(1)
     lengths = [700] * 1000 + [chance.randint(1, 600) for _ in range(2000)]
-    pieces = spark.createDataFrame([(n, "old", "old") for n in lengths], "length long, offset string, sequence_id string")
+    pieces = spark.createDataFrame(
+        [(n, "old", "old") for n in lengths], "length long, offset string, sequence_id string"
+    )
     placed = pack_pieces(pieces, 1000, group_size=700).collect()
     assert sorted(row.length for row in placed) == sorted(lengths)
     assert len(sequences_of(placed, 1000)) <= 1.03 * len(best_fit_decreasing(lengths, 1000))

@@ -45,7 +45,11 @@ def test_rule_spans_match_a_plain_scan(spark, tmp_path):
     expected = []
     for doc_id, text in rows:
         spans = [
-            [f"{kind}:{m.start()}:{m.end()}" for m in re.finditer(pattern, text or "") if test(m[0])]
+            [
+                f"{kind}:{m.start()}:{m.end()}"
+                for m in re.finditer(pattern, text or "")
+                if test(m[0])
+            ]
             for kind, (pattern, test) in PLAIN_RULES.items()
         ]
         digest = hashlib.sha256(",".join(sum(spans, [])).encode()).hexdigest()
@@ -64,7 +68,9 @@ def test_terms_that_reveal_an_entity_are_generalised_or_removed_everywhere(spark
     result = by_id(sanitise(documents(spark, rows), broader=taxonomy))
 
     assert result[3].sanitised == "[TERM] the artisan, 3: [EMAIL]"
-    assert list(map(tuple, result[3].spans)) == [("email", 26, 43), ("term", 0, 5), ("term", 10, 21)]
+    assert list(map(tuple, result[3].spans)) == [
+        ("email", 26, 43), ("term", 0, 5), ("term", 10, 21)
+    ]
     assert result[20].sanitised == "\U0001f600 ask [TERM], the artisan of zeldaville"
     assert result[30].sanitised == "A lone xylophone at [IP]"
     assert all((result[n].spans, result[n].sanitised) == ([], text) for n, text in rows[:300])
@@ -76,7 +82,8 @@ def test_the_revealing_terms_are_those_of_a_plain_count(spark):
     for number in range(400):
         ill = protected[number % 20] if number % 20 < 2 else "well"
         odds = [0.9 if ill == protected[n % 2] else 0.0004 * n**2 for n in range(24)]
-        texts.append(" ".join([ill, f"n{number}", *(f"s{n}" for n in range(24) if chance.random() < odds[n])]))
+        symptoms = [f"s{n}" for n in range(24) if chance.random() < odds[n]]
+        texts.append(" ".join([ill, f"n{number}", *symptoms]))
     texts += texts[:1] * 10
     revealing = set()
     for phrase in protected:
@@ -90,7 +97,9 @@ def test_the_revealing_terms_are_those_of_a_plain_count(spark):
     assert 5 < len(revealing) < 20
     for number, text in enumerate(texts):
         hidden = re.sub(r"blue pox|c\+\+ fever", "[PROTECTED]", text).split()
-        assert result[number].sanitised.split() == ["[TERM]" if w in revealing else w for w in hidden]
+        assert result[number].sanitised.split() == [
+            "[TERM]" if w in revealing else w for w in hidden
+        ]
 
 
 def test_long_runs_and_long_directories_stay_cheap(spark):

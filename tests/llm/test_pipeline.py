@@ -21,7 +21,8 @@ def write_tables(spark, folder, rows, labels):
 def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     labelled = [(n, prose(n) + " grobnik" * (n % 5 == 0)) for n in range(200)]
     clean = [row for row in labelled if row[0] % 5]
-    toxic, copy, leak = (300, prose(300) + " grobnik"), (301, prose(1).upper()), (302, "a passwd=hunter22")
+    toxic, copy = (300, prose(300) + " grobnik"), (301, prose(1).upper())
+    leak = (302, "a passwd=hunter22")
     labels = [(n, None if n % 9 == 0 else 1, int(n % 5 == 0)) for n in range(200)]
     write_tables(spark, tmp_path, [*labelled, toxic, copy, leak, *odd_rows()], labels)
 

@@ -15,7 +15,12 @@ from tests.support import sample_dir
 
 BARE_KEY = "q8Zr4XvT0mLw7KpB2nYs9JdC5hGf"
 PLAIN_RULES = [
-    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 6),
+    (
+        "assign",
+        r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""",
+        2,
+        6,
+    ),
     ("access", "AKIA[A-Z0-9]+", 0, 20),
     ("hex", "[0-9a-f]+", 0, 24),
 ]
@@ -54,9 +59,10 @@ def test_the_models_tell_unseen_keys_from_identifiers(scanner):
     chance = random.Random(5)
     encodings = [base64.b64encode, base64.urlsafe_b64encode, base64.b32encode, base64.b16encode]
     keys = [encode(chance.randbytes(30))[:24].decode() for encode in encodings * 200]
-    words = "get set user name file path read write max buffer size http request index config".split()
-    triples = [chance.sample(words, 4) for _ in range(200)]
-    names = [joint.join(map(case, three)) for three in triples for joint, case in [("_", str.lower), ("_", str.upper), ("", str.title), ("/", str.lower)]]
+    words = "get set user name file path read write max buffer size http request index config"
+    phrases = [chance.sample(words.split(), 4) for _ in range(200)]
+    styles = [("_", str.lower), ("_", str.upper), ("", str.title), ("/", str.lower)]
+    names = [joint.join(map(case, phrase)) for phrase in phrases for joint, case in styles]
     assert (scanner.scores(pa.array(keys)) >= scanner.threshold).mean() > 0.97
     assert (scanner.scores(pa.array(names)) >= scanner.threshold).mean() < 0.01
 
@@ -68,7 +74,8 @@ def test_the_models_add_no_span_to_unseen_prose(spark, scanner):
 
 def test_a_bare_key_gets_a_span_and_one_that_a_rule_found_gets_no_second(spark, scanner):
     docs = documents(spark, [(1, f"\U0001f600 {BARE_KEY} token={BARE_KEY}")])
-    assert bag(scan_secrets(docs, scanner).first().spans) == bag([("random", 2, 30), ("assign", 31, 65)])
+    spans = scan_secrets(docs, scanner).first().spans
+    assert bag(spans) == bag([("random", 2, 30), ("assign", 31, 65)])
 
 
 def test_redaction_replaces_overlapping_spans_once_and_leaves_the_rest(spark, scanner):

@@ -13,7 +13,9 @@ from feedweir.llm.sentence_pieces import PieceModel, decode_pieces, encode_piece
 from feedweir.llm.tokens import tokenizer_file
 from tests.llm.corpus import bag, documents, odd_rows, prose
 
-FRAGMENTS = [*" \n\t.-=aé▁ก\U0001f9a9", "    ", "the", "ing", "inter", "nation", "...", "<s>", "при"]
+FRAGMENTS = [
+    *" \n\t.-=aé▁ก\U0001f9a9", "    ", "the", "ing", "inter", "nation", "...", "<s>", "при"
+]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2), max_size=25).map("".join)
 
 

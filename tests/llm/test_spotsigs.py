@@ -42,7 +42,9 @@ def edited(text: str, chance: random.Random, edits: int) -> str:
 
 
 def test_a_signature_is_an_anchor_and_the_content_words_after_it(spark):
-    spots = spot_signatures(F.lit("Near the Mill, a dog of the miller barks."), {"the", "a", "of"}, 2)
+    spots = spot_signatures(
+        F.lit("Near the Mill, a dog of the miller barks."), {"the", "a", "of"}, 2
+    )
     chains = ["near mill", "the mill dog", "a dog miller", "the miller barks"]
     expected = F.sort_array(F.array(*(F.xxhash64(*map(F.lit, chain.split())) for chain in chains)))
     assert spark.range(1).select(spots == expected).first()[0]
@@ -62,7 +64,9 @@ def test_likeness_is_the_jaccard_similarity_of_plain_signatures(spark, length, d
 
 def test_sets_of_too_different_lengths_are_pruned(spark):
     sets = F.array(F.lit(1)), F.array(F.lit(1), F.lit(2))
-    assert tuple(spark.range(1).select(likeness(*sets, 0.5), likeness(*sets, 0.6)).first()) == (0.5, 0)
+    assert tuple(
+        spark.range(1).select(likeness(*sets, 0.5), likeness(*sets, 0.6)).first()
+    ) == (0.5, 0)
 
 
 def test_every_odd_row_gets_its_signatures(spark):

@@ -26,7 +26,9 @@ def test_documents_come_back_whole_and_in_order_across_many_files(spark, setting
         }
     )
     rows = [*odd_rows(), *((99 - n, prose(n, n) + "!") for n in range(100))]
-    files = write(spark, rows, tmp_path, sequence_length=16, batch_sequences=8, text_bytes_per_file=2000)
+    files = write(
+        spark, rows, tmp_path, sequence_length=16, batch_sequences=8, text_bytes_per_file=2000
+    )
     stored = sorted(read_token_files(spark, str(tmp_path)).collect(), key=lambda row: row.start)
 
     assert len(files) > 8

@@ -27,7 +27,9 @@ def example(number: int) -> tuple[tuple, tuple]:
 @pytest.fixture(scope="module")
 def chain(spark):
     rows, labels = map(list, zip(*map(example, range(500))))
-    labels += [(None, 1, 1, 1), (1, None, None, None), (7, 0, 0, 0), (1000, 0, None, 0), (9999, 1, 1, 1)]
+    labels += [
+        (None, 1, 1, 1), (1, None, None, None), (7, 0, 0, 0), (1000, 0, None, 0), (9999, 1, 1, 1)
+    ]
     docs = documents(spark, [*rows, *rows[:20], *odd_rows()])
     return train_chain(docs, spark.createDataFrame(labels, LABELS), CATEGORIES)
 
@@ -87,7 +89,9 @@ def test_a_training_sample_is_bounded_and_does_not_depend_on_the_layout(spark):
 
 
 def test_held_out_accuracy_on_the_sample_corpus(spark):
-    docs, labels = (read_corpus_table(spark, sample_dir("sf0.1"), n) for n in ("documents", "labels"))
+    docs, labels = (
+        read_corpus_table(spark, sample_dir("sf0.1"), n) for n in ("documents", "labels")
+    )
     trained = train_chain(docs, labels.where("doc_id % 4 > 0"), ["quality", "toxic"])
     judged = score_toxicity(docs, trained).join(labels.where("doc_id % 4 = 0"), "doc_id")
     rejected = dict(judged.groupBy("toxic").agg(F.avg(F.round("toxic_probability"))).collect())

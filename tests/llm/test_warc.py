@@ -12,7 +12,9 @@ from tests.llm.corpus import bag, odd_rows, prose, with_clashing_columns
 
 
 def pages(spark, rows):
-    return with_clashing_columns(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return with_clashing_columns(
+        spark.createDataFrame(rows, "page_id long, url string, html string")
+    )
 
 
 def page(number: int) -> tuple:
