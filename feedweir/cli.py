@@ -5,8 +5,10 @@ import inspect
 import logging
 import pkgutil
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
+from os.path import commonprefix
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,21 +26,22 @@ from feedweir.plans.estimates import (
     upsert_estimates,
 )
 from feedweir.plans.incremental import ingest_announced_files, ingest_new_files
-from feedweir.plans.ingest import ingest_csv, scan_feed
+from feedweir.plans.ingest import ingest_csv, ingest_feeds, scan_feed, set_aside_table
 from feedweir.plans.inventory import take_inventory
 from feedweir.plans.ledger import dead_letter_table, ledger_table
 from feedweir.plans.maintenance import compact, reload_dates
 from feedweir.plans.orders import orders_table, take_orders
-from feedweir.plans.relay import OUTPUT_PREFIX, relay_files
+from feedweir.plans.relay import OUTPUT_PREFIX, notified_events, relay_files, relay_notifications
 from feedweir.session import build_session
-from feedweir.sources.csv_tree import csv_stream_recursive
 from feedweir.sources.dated_table import WRITE_MODES, rebalanced, unshuffled
 from feedweir.sources.estimate_service import Fetch, http_fetch, live_source
-from feedweir.sources.object_store import ObjectStore
+from feedweir.sources.json_lines import read_json_lines, rejected_lines_table, stream_json_lines
+from feedweir.sources.object_store import EncodedStore, ObjectStore
+from feedweir.sources.objects import list_buckets
 from feedweir.sources.tables import SCHEMAS, append_table, stream_files
 from feedweir.streaming.arrivals import stream_ledger
 from feedweir.streaming.orders import response_log, stream_orders
-from feedweir.streaming.readings import stream_ingest
+from feedweir.streaming.readings import stream_ingest_files
 from feedweir.streaming.relay import failed_events_table, relayed_files_table, stream_relay
 
 KEYED_TABLES = {
@@ -48,6 +51,8 @@ KEYED_TABLES = {
     "estimates": estimates_table,
     "relayed": relayed_files_table,
     "failed-events": failed_events_table,
+    "set-aside": set_aside_table,
+    "rejected-lines": rejected_lines_table,
 }
 
 # Every argument by name, with its settings. A command lists the names that it takes.
@@ -82,13 +87,19 @@ ARGUMENTS = {
     "data_dir": {"help": "folder of the raw tables"},
     "--schema": {"help": "column types as DDL, or 'usual' for the feed's; saves inferring them"},
     "--mode": {"choices": list(WRITE_MODES), "default": "append"},
-    "--by-position": {"action": "store_true", "help": "accept files whose headers differ"},
+    "--by-position": {"action": "store_true", "help": "ignore what the headers say"},
+    "--by-name": {"action": "store_true", "help": "for headers known to differ; saves a first try"},
+    "--encoded": {"action": "store_true", "help": "the store's names are encoded to hold any key"},
+    "--raw": {"action": "store_true", "help": "the events are queue messages with a JSON body"},
+    "--no-verify": {"action": "store_true", "help": "don't read the copies back for a checksum"},
+    "--json-lines": {"metavar": "REJECTS", "help": "read JSON lines, with unusable ones kept here"},
     "--no-shuffle": {"action": "store_true", "help": "for large files that each hold few dates"},
     "--bucket": {"default": LANDING_BUCKET},
     "--run-no": {"type": int, "help": "a number that makes repeating this run harmless"},
     "--concurrency": {"type": int, "default": 1, "help": "storage calls in flight per task"},
     "--min-day": {"type": int, "default": DEFAULT_MIN_DAY},
     "--max-day": {"type": int, "default": DEFAULT_MAX_DAY},
+    "--folders": {"help": "append all folders met here as Parquet, instead of showing the first"},
     "--resume": {"action": "store_true", "help": "copy only what is missing or different"},
     "--manifest": {"help": "Parquet table of the stored keys, which saves listing them"},
     "--snapshot": {"action": "store_true", "help": "first store them, to speed up later reads"},
@@ -122,7 +133,7 @@ def command(usage: str) -> Callable[[Handler], Handler]:
 
 
 def _store(args: Namespace) -> ObjectStore:
-    return ObjectStore(args.store, args.concurrency)
+    return (EncodedStore if args.encoded else ObjectStore)(args.store, args.concurrency)
 
 
 def _fetch(args: Namespace) -> Fetch:
@@ -137,7 +148,29 @@ def _read(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(path)
 
 
-@command("ingest feed source target --schema --mode --by-position --no-shuffle")
+def _read_input(spark: SparkSession, args: Namespace, path: str, table: str) -> DataFrame:
+    if args.json_lines:
+        return read_json_lines(path, table, rejected_lines_table(spark, args.json_lines))
+    return _read(spark, path, table)
+
+
+@contextmanager
+def _input_stream(
+    spark: SparkSession, args: Namespace, path: str, table: str
+) -> Iterator[DataFrame]:
+    if not args.json_lines:
+        yield stream_files(spark, path, table)
+        return
+    rejected, progress = rejected_lines_table(spark, args.json_lines), f"{args.checkpoint}/rejects"
+    rows, rejecting = stream_json_lines(path, table, rejected, progress, args.every)
+    try:
+        yield rows
+        rejecting.awaitTermination()
+    finally:
+        rejecting.stop()
+
+
+@command("ingest feed source target --schema --mode --by-position --by-name --no-shuffle")
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Load all CSV files below a root into a dated table."""
     report = ingest_csv(
@@ -149,15 +182,25 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
         schema=_schema(args),
         mode=args.mode,
         check_headers=not args.by_position,
+        by_name=args.by_name,
         layout=unshuffled if args.no_shuffle else rebalanced,
     )
     print(report)
 
 
-@command("ingest-new feed store target --bucket --run-no --concurrency")
-def _ingest_new(spark: SparkSession, args: Namespace) -> None:
-    """Load the files of a feed that no earlier run has loaded."""
-    ingest_new_files(spark, _store(args), FEEDS[args.feed], args.target, args.bucket, args.run_no)
+@command("ingest-feeds store tables_root --bucket --mode --concurrency")
+def _ingest_feeds(spark: SparkSession, args: Namespace) -> None:
+    """Load all three feeds' files of a bucket by column name, going on past bad files."""
+    store = _store(args)
+    files = list_buckets(spark, store, [args.bucket], commonprefix(FEED_PREFIXES))
+    print(*ingest_feeds(store, files, args.tables_root, args.mode).values(), sep="\n\n")
+
+
+@command("ingest-new feed store target --bucket --run-no --concurrency --output")
+def _ingest_new(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load the files of a feed that no earlier run has loaded, and list any unreadable ones."""
+    feed = FEEDS[args.feed]
+    return ingest_new_files(spark, _store(args), feed, args.target, args.bucket, args.run_no)
 
 
 @command("ingest-announced ledger store tables_root --bucket --concurrency --output")
@@ -170,9 +213,8 @@ def _ingest_announced(spark: SparkSession, args: Namespace) -> DataFrame:
 @command("ingest-stream feed source target --checkpoint --every")
 def _ingest_stream(spark: SparkSession, args: Namespace) -> None:
     """Load CSV files as they arrive, storing each reading once."""
-    feed = FEEDS[args.feed]
-    lines = csv_stream_recursive(spark, args.source, feed.schema)
-    stream_ingest(lines, feed, args.target, args.checkpoint, args.every).awaitTermination()
+    places = args.source, args.target, args.checkpoint
+    stream_ingest_files(spark, FEEDS[args.feed], *places, args.every).awaitTermination()
 
 
 @command("reload feed source target first_day last_day --schema --by-position")
@@ -203,12 +245,14 @@ def _archive(spark: SparkSession, args: Namespace) -> DataFrame:
     return archive_prefix(spark, *_places(args)).summary()
 
 
-@command(f"archive-days {_PLACES} --min-day --max-day --concurrency --output")
+@command(f"archive-days {_PLACES} --min-day --max-day --folders --concurrency --output")
 def _archive_days(spark: SparkSession, args: Namespace) -> DataFrame:
     """Copy the folders of some days of the month into an archive."""
     run = archive_day_range(spark, *_places(args), args.min_day, args.max_day)
-    for folder in run.folders().orderBy("position").toLocalIterator():
-        print(f"{folder.date_folder}: {'selected' if folder.selected else 'left out'}")
+    if args.folders:
+        append_table(run.folders(), args.folders)
+    else:
+        run.folders().orderBy("position").show(100, truncate=False)
     return run.summary()
 
 
@@ -229,59 +273,64 @@ def _inventory(spark: SparkSession, args: Namespace) -> DataFrame:
     return take_inventory(_store(args), buckets)
 
 
-@command("relay store events dest_bucket --output-prefix --concurrency --output")
+@command(
+    "relay store events dest_bucket"
+    " --raw --json-lines --no-verify --output-prefix --concurrency --output"
+)
 def _relay(spark: SparkSession, args: Namespace) -> DataFrame:
     """Copy the file that each event names into one flat folder."""
-    events = _read(spark, args.events, "relay_events")
-    return relay_files(_store(args), events, args.dest_bucket, args.output_prefix)
+    events = _read_input(spark, args, args.events, _event_table(args))
+    relay = relay_notifications if args.raw else relay_files
+    return relay(_store(args), events, args.dest_bucket, args.output_prefix, not args.no_verify)
+
+
+def _event_table(args: Namespace) -> str:
+    return "arrival_messages" if args.raw else "relay_events"
 
 
 @command(
     "relay-stream store events dest_bucket relayed failed"
-    " --checkpoint --output-prefix --concurrency --every"
+    " --checkpoint --raw --json-lines --no-verify --output-prefix --concurrency --every"
 )
 def _relay_stream(spark: SparkSession, args: Namespace) -> None:
     """Relay files as their events arrive, keeping the latest file of each name."""
-    stream_relay(
-        stream_files(spark, args.events, "relay_events"),
-        _store(args),
-        args.dest_bucket,
-        relayed_files_table(spark, args.relayed),
-        failed_events_table(spark, args.failed),
-        args.checkpoint,
-        args.output_prefix,
-        args.every,
-    ).awaitTermination()
-
-
-@command("ledger messages ledger --checkpoint --dead-letters --allow --every")
+    with _input_stream(spark, args, args.events, _event_table(args)) as events:
+        stream_relay(
+            notified_events(events) if args.raw else events,
+            _store(args),
+            args.dest_bucket,
+            relayed_files_table(spark, args.relayed),
+            failed_events_table(spark, args.failed),
+            args.checkpoint,
+            args.output_prefix,
+            args.every,
+            verify=not args.no_verify,
+        ).awaitTermination()
+
+
+@command("ledger messages ledger --checkpoint --json-lines --dead-letters --allow --every")
 def _ledger(spark: SparkSession, args: Namespace) -> None:
     """Record file-arrival notifications in the ledger."""
-    messages = stream_files(spark, args.messages, "arrival_messages")
     dead_letters = dead_letter_table(spark, args.dead_letters) if args.dead_letters else None
-    ledger = ledger_table(spark, args.ledger)
-    stream = stream_ledger(messages, ledger, dead_letters, args.checkpoint, args.allow, args.every)
-    stream.awaitTermination()
+    tables = ledger_table(spark, args.ledger), dead_letters
+    with _input_stream(spark, args, args.messages, "arrival_messages") as messages:
+        stream_ledger(messages, *tables, args.checkpoint, args.allow, args.every).awaitTermination()
 
 
-@command("orders requests orders --threshold --output")
+@command("orders requests orders --json-lines --threshold --output")
 def _orders(spark: SparkSession, args: Namespace) -> DataFrame:
     """Validate, store and answer a batch of order requests."""
-    requests = _read(spark, args.requests, "order_requests")
+    requests = _read_input(spark, args, args.requests, "order_requests")
     return take_orders(requests, orders_table(spark, args.orders), args.threshold)
 
 
-@command("orders-stream requests orders responses --checkpoint --threshold --every")
+@command("orders-stream requests orders responses --checkpoint --json-lines --threshold --every")
 def _orders_stream(spark: SparkSession, args: Namespace) -> None:
     """Take orders as their requests arrive, and log one response for each."""
-    stream_orders(
-        stream_files(spark, args.requests, "order_requests"),
-        orders_table(spark, args.orders),
-        response_log(spark, args.responses),
-        args.checkpoint,
-        args.threshold,
-        args.every,
-    ).awaitTermination()
+    tables = orders_table(spark, args.orders), response_log(spark, args.responses)
+    with _input_stream(spark, args, args.requests, "order_requests") as requests:
+        stream = stream_orders(requests, *tables, args.checkpoint, args.threshold, args.every)
+        stream.awaitTermination()
 
 
 @command("estimates url token_file --start --end --errors --parallel-calls --output")
@@ -342,7 +391,8 @@ def build_parser() -> ArgumentParser:
     for name, (handler, arguments) in COMMANDS.items():
         subcommand = subcommands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
         subcommand.set_defaults(handler=handler)
-        for argument in (*arguments, "--job-name"):
+        of_store = ["--encoded"] if "store" in arguments else []
+        for argument in (*arguments, *of_store, "--job-name"):
             subcommand.add_argument(argument, **ARGUMENTS[argument])
     return parser
 

@@ -21,11 +21,9 @@ def parse_as(text: Column, pattern: str, kind: str) -> Column:
 
 
 def typed_cell(cell: Column, kind: str, keep_nan: bool = False) -> Column:
-    """A CSV cell as ``bigint``, ``double`` or ``string``; null if it is not of that type."""
-    if kind == "string":
-        return cell
+    """A CSV cell as the SQL type ``kind``; null if it is not of that type."""
     patterns = {"bigint": INTEGER, "double": f"{DECIMAL}|NaN" if keep_nan else DECIMAL}
-    return parse_as(cell, patterns[kind], kind)
+    return parse_as(cell, patterns[kind], kind) if kind in patterns else cell.try_cast(kind)
 
 
 def is_finite(value: Column) -> Column:

@@ -4,12 +4,12 @@ Spark's CSV source binds every file to one schema by position. Here each line ke
 its own file, which is what a feed with changing columns needs.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedweir.feeds import FEED_PREFIXES, LANDING_BUCKET, Feed
+from feedweir.feeds import FEED_PREFIXES, LANDING_BUCKET
 from feedweir.functions.csv_text import ascii_lower, cell_at, split_cells, split_lines
 from feedweir.functions.keys import is_csv_file, starts_with_any
 from feedweir.functions.numbers import typed_cell
@@ -31,34 +31,46 @@ def with_header(files: DataFrame) -> DataFrame:
     return split.withColumn("names", split_cells(F.get("lines", 0)))
 
 
-def _data_lines(headed: DataFrame) -> DataFrame:
-    below_header = F.slice("lines", 2, F.size("lines"))
-    lines = headed.withColumn("line", F.explode(below_header)).drop("lines", "names")
-    return with_computed(lines, "cells", split_cells(F.col("line")))
+def with_names(files: DataFrame, header: Column) -> DataFrame:
+    """Add the ``names`` in a header line, and the same ``folded`` to ASCII lower case."""
+    named = files.withColumn("names", split_cells(header))
+    return named.withColumn("folded", F.transform("names", ascii_lower))
 
 
-def bind_by_position(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The first cells of each line as text ``columns``; ``header_ok`` if the header says so too."""
-    headed = with_header(files).withColumn("header_ok", F.col("names") == F.lit(list(columns)))
-    cells = {name: cell_at(F.col("cells"), position) for position, name in enumerate(columns)}
-    return _data_lines(headed).withColumns(cells).drop("line", "cells")
+def data_lines(files: DataFrame) -> DataFrame:
+    """Replace ``content`` by one row for each ``line`` below the header, ``with_names``."""
+    split = files.withColumn("lines", split_lines(F.col("content"))).drop("content")
+    below_header = F.explode(F.slice("lines", 2, F.size("lines")))
+    return with_names(split, F.get("lines", 0)).withColumn("line", below_header).drop("lines")
+
+
+def bind_by_position(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The first cells of ``data_lines`` as text ``columns``; ``header_ok`` if the header agrees."""
+    split = with_computed(lines, "cells", split_cells(F.col("line")))
+    return split.select(
+        *lines.drop("names", "folded", "line").columns,
+        (F.col("names") == F.lit(list(columns))).alias("header_ok"),
+        *(cell_at(F.col("cells"), position).alias(name) for position, name in enumerate(columns)),
+    )
 
 
-def bind_by_name(files: DataFrame, feed: Feed, keep_nan: bool = False) -> DataFrame:
-    """The feed's typed columns, each from the first header of its name in any ASCII case.
+def bind_by_name(lines: DataFrame, columns: Mapping[str, str], keep_nan: bool = False) -> DataFrame:
+    """Typed ``columns`` of ``data_lines``, each from the first header of its name in any case.
 
     Also gives the ``line`` itself and ``surplus_cells``, which is negative for a short line.
     """
-    headed = with_header(files).withColumn("names", F.transform("names", ascii_lower))
-    places = [(F.array_position("names", name) - 1).cast("int") for name in feed.columns]
-    lines = _data_lines(headed.withColumns({"places": F.array(*places), "width": F.size("names")}))
-    cells = {
-        name: cell_at(F.col("cells"), F.col("places")[index])
-        for index, name in enumerate(feed.columns)
-    }
-    typed = {name: typed_cell(F.col(name), kind, keep_nan) for name, kind in feed.columns.items()}
-    return (
-        lines.withColumns({**cells, "surplus_cells": F.size("cells") - F.col("width")})
-        .withColumns(typed)
-        .drop("places", "width", "cells")
+
+    def cell(name: str) -> Column:
+        place = F.array_position("folded", ascii_lower(F.lit(name))) - 1
+        return cell_at(F.col("cells"), place.cast("int"))
+
+    split = with_computed(lines, "cells", split_cells(F.col("line")))
+    picked = split.withColumns({f"cell_{n}": cell(name) for n, name in enumerate(columns)})
+    return picked.select(
+        *lines.drop("names", "folded").columns,
+        *(
+            typed_cell(F.col(f"cell_{n}"), kind, keep_nan).alias(name)
+            for n, (name, kind) in enumerate(columns.items())
+        ),
+        (F.size("cells") - F.size("folded")).alias("surplus_cells"),
     )

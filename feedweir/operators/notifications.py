@@ -61,9 +61,16 @@ def explode_object_events(parsed: DataFrame) -> DataFrame:
 
 
 def first_object_event(events: DataFrame) -> DataFrame:
-    """Replace the already typed ``records`` of each event by the address in the first of them."""
-    first = F.get("records", 0)["s3"]
-    address = {"bucket_name": first["bucket"]["name"], "object_key": first["object"]["key"]}
+    """Replace the ``records`` of each event by the address in the first of them.
+
+    They may come from ``parse_notifications``, or be typed already and still nested below ``s3``.
+    """
+    first = F.get("records", 0)
+    if "s3" in events.schema["records"].dataType.elementType.names:
+        bucket, key = first["s3"]["bucket"]["name"], first["s3"]["object"]["key"]
+    else:
+        bucket, key = first["bucket_name"], first["object_key"]
+    address = {"bucket_name": bucket, "object_key": key}
     return events.withColumns(address).drop("records")
 
 

@@ -21,12 +21,24 @@ _NUMBER = rf"(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:[eE][+-]?{_DIGITS}
 _SPACE = r"\p{IsWhite_Space}"
 
 
+def _compact_id(body: Column) -> Column:
+    """The id as compact JSON. Spark would quote NaN and Infinity, so numbers stand in for them."""
+    unique = F.lpad(F.pmod(F.xxhash64(body), F.lit(10**18)).cast("string"), 18, "0")
+    stand_ins = {"NaN": F.concat(F.lit("91"), unique), "Infinity": F.concat(F.lit("92"), unique)}
+    for word, number in stand_ins.items():
+        body = F.replace(body, F.lit(word), number)
+    compact = F.from_json(body, "order_id string")["order_id"]
+    for word, number in stand_ins.items():
+        compact = F.replace(compact, number, F.lit(word))
+    return compact
+
+
 def _order_id(value: Column, body: Column) -> Column:
     """The id as text, non-strings as compact JSON; null if absent, null, false, zero or empty."""
     kind = F.schema_of_variant(value)
     text, number = value.cast("string"), value.try_cast("double")
     # A variant sorts members and forgets a trailing ".0", so rare kinds of id are read again.
-    compact = F.from_json(body, "order_id string")["order_id"]
+    compact = _compact_id(body)
     without_exponent = F.when(text.contains("."), text).otherwise(F.concat(text, F.lit(".0")))
     return (
         F.when(kind == "STRING", F.nullif(text, F.lit("")))

@@ -14,15 +14,16 @@ from feedweir.operators.csv_files import landed_csv_files
 from feedweir.operators.notifications import STATUS_LOADED, STATUS_NEW
 from feedweir.operators.readings import audit_counts, loadable
 from feedweir.operators.relational import join_skewed, union_all
-from feedweir.plans.ingest import read_feed_files
-from feedweir.scratch import materialize
+from feedweir.plans.ingest import read_feed_files, set_aside
+from feedweir.scratch import materialize, materialize_measuring
 from feedweir.session import side_by_side
 from feedweir.sources.batch_log import BatchLog
-from feedweir.sources.dated_table import complete_append, write_by_date
+from feedweir.sources.csv_lines import probe_csv
+from feedweir.sources.dated_table import complete_append, read_dated, write_by_date
 from feedweir.sources.keyed_table import KeyedTable
 from feedweir.sources.load_journal import Run, load_once
 from feedweir.sources.object_store import ObjectStore
-from feedweir.sources.objects import SOURCE, list_buckets, object_probe, succeeded
+from feedweir.sources.objects import SOURCE, list_buckets, succeeded
 
 _UPLOAD = ["source_key", "uploaded_at"]
 
@@ -35,6 +36,30 @@ def _append(rows: DataFrame, target: str, run: Run) -> None:
         write_by_date(rows, target)
 
 
+def _still_there(
+    store: ObjectStore, run: Run, root: str, tables: list[str]
+) -> tuple[Run, DataFrame | None]:
+    """A resumed run without the files that have become unreadable, and those of them to free.
+
+    They are recorded in the ``set_aside_table`` of ``root``. One of which the stopped run has
+    already stored rows stays claimed, since loading it again would double them.
+    """
+    if not run.resumed:
+        return run, None
+    probed, lost = materialize_measuring(probe_csv(store, run.claimed), "claim", F.count("error"))
+    if not lost:
+        return run._replace(claimed=succeeded(probed)), None
+    schema = "source_bucket string, source_key string, run_no int, date date"
+    stored = union_all(read_dated(probed.sparkSession, table, schema) for table in tables)
+    own_rows = stored.where(F.col("run_no") == run.number)
+    begun = own_rows.groupBy("source_bucket", "source_key").count()
+    gone = probed.where(F.isnotnull("error")).join(begun.toDF(*SOURCE, "rows"), SOURCE, "left")
+    reason = F.when(F.isnull("rows"), "unreadable").otherwise("perhaps_incomplete")
+    gone = materialize(gone.withColumns({"reason": reason, "detail": F.col("error")}), "gone")
+    set_aside(gone, root)
+    return run._replace(claimed=succeeded(probed)), gone.where(F.isnull("rows"))
+
+
 def ingest_new_uploads(
     lines: DataFrame, feed: Feed, target: str, run_no: int | None = None
 ) -> None:
@@ -60,20 +85,23 @@ def ingest_unseen_files(
     feed: Feed,
     target: str,
     run_no: int | None = None,
-) -> None:
+) -> DataFrame:
     """Append the manifest's CSV files that have not been loaded with this value of ``version``.
 
-    A file that can't be read is left for a later run.
+    A file that can't be read is left for a later run. Returns the files that are left so.
     """
 
-    def load(run: Run) -> None:
-        _append(read_feed_files(store, run.claimed, feed), target, run)
+    def load(run: Run) -> DataFrame | None:
+        run, gone = _still_there(store, run, target, [target])
+        _append(read_feed_files(run.claimed, feed), target, run)
+        return gone
 
     def readable(files: DataFrame) -> DataFrame:
-        return succeeded(object_probe(store, files))
+        return succeeded(probe_csv(store, files))
 
     files = manifest.where(is_csv_file(F.col("object_key")))
-    load_once(f"{target}/_loads", files, [*SOURCE, version], load, run_no, readable)
+    left = load_once(f"{target}/_loads", files, [*SOURCE, version], load, run_no, readable)
+    return left.select(*SOURCE)
 
 
 def ingest_new_files(
@@ -83,10 +111,10 @@ def ingest_new_files(
     target: str,
     bucket: str = LANDING_BUCKET,
     run_no: int | None = None,
-) -> None:
-    """List the feed's folder, and append the files that are new or have been written anew."""
+) -> DataFrame:
+    """Append the files in the feed's folder that are new or written anew; return any left out."""
     listed = list_buckets(spark, store, [bucket], feed.prefix)
-    ingest_unseen_files(store, listed, "last_modified", feed, target, run_no)
+    return ingest_unseen_files(store, listed, "last_modified", feed, target, run_no)
 
 
 def ingest_announced_files(
@@ -103,19 +131,22 @@ def ingest_announced_files(
     )
     address = {"bucket_name": F.lit(bucket), "object_key": decode_key(F.col("filename"))}
     new_entries = ledger.read().where(F.col("status") == STATUS_NEW).withColumns(address)
-    entries = materialize(succeeded(object_probe(store, landed_csv_files(new_entries))), "entries")
+    entries = materialize(succeeded(probe_csv(store, landed_csv_files(new_entries))), "entries")
 
     def load_feed(run: Run, feed: Feed) -> DataFrame:
         files = run.claimed.where(F.col("object_key").startswith(feed.prefix))
-        rows = materialize(read_feed_files(store, files, feed), f"{feed.name}-lines")
+        rows = materialize(read_feed_files(files, feed), f"{feed.name}-lines")
         _append(rows, f"{tables_root}/{feed.name}", run)
         return rows.groupBy(F.col("source_key").alias("object_key")).agg(*audit_counts())
 
-    def load(run: Run) -> None:
+    def load(run: Run) -> DataFrame | None:
+        tables = [f"{tables_root}/{name}" for name in FEEDS]
+        run, gone = _still_there(store, run, tables_root, tables)
         counts = side_by_side(spark, [partial(load_feed, run, feed) for feed in FEEDS.values()])
         counted.write(str(run.number), union_all(counts))
+        return gone
 
-    files = entries.select(*SOURCE, "size_bytes").dropDuplicates(SOURCE)
+    files = entries.select(*SOURCE, "size_bytes", "uri", "header").dropDuplicates(SOURCE)
     load_once(f"{tables_root}/_loads", files, SOURCE, load)
     ledger.upsert(entries.withColumn("status", F.lit(STATUS_LOADED)))
 

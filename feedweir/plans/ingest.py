@@ -2,27 +2,34 @@
 
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from feedweir.feeds import Feed
+from feedweir.feeds import FEEDS, Feed
 from feedweir.functions.keys import is_csv_file
 from feedweir.functions.numbers import matches
-from feedweir.operators.csv_files import bind_by_name, bind_by_position
+from feedweir.operators.csv_files import bind_by_name, bind_by_position, data_lines, with_names
 from feedweir.operators.readings import loadable, stack_feeds, with_date
+from feedweir.scratch import materialize_measuring
 from feedweir.session import side_by_side
-from feedweir.sources.csv_tree import csv_infer_schema, csv_scan_recursive
-from feedweir.sources.dated_table import RowCounts, Transform, rebalanced, write_by_date
-from feedweir.sources.object_store import ObjectStore
-from feedweir.sources.objects import SOURCE, csv_pieces, list_buckets, object_probe, succeeded
+from feedweir.sources.csv_lines import probe_csv, read_csv_lines
+from feedweir.sources.csv_tree import TREE_BUCKET, csv_infer_schema, csv_scan_recursive
+from feedweir.sources.dated_table import Transform, Written, rebalanced, write_by_date
+from feedweir.sources.keyed_table import KeyedTable
+from feedweir.sources.object_store import FolderStore, ObjectStore
+from feedweir.sources.objects import SOURCE, list_buckets, succeeded
 from feedweir.sources.tables import append_table
 
 log = logging.getLogger(__name__)
 
 SAMPLE_ROWS = 20
+MAX_COLUMNS = 2000
 
 
 @dataclass(frozen=True)
@@ -36,6 +43,7 @@ class IngestReport:
     sample: list[Row]
     rows_in: int
     rows_valid: int
+    files_set_aside: int = 0
 
     def _sample_table(self, columns: list[str]) -> str:
         rows = [columns, *([row[name] for name in columns] for row in self.sample)]
@@ -45,7 +53,8 @@ class IngestReport:
         times = (self.feed.time, "timestamp", "date")
         conversions = [name for name in self.table_schema.names if name.lower() in times]
         return (
-            f"{self.job_name}: {self.rows_in} rows read, {self.rows_valid} with a date written\n"
+            f"{self.job_name}: {self.rows_in} rows read, {self.rows_valid} with a date written,"
+            f" {self.files_set_aside} files set aside\n"
             f"Schema: {self.input_schema.simpleString()}\n"
             f"Input:\n{self._sample_table(self.input_schema.names)}\n"
             f"Time conversions:\n{self._sample_table(conversions)}"
@@ -60,11 +69,120 @@ def scan_feed(
     check_headers: bool = True,
     **csv_options,
 ) -> DataFrame:
-    """The lines below ``source``. Without a schema, all types but the time's are inferred."""
-    schema = schema or csv_infer_schema(spark, source, keep_as_text=[feed.time], **csv_options)
+    """The lines below ``source``, bound by position.
+
+    Without a schema, the feed's usual columns get their usual types, which then don't change with
+    the values of one day's files. The types of any others are inferred.
+    """
+    if not schema:
+        usual = {field.name: field.dataType for field in StructType.fromDDL(feed.schema)}
+        schema = StructType(
+            [
+                StructField(field.name, usual.get(field.name.lower(), field.dataType))
+                for field in csv_infer_schema(spark, source, **csv_options)
+            ]
+        )
     return csv_scan_recursive(spark, source, schema, check_headers, **csv_options)
 
 
+def set_aside_table(spark: SparkSession, target: str) -> KeyedTable:
+    """The files that some load of the table at ``target`` has had to leave out, and why."""
+    schema = "bucket_name string, object_key string, reason string, detail string, at timestamp"
+    return KeyedTable(spark, f"{target}/_set_aside", schema, keys=SOURCE, order_by=["at"])
+
+
+def set_aside(files: DataFrame, target: str) -> None:
+    """Record files with their ``reason`` and ``detail`` in the ``set_aside_table``."""
+    set_aside_table(files.sparkSession, target).upsert(
+        files.withColumn("at", F.current_timestamp())
+    )
+
+
+def screen_files(
+    store: ObjectStore, manifest: DataFrame, feed: Feed, target: str
+) -> tuple[DataFrame, int]:
+    """The probed files that are readable and have a time column, and how many are set aside."""
+    probed = with_names(probe_csv(store, manifest.select(*SOURCE).distinct()), F.col("header"))
+    reason = F.when(F.isnotnull("error"), "unreadable")
+    reason = reason.when(~F.array_contains("folded", feed.time), "no_time_column")
+    judged = probed.withColumns({"reason": reason, "detail": F.coalesce("error", "header")})
+    judged, unusable = materialize_measuring(judged, "screened", F.count("reason"))
+    if unusable:
+        set_aside(judged.where(F.isnotnull("reason")), target)
+        log.warning("Set aside %d files; see %s/_set_aside", unusable, target)
+    return judged.where(F.isnull("reason")), unusable
+
+
+def _load(
+    lines: DataFrame, feed: Feed, target: str, job_name: str | None, mode: str, layout: Transform
+) -> IngestReport:
+    spark, rows = lines.sparkSession, with_date(lines, feed)
+    job_name = job_name or f"{feed.name}-ingest"
+
+    def write() -> Written:
+        spark.sparkContext.setJobDescription(job_name)
+        return write_by_date(rows, target, mode, layout)
+
+    written, sample = side_by_side(spark, [write, lambda: rows.take(SAMPLE_ROWS)])
+    counts = written.rows_in, written.rows_valid
+    report = IngestReport(job_name, feed, lines.schema, rows.schema, sample, *counts)
+    log.info("%s", report)
+    return report
+
+
+def _columns_of(files: DataFrame, feed: Feed) -> dict[str, str]:
+    """The feed's usual columns, and as text all others that the files' headers name."""
+    names = files.select(F.explode("folded").alias("name")).where(F.col("name") != "").distinct()
+    found = sorted(name for (name,) in names.take(MAX_COLUMNS + 1))
+    if len(found) > MAX_COLUMNS:
+        raise ValueError(f"The headers name over {MAX_COLUMNS} columns; give the load a schema")
+    return feed.columns | {name: "string" for name in found if name not in feed.columns}
+
+
+def ingest_files(
+    store: ObjectStore,
+    manifest: DataFrame,
+    feed: Feed,
+    target: str,
+    *,
+    job_name: str | None = None,
+    schema: StructType | str | None = None,
+    mode: str = "append",
+    layout: Transform = rebalanced,
+) -> IngestReport:
+    """Load the CSV files of a manifest, matching columns by name and going on past bad files.
+
+    Each row names its file in ``source_key``, and a cell of the wrong type is null. Files that
+    can't be read or have no time column go to the ``set_aside_table``.
+    """
+    candidates = manifest.where(is_csv_file(F.col("object_key")))
+    files, unusable = screen_files(store, candidates, feed, target)
+    if schema:
+        fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        columns = {field.name: field.dataType.simpleString() for field in fields}
+    else:
+        columns = _columns_of(files, feed)
+    lines = bind_by_name(read_csv_lines(files), columns, keep_nan=True)
+    lines = lines.select(
+        *(f"`{name}`" for name in columns), F.col("object_key").alias("source_key")
+    )
+    return replace(_load(lines, feed, target, job_name, mode, layout), files_set_aside=unusable)
+
+
+def ingest_feeds(
+    store: ObjectStore, manifest: DataFrame, tables_root: str, mode: str = "append"
+) -> dict[Feed, IngestReport]:
+    """``ingest_files`` for the usual columns of all three feeds, into ``<tables_root>/<feed>``."""
+
+    def load(feed: Feed) -> IngestReport:
+        files = manifest.where(F.col("object_key").startswith(feed.prefix))
+        target = f"{tables_root}/{feed.name}"
+        return ingest_files(store, files, feed, target, schema=feed.schema, mode=mode)
+
+    reports = side_by_side(manifest.sparkSession, [partial(load, feed) for feed in FEEDS.values()])
+    return {report.feed: report for report in reports}
+
+
 def ingest_csv(
     spark: SparkSession,
     feed: Feed,
@@ -75,6 +193,7 @@ def ingest_csv(
     schema: StructType | str | None = None,
     mode: str = "append",
     check_headers: bool = True,
+    by_name: bool = False,
     layout: Transform = rebalanced,
     **csv_options,
 ) -> IngestReport:
@@ -83,19 +202,26 @@ def ingest_csv(
     The files need the feed's time column; all other columns pass through. With a ``schema`` they
     are read once, and without one twice. Running again appends the rows again, unless ``mode`` is
     ``overwrite`` or ``replace_dates``; ``plans.incremental`` loads each file only once.
-    """
-    source, target, job_name = source.strip(), target.strip(), job_name or f"{feed.name}-ingest"
-    lines = scan_feed(spark, feed, source, schema, check_headers, **csv_options)
-    rows = with_date(lines, feed)
 
-    def write() -> RowCounts:
-        spark.sparkContext.setJobDescription(job_name)
-        return write_by_date(rows, target, mode, layout)
-
-    counts, sample = side_by_side(spark, [write, lambda: rows.take(SAMPLE_ROWS)])
-    report = IngestReport(job_name, feed, lines.schema, rows.schema, sample, *counts)
-    log.info("%s", report)
-    return report
+    Spark's CSV reader is fastest, but binds cells by position. If it meets a header that differs,
+    it has stored nothing, and ``ingest_files`` loads the tree instead; ``by_name`` goes there at
+    once. That takes no ``csv_options``, so with any of them such a header fails the load.
+    """
+    source, target = source.strip(), target.strip()
+    if by_name and csv_options:
+        raise ValueError("A load by name takes no CSV options")
+    if not by_name:
+        lines = scan_feed(spark, feed, source, schema, check_headers, **csv_options)
+        try:
+            if csv_options or feed.time in map(str.lower, lines.columns):
+                return _load(lines, feed, target, job_name, mode, layout)
+        except (Py4JJavaError, PySparkException) as error:
+            if csv_options or "CSV header" not in str(error):
+                raise
+        log.warning("The headers below %s differ, so their columns are matched by name", source)
+    store = FolderStore(source)
+    settings = {"job_name": job_name, "schema": schema, "mode": mode, "layout": layout}
+    return ingest_files(store, list_buckets(spark, store, [TREE_BUCKET]), feed, target, **settings)
 
 
 def scan_by_position(
@@ -106,17 +232,16 @@ def scan_by_position(
     ``header_ok`` is false for the lines of a file whose header is not the feed's usual one.
     """
     files = list_buckets(spark, store, [bucket], prefix).where(is_csv_file(F.col("object_key")))
-    pieces = csv_pieces(store, succeeded(object_probe(store, files.select(*SOURCE))))
-    return bind_by_position(pieces.select("object_key", "content"), feed.columns)
+    lines = read_csv_lines(succeeded(probe_csv(store, files.select(*SOURCE))))
+    return bind_by_position(lines.drop("bucket_name"), feed.columns)
 
 
-def read_feed_files(store: ObjectStore, files: DataFrame, feed: Feed) -> DataFrame:
-    """The typed and dated lines of the files in a manifest, with the file of each.
+def read_feed_files(files: DataFrame, feed: Feed) -> DataFrame:
+    """The typed and dated lines of files from ``probe_csv``, with the file of each.
 
     Columns are matched by name, so the files' headers may differ. A cell of the wrong type is null.
     """
-    pieces = csv_pieces(store, files.select(*SOURCE, "size_bytes"))
-    lines = bind_by_name(pieces, feed, keep_nan=True).select(
+    lines = bind_by_name(read_csv_lines(files), feed.columns, keep_nan=True).select(
         *feed.columns,
         F.col("bucket_name").alias("source_bucket"),
         F.col("object_key").alias("source_key"),
@@ -130,7 +255,7 @@ def align_by_header(files: DataFrame, feed: Feed, quarantine: str) -> DataFrame:
     A line with more or fewer cells than its header can't be trusted, and is appended to the table
     at ``quarantine`` instead. That pass only counts cells, and types none.
     """
-    lines = bind_by_name(files.select("object_key", "content"), feed)
+    lines = bind_by_name(data_lines(files.select("object_key", "content")), feed.columns)
     surplus = F.col("surplus_cells")
     reason = F.when(surplus < 0, "too_few_cells").otherwise("too_many_cells").alias("reason")
     broken = lines.where(surplus != 0).select("object_key", "line", reason)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from feedweir.functions.keys import is_hidden
 from feedweir.operators.manifests import skip_folder_markers
 from feedweir.sources.object_store import ObjectStore
-from feedweir.sources.objects import SOURCE, object_digest, object_listing
+from feedweir.sources.objects import object_digest, object_listing
 
 
 def take_inventory(store: ObjectStore, buckets: DataFrame) -> DataFrame:
@@ -16,5 +16,5 @@ def take_inventory(store: ObjectStore, buckets: DataFrame) -> DataFrame:
     that can't be read. The files are read when the result is, so store it to use it more than once.
     """
     listing = object_listing(store, buckets.withColumn("prefix", F.lit("")))
-    files = object_digest(store, skip_folder_markers(listing).select(*SOURCE, "last_modified"))
+    files = object_digest(store, skip_folder_markers(listing).drop("prefix"))
     return files.withColumn("hidden", is_hidden(F.col("object_key")))

@@ -54,15 +54,25 @@ def record_arrivals(
         messages = messages.withColumn("received_at", F.current_timestamp())
     parsed = parse_notifications(messages)
     only_bad_bodies = F.when(F.col("reason").isNotNull(), F.col("body"))
-    events, bad = dead_letter_split(
-        materialize(parsed.withColumn("body", only_bad_bodies), "messages")
-    )
+    parsed = materialize(parsed.withColumn("body", only_bad_bodies), "messages")
+    record_parsed(parsed, ledger, dead_letters, prefixes, batch)
+
+
+def record_parsed(
+    parsed: DataFrame,
+    ledger: KeyedTable,
+    dead_letters: KeyedTable | None,
+    prefixes: Sequence[str] = FEED_PREFIXES,
+    batch: str | None = None,
+) -> None:
+    """``record_arrivals`` for a stored result of ``parse_notifications``."""
+    events, bad = dead_letter_split(parsed)
     writes = [lambda: ledger.upsert(ledger_entries(prefix_allowlist(events, prefixes)), batch)]
     if dead_letters:
         writes.append(lambda: dead_letters.upsert(bad, batch))
     elif first := bad.orderBy("message_id").first():
         raise BadMessageError(f"Message {first.message_id}: {first.reason}")
-    side_by_side(messages.sparkSession, writes)
+    side_by_side(parsed.sparkSession, writes)
 
 
 def replay_dead_letters(

@@ -15,7 +15,7 @@ from feedweir.operators.orders import (
     order_response_json,
     validate_orders,
 )
-from feedweir.scratch import materialize_measuring
+from feedweir.scratch import materialize
 from feedweir.sources.keyed_table import KeyedTable
 
 log = logging.getLogger(__name__)
@@ -24,11 +24,13 @@ log = logging.getLogger(__name__)
 def orders_table(spark: SparkSession, path: str) -> KeyedTable:
     """Each order's amount from its request with the highest ``seq``, and its number of ``puts``."""
     schema = "order_id string, amount double, last_seq bigint, puts bigint"
-    return KeyedTable(spark, path, schema, ["order_id"], order_by=["last_seq"], totals=["puts"])
+    return KeyedTable(
+        spark, path, schema, ["order_id"], ["last_seq"], totals=["puts"], count_versions_once=True
+    )
 
 
-def store_orders(orders: DataFrame, table: KeyedTable, batch: str) -> None:
-    """Upsert the accepted ones among validated orders."""
+def store_orders(orders: DataFrame, table: KeyedTable, batch: str | None = None) -> None:
+    """Upsert the accepted ones among validated orders. A request stored before counts once."""
     puts = {"last_seq": F.col("seq"), "puts": F.lit(1).cast("bigint")}
     table.upsert(accepted(orders).withColumns(puts), batch)
 
@@ -47,18 +49,14 @@ def take_orders(
     """Store the valid requests and return a response for every request.
 
     If the write fails, none of the batch is stored and all its valid requests get status 500. So
-    do the requests for which the store is ``closed``, such as those received during an outage. The
-    batch is known by its content, so taking it again changes nothing.
+    do the requests for which the store is ``closed``, such as those received during an outage.
+    Batches may overlap or come again, which changes nothing.
     """
-    checksum = F.bit_xor(F.xxhash64("seq", "order_id", "amount", "saved"))
-    fingerprint = F.format_string("%d-%x", F.count("*"), checksum)
     saved = F.lit(True) if closed is None else ~closed.eqNullSafe(True)
-    orders, batch = materialize_measuring(
-        validate_orders(requests.withColumn("saved", saved)), "orders", fingerprint
-    )
+    orders = materialize(validate_orders(requests.withColumn("saved", saved)), "orders")
     try:
-        store_orders(orders.where("saved"), table, batch)
+        store_orders(orders.where("saved"), table)
     except (OSError, Py4JJavaError, PySparkException):
-        log.exception("The orders table at %s refused batch %s", table.path, batch)
+        log.exception("The orders table at %s refused a batch", table.path)
         orders = orders.withColumn("saved", F.lit(False))
     return respond(orders, F.col("saved"), threshold).drop("saved")

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feedweir.feeds import POLLUTION, SENSOR, WEATHER
+from feedweir.functions.times import date_from_timestamp
 from feedweir.operators.estimates import current_estimates
 from feedweir.queries import sql_parts as sql
 from feedweir.reports import air_quality
+from feedweir.reports.hourly_series import hourly_pollutants
 from feedweir.scratch import scratch_path
 from feedweir.sources.dated_table import read_dated, write_by_date
 from feedweir.sources.tables import read_feed, read_feeds, read_table, spread, stream_table
@@ -41,6 +43,36 @@ FROM {_SENSOR_DUST} GROUP BY ALL
 """
 
 
+def pollution_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each station's pollutants by the hour, with outages of up to five hours filled in."""
+    target = scratch_path(spark, "hours")
+    hours = hourly_pollutants(read_feed(spark, data_dir, POLLUTION))
+    dated = hours.withColumn("date", date_from_timestamp(hours["hour_start"]))
+    write_by_date(dated, target)
+    return read_dated(spark, target, dated.schema).drop("date")
+
+
+POLLUTION_GAP_FILL_SQL = f"""
+WITH readings AS (
+    SELECT station_id, pollutant, reading_time, max(value) AS value
+    FROM (UNPIVOT {sql.TIMED_POLLUTION} ON pm25, pm10, no2, o3 INTO NAME pollutant VALUE value)
+    WHERE station_id IS NOT NULL AND {sql.usable("value")} IS NOT NULL GROUP BY ALL),
+hours AS (
+    SELECT station_id, pollutant, date_trunc('hour', reading_time) AS hour_start,
+           avg(value) AS value, count(*) AS readings
+    FROM readings GROUP BY ALL),
+gaps AS (
+    SELECT a.*, b.value AS next, date_diff('hour', a.hour_start, b.hour_start) AS gap
+    FROM hours a ASOF JOIN hours b
+      ON a.station_id = b.station_id AND a.pollutant = b.pollutant AND a.hour_start < b.hour_start)
+SELECT *, false AS filled FROM hours
+UNION ALL
+SELECT station_id, pollutant, hour_start + to_hours(n),
+       (value * (gap - n) + next * n) / gap, 0, true
+FROM gaps JOIN range(1, 6) steps(n) ON n < gap WHERE gap <= 6
+"""
+
+
 def sensor_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each sensor's outages: more than two hours without a reading."""
     return air_quality.silences(read_feed(spark, data_dir, SENSOR))

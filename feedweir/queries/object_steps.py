@@ -7,9 +7,9 @@ from feedweir.functions import keys
 from feedweir.operators import manifests
 from feedweir.plans.relay import OUTPUT_PREFIX
 from feedweir.queries import sql_parts as sql
-from feedweir.scratch import materialize, scratch_path
+from feedweir.scratch import scratch_path
 from feedweir.sources import objects
-from feedweir.sources.object_store import ObjectStore
+from feedweir.sources.object_store import EncodedStore
 from feedweir.sources.objects import DESTINATION, SOURCE
 from feedweir.sources.tables import read_table, spread
 
@@ -86,11 +86,12 @@ SELECT *, 'processed/' || string_split(object_key, '/')[-1] AS dest FROM ({SKIP_
 
 def object_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the table of objects as files, and give the checksum of each file as read back."""
-    store = ObjectStore(scratch_path(spark, "restored"))
+    store = EncodedStore(scratch_path(spark, "restored"))
     table = read_table(spark, data_dir, "lake_objects").dropna(subset="content")
     files = spread(table.select(*SOURCE, "content")).toDF(*DESTINATION, "content")
-    written = materialize(objects.object_write(store, files), "written")
-    return objects.object_digest(store, written.select(*DESTINATION).toDF(*SOURCE)).drop("error")
+    written = objects.all_succeeded(objects.object_write(store, files))
+    manifest = written.select(*DESTINATION).toDF(*SOURCE)
+    return objects.all_succeeded(objects.object_digest(store, manifest))
 
 
 OBJECT_WRITE_SQL = """

@@ -38,8 +38,8 @@ def order_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     table = orders_table(spark, scratch_path(spark, "orders"))
     orders = validate_orders(_requests(spark, data_dir))
     early = F.col("received_at") < midnight(date(2024, 3, 11))
-    for batch, part in (("early", early), ("late", ~early), ("early", early)):
-        store_orders(orders.where(part), table, batch)
+    for part in (early, ~early, early):
+        store_orders(orders.where(part), table)
     return table.read().select("order_id", "amount")
 
 

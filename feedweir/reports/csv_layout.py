@@ -36,7 +36,7 @@ def column_types(files: DataFrame) -> DataFrame:
     """Each header name's lowest position, number of files, and the type that fits all its cells.
 
     Empty cells don't count, nor do lines with another number of cells than their header. A large
-    file may come as several rows from ``csv_pieces``.
+    file may come as several rows, each with its header.
     """
     headed = with_header(files).withColumn("feed", feed_of(F.col("object_key")))
     lines = headed.select("*", F.posexplode("lines").alias("line_no", "line"))

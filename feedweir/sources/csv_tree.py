@@ -2,13 +2,18 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from feedweir.feeds import Feed
 from feedweir.functions.keys import relative_key
+from feedweir.sources.csv_lines import file_uri
 from feedweir.sources.folders import Folder
+from feedweir.sources.tables import file_stream
+
+# The bucket under which the files of a plain folder appear in a manifest.
+TREE_BUCKET = "source"
 
 _OPTIONS = {"header": True, "recursiveFileLookup": True, "escape": '"'}
 
@@ -53,21 +58,22 @@ def read_feed_csv(spark: SparkSession, bucket_root: str, feed: Feed, **options)
     Each line gets its file's key as ``source_key``, and its time of writing as ``uploaded_at``.
     """
     lines = csv_scan_recursive(spark, f"{bucket_root}/{feed.prefix}", feed.schema, **options)
-    # The path is a URI, in which a plus stands for itself and not for a space.
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    root = F.lit(f"{Folder(spark, bucket_root).uri.rstrip('/')}/")
     return lines.withColumns(
         {
-            "source_key": relative_key(path, root),
+            "source_key": _key_below(spark, bucket_root),
             "uploaded_at": F.col("_metadata.file_modification_time"),
         }
     )
 
 
-def csv_stream_recursive(
-    spark: SparkSession, root: str, schema: StructType | str, files_per_batch: int = 10_000
-) -> DataFrame:
-    """The files below ``root`` as a stream that takes each file once, however old it is."""
-    reader = spark.readStream.schema(schema).options(**_OPTIONS)
-    reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return reader.csv(root, enforceSchema=False)
+def _key_below(spark: SparkSession, root: str) -> Column:
+    return relative_key(file_uri(), F.lit(f"{Folder(spark, root).uri.rstrip('/')}/"))
+
+
+def arriving_files(spark: SparkSession, root: str, files_per_batch: int = 10_000) -> DataFrame:
+    """The files below ``root`` as a streaming manifest for a ``FolderStore``. None is opened."""
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    reader = file_stream(spark, files_per_batch).format("binaryFile").schema(schema)
+    return reader.load(root, recursiveFileLookup=True).select(
+        F.lit(TREE_BUCKET).alias("bucket_name"), _key_below(spark, root).alias("object_key")
+    )

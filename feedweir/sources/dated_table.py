@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Collection
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -10,24 +11,24 @@ from pyspark.sql.types import StructType
 
 from feedweir.operators.readings import audit_counts, drop_undated
 from feedweir.scratch import materialize
+from feedweir.session import side_by_side
+from feedweir.sources.column_types import conform, record_schema
 from feedweir.sources.folders import Folder
 from feedweir.sources.tables import append_table, empty_table, isolated_writer
 
 Transform = Callable[[DataFrame], DataFrame]
 
-# Our write modes, as Spark's save mode and partition overwrite mode.
-WRITE_MODES = {
-    "append": ("append", "static"),
-    "overwrite": ("overwrite", "static"),
-    "replace_dates": ("overwrite", "dynamic"),
-}
+WRITE_MODES = ("append", "overwrite", "replace_dates")
+# Short pages let a reader skip most of a sorted file.
+_WRITE_OPTIONS = {"partitionOverwriteMode": "dynamic", "parquet.page.row.count.limit": 2000}
 
 
-class RowCounts(NamedTuple):
-    """How many rows a write was given, and how many of them had a date."""
+class Written(NamedTuple):
+    """How many rows a write was given, how many of them had a date, and those dates as text."""
 
     rows_in: int
     rows_valid: int
+    dates: list[str]
 
 
 def rebalanced(rows: DataFrame) -> DataFrame:
@@ -42,19 +43,35 @@ def unshuffled(rows: DataFrame) -> DataFrame:
 
 def write_by_date(
     rows: DataFrame, path: str, mode: str = "append", layout: Transform = rebalanced
-) -> RowCounts:
+) -> Written:
     """Write the rows that have a date, and count the rows before and after that filter.
 
-    ``overwrite`` replaces the whole table and ``replace_dates`` only the dates in ``rows``.
-    ``layout`` deals the rows out to the writing tasks, each of which makes a file per date.
+    ``replace_dates`` replaces the dates in ``rows``, and ``overwrite`` then empties all others. In
+    both, Spark writes beside the table and swaps the folders only once every row is written. Unless
+    the table is overwritten, its columns keep their types. ``layout`` deals the rows out to the
+    writing tasks, each of which makes a file per date.
     """
-    save_mode, scope = WRITE_MODES[mode]
+    if mode not in WRITE_MODES:
+        raise ValueError(f"The mode must be one of {WRITE_MODES}, not {mode!r}")
+    rows = rows if mode == "overwrite" else conform(rows, path)
     # Counting in the writing stage keeps the numbers exact when lost map output is recomputed.
-    counts = Observation()
-    dated = drop_undated(layout(rows).observe(counts, *audit_counts()))
-    writer = isolated_writer(dated).mode(save_mode).option("partitionOverwriteMode", scope)
-    writer.partitionBy("date").parquet(path)
-    return RowCounts(**counts.get)
+    counts, dates = Observation(), F.collect_set("date").cast("array<string>").alias("dates")
+    dated = drop_undated(layout(rows).observe(counts, *audit_counts(), dates))
+    writer = isolated_writer(dated).mode("append" if mode == "append" else "overwrite")
+    writer.options(**_WRITE_OPTIONS).partitionBy("date").parquet(path)
+    written = Written(**counts.get)
+    if mode == "overwrite":
+        _finish_overwrite(rows.sparkSession, path, rows.schema, written.dates)
+    return written
+
+
+def _finish_overwrite(spark: SparkSession, path: str, schema: StructType, kept: list[str]) -> None:
+    def empty(folder: str) -> None:
+        empty_table(spark, schema).drop("date").write.parquet(f"{path}/{folder}", "overwrite")
+
+    stale = set(Folder(spark, path).names("date=*")) - {f"date={day}" for day in kept}
+    side_by_side(spark, [partial(empty, folder) for folder in stale])
+    record_schema(spark, path, schema)
 
 
 def stored_dates(spark: SparkSession, path: str) -> list[date]:
@@ -124,15 +141,21 @@ def complete_append(rows: DataFrame, path: str, written_by_it: Column) -> None:
     write_by_date(rows.exceptAll(_stored_beside(rows, path).where(written_by_it)), path)
 
 
-def _unfinished(rewrites: Folder) -> set[str]:
-    return set((rewrites / "started").names()) - set((rewrites / "finished").names())
+def unfinished_rewrites(spark: SparkSession, path: str) -> list[str]:
+    """The names of the saved results of the ``rewrite_dates`` that were stopped."""
+    rewrites = Folder(spark, path) / "_rewrites"
+    return [
+        name
+        for name in rewrites.names("rows-*")
+        if (rewrites / "started" / name).exists() and not (rewrites / "finished" / name).exists()
+    ]
 
 
 def restore_interrupted(spark: SparkSession, path: str) -> set[date]:
     """Put back the rows that a stopped ``rewrite_dates`` was writing, and return their dates."""
     rewrites = Folder(spark, path) / "_rewrites"
     dates = set()
-    for name in _unfinished(rewrites):
+    for name in unfinished_rewrites(spark, path):
         saved = spark.read.parquet((rewrites / name).path)
         append_distinct(saved, path)
         dates |= dates_of(saved)
@@ -159,5 +182,5 @@ def rewrite_dates(
         append_table(merge(read_dated(spark, path, schema, dates)), saved.path)
         (rewrites / "started").touch(saved.name)
         write_by_date(spark.read.schema(schema).parquet(saved.path), path, "replace_dates", layout)
-        for name in _unfinished(rewrites):
+        for name in unfinished_rewrites(spark, path):
             (rewrites / "finished").touch(name)

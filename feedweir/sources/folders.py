@@ -1,7 +1,7 @@
 """Table folders, reached through the same file systems and credentials as Spark's own writes."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -46,6 +46,25 @@ class Folder:
         system, location = (self / name)._resolve()
         system.create(location).close()
 
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small file inside, under a new name. It appears whole or not at all."""
+        system, draft = (self / f".draft-{uuid4().hex}")._resolve()
+        with closing(system.create(draft)) as stream:
+            stream.write(text.encode())
+        if not system.rename(draft, (self / name)._resolve()[1]):
+            raise FileExistsError(f"Could not create {name} in {self.path}")
+
+    def read_text(self, name: str) -> str:
+        system, location = (self / name)._resolve()
+        with closing(system.open(location)) as stream:
+            return stream.readAllBytes().decode()
+
+    def usage(self) -> tuple[int, int]:
+        """How many files lie below, and how many bytes they hold."""
+        system, location = self._resolve()
+        summary = system.getContentSummary(location)
+        return summary.getFileCount(), summary.getLength()
+
     def subfolder_until_exit(self, label: str) -> "Folder":
         """Make a new subfolder, named by its full URI, that is removed when the JVM exits."""
         subfolder = Folder(self.spark, self.uri) / f"{label}-{uuid4().hex}"

@@ -1,9 +1,11 @@
 """Upserts on plain Parquet: write each batch beside the others and keep the latest row on read.
 
 An upsert costs only as much as its batch. The version of a row lies in its own columns, so batches
-may come in any order.
+may come in any order. Every so many batches a snapshot opens a new generation, and only the newest
+generation is ever listed or read.
 """
 
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
 from uuid import uuid4
@@ -14,11 +16,18 @@ from pyspark.sql.types import StructType
 
 from feedweir.operators.relational import latest_per_key
 from feedweir.sources.batch_log import BatchLog
+from feedweir.sources.folders import Folder
+
+_MAX_PUSHED_KEYS = 1000
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """One current row per ``keys``: the greatest by ``order_by``. ``totals`` add up instead."""
+    """One current row per ``keys``: the greatest by ``order_by``. ``totals`` add up instead.
+
+    With ``count_versions_once`` every version of a key is stored, and adds to the totals once
+    however many batches bring it.
+    """
 
     spark: SparkSession
     path: str
@@ -26,50 +35,71 @@ class KeyedTable:
     keys: Sequence[str]
     order_by: Sequence[str]
     totals: Sequence[str] = ()
+    count_versions_once: bool = False
+    max_batches: int = 30
 
     @property
-    def _batches(self) -> BatchLog:
-        return BatchLog(self.spark, self.path, self.schema)
+    def _generations(self) -> Folder:
+        """File n, from 1, names the folder of that generation. Generation 0 is the table's own."""
+        return Folder(self.spark, self.path) / "_generations"
 
     @property
-    def _snapshots(self) -> BatchLog:
-        return BatchLog(self.spark, f"{self.path}/_snapshots/rows", self.schema)
+    def _merged(self) -> Folder:
+        """An empty file for each batch of the earlier generations. It is never listed."""
+        return Folder(self.spark, self.path) / "_merged"
 
-    @property
-    def _snapshot_contents(self) -> BatchLog:
-        return BatchLog(self.spark, f"{self.path}/_snapshots/contents", "name string")
+    def _newest(self) -> tuple[int, BatchLog]:
+        def is_missing(number: int) -> bool:
+            return not (self._generations / str(number)).exists()
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        number = bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
+        path = f"{self.path}/{self._generations.read_text(str(number))}" if number else self.path
+        return number, BatchLog(self.spark, path, self.schema)
 
     def _current(self, rows: DataFrame) -> DataFrame:
-        rows = rows.select(*StructType.fromDDL(self.schema).names)
         totals = {name: F.sum(name) for name in self.totals}
         return latest_per_key(rows, self.keys, self.order_by, **totals).select(*rows.columns)
 
-    def _history(self, batches: list[str]) -> DataFrame:
-        """The newest snapshot, and those of ``batches`` that it does not contain."""
-        newest = self._snapshot_contents.names()[-1:]
-        if not newest:
-            return self._batches.read(batches)
-        contained = {row.name for row in self._snapshot_contents.read(newest).collect()}
-        later = self._batches.read(name for name in batches if name not in contained)
-        return self._snapshots.read(newest).unionByName(later)
+    def _reduced(self, rows: DataFrame) -> DataFrame:
+        """What must be stored of ``rows``."""
+        rows = rows.select(*StructType.fromDDL(self.schema).names)
+        if self.count_versions_once:
+            return rows.dropDuplicates([*self.keys, *self.order_by])
+        return self._current(rows)
+
+    def _merge(self, history: DataFrame) -> DataFrame:
+        return self._current(self._reduced(history) if self.count_versions_once else history)
 
     def upsert(self, rows: DataFrame, batch: str | None = None) -> None:
         """Insert new keys and replace older rows. A ``batch`` name seen before changes nothing."""
-        self._batches.write(batch or uuid4().hex, self._current(rows))
+        if batch and (self._merged / batch).exists():
+            return
+        _, log = self._newest()
+        log.write(batch or uuid4().hex, self._reduced(rows))
+        if len(log.names()) >= self.max_batches:
+            self.snapshot()
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._current(self._history(self._batches.names()))
+        return self._merge(self._newest()[1].read())
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows for the keys in ``wanted``; other keys are dropped before merging."""
-        history = self._history(self._batches.names())
-        return self._current(history.join(wanted.select(*self.keys), list(self.keys), "left_semi"))
+        """The current rows for the keys in ``wanted``. For a few, the scan skips most others."""
+        history, first_key = self._newest()[1].read(), self.keys[0]
+        values = wanted.select(first_key).distinct().take(_MAX_PUSHED_KEYS + 1)
+        if len(values) <= _MAX_PUSHED_KEYS:
+            history = history.where(F.col(first_key).isin([value for (value,) in values]))
+        return self._merge(history.join(wanted.select(*self.keys), list(self.keys), "left_semi"))
 
     def snapshot(self) -> None:
-        """Store the current rows, so that later reads skip the batches written so far."""
-        batches = self._batches.names()
-        name = f"{len(self._snapshots.names()):09d}"
-        self._snapshots.write(name, self._current(self._history(batches)))
-        contents = self.spark.createDataFrame([(batch,) for batch in batches], "name string")
-        self._snapshot_contents.write(name, contents)
+        """Open a new generation with the rows so far, sorted by key."""
+        number, log = self._newest()
+        name = f"generation-{number + 1}-{uuid4().hex[:12]}"
+        rows = self._reduced(log.read()).orderBy(*self.keys)
+        BatchLog(self.spark, f"{self.path}/{name}", self.schema).write(name, rows)
+        for batch in log.names():
+            self._merged.touch(batch)
+        self._generations.write_text(str(number + 1), name)

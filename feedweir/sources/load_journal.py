@@ -20,30 +20,41 @@ def load_once(
     journal_path: str,
     offered: DataFrame,
     keys: Sequence[str],
-    load: Callable[[Run], None],
+    load: Callable[[Run], DataFrame | None],
     run_no: int | None = None,
     ready: Callable[[DataFrame], DataFrame] = lambda unclaimed: unclaimed,
-) -> None:
+) -> DataFrame:
     """Call ``load`` for the ``offered`` inputs whose ``keys`` no earlier run has claimed.
 
     A run stores its claim before it loads: ``ready`` of the new inputs, which may hold some back
     for a later run. If it stops, the next call first resumes it with that same claim, whatever is
     on offer by then. Repeating a finished ``run_no`` does nothing; without one, the run takes the
-    next free number.
+    next free number. ``load`` may return claimed inputs that it couldn't take, to free them again.
+
+    Returns the offered inputs that are still unclaimed afterwards.
     """
     claims = BatchLog(offered.sparkSession, journal_path, ready(offered).schema)
     finished = claims.folder / "_finished"
-    started, done = set(claims.names()), set(finished.names())
+    freed = BatchLog(offered.sparkSession, f"{journal_path}/_freed", offered.select(*keys).schema)
+    started, done = set(claims.names()), {*finished.names(), *freed.names()}
     own = str(max(map(int, started), default=0) + 1 if run_no is None else run_no)
-    if own in done:
-        return
+
+    def unclaimed() -> DataFrame:
+        taken = claims.read().select(*keys)
+        taken = taken.exceptAll(freed.read()) if freed.names() else taken
+        return offered.join(taken, list(keys), "left_anti")
 
     def work_off(name: str, resumed: bool) -> None:
-        load(Run(int(name), claims.read([name]), resumed))
+        given_back = load(Run(int(name), claims.read([name]), resumed))
+        if given_back is not None:
+            freed.write(name, given_back.select(*keys))
         finished.touch(name)
 
+    if own in done:
+        return unclaimed()
     for name in sorted(started - done, key=int):
         work_off(name, resumed=True)
     if own not in started:
-        claims.write(own, ready(offered.join(claims.read(started), list(keys), "left_anti")))
+        claims.write(own, ready(unclaimed()))
         work_off(own, resumed=False)
+    return unclaimed()

@@ -4,19 +4,23 @@ Spark's file sources skip empty and hidden files and can't write under a given n
 move files go through Arrow's file systems.
 """
 
+import errno
 import hashlib
 import os
-from collections.abc import Iterator
-from contextlib import contextmanager
+import shutil
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from functools import cached_property
-from operator import attrgetter
 from typing import NamedTuple
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark.sql import SparkSession
+
+from feedweir.sources.file_systems import open_uri, shared_uri
 
 CHUNK_BYTES = 1 << 20
 
@@ -25,16 +29,14 @@ OBJECT_ERRORS = (OSError, pa.ArrowInvalid)
 
 HELD_PREFIX = ".feedweir-held-"
 _PARTIAL_FOLDER = ".feedweir-partial"
-# Segments that a key may hold but a path may not. They are stored with a "~" in front.
-_RESERVED_NAMES = {"", ".", "..", _PARTIAL_FOLDER}
-
-
-def _to_name(segment: str) -> str:
-    return f"~{segment}" if segment.lstrip("~") in _RESERVED_NAMES else segment
+_NO_SUCH_FOLDER = (FileNotFoundError, NotADirectoryError)
+# The file systems that keep a content type, and those on which an upload appears only when whole.
+_LABELLING = ("s3", "gcs", "abfs")
+_ATOMIC_UPLOADS = ("s3", "gcs")
 
 
-def _to_segment(name: str) -> str:
-    return name[1:] if name.lstrip("~") in _RESERVED_NAMES else name
+class UnaddressableKey(OSError):
+    """The bucket or key has no path of its own in this store."""
 
 
 class Entry(NamedTuple):
@@ -46,58 +48,100 @@ class Entry(NamedTuple):
     is_folder: bool
 
 
-def _entry(folder: str, info: fs.FileInfo) -> Entry:
-    key = folder + _to_segment(info.base_name)
-    if info.type == fs.FileType.Directory:
-        return Entry(f"{key}/", None, None, True)
-    return Entry(key, info.size, info.mtime_ns // 1_000, False)
+def _scan_local(path: str, wanted: Callable[[str], bool]) -> Iterator[Entry]:
+    """Read a local folder a page at a time, and look closer only at the wanted names."""
+    try:
+        scan = os.scandir(path)
+    except OSError as error:
+        if isinstance(error, _NO_SUCH_FOLDER) or error.errno == errno.ENAMETOOLONG:
+            return
+        raise
+    with scan:
+        for found in (found for found in scan if wanted(found.name)):
+            with suppress(FileNotFoundError):
+                status = found.stat()
+                yield Entry(found.name, status.st_size, status.st_mtime_ns // 1000, found.is_dir())
 
 
 @dataclass
 class ObjectStore:
     """Buckets of objects under ``root``, a path or URI whose direct subfolders are the buckets.
 
-    No bucket name or key can reach outside the root, so both may come from untrusted events.
-    Each task keeps ``concurrency`` calls in flight; raise it for a store across a network. Where
-    folders are real, ``a`` and ``a/b`` can't both be keys, and writing the second fails.
+    The root is resolved as the active session resolves a table's path. A key is its file's path,
+    unchanged. One that can't be, such as ``a//b``, ``../a``, or ``a`` beside ``a/b`` where folders
+    are real, fails its call; ``EncodedStore`` holds those too. So nothing reaches outside the root,
+    and keys may come from untrusted events.
+
+    Each task keeps ``concurrency`` calls in flight; raise it for a store across a network.
     """
 
     root: str
     concurrency: int = 1
 
     def __post_init__(self) -> None:
-        # Hadoop writes a local folder as "file:/x", without escapes.
-        if self.root.startswith("file:") or "://" not in self.root:
-            self.root = os.path.abspath(self.root.removeprefix("file:"))
+        self._uri = shared_uri(SparkSession.active(), self.root)
 
     def __getstate__(self) -> dict:
         return {name: value for name, value in vars(self).items() if name != "_mount"}
 
     @cached_property
     def _mount(self) -> tuple[fs.FileSystem, str]:
-        if self.root.startswith("/"):
-            return fs.LocalFileSystem(), self.root
-        return fs.FileSystem.from_uri(self.root.replace("s3a://", "s3://", 1))
+        return open_uri(self._uri)
 
     @property
     def _system(self) -> fs.FileSystem:
         return self._mount[0]
 
-    def _path(self, bucket: str, key: str | None = None) -> str:
-        segments = [quote(bucket, safe=""), *([] if key is None else key.split("/"))]
-        below = "/".join(map(_to_name, segments))
-        base = self._mount[1]
-        return f"{base.rstrip('/')}/{below}" if base else below
+    def _names(self, bucket: str, folders: list[str], file: str | None) -> list[str]:
+        """The names on the way from the root to a folder, or to a file in it."""
+        names = [bucket, *folders, *([] if file is None else [file])]
+        if any(name in ("", ".", "..") or "/" in name or "\0" in name for name in names):
+            raise UnaddressableKey(f"{'/'.join(names)!r} is not a path in {self.root}")
+        return names
 
-    def children(self, bucket: str, folder: str) -> list[Entry]:
-        """What lies directly in a folder, which is empty text or ends in ``/``, sorted by key."""
-        selector = fs.FileSelector(self._path(bucket, folder[:-1] if folder else None))
+    def _below_root(self, bucket: str, key: str, is_folder: bool = False) -> str:
+        *folders, file = key.split("/")
+        names = self._names(bucket, folders, None if is_folder else file)
+        return "".join(f"/{name}" for name in names)
+
+    def _path(self, bucket: str, key: str, is_folder: bool = False) -> str:
+        return self._mount[1].rstrip("/") + self._below_root(bucket, key, is_folder)
+
+    def uri(self, bucket: str, key: str) -> str:
+        """Where Spark's own readers find an object."""
+        return self._uri.rstrip("/") + self._below_root(bucket, key)
+
+    def _scan(self, path: str, wanted: Callable[[str], bool]) -> Iterator[Entry]:
+        if self._system.type_name == "local":
+            return _scan_local(path, wanted)
         try:
-            found = self._system.get_file_info(selector)
-        except (FileNotFoundError, NotADirectoryError):
-            return []
-        entries = (_entry(folder, info) for info in found if info.base_name != _PARTIAL_FOLDER)
-        return sorted(entries, key=attrgetter("key"))
+            found = self._system.get_file_info(fs.FileSelector(path))
+        except _NO_SUCH_FOLDER:
+            found = []
+        return (
+            Entry(info.base_name, info.size, (info.mtime_ns or 0) // 1000, not info.is_file)
+            for info in found
+            if wanted(info.base_name)
+        )
+
+    def _segments(self, path: str, starts: tuple[str, ...]) -> Iterator[Entry]:
+        return self._scan(path, lambda name: name.startswith(starts))
+
+    def children(
+        self, bucket: str, folder: str, starts: tuple[str, ...] = ("",)
+    ) -> Iterator[Entry]:
+        """What lies directly in a folder, which is empty text or ends in ``/``, in no order.
+
+        Only names with one of the ``starts`` are given. A local folder is never held whole.
+        """
+        try:
+            found = self._segments(self._path(bucket, folder, is_folder=True), starts)
+        except UnaddressableKey:
+            # Where folders are real nothing can lie there, but an object store might hide keys.
+            if self._system.type_name in _LABELLING:
+                raise
+            found = []
+        return (entry._replace(key=folder + entry.key + "/" * entry.is_folder) for entry in found)
 
     def exists(self, bucket: str, key: str) -> bool:
         return self._system.get_file_info(self._path(bucket, key)).is_file
@@ -123,10 +167,11 @@ class ObjectStore:
     def _publishing(self, bucket: str, key: str) -> Iterator[str]:
         """A path to write to, whose content appears under ``key`` whole or not at all."""
         final = self._path(bucket, key)
-        if self._system.type_name in ("s3", "gcs"):
+        if self._system.type_name in _ATOMIC_UPLOADS:
             yield final
             return
-        partial = f"{self._path(bucket)}/{_PARTIAL_FOLDER}/{uuid4().hex}"
+        # Beside the buckets, so that no listing has to tell it from the stored objects.
+        partial = f"{self._mount[1].rstrip('/')}/{_PARTIAL_FOLDER}/{os.getpid() % 64}/{uuid4().hex}"
         for path in (partial, final):
             self._system.create_dir(path.rpartition("/")[0])
         try:
@@ -137,13 +182,38 @@ class ObjectStore:
                 self._system.delete_file(partial)
             raise
 
-    def put(self, bucket: str, key: str, content: bytes) -> None:
+    @contextmanager
+    def _writing(self, bucket: str, key: str, content_type: str | None) -> Iterator[pa.NativeFile]:
+        label = {"Content-Type": content_type} if content_type else None
         with self._publishing(bucket, key) as path:
-            with self._system.open_output_stream(path, compression=None) as target:
-                target.write(content)
-
-    def copy(self, bucket: str, key: str, dest_bucket: str, dest_key: str) -> None:
-        """Copy inside the store, so that the bytes never pass through Python."""
+            with self._system.open_output_stream(path, compression=None, metadata=label) as target:
+                yield target
+
+    def put(self, bucket: str, key: str, content: bytes, content_type: str | None = None) -> None:
+        """Write an object, with its ``content_type`` if the file system keeps one."""
+        with self._writing(bucket, key, content_type) as target:
+            target.write(content)
+
+    def copy(
+        self,
+        bucket: str,
+        key: str,
+        dest_bucket: str,
+        dest_key: str,
+        content_type: str | None = None,
+    ) -> None:
+        """Copy inside the store. The bytes pass through the task only to get a content type."""
+        if content_type and self._system.type_name in _LABELLING:
+            # Arrow completes an upload even when an error closes it. So the labelled copy is made
+            # under a name of its own, from which the store then copies it with its label.
+            held_key = f"{HELD_PREFIX}{uuid4().hex}"
+            try:
+                with self._writing(dest_bucket, held_key, content_type) as target:
+                    with self.open(bucket, key) as source:
+                        shutil.copyfileobj(source, target, 8 * CHUNK_BYTES)
+                return self.copy(dest_bucket, held_key, dest_bucket, dest_key)
+            finally:
+                self.release(dest_bucket, held_key)
         with self._publishing(dest_bucket, dest_key) as path:
             self._system.copy_file(self._path(bucket, key), path)
 
@@ -152,3 +222,44 @@ class ObjectStore:
         if not key.startswith(HELD_PREFIX):
             raise ValueError(f"{key} is not a temporary copy")
         self._system.delete_file(self._path(bucket, key))
+
+
+class FolderStore(ObjectStore):
+    """One folder to read from, which stands for any bucket."""
+
+    def _names(self, bucket: str, folders: list[str], file: str | None) -> list[str]:
+        return super()._names(bucket, folders, file)[1:]
+
+
+class EncodedStore(ObjectStore):
+    """A store in real folders that holds every key, for a root that only this class writes to.
+
+    A segment is URL-encoded and marked ``d-`` as a folder or ``f-`` as a file, so the two never
+    collide. One that is too long for a name begins in folders marked ``c-``.
+    """
+
+    _NAME_LENGTH = 200
+
+    def _names(self, bucket: str, folders: list[str], file: str | None) -> list[str]:
+        marked = [("d-", folder) for folder in (bucket, *folders)]
+        names = []
+        for mark, segment in marked if file is None else [*marked, ("f-", file)]:
+            rest = quote(segment, safe="")
+            while len(rest) > self._NAME_LENGTH:
+                names.append(f"c-{rest[: self._NAME_LENGTH]}")
+                rest = rest[self._NAME_LENGTH :]
+            names.append(mark + rest)
+        return names
+
+    def _segments(self, path: str, starts: tuple[str, ...], begun: str = "") -> Iterator[Entry]:
+        def wanted(name: str) -> bool:
+            return name.startswith("c-") or unquote(begun + name[2:]).startswith(starts)
+
+        for entry in self._scan(path, wanted):
+            mark, encoded = entry.key[:2], begun + entry.key[2:]
+            if mark == "c-":
+                yield from self._segments(f"{path}/{entry.key}", starts, encoded)
+            elif mark in ("d-", "f-"):
+                yield entry._replace(key=unquote(encoded))
+            else:
+                raise ValueError(f"{path}/{entry.key} was not written by an EncodedStore")

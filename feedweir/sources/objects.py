@@ -7,17 +7,14 @@ lands in the ``error`` column. Every write may be repeated, as a retried task wi
 Apart from the listing these operators are lazy: each action repeats their calls.
 """
 
-import codecs
-import io
 import logging
 import time
-from bisect import bisect_left, bisect_right
-from collections import deque
+from collections import defaultdict, deque
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import lru_cache, partial
-from itertools import batched, chain
+from functools import partial
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +33,7 @@ SOURCE = ["bucket_name", "object_key"]
 DESTINATION = ["dest_bucket", "dest_key"]
 
 _BATCH_ROWS = 10_000
+_MAX_QUEUED_FOLDERS = 100_000
 _BATCH_BYTES = 32 << 20
 _ENTRY = (
     "bucket_name string, prefix string, object_key string, size_bytes bigint,"
@@ -56,32 +54,36 @@ def _concurrent_map(store: ObjectStore) -> Iterator[Callable]:
 
 def _walk(store: ObjectStore, starts: list[tuple], deadline: float) -> Iterator[tuple]:
     """List every start, then their subfolders until the deadline; hand back those left over."""
-    # Many prefixes that end in the middle of a name share one parent, which is listed only once.
-    parent = lru_cache(16)(store.children)
-
-    def visit(item: tuple) -> list[tuple]:
-        bucket, prefix, place = item
-        folder = place[: place.rfind("/") + 1]
-        entries = (store.children if folder == place else parent)(bucket, folder)
-        first, end = (
-            find(entries, place, key=lambda entry: entry.key[: len(place)])
-            for find in (bisect_left, bisect_right)
-        )
-        return [(bucket, prefix, entry) for entry in entries[first:end]]
 
-    queue = deque(starts)
-    owed = len(starts)
+    def visit(bucket: str, folder: str, prefixes_at: dict[str, list[str]]) -> Iterator[tuple]:
+        entries = store.children(bucket, folder, tuple(at[len(folder) :] for at in prefixes_at))
+        lengths = set(map(len, prefixes_at))
+
+        def prefixes_of(key: str) -> list[str]:
+            return [
+                prefix for at in {key[:n] for n in lengths} for prefix in prefixes_at.get(at, ())
+            ]
+
+        return ((bucket, prefixes_of(entry.key), entry) for entry in entries)
+
+    # Many prefixes that end in the middle of a name share one parent, which is listed only once.
+    parents = defaultdict(lambda: defaultdict(list))
+    for bucket, prefix, place in starts:
+        parents[bucket, place[: place.rfind("/") + 1]][place].append(prefix)
+    queue = deque((*parent, prefixes_at) for parent, prefixes_at in parents.items())
+    owed = len(queue)
     with _concurrent_map(store) as each:
         while queue and (owed > 0 or time.monotonic() < deadline):
             wave = [queue.popleft() for _ in range(min(store.concurrency, len(queue)))]
             owed -= len(wave)
-            for bucket, prefix, entry in chain.from_iterable(each(visit, wave)):
-                if entry.is_folder:
-                    queue.append((bucket, prefix, entry.key))
-                else:
-                    yield bucket, prefix, *entry
-    for left_over in queue:
-        yield *left_over, None, None, True
+            for listing in each(visit, *zip(*wave)):
+                for bucket, prefixes, entry in listing:
+                    if entry.is_folder and len(queue) < _MAX_QUEUED_FOLDERS:
+                        queue.append((bucket, entry.key, {entry.key: prefixes}))
+                    else:
+                        yield from ((bucket, prefix, *entry) for prefix in prefixes)
+    for bucket, folder, prefixes_at in queue:
+        yield from ((bucket, prefix, folder, None, None, True) for prefix in prefixes_at[folder])
 
 
 def object_listing(
@@ -126,21 +128,29 @@ def list_buckets(
     return object_listing(store, prefixes).drop("prefix")
 
 
-def _per_object(
+def _dealt_out(manifest: DataFrame) -> DataFrame:
+    """Even shares of the rows, and of their ``size_bytes`` too where those are known."""
+    tasks = task_count(manifest.sparkSession)
+    if "size_bytes" not in manifest.columns:
+        return manifest.repartition(tasks)
+    # The full order makes a retried task deal its rows just as before.
+    largest_first = manifest.sortWithinPartitions(F.desc("size_bytes"), *manifest.columns)
+    turn = F.monotonically_increasing_id() + F.hash(F.spark_partition_id())
+    dealt = largest_first.withColumn("_task", F.pmod(turn, F.lit(tasks)).cast("int"))
+    return dealt.repartitionById(tasks, "_task").drop("_task")
+
+
+def per_object(
     store: ObjectStore,
     manifest: DataFrame,
     call: Callable[..., tuple | None],
     arguments: Sequence[str],
     results: Sequence[str] = (),
-    *,
-    raise_errors: bool = False,
-    remember: bool = False,
 ) -> DataFrame:
     """Add the ``results`` of ``call`` on each row's ``arguments``, and ``error``.
 
     Rows are dealt out evenly, since a small manifest can stand for a great deal of work; only rows
-    that bring their ``content`` stay where they are. With ``remember``, a task asks only once about
-    an object that many of its rows name.
+    that bring their ``content`` stay where they are.
     """
     added = StructType.fromDDL(", ".join([*results, "error string"]))
     added_schema = to_arrow_schema(added)
@@ -151,19 +161,16 @@ def _per_object(
         try:
             return (*(call(*values) or ()), None)
         except OBJECT_ERRORS as error:
-            if raise_errors:
-                raise
             log.warning("Skipping %s/%s: %s", values[0], values[1], error)
             return (*(None for _ in results), f"{type(error).__name__}: {error}")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        one = lru_cache(_BATCH_ROWS)(attempt) if remember else attempt
         with _concurrent_map(store) as each:
             for batch in batches:
                 calls = zip(*(batch[name].to_pylist() for name in arguments))
                 start, outcomes, held_bytes = 0, [], 0
                 for group in batched(calls, store.concurrency):
-                    for outcome in each(one, group):
+                    for outcome in each(attempt, group):
                         outcomes.append(outcome)
                         held_bytes += len(outcome[0]) if isinstance(outcome[0], bytes) else 0
                     if held_bytes >= _BATCH_BYTES or start + len(outcomes) == len(batch):
@@ -173,7 +180,7 @@ def _per_object(
                         start, outcomes, held_bytes = start + len(outcomes), [], 0
 
     if "content" not in arguments:
-        manifest = manifest.drop("content").repartition(task_count(manifest.sparkSession))
+        manifest = _dealt_out(manifest.drop("content"))
     return manifest.mapInArrow(run, StructType([*kept, *added]))
 
 
@@ -183,38 +190,43 @@ def object_probe(store: ObjectStore, manifest: DataFrame) -> DataFrame:
     def probe(bucket: str, key: str) -> tuple:
         return (store.size(bucket, key),)
 
-    return _per_object(store, manifest, probe, SOURCE, ["size_bytes bigint"], remember=True)
+    return per_object(store, manifest, probe, SOURCE, ["size_bytes bigint"])
 
 
 def object_digest(store: ObjectStore, manifest: DataFrame) -> DataFrame:
     """Add ``size_bytes`` and ``sha256``. Objects of any size are read in chunks."""
     results = ["size_bytes bigint", "sha256 string"]
-    return _per_object(store, manifest, store.digest, SOURCE, results)
+    return per_object(store, manifest, store.digest, SOURCE, results)
 
 
 def object_read(store: ObjectStore, manifest: DataFrame) -> DataFrame:
-    """Add ``content``, for objects small enough to be a row. See also ``csv_pieces``."""
+    """Add ``content``, for objects small enough to be a row. See also ``read_csv_lines``."""
 
     def read(bucket: str, key: str) -> tuple:
         with store.open(bucket, key) as source:
             return (source.read(),)
 
-    return _per_object(store, manifest, read, SOURCE, ["content binary"])
+    return per_object(store, manifest, read, SOURCE, ["content binary"])
 
 
-def object_write(store: ObjectStore, files: DataFrame) -> DataFrame:
+def object_write(
+    store: ObjectStore, files: DataFrame, content_type: str | None = None
+) -> DataFrame:
     """Write each row's ``content`` at its destination, and drop that column."""
-    return _per_object(store, files, store.put, [*DESTINATION, "content"])
+    put = partial(store.put, content_type=content_type)
+    return per_object(store, files, put, [*DESTINATION, "content"])
 
 
-def object_copy(store: ObjectStore, manifest: DataFrame, verify: bool = True) -> DataFrame:
+def object_copy(
+    store: ObjectStore, manifest: DataFrame, verify: bool = True, content_type: str | None = None
+) -> DataFrame:
     """Copy each object. Adds ``sha256`` of the copy as read back, or null without ``verify``."""
 
     def copy(bucket: str, key: str, dest_bucket: str, dest_key: str) -> tuple:
-        store.copy(bucket, key, dest_bucket, dest_key)
+        store.copy(bucket, key, dest_bucket, dest_key, content_type)
         return (store.digest(dest_bucket, dest_key)[1] if verify else None,)
 
-    return _per_object(store, manifest, copy, [*SOURCE, *DESTINATION], ["sha256 string"])
+    return per_object(store, manifest, copy, [*SOURCE, *DESTINATION], ["sha256 string"])
 
 
 def object_compare(store: ObjectStore, manifest: DataFrame) -> DataFrame:
@@ -232,12 +244,12 @@ def object_compare(store: ObjectStore, manifest: DataFrame) -> DataFrame:
             same = False
         return ("same" if same else "different",)
 
-    return _per_object(store, manifest, compare, [*SOURCE, *DESTINATION], ["dest_state string"])
+    return per_object(store, manifest, compare, [*SOURCE, *DESTINATION], ["dest_state string"])
 
 
 def object_release(store: ObjectStore, held: DataFrame) -> DataFrame:
     """Remove the temporary copies that this run has made."""
-    return _per_object(store, held, store.release, SOURCE)
+    return per_object(store, held, store.release, SOURCE)
 
 
 def succeeded(outcomes: DataFrame) -> DataFrame:
@@ -245,33 +257,9 @@ def succeeded(outcomes: DataFrame) -> DataFrame:
     return outcomes.where(F.col("error").isNull()).drop("error")
 
 
-def _read_piece(store: ObjectStore, bucket: str, key: str, start: int, end: int) -> tuple:
-    """The file's header line, and the lines that begin from byte ``start`` up to ``end``."""
-    with io.BufferedReader(store.open(bucket, key)) as source:
-        header = b""
-        if start:
-            header = source.readline()
-            while header.removeprefix(codecs.BOM_UTF8) in (b"\n", b"\r\n"):
-                header = source.readline()
-            source.seek(max(start, source.tell()) - 1)
-            source.readline()
-        lines = source.read(max(end - source.tell(), 0))
-        rest_of_last = source.readline() if lines and not lines.endswith(b"\n") else b""
-        return (header + lines + rest_of_last,)
-
-
-def csv_pieces(store: ObjectStore, manifest: DataFrame, piece_bytes: int = 8 << 20) -> DataFrame:
-    """Read CSV files as rows of ``content``, each a whole number of lines below the header.
-
-    The manifest needs ``size_bytes``. A large file becomes many rows, read by different tasks. A
-    failed read fails its task, because going on would leave a file half loaded.
-    """
-    size = F.col("size_bytes")
-    starts = F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0)), F.lit(piece_bytes))
-    ranges = manifest.withColumn("piece_start", F.explode(starts)).withColumn(
-        "piece_end", F.least(F.col("piece_start") + piece_bytes, size)
-    )
-    arguments = [*SOURCE, "piece_start", "piece_end"]
-    read = partial(_read_piece, store)
-    pieces = _per_object(store, ranges, read, arguments, ["content binary"], raise_errors=True)
-    return pieces.drop("piece_start", "piece_end", "error")
+def all_succeeded(outcomes: DataFrame) -> DataFrame:
+    """Make the calls now, and raise if any of them has an ``error``."""
+    done, error = materialize_measuring(outcomes, "outcomes", F.min("error"))
+    if error:
+        raise OSError(error)
+    return done.drop("error")

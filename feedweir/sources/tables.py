@@ -4,6 +4,7 @@ import secrets
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from feedweir.feeds import FEEDS, POLLUTION, SENSOR, WEATHER, Feed
@@ -48,21 +49,25 @@ def read_feeds(spark: SparkSession, data_dir: str) -> dict[Feed, DataFrame]:
     return {feed: read_feed(spark, data_dir, feed) for feed in FEEDS.values()}
 
 
-def stream_files(
-    spark: SparkSession, path: str, name: str, files_per_batch: int = 10_000
-) -> DataFrame:
-    """The Parquet files that arrive at ``path``, as a stream with the schema of table ``name``.
+def file_stream(spark: SparkSession, files_per_batch: int = 10_000) -> DataStreamReader:
+    """A reader that takes each file once, however old it is.
 
     A backlog is worked off in several batches, so that a failure repeats only the last one.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # By default Spark ignores a file that is a week older than the newest one it has seen.
-    return reader.option("maxFileAge", "36500d").parquet(path)
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
+def stream_files(
+    spark: SparkSession, path: str, name: str, files_per_batch: int = 10_000
+) -> DataFrame:
+    """The Parquet files that arrive at ``path``, as a stream with the schema of table ``name``."""
+    return file_stream(spark, files_per_batch).schema(SCHEMAS[name]).parquet(path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    # A stream takes a plain path for a folder. The braces make it a pattern, which may be a file.
     """A raw table's files as a stream."""
+    # A stream takes a plain path for a folder. The braces make it a pattern, which may be a file.
     return stream_files(spark, f"{data_dir}/{{{name}.parquet}}", name)
 
 

@@ -1,7 +1,6 @@
 """Streams over the queue of file-arrival notifications."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +10,9 @@ from feedweir.feeds import FEED_PREFIXES
 from feedweir.functions.keys import feed_of
 from feedweir.functions.times import date_from_timestamp, hour_start
 from feedweir.operators.notifications import arrivals, parse_notifications
-from feedweir.operators.relational import join_aggregate
 from feedweir.plans.ledger import record_arrivals
-from feedweir.scratch import materialize_measuring
-from feedweir.session import side_by_side
-from feedweir.sources.dated_table import append_distinct, read_dated
+from feedweir.scratch import materialize
+from feedweir.sources.distinct_table import DistinctTable
 from feedweir.sources.keyed_table import KeyedTable
 from feedweir.sources.tables import spread
 from feedweir.streaming.batches import start_batches
@@ -38,9 +35,9 @@ def stream_ledger(
 
 
 def arrival_rate_table(spark: SparkSession, path: str) -> KeyedTable:
-    """An hour's counts only grow, so its greatest row is its latest."""
+    """An hour's counts are the sums of what each batch has added to them."""
     schema = "feed string, hour_start timestamp, records bigint, files bigint"
-    return KeyedTable(spark, path, schema, keys=["feed", "hour_start"], order_by=["records"])
+    return KeyedTable(spark, path, schema, ["feed", "hour_start"], [], totals=["records", "files"])
 
 
 def stream_arrival_rates(
@@ -49,11 +46,11 @@ def stream_arrival_rates(
     """Count the records and distinct files of each feed and hour; a repeated message counts once.
 
     A message may come again at any time, so state kept by Spark could never expire. The records are
-    kept in the dated table ``<rates>/_records`` instead, and a batch recounts the hours it touches.
+    kept in the dated table ``<rates>/_records`` instead, where a batch looks up only its own.
     """
-    seen = f"{rates.path}/_records"
+    seen = DistinctTable(rates.spark, f"{rates.path}/_records", "object_key", "hour_start")
 
-    def recount(batch: DataFrame, name: str) -> None:
+    def count_new(batch: DataFrame, name: str) -> None:
         records = arrivals(parse_notifications(spread(batch))).select(
             "message_id",
             "pos",
@@ -61,16 +58,17 @@ def stream_arrival_rates(
             hour_start(F.col("received_at")).alias("hour_start"),
             date_from_timestamp(F.col("received_at")).alias("date"),
         )
-        new, dates = materialize_measuring(records, "records", F.collect_set("date"))
-        same_days = read_dated(batch.sparkSession, seen, new.schema, dates)
-        hours = new.select("hour_start").distinct()
+        records = materialize(records, "records")
+        near = materialize(seen.near(records), "near")
+        new, file = seen.unseen(records, near), ["hour_start", "object_key"]
+        by_file = new.groupBy(*file).agg(F.count("*").alias("records"))
         counts = (
-            new.unionByName(join_aggregate(same_days, hours, ["hour_start"], "left_semi"))
-            .distinct()
+            by_file.join(near.groupBy(*file).agg(F.count("*").alias("earlier")), file, "left")
             .groupBy(feed_of(F.col("object_key")).alias("feed"), "hour_start")
-            .agg(F.count("*").alias("records"), F.count_distinct("object_key").alias("files"))
+            .agg(F.sum("records").alias("records"), F.count_if(F.isnull("earlier")).alias("files"))
         )
-        writes = [partial(append_distinct, new, seen), partial(rates.upsert, counts, name)]
-        side_by_side(batch.sparkSession, writes)
+        # In this order, a batch that comes again after a stop is either counted whole or skipped.
+        rates.upsert(counts, name)
+        seen.append(new)
 
-    return start_batches(messages, recount, checkpoint, every)
+    return start_batches(messages, count_new, checkpoint, every)

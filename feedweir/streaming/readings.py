@@ -2,23 +2,26 @@
 
 A reading may come again or arrive months late, so no watermark would be safe, and state kept by
 Spark would grow as large as the lake. These streams remember readings in their dated tables
-instead, and each batch reads back only the dates that it touches.
+instead, and each batch reads back only what lies near its own devices and times.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedweir.feeds import POLLUTION, WEATHER, Feed
+from feedweir.functions.keys import is_csv_file
 from feedweir.functions.times import HOUR, date_from_timestamp, slot
+from feedweir.operators.csv_files import bind_by_name
 from feedweir.operators.readings import device_readings, drop_undated, loadable, stack_feeds
 from feedweir.operators.relational import join_skewed, latest_per_key
-from feedweir.scratch import materialize_measuring
-from feedweir.session import side_by_side
-from feedweir.sources.dated_table import append_distinct, read_dated, stored_dates
+from feedweir.plans.ingest import screen_files
+from feedweir.scratch import materialize
+from feedweir.sources.csv_lines import read_csv_lines
+from feedweir.sources.csv_tree import arriving_files
+from feedweir.sources.distinct_table import DistinctTable
 from feedweir.sources.keyed_table import KeyedTable
+from feedweir.sources.object_store import FolderStore
 from feedweir.streaming.batches import start_batches, start_upserts
 
 PAIRS_SCHEMA = (
@@ -27,12 +30,40 @@ PAIRS_SCHEMA = (
 )
 
 
+def _readings_table(spark: SparkSession, feed: Feed, path: str) -> DistinctTable:
+    return DistinctTable(spark, path, feed.device, "timestamp" if feed.counts_nanos else None)
+
+
 def stream_ingest(
     lines: DataFrame, feed: Feed, target: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Append each distinct dated line once. A correction with other values is a further row."""
     rows = drop_undated(loadable(lines, feed))
-    return start_batches(rows, lambda batch, _: append_distinct(batch, target), checkpoint, every)
+    table = _readings_table(lines.sparkSession, feed, target)
+    return start_batches(rows, lambda batch, _: table.add(batch), checkpoint, every)
+
+
+def stream_ingest_files(
+    spark: SparkSession,
+    feed: Feed,
+    source: str,
+    target: str,
+    checkpoint: str,
+    every: str | None = None,
+) -> StreamingQuery:
+    """``stream_ingest`` for the CSV files that arrive below ``source``, whatever their headers.
+
+    Columns are matched by name. A file that can't be read, or has no time column, is recorded in
+    the target's ``set_aside_table`` and stops nothing.
+    """
+    store, table = FolderStore(source), _readings_table(spark, feed, target)
+
+    def load(files: DataFrame, _: str) -> None:
+        usable, _ = screen_files(store, files.where(is_csv_file(F.col("object_key"))), feed, target)
+        lines = bind_by_name(read_csv_lines(usable), feed.columns, keep_nan=True)
+        table.add(drop_undated(loadable(lines, feed)))
+
+    return start_batches(arriving_files(spark, source), load, checkpoint, every)
 
 
 def latest_pm25_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -83,7 +114,9 @@ def stream_dust_wind_pairs(
     The two feeds may arrive in any order. A pair is appended to the dated table at ``target`` once,
     when the second of its readings arrives. Readings wait in ``<target>/_readings``.
     """
-    waiting = f"{target}/_readings"
+    spark = pollution.sparkSession
+    paired = DistinctTable(spark, target, "station_id", "pollution_time")
+    waiting = DistinctTable(spark, f"{target}/_readings", "station_id", "reading_time")
 
     def values(lines: DataFrame, feed: Feed, measurement: str) -> DataFrame:
         return device_readings(lines, feed, measurement).select(
@@ -94,14 +127,12 @@ def stream_dust_wind_pairs(
         )
 
     def pair(batch: DataFrame, _: str) -> None:
-        spark = batch.sparkSession
-        new, dates = materialize_measuring(batch.distinct(), "readings", F.collect_set("date"))
-        in_reach = {day.toordinal() + shift for day in dates for shift in (-1, 0, 1)}
-        nearby = {day for day in stored_dates(spark, waiting) if day.toordinal() in in_reach}
-        old = read_dated(spark, waiting, new.schema, nearby)
-        pairs = _pairs(new, new.unionByName(old)).unionByName(_pairs(old, new))
-        appends = [partial(append_distinct, pairs, target), partial(append_distinct, new, waiting)]
-        side_by_side(spark, appends)
+        arrived = materialize(batch.distinct(), "readings")
+        old = materialize(waiting.near(arrived, reach_hours=1), "near")
+        new = materialize(waiting.unseen(arrived, old), "unseen")
+        # A reading is stored only after its pairs, so after a stop it still counts as new.
+        paired.add(_pairs(new, new.unionByName(old)).unionByName(_pairs(old, new)))
+        waiting.append(new)
 
     readings = stack_feeds(
         {

@@ -28,5 +28,5 @@ def settings(spark):
 
 
 @pytest.fixture
-def store(tmp_path):
+def store(spark, tmp_path):
     return ObjectStore(str(tmp_path / "store"))

@@ -63,6 +63,9 @@ LANDED = {
     "raw/weather/odd/../up.csv": b"time_date\n2024\n",
     "raw/weather/odd/shift=2/12:30 [1]*.csv": b"a\n1,2,3,4,5,6,7,8,9,10\n",
     "raw/weather/odd/empty.csv": b"",
+    "raw/weather/odd/empty.csv/below.csv": b"time_date\ntime_date\n2024-03-01\n",
+    f"raw/weather/odd/{'é' * 150}/{'long' * 80}.csv": b"TIME_DATE,temperature\n2024-3-2,ERR\n",
+    "raw/weather/odd/~": b"a real file",
     "raw/weather/odd/blank.csv": b"\n\r\n",
     "raw/weather/odd/🌧.gz": bytes(range(256)),
 }

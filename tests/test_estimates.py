@@ -117,3 +117,22 @@ def test_refetching_asks_once_for_each_gap_and_closes_it(spark, tmp_path):
     assert_rows(new_calls.drop("fetched_at", "body"), expected)
     assert refetch_gaps(spark, f"{tmp_path}/log", fetch).isEmpty()
     assert spark.read.parquet(f"{tmp_path}/log").count() == 8
+
+
+def test_a_gap_whose_refetch_fails_stays_open_and_is_asked_again(spark, tmp_path):
+    log = [call(n, day, "", status=503) for n, day in enumerate(DAYS)]
+    write_table(tmp_path / "earlier.parquet", log, "estimate_responses")
+    outcomes = {str(DAYS[0]): (500, "error"), str(DAYS[1]): (200, answer(DAYS[0], 1))}
+
+    def fetch(day, service_id):
+        if day not in outcomes:
+            raise TimeoutError("timed out")
+        return outcomes[day]
+
+    for _ in range(2):
+        calls = refetch_gaps(spark, str(tmp_path), fetch).select("request_date", "http_status")
+        assert_rows(calls, zip(DAYS, [500, 200, None]))
+    outcomes[str(DAYS[1])] = 200, answer(DAYS[1], 1)
+    refetch_gaps(spark, str(tmp_path), fetch)
+    still_open = refetch_gaps(spark, str(tmp_path), fetch).select("request_date")
+    assert_rows(still_open, [(DAYS[0],), (DAYS[2],)])

@@ -1,12 +1,14 @@
 """Each file is loaded once, whenever a run is stopped or repeated."""
 
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from feedweir.feeds import SENSOR, WEATHER
 from feedweir.plans import incremental
+from feedweir.plans.ingest import set_aside_table
 from feedweir.plans.ledger import ledger_table
 from feedweir.sources.dated_table import read_dated, write_by_date
 from feedweir.sources.folders import Folder
@@ -80,6 +82,31 @@ def test_new_files_are_found_by_listing(spark, store, target):
     assert_rows(loaded(spark, target), expected)
 
 
+def test_a_file_that_vanishes_from_a_stopped_run_blocks_nothing(spark, store, target, tmp_path):
+    put_all(store, "landing", {f"raw/weather/{name}.csv": b"time_date\n1970\n" for name in "ab"})
+    with interrupted(incremental, "write_by_date"):
+        incremental.ingest_new_files(spark, store, WEATHER, target)
+    vanishing = Path(store.root, "landing/raw/weather/a.csv")
+    elsewhere = vanishing.rename(tmp_path / "elsewhere")
+    store.put("landing", "raw/weather/c.csv", b"time_date\n1970\n")
+    assert incremental.ingest_new_files(spark, store, WEATHER, target).isEmpty()
+    left_out = set_aside_table(spark, target).read().select("object_key", "reason")
+    assert_rows(left_out, [("raw/weather/a.csv", "unreadable")])
+
+    elsewhere.rename(vanishing)
+    incremental.ingest_new_files(spark, store, WEATHER, target)
+    expected = [(f"raw/weather/{name}.csv", FIRST, run) for run, name in enumerate("bca", 1)]
+    assert_rows(loaded(spark, target), expected)
+
+
+def test_an_unreadable_file_is_reported_and_left_for_later(spark, store, target):
+    store.put("landing", "here.csv", b"time_date\n1970\n")
+    files = [("landing", "here.csv", 1), ("landing", "gone.csv", 1)]
+    manifest = frame(spark, files, "bucket_name string, object_key string, version int")
+    left = incremental.ingest_unseen_files(store, manifest, "version", WEATHER, target)
+    assert_rows(left, [("landing", "gone.csv")])
+
+
 def test_announced_files_are_marked_only_once_loaded_and_never_loaded_twice(spark, store, target):
     files = {"raw/sensor/a b.csv": b"time_nano\n0\n0\nsoon\n", "raw/weather/empty.csv": b""}
     put_all(store, "landing", files)

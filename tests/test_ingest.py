@@ -7,7 +7,14 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from feedweir.feeds import POLLUTION, SENSOR, WEATHER
-from feedweir.plans.ingest import align_by_header, ingest_csv, quarantine_undated, scan_by_position
+from feedweir.plans.ingest import (
+    align_by_header,
+    ingest_csv,
+    quarantine_undated,
+    scan_by_position,
+    set_aside_table,
+)
+from feedweir.sources.column_types import ColumnTypeError
 from feedweir.sources.csv_tree import read_feed_csv
 from feedweir.sources.dated_table import read_dated, stored_dates
 from tests.support import assert_rows, frame, put_all
@@ -63,17 +70,48 @@ def test_the_sensor_load_keeps_the_nanoseconds_and_trims_its_paths(spark, store,
     assert_rows(read_dated(spark, target), [("1709337599999999999", datetime(2024, 3, 2), SECOND)])
 
 
-def test_a_reordered_header_fails_the_load_unless_allowed(spark, store, source, target):
-    store.put("landing", "a.csv", b"time_date,x\n2024,a\n")
-    store.put("landing", "b.csv", b"x,time_date\nb,2024\n")
+@pytest.mark.parametrize("schema", [None, POLLUTION.schema])
+def test_differing_headers_are_bound_by_name_and_bad_files_set_aside(
+    spark, store, source, target, schema
+):
+    files = {
+        "a.csv": b"time_date,o3\n2024-3-1,1\n", "b.csv": b"O3,v1.0,time_date\nERR,x,2024-3-2\n"
+    }
+    put_all(store, "landing", {**files, "junk.csv": bytes(range(128, 256)), "empty.csv": b""})
+    report = ingest_csv(spark, POLLUTION, source, target, schema=schema)
+    table = read_dated(spark, target)
+    assert (report.rows_in, report.rows_valid, report.files_set_aside) == (2, 2, 2)
+    assert_rows(
+        table.select("source_key", "o3", "date"), [("a.csv", 1.0, FIRST), ("b.csv", None, SECOND)]
+    )
+    assert ("v1.0" in table.columns) == (schema is None)
+    left_out = set_aside_table(spark, target).read().select("object_key", "reason")
+    assert_rows(left_out, [("junk.csv", "no_time_column"), ("empty.csv", "no_time_column")])
+
+
+def test_cells_can_be_bound_by_position_whatever_the_headers(spark, store, source, target):
+    put_all(
+        store, "landing", {"a.csv": b"time_date,x\n2024,a\n", "b.csv": b"x,time_date\nb,2024\n"}
+    )
     schema = "time_date string, x string"
-    with pytest.raises(Exception, match="b.csv"):
-        ingest_csv(spark, WEATHER, source, target, schema=schema)
-    assert stored_dates(spark, target) == []
     report = ingest_csv(spark, WEATHER, source, target, schema=schema, check_headers=False)
     assert (report.rows_in, report.rows_valid) == (2, 1)
 
 
+def test_changing_values_never_leave_the_table_unreadable(spark, store, source, target):
+    def load(content: bytes) -> None:
+        store.put("landing", "a.csv", content)
+        ingest_csv(spark, POLLUTION, source, target)
+
+    load(b"time_date,pm25,level\n2024-3-1,5,0.5\n")
+    load(b"time_date,PM25,level\n2024-3-1,5.5,1\n")
+    load(b"time_date,pm25,note\n2024-3-2,ERR,new\n")
+    with pytest.raises(ColumnTypeError, match="level is string here but double"):
+        load(b"time_date,pm25,level\n2024-3-2,7,ERR\n")
+    rows = read_dated(spark, target).select("pm25", "level", "note")
+    assert_rows(rows, [(5.0, 0.5, None), (5.5, 1.0, None), (None, None, "new")])
+
+
 def test_an_empty_folder_loads_with_a_schema_but_has_none_to_infer(spark, store, source, target):
     store.put("landing", "_SUCCESS", b"")
     assert ingest_csv(spark, SENSOR, source, target, schema=SENSOR.schema).rows_in == 0

@@ -104,9 +104,17 @@ def test_the_highest_seq_wins_and_a_replay_changes_nothing(spark, table):
     assert_rows(table.read(), [("17", 3.0, 10, 2), ("b", 2.0, 1, 1)])
 
 
+def test_overlapping_batches_count_each_request_once(spark, table):
+    for count in (2, 3):
+        take_orders(requests_of(spark, [order("a", n) for n in range(count)]), table)
+        table.snapshot()
+    take_orders(requests_of(spark, [order("a", 0)]), table)
+    assert_rows(table.read(), [("a", 2.0, 2, 3)])
+
+
 def test_unusual_ids_amounts_and_documents(spark):
     ids = ["17.0", "4404998100.0", "12345678.5", "1e2", "0e5", str(10**45), '{"b": 1, "a": [2]}']
-    ids += ["NaN", "-Infinity"]
+    ids += ["NaN", "-Infinity", "[NaN]", '{"NaN": ["Infinity", -Infinity]}']
     amounts = ["1e999", "-Infinity", "+Infinity", "-INF", "nan", "01", "0.1234567890123456789012"]
     assert_judged_like_python(
         spark,

@@ -12,7 +12,7 @@ from feedweir.feeds import SENSOR
 from feedweir.plans.ledger import dead_letter_table, ledger_table
 from feedweir.plans.orders import orders_table
 from feedweir.queries import air_quality, arrivals, loads, orders
-from feedweir.sources import dated_table
+from feedweir.sources import distinct_table
 from feedweir.sources.dated_table import read_dated, write_by_date
 from feedweir.sources.folders import Folder
 from feedweir.sources.tables import stream_files
@@ -86,7 +86,7 @@ def after_part_of_an_append():
     def commit_some_rows(rows, path):
         write_by_date(rows.limit(5), path)
 
-    return interrupted(dated_table, "write_by_date", before_stop=commit_some_rows)
+    return interrupted(distinct_table, "write_by_date", before_stop=commit_some_rows)
 
 
 def test_a_failed_batch_comes_again_under_its_name_and_a_finished_one_never(spark, tmp_path):

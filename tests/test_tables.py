@@ -1,8 +1,12 @@
 """Keyed tables, dated tables and scratch space."""
 
 import math
+import os
+import shutil
+from dataclasses import replace
 from datetime import date
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +17,7 @@ from feedweir.sources.dated_table import (
     append_distinct,
     read_date_range,
     read_dated,
+    rebalanced,
     stored_dates,
     unshuffled,
     write_by_date,
@@ -61,8 +66,44 @@ def test_a_snapshot_stands_in_for_the_batches_before_it(spark, keyed):
             keyed.snapshot()
     keyed.upsert(frame(spark, [("a", 0, 1)], KEYED), "v0")
     assert_rows(keyed.read(), [("a", 2, 3)])
-    folders = {file.split("/")[-2].split("@")[0] for file in keyed.read().inputFiles()}
-    assert folders == {"000000001", "v2"}
+    folders = {file.split("/")[-2].split("@")[0][:12] for file in keyed.read().inputFiles()}
+    assert folders == {"generation-2", "v2"}
+
+
+def test_upserts_take_their_own_snapshots(spark, keyed):
+    keyed = replace(keyed, max_batches=3)
+    for version in [*range(8), 0, 7]:
+        keyed.upsert(frame(spark, [("a", version, 1)], KEYED), f"v{version}")
+        assert len({file.rpartition("/")[0] for file in keyed.read().inputFiles()}) < 3
+    assert_rows(keyed.read(), [("a", 7, 8)])
+
+
+def test_a_read_after_thousands_of_generations_looks_at_few_names(spark, keyed):
+    keyed.upsert(frame(spark, [("a", 1, 1)], KEYED))
+    keyed.snapshot()
+    for number in range(2, 5000):
+        shutil.copy(f"{keyed.path}/_generations/1", f"{keyed.path}/_generations/{number}")
+    with mock.patch.object(Folder, "_resolve", autospec=True, side_effect=Folder._resolve) as calls:
+        assert_rows(keyed.read(), [("a", 1, 1)])
+    assert calls.call_count < 30
+    keyed.snapshot()
+    assert os.path.exists(f"{keyed.path}/_generations/5000")
+
+
+@pytest.mark.parametrize("layout", [rebalanced, unshuffled])
+def test_a_failed_overwrite_keeps_the_old_rows(spark, path, layout):
+    old = [(1.0, MONDAY), (2.0, TUESDAY)]
+    write_by_date(frame(spark, old, DATED), path)
+
+    def failing_late(rows):
+        return layout(rows).withColumn(
+            "value", F.when(F.col("value") < 9, 0.0).otherwise(F.raise_error("cut"))
+        )
+
+    rows = frame(spark, [(float(n), MONDAY) for n in range(10)], DATED)
+    with pytest.raises(Exception, match="cut"):
+        write_by_date(rows.repartition(3), path, "overwrite", failing_late)
+    assert_rows(read_dated(spark, path), old)
 
 
 @pytest.mark.parametrize(
@@ -75,8 +116,10 @@ def test_a_snapshot_stands_in_for_the_batches_before_it(spark, keyed):
 )
 def test_write_modes(spark, path, mode, expected):
     first = frame(spark, [(1.0, MONDAY), (2.0, TUESDAY), (9.0, None)], DATED)
-    assert write_by_date(first, path) == (3, 2)
-    assert write_by_date(frame(spark, [(3.0, TUESDAY)], DATED), path, mode, unshuffled) == (1, 1)
+    assert write_by_date(first, path)[:2] == (3, 2)
+    assert write_by_date(
+        frame(spark, [(3.0, TUESDAY)], DATED), path, mode, unshuffled
+    )[:2] == (1, 1)
     assert_rows(read_dated(spark, path), expected)
 
 
@@ -91,8 +134,8 @@ def test_nothing_to_write_and_nothing_to_read(spark, path):
     assert read_dated(spark, path, DATED).isEmpty()
     with pytest.raises(FileNotFoundError):
         read_dated(spark, path)
-    assert write_by_date(frame(spark, [], DATED), path) == (0, 0)
-    assert write_by_date(frame(spark, [(1.0, None)], DATED), path) == (1, 0)
+    assert write_by_date(frame(spark, [], DATED), path)[:2] == (0, 0)
+    assert write_by_date(frame(spark, [(1.0, None)], DATED), path)[:2] == (1, 0)
     assert stored_dates(spark, path) == []
 
 
