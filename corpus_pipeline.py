@@ -7,7 +7,8 @@ near duplicates of each other, further columns pass through until packing, and n
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedweir.llm.queries import packing_plan, read_corpus_table, toxicity_chain
+from feedweir.llm.packing import pack_pieces
+from feedweir.llm.queries import checksummed_pieces, read_corpus_table, toxicity_chain
 from feedweir.llm.secret_scan import label_strings, redact_secrets, train_scanner
 from feedweir.llm.simhash import drop_near_duplicates
 from feedweir.llm.toxicity import drop_toxic
@@ -31,8 +32,8 @@ def secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a sequence of at most 4,096 tokens."""
-    return packing_plan(docs)
+    """Place every piece of every document, with its ``ids``, in a sequence of at most 4,096 tokens."""
+    return pack_pieces(checksummed_pieces(docs), capacity=4096)
 
 
 STAGES = [

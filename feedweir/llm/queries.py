@@ -48,15 +48,16 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """The place of each piece of the documents in sequences of 4,096 tokens, with its checksum."""
+def checksummed_pieces(docs: DataFrame) -> DataFrame:
+    """The documents as pieces of at most 4,096 word-level BPE ids, each with its checksum."""
     pieces = cut_pieces(docs, tokenizer_file("word_bpe_49k.json"), end_id=1, capacity=4096)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=4096)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``packing_plan`` of all documents."""
-    return packing_plan(read_corpus_table(spark, data_dir, "documents"))
+    """The place of each piece of each document in sequences of 4,096 tokens."""
+    pieces = checksummed_pieces(read_corpus_table(spark, data_dir, "documents"))
+    return pack_pieces(pieces.drop("ids"), capacity=4096)
 
 
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
