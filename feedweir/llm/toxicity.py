@@ -11,7 +11,7 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
@@ -19,6 +19,7 @@ from feedweir.llm.columns import WORD_CHARACTERS, texts_of, whole_text
 from feedweir.llm.logistic import LinearModel, WordCounts, fit_logistic
 from feedweir.llm.sampling import training_sample
 from feedweir.llm.tasks import batch_function, list_slices
+from feedweir.scratch import materialize
 
 _HASH_BITS = 22
 _STEM_LENGTH = 5
@@ -75,7 +76,7 @@ def _length_features(words: WordCounts, rows: int) -> np.ndarray:
 
 
 def _labelled_sample(
-    docs: DataFrame, labels: DataFrame, categories: Sequence[str], max_rows: int
+    docs: DataFrame, labels: DataFrame, categories: Sequence[str], max_rows: int, max_cells: int
 ) -> tuple[WordCounts, np.ndarray]:
     """The word counts of some labelled documents, and one row of labels for each category."""
 
@@ -93,7 +94,11 @@ def _labelled_sample(
         "doc_id", "marks", cells("text").alias("cells")
     )
     once = rows.groupBy("doc_id").agg(F.min(F.struct("marks", "cells")).alias("row"))
-    sample = once.select("doc_id", "row.*").toArrow().sort_by("doc_id")
+    once = materialize(once.select("doc_id", "row.*"), "labelled-sample")
+    held = F.sum("size").over(Window.orderBy(F.xxhash64("doc_id"))).alias("held")
+    sizes = once.select("doc_id", F.size("cells").alias("size")).select("doc_id", held)
+    affordable = F.broadcast(sizes.where(F.col("held") <= max_cells))
+    sample = once.join(affordable, "doc_id", "left_semi").toArrow().sort_by("doc_id")
     lists = sample["cells"].combine_chunks()
     row = np.repeat(np.arange(len(lists), dtype=np.int32), lists.value_lengths())
     words = WordCounts(row, *(field.to_numpy() for field in lists.flatten().flatten()))
@@ -106,19 +111,23 @@ def train_chain(
     labels: DataFrame,
     categories: Sequence[str],
     max_rows: int = 20_000,
+    max_cells: int = 12_000_000,
     folds: int = 5,
     penalty: float = 0.02,
     min_evidence: float = 15.0,
 ) -> ClassifierChain:
     """Fit a chain on at most ``max_rows`` documents that have a row in ``labels``.
 
+    Fewer are taken, each still whole, where their distinct words and stems would add up to more
+    than ``max_cells``. Those counts, of eight bytes each, are all that is collected.
+
     ``labels`` has ``doc_id`` and a 0 or 1 for each category. Later models learn from out-of-fold
     probabilities of the earlier ones, and so trust them only as far as they hold on unseen text.
 
     A null label leaves the document out for that category only. Of conflicting labels the positive
     one counts, and a repeated document counts once. A category without labels predicts a half.
     """
-    words, targets = _labelled_sample(docs, labels, categories, max_rows)
+    words, targets = _labelled_sample(docs, labels, categories, max_rows, max_cells)
     dense = _length_features(words, targets.shape[1])
     # Copies of a text share a fold, or each would give away the label of the others.
     fold = np.bincount(words.row, words.word, len(dense)).astype(np.int64) % folds
