@@ -7,6 +7,7 @@ near duplicates of each other, further columns pass through until packing, and n
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedweir.llm.columns import unused_name
 from feedweir.llm.packing import pack_pieces
 from feedweir.llm.queries import checksummed_pieces, read_corpus_table, toxicity_chain
 from feedweir.llm.secret_scan import label_strings, redact_secrets, train_scanner
@@ -26,9 +27,12 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a placeholder, and count the characters of the texts anew."""
-    redacted = redact_secrets(docs, train_scanner(label_strings(docs)))
-    return redacted.withColumn("n_chars", F.length("text").cast("long"))
+    """Replace every secret by a placeholder, and recount ``n_chars`` where that changed a text."""
+    original = unused_name(docs, "original")
+    scanner = train_scanner(label_strings(docs))
+    redacted = redact_secrets(docs.withColumn(original, F.col("text")), scanner)
+    n_chars = F.when(F.col("text") != F.col(original), F.length("text")).otherwise(F.col("n_chars"))
+    return redacted.withColumn("n_chars", n_chars).drop(original)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
