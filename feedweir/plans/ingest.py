@@ -162,7 +162,7 @@ def ingest_files(
         columns = {field.name: field.dataType.simpleString() for field in fields}
     else:
         columns = _columns_of(files, feed)
-    lines = bind_by_name(read_csv_lines(files), columns, keep_nan=True)
+    lines = bind_by_name(read_csv_lines(store, files), columns, keep_nan=True)
     lines = lines.select(
         *(f"`{name}`" for name in columns), F.col("object_key").alias("source_key")
     )
@@ -232,16 +232,16 @@ def scan_by_position(
     ``header_ok`` is false for the lines of a file whose header is not the feed's usual one.
     """
     files = list_buckets(spark, store, [bucket], prefix).where(is_csv_file(F.col("object_key")))
-    lines = read_csv_lines(succeeded(probe_csv(store, files.select(*SOURCE))))
+    lines = read_csv_lines(store, succeeded(probe_csv(store, files.select(*SOURCE))))
     return bind_by_position(lines.drop("bucket_name"), feed.columns)
 
 
-def read_feed_files(files: DataFrame, feed: Feed) -> DataFrame:
+def read_feed_files(store: ObjectStore, files: DataFrame, feed: Feed) -> DataFrame:
     """The typed and dated lines of files from ``probe_csv``, with the file of each.
 
     Columns are matched by name, so the files' headers may differ. A cell of the wrong type is null.
     """
-    lines = bind_by_name(read_csv_lines(files), feed.columns, keep_nan=True).select(
+    lines = bind_by_name(read_csv_lines(store, files), feed.columns, keep_nan=True).select(
         *feed.columns,
         F.col("bucket_name").alias("source_bucket"),
         F.col("object_key").alias("source_key"),

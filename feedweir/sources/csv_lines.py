@@ -17,7 +17,7 @@ from feedweir.operators.relational import join_skewed, union_all
 from feedweir.scratch import materialize, materialize_measuring
 from feedweir.session import task_count
 from feedweir.sources.object_store import ObjectStore
-from feedweir.sources.objects import SOURCE, per_object
+from feedweir.sources.objects import SOURCE, all_succeeded, object_read, per_object
 from feedweir.sources.tables import empty_table
 
 _MAX_HEADER_BYTES = 1 << 20
@@ -48,12 +48,19 @@ def _literal_paths(files: Sequence[Row]) -> list[str]:
     return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.uri) for file in files]
 
 
+def _with_files(scanned: DataFrame, files: DataFrame) -> DataFrame:
+    """Join by ``uri``. If a file system spelled one differently, that fails and drops nothing."""
+    unknown = F.raise_error(F.concat(F.lit("Not in the manifest: "), "uri"))
+    joined = join_skewed(scanned, files, ["uri"], "left")
+    return joined.where(F.when(F.isnull("object_key"), unknown).otherwise(True)).drop("uri")
+
+
 def _whole_files(files: DataFrame, paths: list[str]) -> DataFrame:
     spark = files.sparkSession
     contents = empty_table(spark, "uri string, content binary")
     if paths:
         contents = spark.read.format("binaryFile").load(paths).select(file_uri(), "content")
-    return data_lines(contents.join(files.select("uri", *SOURCE), "uri").drop("uri"))
+    return data_lines(_with_files(contents, files.select("uri", *SOURCE)))
 
 
 def _split_files(files: DataFrame, paths: list[str]) -> DataFrame:
@@ -61,17 +68,20 @@ def _split_files(files: DataFrame, paths: list[str]) -> DataFrame:
     line = F.regexp_replace("value", r"\r\z", "").alias("line")
     lines = files.sparkSession.read.text(paths, lineSep="\n").select(file_uri(), at_start, line)
     headers = with_names(files.select("uri", *SOURCE, "header"), F.col("header"))
-    lines = join_skewed(lines.where(F.col("line") != ""), headers, ["uri"])
+    lines = _with_files(lines.where(F.col("line") != ""), headers)
     # Of the lines that equal the header, all but one are data.
     like_header = F.col("at_start") & (F.col("line") == F.col("header"))
     repeats = lines.where(like_header).groupBy(*lines.columns).count()
     again = F.explode(F.array_repeat("line", F.col("count").cast("int") - 1))
     data = lines.where(~like_header).union(repeats.withColumn("line", again).drop("count"))
-    return data.drop("uri", "at_start", "header")
+    return data.drop("at_start", "header")
 
 
 def read_csv_lines(
-    files: DataFrame, files_at_once: int = 50_000, whole_file_bytes: int = 8 << 20
+    store: ObjectStore,
+    files: DataFrame,
+    files_at_once: int = 50_000,
+    whole_file_bytes: int = 8 << 20,
 ) -> DataFrame:
     """The ``data_lines`` of distinct files that ``probe_csv`` could read, with bucket and key.
 
@@ -82,7 +92,14 @@ def read_csv_lines(
     spark = files.sparkSession
     # By default Spark starts a task for each path, only to learn its size.
     spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", task_count(spark))
-    files, count = materialize_measuring(files, "csv-files", F.count("*"))
+    # Hadoop takes a colon in a name for the end of a scheme, so the store reads such files itself.
+    has_colon = F.col("uri").rlike("^[^/]*+(?://[^/]*+)?+/.*:")
+    counts = F.array(F.count("*"), F.count_if(has_colon))
+    files, (count, with_colon) = materialize_measuring(files, "csv-files", counts)
+    parts = []
+    if with_colon:
+        contents = all_succeeded(object_read(store, files.where(has_colon).select(*SOURCE)))
+        parts, files = [data_lines(contents)], files.where(~has_colon)
     places = files.select("uri", (F.col("size_bytes") > whole_file_bytes).alias("is_large"))
 
     def read(some: Sequence[Row]) -> DataFrame:
@@ -93,7 +110,7 @@ def read_csv_lines(
         return small.unionByName(_split_files(own, large)) if large else small
 
     if count <= files_at_once:
-        return read(places.collect())
+        return union_all([read(places.collect()), *parts])
     ranges = places.repartitionByRange(count // files_at_once + 1, "uri")
     chunks = batched(ranges.sortWithinPartitions("uri").toLocalIterator(), files_at_once)
-    return union_all(materialize(read(some), "csv-lines") for some in chunks)
+    return union_all([*(materialize(read(some), "csv-lines") for some in chunks), *parts])

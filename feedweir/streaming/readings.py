@@ -60,7 +60,7 @@ def stream_ingest_files(
 
     def load(files: DataFrame, _: str) -> None:
         usable, _ = screen_files(store, files.where(is_csv_file(F.col("object_key"))), feed, target)
-        lines = bind_by_name(read_csv_lines(usable), feed.columns, keep_nan=True)
+        lines = bind_by_name(read_csv_lines(store, usable), feed.columns, keep_nan=True)
         table.add(drop_undated(loadable(lines, feed)))
 
     return start_batches(arriving_files(spark, source), load, checkpoint, every)

@@ -3,6 +3,7 @@
 import os
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -14,10 +15,11 @@ from feedweir.plans.ingest import (
     scan_by_position,
     set_aside_table,
 )
+from feedweir.queries import sql_parts as sql
 from feedweir.sources.column_types import ColumnTypeError
 from feedweir.sources.csv_tree import read_feed_csv
 from feedweir.sources.dated_table import read_dated, stored_dates
-from tests.support import assert_rows, frame, put_all
+from tests.support import assert_matches_sql, assert_rows, frame, put_all, sample_dir
 
 FIRST, SECOND = date(2024, 3, 1), date(2024, 3, 2)
 
@@ -89,6 +91,23 @@ def test_differing_headers_are_bound_by_name_and_bad_files_set_aside(
     assert_rows(left_out, [("junk.csv", "no_time_column"), ("empty.csv", "no_time_column")])
 
 
+def test_the_dirty_sample_tree_loads_whole(spark, store, source, target):
+    lake = pq.read_table(f"{sample_dir('sf0.01')}/lake_objects.parquet").to_pylist()
+    for stored in lake:
+        key, content = stored["object_key"], stored["content"]
+        if stored["bucket_name"] == "landing" and content is not None and not key.endswith("/"):
+            store.put("landing", key, content)
+    ingest_csv(spark, WEATHER, f"{source}/{WEATHER.prefix}", target, schema=WEATHER.schema)
+    lines = sql.data_lines(sql.landed("'^raw/weather/'"))
+    expected = f"""
+        SELECT {sql.named_cell("city")} AS city,
+               {sql.text_date(sql.named_cell("time_date"))} AS date
+        FROM {lines} WHERE date IS NOT NULL
+    """
+    table = read_dated(spark, target).select("city", "date")
+    assert_matches_sql(table, expected, sample_dir("sf0.01"))
+
+
 def test_cells_can_be_bound_by_position_whatever_the_headers(spark, store, source, target):
     put_all(
         store, "landing", {"a.csv": b"time_date,x\n2024,a\n", "b.csv": b"x,time_date\nb,2024\n"}
