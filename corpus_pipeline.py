@@ -36,7 +36,7 @@ def secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document, with its ``ids``, in a sequence of at most 4,096 tokens."""
+    """Place every piece of every document, with its ``ids``, in a sequence of 4,096 tokens."""
     return pack_pieces(checksummed_pieces(docs), capacity=4096)
 
 
