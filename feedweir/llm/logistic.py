@@ -5,6 +5,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
+_MAX_ITERATIONS = 60
+_LEAST_GAIN = 1e-6
+
 
 @dataclass(frozen=True)
 class WordCounts:
@@ -18,7 +21,7 @@ class WordCounts:
         """The rows, columns and damped counts of the words in a sorted vocabulary."""
         known = np.flatnonzero(np.isin(self.word, vocabulary, kind="table"))
         column = np.searchsorted(vocabulary, self.word[known])
-        return self.row[known], column, 1 + np.log(self.count[known])
+        return self.row[known].astype(np.intp), column, 1 + np.log(self.count[known])
 
 
 @dataclass(frozen=True)
@@ -48,15 +51,19 @@ def fit_logistic(
     vocabulary = _telling_words(words, labels, min_evidence)
     row, column, value = words.restricted(vocabulary)
     counted, target, split = ~np.isnan(labels), np.nan_to_num(labels), len(vocabulary)
+    # Common and rare words get steps of like effect, which saves most of the iterations.
+    norms = np.append(np.bincount(column, value**2, split), (dense**2).sum(axis=0))
+    scale = (1 + norms) ** -0.5
 
-    def loss_and_gradient(weights: np.ndarray) -> tuple[float, np.ndarray]:
+    def loss_and_gradient(point: np.ndarray) -> tuple[float, np.ndarray]:
+        weights = scale * point
         margin = np.bincount(row, value * weights[column], len(dense)) + dense @ weights[split:]
         error = counted * (_sigmoid(margin) - target)
         loss = counted @ (np.logaddexp(0, margin) - target * margin)
         gradient = np.append(np.bincount(column, value * error[row], split), error @ dense)
-        return loss + penalty / 2 * weights @ weights, gradient + penalty * weights
+        return loss + penalty / 2 * weights @ weights, scale * (gradient + penalty * weights)
 
-    weights = _minimize(loss_and_gradient, np.zeros(split + dense.shape[1]))
+    weights = scale * _minimize(loss_and_gradient, np.zeros(split + dense.shape[1]))
     dense_range = np.quantile(dense, [0, 1], axis=0) if len(dense) else np.zeros(2)
     return LinearModel(vocabulary, weights[:split], weights[split:], dense_range)
 
@@ -85,8 +92,8 @@ def _minimize(
     """Limited-memory BFGS with a backtracking line search, for a strictly convex objective."""
     value, gradient = objective(point)
     history: list[tuple[np.ndarray, np.ndarray]] = []
-    for _ in range(300):
-        if np.abs(gradient).max() < 1e-3:
+    for _ in range(_MAX_ITERATIONS):
+        if np.abs(gradient).max() < 1e-4:
             break
         direction, shares = -gradient, []
         for step, change in reversed(history):
@@ -99,7 +106,7 @@ def _minimize(
             direction = direction + (share - change @ direction / (step @ change)) * step
         while (trial := objective(point + direction))[0] > value + 1e-4 * gradient @ direction:
             direction = direction / 2
-        if trial[0] >= value:
+        if trial[0] >= (1 - _LEAST_GAIN) * value:
             break
         history = [*history[-9:], (direction, trial[1] - gradient)]
         point, (value, gradient) = point + direction, trial
