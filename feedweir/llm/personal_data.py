@@ -73,21 +73,29 @@ def _with_texts(rows: DataFrame, texts: DataFrame) -> DataFrame:
     return wanted.distinct().join(rows, "text_key")
 
 
+def _with_gaps(values: Column, between: Column) -> Column:
+    pairs = F.zip_with(
+        values, between, lambda value, gap: F.struct(
+            value.alias("value"), F.length(gap).alias("gap")
+        )
+    )
+    return F.filter(pairs, lambda pair: pair["value"].isNotNull())
+
+
 def _matches(pattern: str) -> Column:
     """Each leftmost match in ``text`` as its ``value``, and the ``gap`` since the one before."""
-    values = F.regexp_extract_all("text", F.lit(pattern), 0)
-    gaps = F.transform(F.split("text", pattern), lambda between: F.length(between))
-    pairs = F.arrays_zip(values.alias("value"), gaps.alias("gap"))
-    return F.filter(pairs, lambda pair: pair["value"].isNotNull())
+    return _with_gaps(F.regexp_extract_all("text", F.lit(pattern), 0), F.split("text", pattern))
 
 
 def _located(matches: DataFrame) -> DataFrame:
     """One row for each of the ``matches`` of a text and kind, with its ``start`` and ``end``."""
-    single = matches.select("text_key", "kind", F.posexplode("matches"))
+    # For an inner explode, Spark would compute the matches again just to test that there are any.
+    single = matches.select("*", F.posexplode_outer("matches")).dropna(subset="pos")
     so_far = Window.partitionBy("text_key", "kind").orderBy("pos")
-    end = F.sum(F.col("col.gap") + F.length("col.value")).over(so_far)
-    start = end - F.length("col.value")
-    return single.select("text_key", "kind", start.alias("start"), end.alias("end"), "col.value")
+    value = F.col("col.value")
+    end = F.sum(F.col("col.gap") + F.length(value)).over(so_far)
+    placed = single.withColumns({"start": end - F.length(value), "end": end, "value": value})
+    return placed.drop("matches", "pos", "col")
 
 
 def _distinct_terms() -> Column:
@@ -109,13 +117,11 @@ def _entity_spans(texts: DataFrame, protected: Sequence[str]) -> DataFrame:
     ]
     found = texts.select("text_key", F.inline(F.array(*by_kind))).dropna(subset="kind")
     once = found.groupBy("text_key", "kind", "matches").agg(F.count("*").alias("copies"))
-    once = materialize(once, "rule-matches")
     valid = F.lit(True)
     for kind, (_, is_valid) in RULES.items():
         if is_valid:
             valid = F.when(F.col("kind") == kind, is_valid(F.col("value"))).otherwise(valid)
-    spans = _located(once).where(valid).join(once.drop("matches"), ["text_key", "kind"])
-    return materialize(spans, "entity-spans")
+    return materialize(_located(once).where(valid), "entity-spans")
 
 
 def _revealing_terms(
@@ -134,9 +140,13 @@ def _revealing_terms(
     # same terms. One stands for all, so that such a text isn't paired with each of them.
     alike = entities.where(F.col("texts") >= min_texts).groupBy("text_set", "texts", "with_entity")
     mentions = join_skewed(mentions, alike.agg(F.min("entity").alias("entity")), ["entity"])
-    mentions = materialize(mentions.select("text_key", "copies", "entity", "with_entity"), "mentions")
+    mentions = materialize(
+        mentions.select("text_key", "copies", "entity", "with_entity"), "mentions"
+    )
 
-    together = _with_texts(mentions, texts).select("entity", "with_entity", "copies", _distinct_terms())
+    together = _with_texts(mentions, texts).select(
+        "entity", "with_entity", "copies", _distinct_terms()
+    )
     pairs = together.groupBy("entity", "with_entity", "term").agg(
         F.count("*").alias("texts"), F.sum("copies").alias("with_both")
     )
@@ -144,28 +154,57 @@ def _revealing_terms(
     pairs = materialize(supported.distinct(), "co-occurrences")
 
     uses = _likely_among(texts.select(_distinct_terms()), pairs, "term")
-    counted = join_aggregate(pairs, uses.groupBy("term").agg(F.count("*").alias("with_term")), ["term"])
+    counted = join_aggregate(
+        pairs, uses.groupBy("term").agg(F.count("*").alias("with_term")), ["term"]
+    )
     information = -F.log(F.col("with_entity") / max(texts.count(), 1))
     mutual_information = F.log(F.col("with_both") / F.col("with_term")) + information
     revealing = counted.where(mutual_information > max_disclosure * information)
     return materialize(revealing.select("term").distinct(), "revealing-terms")
 
 
+def _uses_of(terms: Column) -> Column:
+    """What ``_matches`` gives, for the words of ``text`` that are among ``terms``."""
+    # A word is compared with the terms of one bucket only, which are about the root of them all.
+    width = F.ceil(F.sqrt(F.size(terms))).cast("int")
+    buckets = F.transform(
+        F.sequence(F.lit(0), width - 1),
+        lambda number: F.filter(terms, lambda term: F.pmod(F.hash(term), width) == number),
+    )
+
+    def judged(buckets: Column, word: Column) -> Column:
+        term = F.lower(word["value"])
+        return word.withField("hit", F.array_contains(buckets[F.pmod(F.hash(term), width)], term))
+
+    def hits_only(words: Column) -> Column:
+        def blanked(word: Column) -> Column:
+            rest = F.when(word["hit"], "|").otherwise(word["value"])
+            return F.concat(F.repeat(F.lit(" "), word["gap"]), rest)
+
+        gaps = F.split(F.array_join(F.transform(words, blanked), ""), r"\|")
+        return _with_gaps(F.filter(words, lambda word: word["hit"])["value"], gaps)
+
+    words = let(buckets, lambda held: F.transform(_matches(WORD), lambda word: judged(held, word)))
+    return let(words, hits_only)
+
+
 def _term_spans(texts: DataFrame, revealing: DataFrame) -> DataFrame:
     """The span of every use of a revealing term, in each distinct text."""
     uses = _likely_among(texts.select("text_key", _distinct_terms()), revealing, "term")
-    affected = join_skewed(uses, revealing, ["term"], "left_semi").select("text_key").distinct()
-    words = _with_texts(materialize(affected, "revealing-texts"), texts).select(
-        "text_key", F.lit("term").alias("kind"), _matches(WORD).alias("matches")
+    by_text = join_skewed(uses, revealing, ["term"], "left_semi").groupBy("text_key")
+    affected = materialize(by_text.agg(F.collect_set("term").alias("terms")), "revealing-texts")
+    found = _with_texts(affected, texts).select(
+        "text_key", F.lit("term").alias("kind"), _uses_of(F.col("terms")).alias("matches")
     )
-    located = _likely_among(_located(words).withColumn("term", F.lower("value")), revealing, "term")
-    return join_skewed(located, revealing, ["term"], "left_semi")
+    return _located(found).withColumn("term", F.lower("value"))
 
 
 def _generalised(spans: DataFrame, broader: DataFrame, unsafe: DataFrame) -> DataFrame:
     """Give each term's spans, as their ``replacement``, its first broader term that is safe."""
     options = broader.select(F.lower("term").alias("narrow"), "broader").dropna()
-    words = options.withColumn("text", F.col("broader")).select("narrow", "broader", _distinct_terms())
+    words = options.withColumn("text", F.col("broader")).select(
+        "narrow", "broader", _distinct_terms()
+    )
     judged = join_skewed(words, unsafe.withColumn("unsafe", F.lit(True)), ["term"], "left")
     safe = judged.groupBy("narrow", "broader").agg(F.count("unsafe").alias("unsafe"))
     first = safe.where(F.col("unsafe") == 0).groupBy(F.col("narrow").alias("term"))
@@ -226,7 +265,9 @@ def sanitise(
             "replacement": F.coalesce("replacement", F.format_string("[%s]", F.upper("kind"))),
         }
     ).where((F.col("kind") != "term") | (F.col("end") > F.col("covered")))
-    listed = F.array_sort(F.collect_list(F.struct(rank, F.struct("kind", "start", "end").alias("span"))))
+    listed = F.array_sort(
+        F.collect_list(F.struct(rank, F.struct("kind", "start", "end").alias("span")))
+    )
     edits = F.array_sort(F.collect_list(F.struct("start", rank, "end", "covered", "replacement")))
     by_text = spans.groupBy("text_key").agg(listed["span"].alias("spans"), edits.alias("edits"))
     return join_skewed(texts, materialize(by_text, "spans"), ["text_key"], "left").select(
