@@ -19,9 +19,18 @@ class WordCounts:
 
     def restricted(self, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The rows, columns and damped counts of the words in a sorted vocabulary."""
-        known = np.flatnonzero(np.isin(self.word, vocabulary, kind="table"))
-        column = np.searchsorted(vocabulary, self.word[known])
-        return self.row[known].astype(np.intp), column, 1 + np.log(self.count[known])
+        is_known = np.zeros(max(self.word.max(initial=0), vocabulary.max(initial=0)) + 1, bool)
+        is_known[vocabulary] = True
+        known = is_known[self.word]
+        value = 1 + np.log(self.count[known], dtype=np.float32)
+        return self.row[known].astype(np.intp), vocabulary.searchsorted(self.word[known]), value
+
+
+def sum_by(group: np.ndarray, values: np.ndarray, groups: int) -> np.ndarray:
+    """Sums of 32-bit values. Unlike ``bincount`` this makes no 64-bit copies of its inputs."""
+    sums = np.zeros(groups, np.int32)
+    np.add.at(sums, group, values)
+    return sums
 
 
 @dataclass(frozen=True)
@@ -78,9 +87,9 @@ def _telling_words(words: WordCounts, labels: np.ndarray, min_evidence: float) -
         return sum(count * np.log(np.maximum(count, 1) / total) for count in counts)
 
     width = words.word.max(initial=0) + 1
-    clean, marked = (np.bincount(words.word[(labels == y)[words.row]], None, width) for y in (0, 1))
+    clean, marked = (sum_by(words.word, np.int32(labels == y)[words.row], width) for y in (0, 1))
     seen = np.flatnonzero(clean + marked > 1)
-    clean, marked = clean[seen], marked[seen]
+    clean, marked = clean[seen].astype(np.int64), marked[seen].astype(np.int64)
     all_clean, all_marked = (np.count_nonzero(labels == y) for y in (0, 1))
     gain = information(clean, marked) + information(all_clean - clean, all_marked - marked)
     return seen[2 * (gain - information(all_clean, all_marked)) >= min_evidence]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
 from feedweir.llm.columns import WORD_CHARACTERS, texts_of, whole_text
-from feedweir.llm.logistic import LinearModel, WordCounts, fit_logistic
+from feedweir.llm.logistic import LinearModel, WordCounts, fit_logistic, sum_by
 from feedweir.llm.sampling import training_sample
 from feedweir.llm.tasks import batch_function, list_slices
 from feedweir.scratch import materialize
@@ -71,7 +71,7 @@ def _length_features(words: WordCounts, rows: int) -> np.ndarray:
 
     The length is on a small scale, so that the penalty keeps it a correction to the words.
     """
-    length = np.log1p(np.bincount(words.row, words.count, rows))
+    length = np.log1p(sum_by(words.row, words.count, rows))
     return np.column_stack([np.ones(rows), (length - 5) / 10])
 
 
@@ -95,15 +95,15 @@ def _labelled_sample(
     )
     once = rows.groupBy("doc_id").agg(F.min(F.struct("marks", "cells")).alias("row"))
     once = materialize(once.select("doc_id", "row.*"), "labelled-sample")
-    held = F.sum("size").over(Window.orderBy(F.xxhash64("doc_id"))).alias("held")
-    sizes = once.select("doc_id", F.size("cells").alias("size")).select("doc_id", held)
-    affordable = F.broadcast(sizes.where(F.col("held") <= max_cells))
-    sample = once.join(affordable, "doc_id", "left_semi").toArrow().sort_by("doc_id")
-    lists = sample["cells"].combine_chunks()
-    row = np.repeat(np.arange(len(lists), dtype=np.int32), lists.value_lengths())
-    words = WordCounts(row, *(field.to_numpy() for field in lists.flatten().flatten()))
-    targets = sample["marks"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
-    return words, targets.reshape(-1, len(categories)).T
+    by_hash = Window.orderBy(F.xxhash64("doc_id"))
+    places = once.select("doc_id", F.size("cells").alias("size")).withColumns(
+        {"row": F.row_number().over(by_hash) - 1, "held": F.sum("size").over(by_hash)}
+    )
+    sample = once.join(F.broadcast(places.where(F.col("held") <= max_cells)), "doc_id").toArrow()
+    row, columns = sample["row"].to_numpy(), pc.list_flatten(sample["cells"]).flatten()
+    words = WordCounts(row.repeat(sample["size"]), *(column.to_numpy() for column in columns))
+    targets = pc.list_flatten(sample["marks"]).to_numpy().reshape(-1, len(categories))
+    return words, targets[row.argsort()].T
 
 
 def train_chain(
@@ -128,9 +128,10 @@ def train_chain(
     one counts, and a repeated document counts once. A category without labels predicts a half.
     """
     words, targets = _labelled_sample(docs, labels, categories, max_rows, max_cells)
+    pa.default_memory_pool().release_unused()
     dense = _length_features(words, targets.shape[1])
     # Copies of a text share a fold, or each would give away the label of the others.
-    fold = np.bincount(words.row, words.word, len(dense)).astype(np.int64) % folds
+    fold = sum_by(words.row, words.word, len(dense)) % folds
     models = {}
     for category, target in zip(categories, targets):
         models[category] = fit_logistic(words, dense, target, penalty, min_evidence)
