@@ -234,13 +234,15 @@ def sanitise(
     broader: DataFrame | None = None,
     max_disclosure: float = 0.95,
     min_texts: int = 3,
+    everywhere: bool = False,
 ) -> DataFrame:
     """Each row's ``doc_id``, its ``spans`` in code points, and its ``sanitised`` text.
 
     The entities are what ``RULES`` find, and the ``protected`` phrases in either case. Each becomes
     its kind, as in ``[EMAIL]``. A term that discloses more than ``max_disclosure`` of an entity's
-    information is a span wherever it occurs. It becomes a safe ``broader`` term if that table, of
-    ``term`` and ``broader``, has one, and otherwise ``[TERM]``. Any rare word seems to reveal its
+    information would undo that, and so is a span in all texts that have an entity, or with
+    ``everywhere`` in the others too. It becomes a safe ``broader`` term if that table, of ``term``
+    and ``broader``, has one, and otherwise ``[TERM]``. Any rare word seems to reveal its
     neighbours, so a term and an entity must share ``min_texts`` different texts to count.
 
     Spans are sorted as in ``KINDS``, then by start. Entities may overlap, and are then replaced as
@@ -250,7 +252,8 @@ def sanitise(
     texts = _keyed_texts(docs)
     entities = _entity_spans(texts, protected)
     revealing = _revealing_terms(texts, entities, max_disclosure, min_texts)
-    terms = _term_spans(texts, revealing).withColumn("replacement", F.lit(None).cast("string"))
+    searched = texts if everywhere else _with_texts(entities.select("text_key").distinct(), texts)
+    terms = _term_spans(searched, revealing).withColumn("replacement", F.lit(None).cast("string"))
     if broader is not None:
         unsafe = revealing.union(entities.select(F.lower("value"))).distinct()
         terms = _generalised(terms.drop("replacement"), broader, unsafe)

@@ -65,7 +65,7 @@ def test_terms_that_reveal_an_entity_are_generalised_or_removed_everywhere(spark
     rows += [(30, "A lone xylophone at 10.0.0.1")] * 5
     broader = [("glassblower", "artisan"), ("Zelda", "a glassblower"), (None, "x"), ("the", None)]
     taxonomy = spark.createDataFrame(broader, "term string, broader string")
-    result = by_id(sanitise(documents(spark, rows), broader=taxonomy))
+    result = by_id(sanitise(documents(spark, rows), broader=taxonomy, everywhere=True))
 
     assert result[3].sanitised == "[TERM] the artisan, 3: [EMAIL]"
     assert list(map(tuple, result[3].spans)) == [
@@ -76,7 +76,7 @@ def test_terms_that_reveal_an_entity_are_generalised_or_removed_everywhere(spark
     assert all((result[n].spans, result[n].sanitised) == ([], text) for n, text in rows[:300])
 
 
-def test_the_revealing_terms_are_those_of_a_plain_count(spark):
+def test_the_revealing_terms_are_those_of_a_plain_count_and_clean_texts_stay(spark):
     chance, protected = random.Random(7), ["blue pox", "c++ fever"]
     texts = []
     for number in range(400):
@@ -96,10 +96,9 @@ def test_the_revealing_terms_are_those_of_a_plain_count(spark):
 
     assert 5 < len(revealing) < 20
     for number, text in enumerate(texts):
-        hidden = re.sub(r"blue pox|c\+\+ fever", "[PROTECTED]", text).split()
-        assert result[number].sanitised.split() == [
-            "[TERM]" if w in revealing else w for w in hidden
-        ]
+        hidden, named = re.subn(r"blue pox|c\+\+ fever", "[PROTECTED]", text)
+        expected = ["[TERM]" if named and word in revealing else word for word in hidden.split()]
+        assert result[number].sanitised.split() == expected
 
 
 def test_long_runs_and_long_directories_stay_cheap(spark):
