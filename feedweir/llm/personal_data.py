@@ -151,12 +151,8 @@ def _revealing_terms(
         F.count("*").alias("texts"), F.sum("copies").alias("with_both")
     )
     supported = pairs.where(F.col("texts") >= min_texts).select("term", "with_entity", "with_both")
-    pairs = materialize(supported.distinct(), "co-occurrences")
-
-    uses = _likely_among(texts.select(_distinct_terms()), pairs, "term")
-    counted = join_aggregate(
-        pairs, uses.groupBy("term").agg(F.count("*").alias("with_term")), ["term"]
-    )
+    uses = texts.select(_distinct_terms()).groupBy("term").agg(F.count("*").alias("with_term"))
+    counted = join_aggregate(supported.distinct(), uses, ["term"])
     information = -F.log(F.col("with_entity") / max(texts.count(), 1))
     mutual_information = F.log(F.col("with_both") / F.col("with_term")) + information
     revealing = counted.where(mutual_information > max_disclosure * information)
