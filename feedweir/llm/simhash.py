@@ -17,6 +17,7 @@ from feedweir.llm.tasks import Batches, batch_function, map_batches, offsets_of
 from feedweir.operators.components import connected_components, merge_roots
 from feedweir.operators.relational import by_group_size, join_aggregate, join_skewed
 from feedweir.scratch import materialize
+from feedweir.session import task_count
 
 _SEED = 42
 _HASHES_AT_ONCE = 1 << 15
@@ -73,9 +74,9 @@ def _into_tables(buckets: DataFrame, radius: int) -> DataFrame:
             for table in masks.T:
                 yield pa.record_batch({"fingerprint": batch["fingerprint"], "mask": table[parent]})
 
-    tables = map_batches(
-        buckets.select("fingerprint", "mask"), refine, "fingerprint long, mask long"
-    )
+    # Left to its size, this narrow input would go to too few tasks for all that it becomes.
+    shares = buckets.select("fingerprint", "mask").repartition(task_count(buckets.sparkSession))
+    tables = map_batches(shares, refine, "fingerprint long, mask long")
     return tables.withColumn("bucket", F.col("fingerprint").bitwiseAND(F.col("mask")))
 
 
