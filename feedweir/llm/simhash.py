@@ -156,8 +156,9 @@ def drop_near_duplicates(
     between rows that share the id, and any one stays of those that share the text too.
     """
     key = unused_name(docs, "identity")
-    identity = F.struct(
-        F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64(whole_text()).alias("text_hash")
+    # With just the type that it has when read back, the join reuses the shuffle before it.
+    identity = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64(whole_text())).cast(
+        "struct<unnamed: boolean, doc_id: long, text_hash: long>"
     )
     fingerprint = _fingerprint(docs.sparkSession, whole_text(), shingle_words)
     hashed = materialize(docs.select(identity.alias(key), fingerprint), "simhashes")
