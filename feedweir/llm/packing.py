@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.llm.bin_completion import complete_bins
-from feedweir.llm.columns import texts_of
+from feedweir.llm.columns import texts_of, unused_name
 from feedweir.llm.tasks import Batches, binary_slices, map_batches, offsets_of
 from feedweir.llm.tokens import shared_encoder
 from feedweir.scratch import materialize_measuring
@@ -53,8 +53,8 @@ def pack_pieces(
 
     Rows are dealt at random into groups of about ``group_size``, so that each group has the
     corpus's mix of lengths whatever is hot in it. A group is packed by bin completion: optimally if
-    the search ends within ``max_steps``, and never worse than by best fit. Full pieces skip the
-    shuffle.
+    the search ends within ``max_steps``, and never worse than by best fit. Only the lengths go
+    to the search, and full pieces skip all shuffles.
 
     Every row is placed once, repeated ones too, and equal lengths are interchangeable. All other
     columns are carried along; earlier ones with the two names are replaced. No rows give none. A
@@ -75,12 +75,18 @@ def pack_pieces(
     def pack(group: pa.Table) -> pa.Table:
         group = group.sort_by("sequence_id")
         first_row, offset = _place(group["length"].to_pylist(), capacity, max_steps)
-        placed = {"sequence_id": group["sequence_id"].take(first_row), "offset": offset}
-        return pa.table({name: placed.get(name, group[name]) for name in group.column_names})
+        own = group["sequence_id"]
+        return pa.table({"own": own, "shared": own.take(first_row), "offset": offset})
 
+    partial, place = pieces.where(is_partial), unused_name(pieces, "place")
     group = F.pmod(F.xxhash64("sequence_id"), F.lit(partial_count // group_size + 1))
-    packed = pieces.where(is_partial).groupBy(group).applyInArrow(pack, pieces.schema)
-    return packed.union(pieces.where(~is_partial))
+    groups = partial.select("sequence_id", "length").groupBy(group)
+    places = groups.applyInArrow(pack, "own long, shared long, offset long").select(
+        F.col("own").alias("sequence_id"), F.struct("shared", "offset").alias(place)
+    )
+    moved = {"sequence_id": F.col(place)["shared"], "offset": F.col(place)["offset"]}
+    packed = partial.join(places, "sequence_id").withColumns(moved).drop(place)
+    return pieces.where(~is_partial).unionByName(packed)
 
 
 def _place(lengths: list[int], capacity: int, max_steps: int) -> tuple[np.ndarray, np.ndarray]:
