@@ -7,6 +7,7 @@ start at them describe a page's own text.
 
 import math
 from collections.abc import Collection
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from feedweir.llm.columns import WORD, let, texts_of
 from feedweir.operators.components import connected_components
 from feedweir.operators.relational import join_aggregate, join_skewed
-from feedweir.scratch import materialize
+from feedweir.scratch import materialize, materialize_measuring
 
 # Articles, and the commonest linking words and verbs, of English, German, French and Spanish.
 ANCHORS = frozenset(
@@ -27,6 +28,13 @@ ANCHORS = frozenset(
 )
 # Keeps rounding from pruning a pair that lies exactly on the threshold.
 _SLACK = 1e-9
+# The columns that name one list of the index.
+_LIST = ["spot", "partition"]
+# The lists of one crowd agree on about this many pivots in a pass.
+_PIVOTS = 4
+# Pivots are tried while there are more pairs than this per entry, and each pass removes this share.
+_PAIRS_PER_ENTRY = 8
+_LEAST_GAIN = 0.2
 
 
 def spot_signatures(
@@ -97,6 +105,7 @@ def _index_entries(sets: DataFrame, threshold: float) -> DataFrame:
 
     ``remaining`` counts the signatures from that one on, and so bounds the overlap. Sets are
     partitioned by length so that similar ones lie in the same partition or in neighbouring ones.
+    Each starts as the ``root`` of a class of its own.
     """
     held = sets.select(
         "set_id", F.size("signatures").alias("size"), F.explode("signatures").alias("spot")
@@ -110,52 +119,83 @@ def _index_entries(sets: DataFrame, threshold: float) -> DataFrame:
         }
     )
     entries = ranked.where(F.col("remaining") + _SLACK >= threshold * F.col("size"))
-    return materialize(entries.drop("count"), "spot-index")
+    return entries.drop("count").withColumn("root", F.col("set_id"))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """The similar sets among pairs of index entries, each a ``shorter`` and a ``longer`` one."""
-    needed = threshold / (1 + threshold) * (F.col("shorter.size") + F.col("longer.size"))
-    possible = F.least("shorter.remaining", "longer.remaining") + _SLACK >= needed
-    ids = F.col("shorter.set_id").alias("one"), F.col("longer.set_id").alias("other")
-    pairs = pairs.where(possible & (F.col("shorter") < F.col("longer"))).select(*ids).distinct()
-    for side in ("one", "other"):
-        pairs = join_skewed(pairs, sets.toDF(side, f"{side}_set"), [side])
-    similar = likeness(F.col("one_set"), F.col("other_set"), threshold) >= threshold
-    return materialize(pairs.where(similar).select("one", "other"), "similar-sets")
+def _sides(entries: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """Each entry in the lists where it can be the ``shorter`` set of a pair, and the ``longer``."""
+    entry = F.struct("size", "set_id", "remaining", "root")
+    least_overlap = 2 * threshold / (1 + threshold) * F.col("size")
+    shorter = entries.where(F.col("remaining") + _SLACK >= least_overlap)
+    reached = F.explode(F.array(F.col("partition") - 1, "partition")).alias("partition")
+    return (
+        shorter.select(*_LIST, entry.alias("shorter")),
+        entries.select("spot", reached, entry.alias("longer")),
+    )
 
 
-def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    rooted = join_skewed(rows, roots.withColumnRenamed("node", "set_id"), ["set_id"], "left")
-    return rooted.withColumn("root", F.coalesce("root", "set_id"))
+def _count_pairs_apart(shorter: DataFrame, longer: DataFrame) -> float:
+    """How many pairs of different classes share a list, without making any of them."""
+    both = shorter.unionByName(longer, allowMissingColumns=True)
+    classes = both.groupBy(*_LIST, F.coalesce("shorter.root", "longer.root")).agg(
+        *(F.count(side).cast("double").alias(side) for side in ("shorter", "longer"))
+    )
+    apart = F.sum("shorter") * F.sum("longer") - F.sum(F.col("shorter") * F.col("longer"))
+    return classes.groupBy(*_LIST).agg(apart.alias("pairs")).agg(F.sum("pairs")).first()[0] or 0
 
 
-def _similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
-    """The ``connected_components`` of the sets that reach the threshold.
+def _pivot_pairs(shorter: DataFrame, longer: DataFrame, seed: int) -> DataFrame:
+    """Each entry with just one other of its list, which the seed picks."""
+    lot = F.xxhash64("shorter.set_id", F.pmod("spot", F.lit(_PIVOTS)), F.lit(seed))
+    pivots = shorter.groupBy(*_LIST).agg(F.min_by("shorter", lot).alias("shorter"))
+    pairs = join_aggregate(longer, pivots, _LIST)
+    return pairs.where(F.col("shorter.root") != F.col("longer.root"))
 
-    Each set is first compared with just one other per index list. That unites a crowd of near
-    copies in linear time, and only sets that are still apart are then compared with each other.
-    """
-    entries, lists = _index_entries(sets, threshold), ["spot", "partition"]
-    entry = F.struct("size", "set_id", "remaining")
 
-    def as_shorter(rows: DataFrame) -> DataFrame:
-        least_overlap = 2 * threshold / (1 + threshold) * F.col("size")
-        return rows.where(F.col("remaining") + _SLACK >= least_overlap).withColumn("shorter", entry)
+def _pairs_apart(shorter: DataFrame, longer: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of a list that could overlap enough. Those within a class are never made."""
+    shorter = shorter.withColumn("class", F.col("shorter.root"))
+    met = join_skewed(longer, shorter.drop("shorter").distinct(), _LIST)
+    foreign = met.where(F.col("longer.root") != F.col("class"))
+    needed = threshold / (1 + threshold) * (F.col("shorter.size") + F.col("longer.size"))
+    possible = F.least("shorter.remaining", "longer.remaining") + _SLACK >= needed
+    pairs = join_skewed(foreign, shorter, [*_LIST, "class"])
+    return pairs.where(possible & (F.col("shorter") < F.col("longer")))
+
+
+def _united(entries: DataFrame, pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The entries, with one ``root`` for the classes that the similar ones of ``pairs`` link."""
+    pairs = pairs.select("shorter.set_id", "longer.set_id", "shorter.root", "longer.root")
+    pairs = pairs.toDF("one", "other", "one_root", "other_root").distinct()
+    for side in ("one", "other"):
+        pairs = join_skewed(pairs, sets.toDF(side, f"{side}_set"), [side])
+    similar = likeness(F.col("one_set"), F.col("other_set"), threshold) >= threshold
+    links = pairs.where(similar).select("one_root", "other_root")
+    moves = connected_components(links, edges_at_once=0).toDF("root", "new_root")
+    moved = join_skewed(entries, moves, ["root"], "left")
+    return moved.withColumn("root", F.coalesce("new_root", "root")).drop("new_root")
 
-    def as_longer(rows: DataFrame) -> DataFrame:
-        reached = F.explode(F.array(F.col("partition") - 1, "partition"))
-        return rows.withColumn("longer", entry).withColumn("partition", reached)
 
-    pivots = as_shorter(entries).groupBy(*lists).agg(F.min("shorter").alias("shorter"))
-    first_links = _verified(join_aggregate(as_longer(entries), pivots, lists), sets, threshold)
-    roots = connected_components(first_links, edges_at_once=0)
+def _set_classes(sets: DataFrame, threshold: float) -> DataFrame:
+    """Each ``set_id`` that steps of that likeness lead to a lesser one, with the least as ``root``.
 
-    rooted = materialize(_with_roots(entries, roots), "spot-index")
-    shorter = as_shorter(rooted).select(*lists, F.col("root").alias("class"), "shorter")
-    met = join_skewed(as_longer(rooted), shorter.drop("shorter").distinct(), lists)
-    apart = join_skewed(met.where(F.col("root") != F.col("class")), shorter, [*lists, "class"])
-    return connected_components(roots.union(_verified(apart, sets, threshold)), edges_at_once=0)
+    Where the index lists would give many pairs, each set is first compared with a few pivots only,
+    and with new ones for as long as that pays. This unites a crowd of near copies in linear time.
+    All sets that are still apart are then compared, so the pivots never change the result.
+    """
+    entries = _index_entries(sets, threshold)
+    entries, held = materialize_measuring(entries, "spot-index", F.count("*"))
+    before = math.inf
+    for seed in count():
+        sides = _sides(entries, threshold)
+        pairs = _count_pairs_apart(*sides)
+        if not _PAIRS_PER_ENTRY * held < pairs <= (1 - _LEAST_GAIN) * before:
+            break
+        united = _united(entries, _pivot_pairs(*sides, seed), sets, threshold)
+        entries, before = materialize(united, "spot-index"), pairs
+    classes = entries.select("set_id", "root").distinct()
+    classes = _united(classes, _pairs_apart(*sides, threshold), sets, threshold)
+    return materialize(classes.where(F.col("root") != F.col("set_id")), "spot-classes")
 
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, **chain_settings) -> DataFrame:
@@ -169,6 +209,8 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, **chain_sett
     set_id = F.unhex(F.substring(F.sha2(fingerprint_text(F.col("signatures")), 256), 1, 24))
     rows = materialize(fingerprints(docs, **chain_settings).withColumn("set_id", set_id), "spots")
     sets = materialize(rows.select("set_id", "signatures").dropDuplicates(["set_id"]), "spot-sets")
-    members = _with_roots(rows.select("doc_id", "set_id"), _similar_sets(sets, threshold))
+    classes = _set_classes(sets, threshold)
+    members = join_skewed(rows.select("doc_id", "set_id"), classes, ["set_id"], "left")
+    members = members.withColumn("root", F.coalesce("root", "set_id"))
     least = members.groupBy("root").agg(F.min("doc_id").alias("class_id"))
     return join_aggregate(members, least, ["root"]).select("doc_id", "class_id")

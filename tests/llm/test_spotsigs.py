@@ -1,9 +1,11 @@
 import random
+from unittest import mock
 
 import pytest
 import regex
 from pyspark.sql import functions as F
 
+from feedweir.llm import spotsigs
 from feedweir.llm.spotsigs import (
     ANCHORS,
     fingerprints,
@@ -86,5 +88,16 @@ def test_classes_are_those_of_comparing_all_pairs(spark, threshold):
     assert bag(near_duplicate_classes(documents(spark, rows), threshold)) == bag(zip(ids, least))
 
 
+def test_a_loose_crowd_of_near_copies_is_united_without_comparing_all_its_pairs(spark):
+    chance = random.Random(12)
+    rows = [(n, edited(prose(1, 400), chance, 3)) for n in range(600)]
+    sets = [plain_signatures(text) for _, text in rows]
+    least = least_reachable(list(range(600)), lambda a, b: jaccard(sets[a], sets[b]) >= 0.8)
+    with mock.patch.object(spotsigs, "_united", wraps=spotsigs._united) as passes:
+        assert bag(near_duplicate_classes(documents(spark, rows))) == bag(enumerate(least))
+    pairs = (call.args[1].select("shorter.set_id", "longer.set_id") for call in passes.mock_calls)
+    assert sum(some.distinct().count() for some in pairs) < 25 * len(rows)
+
+
 def test_no_rows_give_none(spark):
     assert near_duplicate_classes(documents(spark, [])).isEmpty()
