@@ -17,7 +17,6 @@ from feedweir.operators.relational import join_skewed, union_all
 from feedweir.plans.ingest import read_feed_files, set_aside
 from feedweir.scratch import materialize, materialize_measuring
 from feedweir.session import side_by_side
-from feedweir.sources.batch_log import BatchLog
 from feedweir.sources.csv_lines import probe_csv
 from feedweir.sources.dated_table import complete_append, read_dated, write_by_date
 from feedweir.sources.keyed_table import KeyedTable
@@ -126,9 +125,8 @@ def ingest_announced_files(
     file stays new. Returns the ledger with the row counts of the loaded files.
     """
     spark = ledger.spark
-    counted = BatchLog(
-        spark, f"{tables_root}/_row_counts", "object_key string, rows_in bigint, rows_valid bigint"
-    )
+    counts_schema = "object_key string, rows_in bigint, rows_valid bigint"
+    counted = KeyedTable(spark, f"{tables_root}/_row_counts", counts_schema, ["object_key"], [])
     address = {"bucket_name": F.lit(bucket), "object_key": decode_key(F.col("filename"))}
     new_entries = ledger.read().where(F.col("status") == STATUS_NEW).withColumns(address)
     entries = materialize(succeeded(probe_csv(store, landed_csv_files(new_entries))), "entries")
@@ -143,7 +141,7 @@ def ingest_announced_files(
         tables = [f"{tables_root}/{name}" for name in FEEDS]
         run, gone = _still_there(store, run, tables_root, tables)
         counts = side_by_side(spark, [partial(load_feed, run, feed) for feed in FEEDS.values()])
-        counted.write(str(run.number), union_all(counts))
+        counted.upsert(union_all(counts), str(run.number))
         return gone
 
     files = entries.select(*SOURCE, "size_bytes", "uri", "header").dropDuplicates(SOURCE)

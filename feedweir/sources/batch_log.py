@@ -1,22 +1,22 @@
 """Named batches of rows under one folder, each written once and seen whole or not at all."""
 
 import re
-from collections.abc import Iterable
 from dataclasses import dataclass
-from uuid import uuid4
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from feedweir.sources.folders import Folder
-from feedweir.sources.tables import empty_table
+from feedweir.sources.tables import empty_table, isolated_writer
 
 
 @dataclass(frozen=True)
 class BatchLog:
     """Each attempt at a batch writes a new folder ``<name>@<attempt>``, so nothing is replaced.
 
-    The folder counts once a file of the same name exists in ``_written``.
+    The folder counts once a file of the same name exists in ``_written``. Attempts are numbered, so
+    one batch is written or found without listing the others.
     """
 
     spark: SparkSession
@@ -27,26 +27,43 @@ class BatchLog:
     def folder(self) -> Folder:
         return Folder(self.spark, self.path)
 
-    def _written(self, pattern: str = "*") -> dict[str, Folder]:
-        attempts = (self.folder / "_written").names(pattern)
-        return {attempt.rpartition("@")[0]: self.folder / attempt for attempt in attempts}
+    @property
+    def _written(self) -> Folder:
+        return self.folder / "_written"
+
+    def _attempt(self, name: str) -> tuple[Folder, bool]:
+        """The attempt that completed a batch, or else the first unused one; and which it is."""
+        if not re.fullmatch(r"[^\W_][\w.-]*", name):
+            raise ValueError(f"A batch name must be a plain file name, not {name!r}")
+        for number in count():
+            attempt = self.folder / f"{name}@{number}"
+            if not attempt.exists():
+                return attempt, False
+            if (self._written / attempt.name).exists():
+                return attempt, True
 
     def names(self) -> list[str]:
-        return sorted(self._written())
+        return sorted(attempt.rpartition("@")[0] for attempt in self._written.names())
+
+    def holds(self, name: str) -> bool:
+        """Whether the batch is complete."""
+        return self._attempt(name)[1]
 
     def write(self, name: str, rows: DataFrame) -> None:
         """Store a batch, unless an earlier attempt under the same name has completed."""
-        if not re.fullmatch(r"[^\W_][\w.-]*", name):
-            raise ValueError(f"A batch name must be a plain file name, not {name!r}")
-        if not self._written(f"{name}@*"):
-            attempt = f"{name}@{uuid4().hex[:12]}"
-            rows.write.parquet((self.folder / attempt).path)
-            (self.folder / "_written").touch(attempt)
-
-    def read(self, names: Iterable[str] | None = None) -> DataFrame:
-        """The rows of the named batches, or of all that are complete."""
-        written = self._written()
-        paths = [written[name].path for name in (written if names is None else names)]
+        attempt, is_complete = self._attempt(name)
+        if not is_complete:
+            isolated_writer(rows).parquet(attempt.path)
+            self._written.touch(attempt.name)
+
+    def read_batch(self, name: str) -> DataFrame:
+        """The rows of one complete batch."""
+        return self.spark.read.schema(self.schema).parquet(self._attempt(name)[0].path)
+
+    def read(self) -> DataFrame:
+        """The rows of all batches that are complete."""
+        attempts = {attempt.rpartition("@")[0]: attempt for attempt in self._written.names()}
+        paths = [(self.folder / attempt).path for attempt in attempts.values()]
         if not paths:
             return empty_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)

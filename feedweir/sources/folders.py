@@ -1,5 +1,6 @@
 """Table folders, reached through the same file systems and credentials as Spark's own writes."""
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
@@ -41,6 +42,17 @@ class Folder:
         system, location = (self / pattern)._resolve()
         return sorted(status.getPath().getName() for status in system.globStatus(location))
 
+    def last_number(self) -> int:
+        """The last of the files inside that count up from 1, or 0; found without listing them."""
+
+        def is_missing(number: int) -> bool:
+            return not (self / str(number)).exists()
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
+
     def touch(self, name: str) -> None:
         """Create an empty file inside, which is atomic on every file system."""
         system, location = (self / name)._resolve()

@@ -5,7 +5,6 @@ may come in any order. Every so many batches a snapshot opens a new generation,
 generation is ever listed or read.
 """
 
-from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
 from uuid import uuid4
@@ -49,13 +48,7 @@ class KeyedTable:
         return Folder(self.spark, self.path) / "_merged"
 
     def _newest(self) -> tuple[int, BatchLog]:
-        def is_missing(number: int) -> bool:
-            return not (self._generations / str(number)).exists()
-
-        beyond = 1
-        while not is_missing(beyond):
-            beyond *= 2
-        number = bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
+        number = self._generations.last_number()
         path = f"{self.path}/{self._generations.read_text(str(number))}" if number else self.path
         return number, BatchLog(self.spark, path, self.schema)
 
@@ -82,13 +75,21 @@ class KeyedTable:
         if len(log.names()) >= self.max_batches:
             self.snapshot()
 
+    def holds(self, batch: str) -> bool:
+        """Whether an upsert under this name has completed."""
+        return (self._merged / batch).exists() or self._newest()[1].holds(batch)
+
+    def history(self) -> DataFrame:
+        """The stored rows as they lie, without a shuffle. A key may have several versions there."""
+        return self._newest()[1].read()
+
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._merge(self._newest()[1].read())
+        return self._merge(self.history())
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows for the keys in ``wanted``. For a few, the scan skips most others."""
-        history, first_key = self._newest()[1].read(), self.keys[0]
+        history, first_key = self.history(), self.keys[0]
         values = wanted.select(first_key).distinct().take(_MAX_PUSHED_KEYS + 1)
         if len(values) <= _MAX_PUSHED_KEYS:
             history = history.where(F.col(first_key).isin([value for (value,) in values]))

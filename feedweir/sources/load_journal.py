@@ -1,4 +1,8 @@
-"""Remember which inputs earlier runs have taken, so that each is loaded exactly once."""
+"""Remember which inputs earlier runs have taken, so that each is loaded exactly once.
+
+The keys of finished runs lie in a keyed table, and only the latest run can be unfinished. So a run
+looks at a few dozen files, however many runs came before it.
+"""
 
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
@@ -6,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from feedweir.sources.batch_log import BatchLog
+from feedweir.sources.keyed_table import KeyedTable
 
 
 class Run(NamedTuple):
@@ -33,28 +38,35 @@ def load_once(
 
     Returns the offered inputs that are still unclaimed afterwards.
     """
-    claims = BatchLog(offered.sparkSession, journal_path, ready(offered).schema)
-    finished = claims.folder / "_finished"
-    freed = BatchLog(offered.sparkSession, f"{journal_path}/_freed", offered.select(*keys).schema)
-    started, done = set(claims.names()), {*finished.names(), *freed.names()}
-    own = str(max(map(int, started), default=0) + 1 if run_no is None else run_no)
+    spark, key_types = offered.sparkSession, offered.select(*keys).schema.toNullable().toDDL()
+    claims = BatchLog(spark, journal_path, ready(offered).schema)
+    finished = KeyedTable(
+        spark, f"{journal_path}/_finished", key_types, keys, order_by=[], count_versions_once=True
+    )
+    # File n holds the number of the n-th run to start, and the highest number until then.
+    starts = claims.folder / "_starts"
+    started = starts.last_number()
+    if not started and claims.names():
+        raise ValueError(f"{journal_path} has claims, but no record of the runs that made them")
+    latest, highest = starts.read_text(str(started)).split() if started else ("0", "0")
+    own = str(int(highest) + 1 if run_no is None else run_no)
 
     def unclaimed() -> DataFrame:
-        taken = claims.read().select(*keys)
-        taken = taken.exceptAll(freed.read()) if freed.names() else taken
-        return offered.join(taken, list(keys), "left_anti")
+        return offered.join(finished.history(), list(keys), "left_anti")
 
     def work_off(name: str, resumed: bool) -> None:
-        given_back = load(Run(int(name), claims.read([name]), resumed))
+        claimed = claims.read_batch(name)
+        given_back, taken = load(Run(int(name), claimed, resumed)), claimed.select(*keys)
         if given_back is not None:
-            freed.write(name, given_back.select(*keys))
-        finished.touch(name)
+            taken = taken.subtract(given_back.select(*keys))
+        finished.upsert(taken, name)
 
-    if own in done:
+    if finished.holds(own):
         return unclaimed()
-    for name in sorted(started - done, key=int):
-        work_off(name, resumed=True)
-    if own not in started:
+    if claims.holds(latest) and not finished.holds(latest):
+        work_off(latest, resumed=True)
+    if not claims.holds(own):
+        starts.write_text(str(started + 1), f"{own} {max(own, highest, key=int)}")
         claims.write(own, ready(unclaimed()))
         work_off(own, resumed=False)
     return unclaimed()

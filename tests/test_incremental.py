@@ -118,7 +118,7 @@ def test_announced_files_are_marked_only_once_loaded_and_never_loaded_twice(spar
         ledger.upsert(frame(spark, [(name, 0, 0, message_id) for name in names], ledger.schema))
 
     announce(1)
-    with interrupted(Folder, "touch", when=lambda folder, _: folder.path.endswith("_finished")):
+    with interrupted(Folder, "touch", when=lambda folder, _: "/_finished/" in folder.path):
         incremental.ingest_announced_files(ledger, store, target)
     assert_rows(ledger.read().select("status"), [(0,)] * 4)
 
