@@ -17,7 +17,6 @@ from feedweir import queries
 from feedweir.feeds import FEED_PREFIXES, FEEDS, LANDING_BUCKET
 from feedweir.operators.manifests import DEFAULT_MAX_DAY, DEFAULT_MIN_DAY
 from feedweir.operators.orders import BIG_ORDER_THRESHOLD
-from feedweir.operators.readings import with_date
 from feedweir.plans.archive import archive_day_range, archive_prefix, resume_archive, run_archive
 from feedweir.plans.estimates import (
     estimates_table,
@@ -26,10 +25,10 @@ from feedweir.plans.estimates import (
     upsert_estimates,
 )
 from feedweir.plans.incremental import ingest_announced_files, ingest_new_files
-from feedweir.plans.ingest import ingest_csv, ingest_feeds, scan_feed, set_aside_table
+from feedweir.plans.ingest import ingest_csv, ingest_feeds, set_aside_table
 from feedweir.plans.inventory import take_inventory
 from feedweir.plans.ledger import dead_letter_table, ledger_table
-from feedweir.plans.maintenance import compact, reload_dates
+from feedweir.plans.maintenance import compact, reload_csv
 from feedweir.plans.orders import orders_table, take_orders
 from feedweir.plans.relay import OUTPUT_PREFIX, notified_events, relay_files, relay_notifications
 from feedweir.session import build_session
@@ -217,13 +216,21 @@ def _ingest_stream(spark: SparkSession, args: Namespace) -> None:
     stream_ingest_files(spark, FEEDS[args.feed], *places, args.every).awaitTermination()
 
 
-@command("reload feed source target first_day last_day --schema --by-position")
+@command("reload feed source target first_day last_day --schema --by-position --by-name")
 def _reload(spark: SparkSession, args: Namespace) -> None:
     """Replace a range of dates by what the CSV files now hold for them."""
-    feed = FEEDS[args.feed]
-    lines = scan_feed(spark, feed, args.source, _schema(args), not args.by_position)
-    rows = with_date(lines, feed)
-    print(f"{reload_dates(rows, args.target, args.first_day, args.last_day)} rows reloaded")
+    report = reload_csv(
+        spark,
+        FEEDS[args.feed],
+        args.source,
+        args.target,
+        args.first_day,
+        args.last_day,
+        schema=_schema(args),
+        check_headers=not args.by_position,
+        by_name=args.by_name,
+    )
+    print(f"{report.rows_valid} rows reloaded, {report.files_set_aside} files set aside")
 
 
 @command("compact target --output")

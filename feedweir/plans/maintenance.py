@@ -11,10 +11,12 @@ from feedweir.feeds import Feed
 from feedweir.functions.times import date_from_timestamp
 from feedweir.operators.readings import device_readings
 from feedweir.operators.relational import latest_per_key
+from feedweir.plans.ingest import IngestReport, ingest_csv
 from feedweir.scratch import materialize
 from feedweir.sources.dated_table import (
     dates_of,
     read_dated,
+    rebalanced,
     restore_interrupted,
     rewrite_dates,
     stored_dates,
@@ -35,6 +37,23 @@ def reload_dates(rows: DataFrame, target: str, start: date, end: date) -> int:
     return write_by_date(in_range, target, "replace_dates").rows_valid
 
 
+def reload_csv(
+    spark: SparkSession, feed: Feed, source: str, target: str, start: date, end: date, **settings
+) -> IngestReport:
+    """``reload_dates`` from a CSV tree, which is read as ``ingest_csv`` does with its ``settings``.
+
+    So differing headers are matched by name. The new dates lack the lines of the files that are
+    then set aside; the report counts those files, and the rows within the range.
+    """
+
+    def in_range(rows: DataFrame) -> DataFrame:
+        return rebalanced(rows.where(F.col("date").between(start, end)))
+
+    return ingest_csv(
+        spark, feed, source, target, mode="replace_dates", layout=in_range, **settings
+    )
+
+
 def merge_corrections(lines: DataFrame, feed: Feed, target: str) -> DataFrame:
     """Merge lines into a table with one reading per device and time, and return that table.
 

@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedweir.feeds import POLLUTION
-from feedweir.plans.maintenance import compact, merge_corrections, reload_dates
+from feedweir.plans.maintenance import compact, merge_corrections, reload_csv, reload_dates
 from feedweir.sources import dated_table
 from feedweir.sources.dated_table import read_dated, unshuffled, write_by_date
-from tests.support import assert_rows, data_files, frame, interrupted
+from tests.support import assert_rows, data_files, frame, interrupted, put_all
 
 DATED = "value double, date date"
 MONDAY, TUESDAY, FRIDAY = date(2024, 3, 4), date(2024, 3, 5), date(2024, 3, 8)
@@ -35,6 +35,20 @@ def test_a_reload_replaces_its_dates_and_no_others(spark, path):
     assert files_of(path, MONDAY) == monday
 
 
+def test_a_reload_from_files_goes_on_past_changed_headers(spark, store, path):
+    write_by_date(frame(spark, [(1.0, MONDAY), (2.0, TUESDAY)], "pm25 double, date date"), path)
+    files = {
+        "a.csv": f"time_date,pm25\n{MONDAY},7\n{TUESDAY},8\n",
+        "b.csv": f"PM25,time_date\n9,{FRIDAY}\n",
+        "timeless.csv": "pm25,pm10\n1,2\n",
+    }
+    put_all(store, "landing", {name: text.encode() for name, text in files.items()})
+    report = reload_csv(spark, POLLUTION, f"{store.root}/landing", path, TUESDAY, FRIDAY)
+    assert (report.rows_valid, report.files_set_aside) == (2, 1)
+    table = read_dated(spark, path).select("pm25", "date")
+    assert_rows(table, [(1.0, MONDAY), (8.0, TUESDAY), (9.0, FRIDAY)])
+
+
 def test_a_correction_wins_whole_and_a_replay_does_not_undo_it(spark, path):
     def lines(*rows):
         full = [
