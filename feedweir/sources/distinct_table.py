@@ -29,6 +29,7 @@ _MAX_PUSHED_RANGES = 100
 _MICROS_PER_HOUR = 3_600_000_000
 _MICROS_PER_DAY = 24 * _MICROS_PER_HOUR
 _EPOCH = date(1970, 1, 1)
+_TEXT_UP_TO_HOUR = len("yyyy-MM-dd HH")
 # A date may have one more file for so many bytes, which bounds a batch's share of the rewriting.
 _BYTES_PER_SPARE_FILE = 4 << 20
 
@@ -41,12 +42,17 @@ def _any_of(conditions: list[Column]) -> Column:
 
 @dataclass(frozen=True)
 class DistinctTable:
-    """Holds each distinct row once. ``time``, if any, is a timestamp on the row's ``date``."""
+    """Holds each distinct row once. ``time`` is a timestamp on the row's ``date``.
+
+    With ``time_is_text`` it is the text that the date was read from. A repeated row repeats that
+    text, so ranges of texts find it whatever their format; they can't be given a reach.
+    """
 
     spark: SparkSession
     path: str
     key: str
-    time: str | None
+    time: str
+    time_is_text: bool = False
     spare_files: int = 32
 
     def __post_init__(self) -> None:
@@ -97,9 +103,13 @@ class DistinctTable:
         rows = materialize(rows.distinct(), "incoming")
         self.append(self.unseen(rows, self.near(rows)))
 
+    def _period(self, length: int) -> Column:
+        """Groups rows that are close in time: timestamps by that length, and texts by the hour."""
+        time = F.col(self.time)
+        return time.substr(1, _TEXT_UP_TO_HOUR) if self.time_is_text else slot(time, length)
+
     def _sorted(self, rows: DataFrame) -> DataFrame:
-        quarter_hour = [slot(F.col(self.time), HOUR // 4)] if self.time else []
-        return rebalanced(rows).sortWithinPartitions("date", *quarter_hour, self.key)
+        return rebalanced(rows).sortWithinPartitions("date", self._period(HOUR // 4), self.key)
 
     def _rewrite(self, dates: list[date]) -> None:
         schema = stored_schema(self.spark, self.path)
@@ -109,18 +119,24 @@ class DistinctTable:
 
     def _ranges(self, rows: DataFrame) -> list[Row]:
         """Spans of time that cover ``rows``: by date with their keys, or else without, by hour."""
-        micros = F.unix_micros(self.time) if self.time else F.unix_date("date") * _MICROS_PER_DAY
-        span = F.min(micros).alias("first"), F.max(micros).alias("last")
+        midnight, time = F.unix_date("date") * _MICROS_PER_DAY, F.col(self.time)
+        micros = midnight if self.time_is_text else F.unix_micros(time)
+        span = [F.min(micros).alias("first"), F.max(micros).alias("last")]
+        if self.time_is_text:
+            # Broken UTF-8 wouldn't come back from Python as it was, and so can't be a bound.
+            is_sound = F.bool_and(F.is_valid_utf8(time))
+            span.append(F.when(is_sound, F.array(F.min(time), F.max(time))).alias("texts"))
         keyed = rows.select("date", self.key).distinct()
         if keyed.limit(_MAX_PUSHED_KEYS + 1).count() <= _MAX_PUSHED_KEYS:
             return rows.groupBy("date").agg(*span, F.collect_set(self.key).alias("keys")).collect()
-        by_hour = rows.groupBy(F.floor(micros / _MICROS_PER_HOUR)).agg(*span)
+        by_hour = rows.groupBy("date", self._period(HOUR)).agg(*span)
         if len(hours := by_hour.take(_MAX_PUSHED_RANGES + 1)) <= _MAX_PUSHED_RANGES:
             return hours
         return rows.groupBy("date").agg(*span).collect()
 
     def _within(self, span: Row, reach: int) -> Column:
-        ends = (F.timestamp_micros(F.lit(end)) for end in (span.first - reach, span.last + reach))
-        in_time = F.col(self.time).between(*ends) if self.time else F.lit(True)
+        stamps = [F.timestamp_micros(F.lit(end)) for end in (span.first - reach, span.last + reach)]
+        ends = span.texts if self.time_is_text else stamps
+        in_time = F.col(self.time).between(*ends) if ends else F.lit(True)
         key = F.col(self.key)
         return in_time & (key.isin(span["keys"]) | key.isNull()) if "keys" in span else in_time

@@ -31,7 +31,9 @@ PAIRS_SCHEMA = (
 
 
 def _readings_table(spark: SparkSession, feed: Feed, path: str) -> DistinctTable:
-    return DistinctTable(spark, path, feed.device, "timestamp" if feed.counts_nanos else None)
+    if feed.counts_nanos:
+        return DistinctTable(spark, path, feed.device, "timestamp")
+    return DistinctTable(spark, path, feed.device, feed.time, time_is_text=True)
 
 
 def stream_ingest(

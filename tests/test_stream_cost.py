@@ -3,6 +3,8 @@
 from collections import Counter
 from datetime import datetime, timedelta
 
+import pytest
+
 from feedweir.feeds import SENSOR
 from feedweir.plans.ingest import set_aside_table
 from feedweir.sources import dated_table
@@ -46,6 +48,22 @@ def test_a_late_file_of_one_device_reads_one_page_for_each_quarter_hour(spark, t
     assert 3 <= rows_scanned(table.near(readings(spark, [7], 0, 1439))) <= 2 * 2000
 
 
+@pytest.mark.parametrize("stations", [10, 1200])
+def test_lines_timed_by_text_read_back_only_their_own_hours(spark, tmp_path, stations):
+    table = DistinctTable(spark, f"{tmp_path}/table", "station", "at", time_is_text=True)
+
+    def lines(*times):
+        rows = [(station, at, START.date()) for station in range(stations) for at in times]
+        return frame(spark, rows, "station bigint, at string, date date")
+
+    times = [" 2024-03-31", "2024-3-31T07:00", *(f"2024-03-31 {h:02}:10:00" for h in range(24))]
+    table.add(lines(*times[:-1]))
+    assert stations <= rows_scanned(table.near(lines(*times[-2:]))) <= 2 * 2000
+    assert rows_scanned(table.near(lines("2024-03-31T23:59"))) <= 2000
+    table.add(lines(*times[:3], *times[-2:]))
+    assert read_dated(spark, table.path).count() == stations * len(times)
+
+
 def test_a_merge_of_files_that_was_stopped_is_finished_before_the_next_lookup(spark, tmp_path):
     table = DistinctTable(spark, f"{tmp_path}/table", "device", "at", spare_files=1)
 
