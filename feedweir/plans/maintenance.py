@@ -71,7 +71,8 @@ def merge_corrections(lines: DataFrame, feed: Feed, target: str) -> DataFrame:
 
     def merge(stored: DataFrame) -> DataFrame:
         versions = stored.unionByName(incoming)
-        latest = latest_per_key(versions, keys, ["uploaded_at", *feed.measurements])
+        # With the date among the keys, a filter on it gets below the shuffle.
+        latest = latest_per_key(versions, [*keys, "date"], ["uploaded_at", *feed.measurements])
         return latest.select(*incoming.columns)
 
     rewrite_dates(spark, target, incoming.schema, dates_of(incoming), merge)

@@ -172,15 +172,21 @@ def rewrite_dates(
 ) -> None:
     """Replace the rows of ``dates`` by ``merge`` of them, losing none if the run stops halfway.
 
-    Spark swaps a date's folder by removing it and then renaming the new one. So the result is
-    first saved under ``_rewrites``, where the next call finds it after a stop and merges it back
-    in. For that, ``merge`` must not mind seeing a row twice, and must give distinct rows.
+    Spark swaps a date's folder by removing it and then renaming the new one. So the result for the
+    stored dates is first saved under ``_rewrites``, where the next call finds it after a stop and
+    merges it back in. New dates have nothing to lose, and are written only once. ``merge`` must
+    treat each date on its own, must not mind seeing a row twice, and must give distinct rows.
     """
-    dates = {*dates, *restore_interrupted(spark, path)}
-    rewrites = Folder(spark, path) / "_rewrites"
+    restored = restore_interrupted(spark, path)
+    stored = {*dates, *restored}.intersection(stored_dates(spark, path))
+    is_stored, rewrites = F.col("date").isin(*stored), Folder(spark, path) / "_rewrites"
+    rows = merge(empty_table(spark, schema)).where(~is_stored)
     with rewrites.subfolder_until_done("rows") as saved:
-        append_table(merge(read_dated(spark, path, schema, dates)), saved.path)
-        (rewrites / "started").touch(saved.name)
-        write_by_date(spark.read.schema(schema).parquet(saved.path), path, "replace_dates", layout)
+        if stored:
+            merged = merge(read_dated(spark, path, schema, stored))
+            append_table(merged.where(is_stored), saved.path)
+            (rewrites / "started").touch(saved.name)
+            rows = rows.unionByName(spark.read.schema(schema).parquet(saved.path))
+        write_by_date(rows, path, "replace_dates", layout)
         for name in unfinished_rewrites(spark, path):
             (rewrites / "finished").touch(name)

@@ -66,6 +66,21 @@ def test_a_correction_wins_whole_and_a_replay_does_not_undo_it(spark, path):
     assert_rows(table.select("date", "pm25"), [(MONDAY, None), (TUESDAY, math.nan), (FRIDAY, 7.0)])
 
 
+def test_only_stored_dates_are_saved_before_a_merge_and_a_stop_loses_none(spark, path):
+    def lines(pm25, *days):
+        rest = (pm25, 1.0, 1.0, 1.0, "f", datetime(2024, 3, 10))
+        rows = [(1, "a", f"{day} 10:00:00", *rest) for day in days]
+        return frame(spark, rows, "pollution_readings")
+
+    merge_corrections(lines(1.0, MONDAY), POLLUTION, path)
+    with interrupted(dated_table, "write_by_date"):
+        merge_corrections(lines(2.0, MONDAY, FRIDAY), POLLUTION, path)
+    [saved] = dated_table.unfinished_rewrites(spark, path)
+    assert_rows(spark.read.parquet(f"{path}/_rewrites/{saved}").select("date"), [(MONDAY,)])
+    table = merge_corrections(lines(2.0, FRIDAY), POLLUTION, path)
+    assert_rows(table.select("date", "pm25"), [(MONDAY, 2.0), (FRIDAY, 2.0)])
+
+
 def test_compaction_removes_only_identical_rows(spark, path, tmp_path):
     rows = [(math.nan, MONDAY), (None, MONDAY), (1.0, MONDAY), (1.0, TUESDAY)]
     for _ in range(2):
