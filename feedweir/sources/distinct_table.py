@@ -40,12 +40,19 @@ def _any_of(conditions: list[Column]) -> Column:
     return _any_of(conditions[::2]) | _any_of(conditions[1::2])
 
 
+def _null_or_among(column: str, keys: list[int] | list[str]) -> Column:
+    """As one SQL expression, because ``isin`` makes several calls to the JVM for each key."""
+    literals = (f"string(X'{k.encode().hex()}')" if isinstance(k, str) else f"{k:d}" for k in keys)
+    among = F.expr(f"`{column}` IN ({', '.join(literals)})") if keys else F.lit(False)
+    return among | F.isnull(column)
+
+
 @dataclass(frozen=True)
 class DistinctTable:
-    """Holds each distinct row once. ``time`` is a timestamp on the row's ``date``.
+    """Holds each distinct row once. ``key`` is an integer or text, and ``time`` lies on ``date``.
 
-    With ``time_is_text`` it is the text that the date was read from. A repeated row repeats that
-    text, so ranges of texts find it whatever their format; they can't be given a reach.
+    That is a timestamp, or with ``time_is_text`` the text that the date was read from. A repeated
+    row repeats that text, so ranges of texts find it whatever their format; they have no reach.
     """
 
     spark: SparkSession
@@ -138,5 +145,4 @@ class DistinctTable:
         stamps = [F.timestamp_micros(F.lit(end)) for end in (span.first - reach, span.last + reach)]
         ends = span.texts if self.time_is_text else stamps
         in_time = F.col(self.time).between(*ends) if ends else F.lit(True)
-        key = F.col(self.key)
-        return in_time & (key.isin(span["keys"]) | key.isNull()) if "keys" in span else in_time
+        return in_time & _null_or_among(self.key, span["keys"]) if "keys" in span else in_time

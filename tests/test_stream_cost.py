@@ -64,6 +64,16 @@ def test_lines_timed_by_text_read_back_only_their_own_hours(spark, tmp_path, sta
     assert read_dated(spark, table.path).count() == stations * len(times)
 
 
+def test_text_keys_are_found_again_whatever_they_spell(spark, tmp_path):
+    table = DistinctTable(spark, f"{tmp_path}/table", "name", "at")
+    names = ["it's", "a\\b", "${x}", "é\n", "", None]
+    rows = [(name, START, START.date()) for name in names]
+    rows.append((None, datetime(2024, 3, 1), datetime(2024, 3, 1).date()))
+    batch = frame(spark, rows, "name string, at timestamp, date date")
+    table.add(batch)
+    assert_rows(table.near(batch), rows)
+
+
 def test_a_merge_of_files_that_was_stopped_is_finished_before_the_next_lookup(spark, tmp_path):
     table = DistinctTable(spark, f"{tmp_path}/table", "device", "at", spare_files=1)
 
