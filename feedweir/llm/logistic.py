@@ -7,23 +7,38 @@ import numpy as np
 
 _MAX_ITERATIONS = 60
 _LEAST_GAIN = 1e-6
+# One use of a word counts as 1 in a text of the usual length, and less in a longer one. The power
+# is below that of the count, so that a long passage isn't drowned by the text around it.
+_USUAL_LENGTH = 200
+_LENGTH_PADDING = 20
+_LENGTH_POWER = 0.4
+# Chance gives a G statistic this large to about one word in twenty million.
+_CERTAIN_EVIDENCE = 30.0
+# The few dense inputs can't memorise anything, so they bear only this share of the penalty.
+_DENSE_PENALTY_SHARE = 0.02
 
 
 @dataclass(frozen=True)
 class WordCounts:
-    """A sparse matrix: each ``row`` holds the word with the hash ``word`` ``count`` times."""
+    """A sparse matrix: each ``row`` holds the word with the hash ``word`` ``count`` times.
+
+    ``lengths`` has one entry per row: the number of words in its text.
+    """
 
     row: np.ndarray
     word: np.ndarray
     count: np.ndarray
+    lengths: np.ndarray
 
     def restricted(self, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The rows, columns and damped counts of the words in a sorted vocabulary."""
         is_known = np.zeros(max(self.word.max(initial=0), vocabulary.max(initial=0)) + 1, bool)
         is_known[vocabulary] = True
         known = is_known[self.word]
-        value = 1 + np.log(self.count[known], dtype=np.float32)
-        return self.row[known].astype(np.intp), vocabulary.searchsorted(self.word[known]), value
+        row = self.row[known].astype(np.intp)
+        dilution = ((self.lengths + _LENGTH_PADDING) / _USUAL_LENGTH) ** _LENGTH_POWER
+        value = np.sqrt(self.count[known]) / dilution[row]
+        return row, vocabulary.searchsorted(self.word[known]), value
 
 
 def sum_by(group: np.ndarray, values: np.ndarray, groups: int) -> np.ndarray:
@@ -50,18 +65,27 @@ class LinearModel:
 
 
 def fit_logistic(
-    words: WordCounts, dense: np.ndarray, labels: np.ndarray, penalty: float, min_evidence: float
+    words: WordCounts,
+    dense: np.ndarray,
+    labels: np.ndarray,
+    penalty: float,
+    min_evidence: float,
+    min_lift: float = 1.0,
+    balanced: bool = False,
 ) -> LinearModel:
     """Fit the rows whose label is 0 or 1, and not NaN, with a squared penalty on the weights.
 
-    A word enters only if the G statistic of its association with the label reaches
-    ``min_evidence``. Without that, the many rare words would memorise the sample.
+    A word enters if its association with the label is beyond chance, or if it is ``min_lift`` times
+    as common in the rows labelled 1 and its G statistic reaches ``min_evidence``. The other rare
+    words would memorise the sample. With ``balanced``, both labels weigh the same in total.
     """
-    vocabulary = _telling_words(words, labels, min_evidence)
+    vocabulary = _telling_words(words, labels, min_evidence, min_lift)
     row, column, value = words.restricted(vocabulary)
-    counted, target, split = ~np.isnan(labels), np.nan_to_num(labels), len(vocabulary)
+    counted = _equal_class_weights(labels) if balanced else ~np.isnan(labels)
+    target, split = np.nan_to_num(labels), len(vocabulary)
     # Common and rare words get steps of like effect, which saves most of the iterations.
     norms = np.append(np.bincount(column, value**2, split), (dense**2).sum(axis=0))
+    penalties = penalty * np.repeat([1, _DENSE_PENALTY_SHARE], [split, dense.shape[1]])
     scale = (1 + norms) ** -0.5
 
     def loss_and_gradient(point: np.ndarray) -> tuple[float, np.ndarray]:
@@ -70,7 +94,7 @@ def fit_logistic(
         error = counted * (_sigmoid(margin) - target)
         loss = counted @ (np.logaddexp(0, margin) - target * margin)
         gradient = np.append(np.bincount(column, value * error[row], split), error @ dense)
-        return loss + penalty / 2 * weights @ weights, scale * (gradient + penalty * weights)
+        return loss + penalties @ weights**2 / 2, scale * (gradient + penalties * weights)
 
     weights = scale * _minimize(loss_and_gradient, np.zeros(split + dense.shape[1]))
     dense_range = np.quantile(dense, [0, 1], axis=0) if len(dense) else np.zeros(2)
@@ -81,7 +105,14 @@ def _sigmoid(margin: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margin))
 
 
-def _telling_words(words: WordCounts, labels: np.ndarray, min_evidence: float) -> np.ndarray:
+def _equal_class_weights(labels: np.ndarray) -> np.ndarray:
+    half = np.count_nonzero(~np.isnan(labels)) / 2
+    return sum((labels == y) * half / max(np.count_nonzero(labels == y), 1) for y in (0, 1))
+
+
+def _telling_words(
+    words: WordCounts, labels: np.ndarray, min_evidence: float, min_lift: float
+) -> np.ndarray:
     def information(*counts: np.ndarray) -> np.ndarray:
         total = np.maximum(sum(counts), 1)
         return sum(count * np.log(np.maximum(count, 1) / total) for count in counts)
@@ -92,7 +123,10 @@ def _telling_words(words: WordCounts, labels: np.ndarray, min_evidence: float) -
     clean, marked = clean[seen].astype(np.int64), marked[seen].astype(np.int64)
     all_clean, all_marked = (np.count_nonzero(labels == y) for y in (0, 1))
     gain = information(clean, marked) + information(all_clean - clean, all_marked - marked)
-    return seen[2 * (gain - information(all_clean, all_marked)) >= min_evidence]
+    evidence = 2 * (gain - information(all_clean, all_marked))
+    one_row = 1 / max(all_clean + all_marked, 1)
+    lift = (marked / max(all_marked, 1) + one_row) / (clean / max(all_clean, 1) + one_row)
+    return seen[evidence >= np.where(lift >= min_lift, min_evidence, _CERTAIN_EVIDENCE)]
 
 
 def _minimize(

@@ -18,11 +18,12 @@ from xxhash import xxh32_intdigest
 from feedweir.llm.columns import WORD_CHARACTERS, texts_of, whole_text
 from feedweir.llm.logistic import LinearModel, WordCounts, fit_logistic, sum_by
 from feedweir.llm.sampling import training_sample
-from feedweir.llm.tasks import batch_function, list_slices
+from feedweir.llm.tasks import batch_function, list_slices, offsets_of
 from feedweir.scratch import materialize
+from feedweir.session import task_count
 
 _HASH_BITS = 22
-_STEM_LENGTH = 5
+_STEM_LENGTHS = range(3, 9)
 
 
 @dataclass(frozen=True)
@@ -32,8 +33,9 @@ class ClassifierChain:
     models: dict[str, LinearModel]
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
-        words = count_words(texts)
-        dense = _length_features(words, len(texts))
+        known = np.concatenate([model.vocabulary for model in self.models.values()])
+        words = count_words(texts, known)
+        dense = _length_features(words)
         for model in self.models.values():
             dense = np.column_stack([dense, model.probabilities(words, dense)])
         return pa.StructArray.from_arrays(list(dense.T[-len(self.models) :]), list(self.models))
@@ -44,35 +46,41 @@ class ClassifierChain:
         return batch_function(spark, self.predict, f"struct<{fields}>")(text)
 
 
-def count_words(texts: pa.Array) -> WordCounts:
-    """How often each text holds each lower-cased word and each stem, by their hashes.
+def count_words(texts: pa.Array, wanted: np.ndarray | None = None) -> WordCounts:
+    """How often each text holds each lower-cased word and stem, or just the ``wanted`` hashes.
 
-    A stem is the start of a longer word, through which its rare inflections share a weight.
+    The stems are the starts of a longer word, through which its rare inflections share weights.
     """
     spaced = pc.replace_substring_regex(pc.utf8_lower(texts), f"[^{WORD_CHARACTERS} ]+", " ")
     split = pc.ascii_split_whitespace(spaced)
     words, row = split.flatten().dictionary_encode(), pc.list_parent_indices(split).to_numpy()
-    spellings, word = words.dictionary, words.indices.to_numpy()
-    length = pc.utf8_length(spellings).to_numpy()[word]
-
-    def cells(features: pa.Array, seed: int, where: np.ndarray) -> np.ndarray:
-        hashes = map(xxh32_intdigest, features.cast(pa.large_binary()).to_pylist(), repeat(seed))
-        column = np.fromiter(hashes, np.int64) >> (32 - _HASH_BITS)
-        return row[where] << _HASH_BITS | column[word[where]]
-
-    stems = pc.utf8_slice_codeunits(spellings, 0, _STEM_LENGTH)
-    both = np.append(cells(spellings, 0, length > 0), cells(stems, 1, length > _STEM_LENGTH))
-    cell, count = np.unique(both, return_counts=True)
-    return WordCounts(*(part.astype(np.int32) for part in (*divmod(cell, 1 << _HASH_BITS), count)))
-
-
-def _length_features(words: WordCounts, rows: int) -> np.ndarray:
+    length = pc.utf8_length(words.dictionary).to_numpy()
+    stems = (pc.utf8_slice_codeunits(words.dictionary, 0, size) for size in _STEM_LENGTHS)
+    hashes = np.column_stack([_hashes(words.dictionary, 0), *(_hashes(some, 1) for some in stems)])
+    counts = length[:, None] > [0, *_STEM_LENGTHS]
+    if wanted is not None:
+        counts &= np.isin(hashes, wanted, kind="table")
+    uses = list_slices(hashes[counts], offsets_of(counts.sum(axis=1))).take(words.indices)
+    cells = row.repeat(uses.value_lengths()) << _HASH_BITS | uses.flatten().to_numpy()
+    cell, count = np.unique(cells, return_counts=True)
+    lengths = np.bincount(row[length[words.indices.to_numpy()] > 0], minlength=len(texts))
+    parts = (*divmod(cell, 1 << _HASH_BITS), count, lengths)
+    return WordCounts(*(part.astype(np.int32) for part in parts))
+
+
+def _hashes(spellings: pa.Array, seed: int) -> np.ndarray:
+    distinct = spellings.cast(pa.large_binary()).dictionary_encode()
+    hashes = map(xxh32_intdigest, distinct.dictionary.to_pylist(), repeat(seed))
+    columns = (np.fromiter(hashes, np.int64) >> (32 - _HASH_BITS)).astype(np.int32)
+    return columns[distinct.indices.to_numpy()]
+
+
+def _length_features(words: WordCounts) -> np.ndarray:
     """An intercept, and the length: a stray word means less in a long text than in a short one.
 
     The length is on a small scale, so that the penalty keeps it a correction to the words.
     """
-    length = np.log1p(sum_by(words.row, words.count, rows))
-    return np.column_stack([np.ones(rows), (length - 5) / 10])
+    return np.column_stack([np.ones(len(words.lengths)), (np.log1p(words.lengths) - 5) / 10])
 
 
 def _labelled_sample(
@@ -83,25 +91,31 @@ def _labelled_sample(
     def counted(texts: pa.Array) -> pa.Array:
         words = count_words(texts)
         cells = pa.StructArray.from_arrays([words.word, words.count], ["word", "count"])
-        return list_slices(cells, np.searchsorted(words.row, np.arange(len(texts) + 1)))
+        cells = list_slices(cells, np.searchsorted(words.row, np.arange(len(texts) + 1)))
+        return pa.StructArray.from_arrays([words.lengths, cells], ["length", "cells"])
 
     marks = F.array(*(F.max(F.col(name).cast("boolean").cast("double")) for name in categories))
     verdicts = labels.dropna(subset="doc_id").groupBy("doc_id").agg(marks.alias("marks"))
     present = verdicts.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     chosen = F.broadcast(training_sample(present, max_rows, "doc_id"))
-    cells = batch_function(docs.sparkSession, counted, "array<struct<word: int, count: int>>")
-    rows = texts_of(docs).join(chosen, "doc_id").select(
-        "doc_id", "marks", cells("text").alias("cells")
+    count = batch_function(
+        docs.sparkSession, counted, "struct<length:int, cells:array<struct<word:int, count:int>>>"
     )
-    once = rows.groupBy("doc_id").agg(F.min(F.struct("marks", "cells")).alias("row"))
-    once = materialize(once.select("doc_id", "row.*"), "labelled-sample")
-    by_hash = Window.orderBy(F.xxhash64("doc_id"))
-    places = once.select("doc_id", F.size("cells").alias("size")).withColumns(
-        {"row": F.row_number().over(by_hash) - 1, "held": F.sum("size").over(by_hash)}
+    rows = texts_of(docs).join(chosen, "doc_id").groupBy("doc_id", "marks")
+    # The texts are far smaller than their counts, so it is they that are shuffled.
+    once = rows.agg(F.min("text").alias("text")).repartition(task_count(docs.sparkSession))
+    once = once.select("doc_id", "marks", count("text").alias("counts"))
+    once = materialize(once.select("doc_id", "marks", "counts.*"), "labelled-sample")
+    # These windows see one short row per sampled document.
+    turn = F.row_number().over(Window.partitionBy("marks").orderBy(F.xxhash64("doc_id")))
+    in_turns = Window.orderBy("turn", "doc_id")
+    places = once.select("doc_id", F.size("cells").alias("size"), turn.alias("turn")).withColumns(
+        {"row": F.row_number().over(in_turns) - 1, "held": F.sum("size").over(in_turns)}
     )
     sample = once.join(F.broadcast(places.where(F.col("held") <= max_cells)), "doc_id").toArrow()
     row, columns = sample["row"].to_numpy(), pc.list_flatten(sample["cells"]).flatten()
-    words = WordCounts(row.repeat(sample["size"]), *(column.to_numpy() for column in columns))
+    lengths = sample["length"].to_numpy()[row.argsort()]
+    words = WordCounts(row.repeat(sample["size"]), *(part.to_numpy() for part in columns), lengths)
     targets = pc.list_flatten(sample["marks"]).to_numpy().reshape(-1, len(categories))
     return words, targets[row.argsort()].T
 
@@ -111,15 +125,20 @@ def train_chain(
     labels: DataFrame,
     categories: Sequence[str],
     max_rows: int = 20_000,
-    max_cells: int = 12_000_000,
+    max_cells: int = 8_000_000,
     folds: int = 5,
-    penalty: float = 0.02,
-    min_evidence: float = 15.0,
+    penalty: float = 1.0,
+    min_evidence: float = 6.0,
+    min_lift: float = 7.0,
 ) -> ClassifierChain:
     """Fit a chain on at most ``max_rows`` documents that have a row in ``labels``.
 
     Fewer are taken, each still whole, where their distinct words and stems would add up to more
-    than ``max_cells``. Those counts, of eight bytes each, are all that is collected.
+    than ``max_cells``. Those counts, of eight bytes each, are all that is collected. The
+    combinations of labels take turns at that room, so that rare ones lose the fewest documents.
+
+    ``fit_logistic`` says which words get a weight. A rare category weighs as much as its absence,
+    so the probabilities are those at even prior odds.
 
     ``labels`` has ``doc_id`` and a 0 or 1 for each category. Later models learn from out-of-fold
     probabilities of the earlier ones, and so trust them only as far as they hold on unseen text.
@@ -129,18 +148,21 @@ def train_chain(
     """
     words, targets = _labelled_sample(docs, labels, categories, max_rows, max_cells)
     pa.default_memory_pool().release_unused()
-    dense = _length_features(words, targets.shape[1])
+    dense = _length_features(words)
+
+    def fit(target: np.ndarray) -> LinearModel:
+        return fit_logistic(words, dense, target, penalty, min_evidence, min_lift, balanced=True)
+
     # Copies of a text share a fold, or each would give away the label of the others.
     fold = sum_by(words.row, words.word, len(dense)) % folds
     models = {}
     for category, target in zip(categories, targets):
-        models[category] = fit_logistic(words, dense, target, penalty, min_evidence)
+        models[category] = fit(target)
         if len(models) == len(categories):
             break
         unseen = np.zeros(len(dense))
         for held_out in (fold == number for number in range(folds)):
-            hidden = np.where(held_out, np.nan, target)
-            model = fit_logistic(words, dense, hidden, penalty, min_evidence)
+            model = fit(np.where(held_out, np.nan, target))
             unseen[held_out] = model.probabilities(words, dense)[held_out]
         dense = np.column_stack([dense, unseen])
     return ClassifierChain(models)

@@ -51,10 +51,32 @@ def test_the_next_model_learns_from_predictions_that_never_saw_the_label(spark):
     labels = spark.createDataFrame([(n, y, y, y) for n, y in enumerate(coin.tolist())], LABELS)
     docs = documents(spark, [(n, prose(n, 60)) for n in range(300)])
     with mock.patch("feedweir.llm.toxicity.fit_logistic", wraps=fit_logistic) as fit:
-        memorising = train_chain(docs, labels, CATEGORIES[:2], min_evidence=0)
+        memorising = train_chain(docs, labels, CATEGORIES[:2], min_evidence=0, min_lift=0)
     seen = score_toxicity(docs, memorising).collect()
     assert all(round(row.insult_probability) == coin[row.doc_id] for row in seen)
-    assert (fit.call_args.args[1][:, -1].round() == coin).mean() < 0.6
+    _, inputs, targets, *_ = fit.call_args.args
+    assert (inputs[:, -1].round() == targets).mean() < 0.6
+
+
+def test_unseen_inflections_of_a_few_labelled_words_are_found(spark):
+    # The offensive stem is made up for the test. No ending comes twice.
+    def text(number: int) -> str:
+        return prose(number, 60) + f" grobnik{number}" * (number % 20 == 0) + f" grobnal{number}"
+
+    labels = [(n, 0, 0, int(n % 20 == 0)) for n in range(200)]
+    docs = documents(spark, [(n, text(n)) for n in range(400)])
+    trained = train_chain(docs, spark.createDataFrame(labels, LABELS), ["toxic"])
+    kept = drop_toxic(docs, trained, ["toxic"]).select("doc_id")
+    assert bag(kept) == bag((n,) for n in range(400) if n % 20)
+
+
+def test_a_rare_label_keeps_its_documents_when_the_sample_must_shrink(spark):
+    labels = spark.createDataFrame([(n, 0, 0, int(n < 10)) for n in range(400)], LABELS)
+    docs = documents(spark, [(n, prose(n, 40)) for n in range(400)])
+    with mock.patch("feedweir.llm.toxicity.fit_logistic", wraps=fit_logistic) as fit:
+        train_chain(docs, labels, ["toxic"], max_cells=5000)
+    words, _, targets, *_ = fit.call_args.args
+    assert len(words.word) <= 5000 and len(targets) < 100 and targets.sum() == 10
 
 
 def test_odd_rows_are_scored_and_only_toxic_ones_are_dropped(spark, chain):
@@ -95,4 +117,4 @@ def test_held_out_accuracy_on_the_sample_corpus(spark):
     trained = train_chain(docs, labels.where("doc_id % 4 > 0"), ["quality", "toxic"])
     judged = score_toxicity(docs, trained).join(labels.where("doc_id % 4 = 0"), "doc_id")
     rejected = dict(judged.groupBy("toxic").agg(F.avg(F.round("toxic_probability"))).collect())
-    assert rejected[1] > 0.85 and rejected[0] < 0.01
+    assert rejected[1] > 0.9 and rejected[0] < 0.01
