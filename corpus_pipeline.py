@@ -17,17 +17,27 @@ from feedweir.scratch import materialize
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a chain trained on the folder's ``labels`` finds toxic."""
-    return drop_toxic(docs, toxicity_chain(docs, sf_dir), rejected=["toxic"])
+    """Drop the documents that a chain fitted on the folder's labelled documents finds toxic.
+
+    ``docs`` need no labels of their own. Each row is judged by its whole text, a null one being
+    empty, and stays at a probability of exactly a half, so without labels all rows stay.
+    """
+    return drop_toxic(docs, toxicity_chain(spark, sf_dir), rejected=["toxic"])
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of linked SimHash fingerprints."""
+    """Keep the document with the least id of each group of linked SimHash fingerprints.
+
+    Null, empty and blank texts form one group, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a placeholder, and recount ``n_chars`` where that changed a text."""
+    """Replace every secret by a placeholder, and recount ``n_chars`` where that changed a text.
+
+    All rows stay, repeated ones too, and a null text stays null.
+    """
     original = unused_name(docs, "original")
     scanner = train_scanner(label_strings(docs))
     redacted = redact_secrets(docs.withColumn(original, F.col("text")), scanner)
@@ -36,7 +46,10 @@ def secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document, with its ``ids``, in a sequence of 4,096 tokens."""
+    """Place every piece of every document, with its ``ids``, in a sequence of 4,096 tokens.
+
+    A null or empty text is just the end id, a long one is cut, and a repeated row is packed again.
+    """
     return pack_pieces(checksummed_pieces(docs), capacity=4096)
 
 

@@ -28,9 +28,9 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def toxicity_chain(docs: DataFrame, data_dir: str) -> ClassifierChain:
-    """A chain over the two categories that ``labels`` has: ``low_quality``, then ``toxic``."""
-    labels = read_corpus_table(docs.sparkSession, data_dir, "labels")
+def toxicity_chain(spark: SparkSession, data_dir: str) -> ClassifierChain:
+    """A chain fitted on the folder's labelled documents: ``low_quality``, then ``toxic``."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
     labels = labels.withColumn("low_quality", 1 - F.col("quality"))
     return train_chain(docs, labels, ["low_quality", "toxic"])
 
@@ -38,7 +38,7 @@ def toxicity_chain(docs: DataFrame, data_dir: str) -> ClassifierChain:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted categories, and whether it is more likely toxic than not."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    scores = score_toxicity(docs, toxicity_chain(docs, data_dir))
+    scores = score_toxicity(docs, toxicity_chain(spark, data_dir))
     return scores.withColumn("toxic", F.col("toxic_probability") > 0.5)
 
 

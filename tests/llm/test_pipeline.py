@@ -47,6 +47,14 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     )
 
 
+def test_labels_describe_the_folder_and_not_the_documents_being_filtered(spark, tmp_path):
+    labelled = [(n, prose(n) + " grobnik" * (n % 5 == 0)) for n in range(200)]
+    write_tables(spark, tmp_path, labelled, [(n, 1, int(n % 5 == 0)) for n in range(200)])
+    delivery = [(n, prose(500 + n) + " grobnik" * (n % 5 == 1)) for n in range(20)]
+    kept = corpus_pipeline.toxicity(spark, documents(spark, delivery), str(tmp_path))
+    assert bag(kept.select("doc_id")) == bag((n,) for n in range(20) if n % 5 != 1)
+
+
 def test_no_documents_give_no_sequences(spark, tmp_path):
     write_tables(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
