@@ -22,7 +22,7 @@ _DENSE_PENALTY_SHARE = 0.02
 class WordCounts:
     """A sparse matrix: each ``row`` holds the word with the hash ``word`` ``count`` times.
 
-    ``lengths`` has one entry per row: the number of words in its text.
+    The cells of a row lie together. ``lengths`` has the number of words in each row's text.
     """
 
     row: np.ndarray
@@ -32,13 +32,15 @@ class WordCounts:
 
     def restricted(self, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The rows, columns and damped counts of the words in a sorted vocabulary."""
-        is_known = np.zeros(max(self.word.max(initial=0), vocabulary.max(initial=0)) + 1, bool)
-        is_known[vocabulary] = True
-        known = is_known[self.word]
+        width = max(self.word.max(initial=0), vocabulary.max(initial=0)) + 1
+        column_of = np.full(width, -1, np.int32)
+        column_of[vocabulary] = np.arange(len(vocabulary))
+        column = column_of[self.word]
+        known = np.flatnonzero(column >= 0)
         row = self.row[known].astype(np.intp)
         dilution = ((self.lengths + _LENGTH_PADDING) / _USUAL_LENGTH) ** _LENGTH_POWER
         value = np.sqrt(self.count[known]) / dilution[row]
-        return row, vocabulary.searchsorted(self.word[known]), value
+        return row, column[known].astype(np.intp), value
 
 
 def sum_by(group: np.ndarray, values: np.ndarray, groups: int) -> np.ndarray:
@@ -87,13 +89,20 @@ def fit_logistic(
     norms = np.append(np.bincount(column, value**2, split), (dense**2).sum(axis=0))
     penalties = penalty * np.repeat([1, _DENSE_PENALTY_SHARE], [split, dense.shape[1]])
     scale = (1 + norms) ** -0.5
+    # A row's cells lie together, and runs are summed and repeated faster than scattered cells.
+    starts = np.flatnonzero(np.diff(row, prepend=-1))
+    row, cells = row[starts], np.diff(starts, append=len(row))
+    products = np.empty_like(value)
 
     def loss_and_gradient(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights = scale * point
-        margin = np.bincount(row, value * weights[column], len(dense)) + dense @ weights[split:]
+        margin = dense @ weights[split:]
+        np.multiply(weights.take(column, out=products, mode="clip"), value, out=products)
+        margin[row] += np.add.reduceat(products, starts)
         error = counted * (_sigmoid(margin) - target)
         loss = counted @ (np.logaddexp(0, margin) - target * margin)
-        gradient = np.append(np.bincount(column, value * error[row], split), error @ dense)
+        np.multiply(error[row].repeat(cells), value, out=products)
+        gradient = np.append(np.bincount(column, products, split), error @ dense)
         return loss + penalties @ weights**2 / 2, scale * (gradient + penalties * weights)
 
     weights = scale * _minimize(loss_and_gradient, np.zeros(split + dense.shape[1]))

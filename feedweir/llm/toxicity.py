@@ -6,7 +6,6 @@ model sees the words, and the probabilities of all the categories before it.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +17,15 @@ from xxhash import xxh32_intdigest
 from feedweir.llm.columns import WORD_CHARACTERS, texts_of, whole_text
 from feedweir.llm.logistic import LinearModel, WordCounts, fit_logistic, sum_by
 from feedweir.llm.sampling import training_sample
-from feedweir.llm.tasks import batch_function, list_slices, offsets_of
+from feedweir.llm.tasks import batch_function, flat_bytes, list_slices, offsets_of
 from feedweir.scratch import materialize
 from feedweir.session import task_count
 
 _HASH_BITS = 22
 _STEM_LENGTHS = range(3, 9)
+# A random code for each byte at each place of a word. Longer words start the places again.
+_PLACES = 32
+_BYTE_CODES = np.array([xxh32_intdigest(n.to_bytes(2)) for n in range(_PLACES << 8)], np.uint32)
 
 
 @dataclass(frozen=True)
@@ -55,8 +57,7 @@ def count_words(texts: pa.Array, wanted: np.ndarray | None = None) -> WordCounts
     split = pc.ascii_split_whitespace(spaced)
     words, row = split.flatten().dictionary_encode(), pc.list_parent_indices(split).to_numpy()
     length = pc.utf8_length(words.dictionary).to_numpy()
-    stems = (pc.utf8_slice_codeunits(words.dictionary, 0, size) for size in _STEM_LENGTHS)
-    hashes = np.column_stack([_hashes(words.dictionary, 0), *(_hashes(some, 1) for some in stems)])
+    hashes = _word_and_stem_hashes(words.dictionary, length)
     counts = length[:, None] > [0, *_STEM_LENGTHS]
     if wanted is not None:
         counts &= np.isin(hashes, wanted, kind="table")
@@ -68,11 +69,19 @@ def count_words(texts: pa.Array, wanted: np.ndarray | None = None) -> WordCounts
     return WordCounts(*(part.astype(np.int32) for part in parts))
 
 
-def _hashes(spellings: pa.Array, seed: int) -> np.ndarray:
-    distinct = spellings.cast(pa.large_binary()).dictionary_encode()
-    hashes = map(xxh32_intdigest, distinct.dictionary.to_pylist(), repeat(seed))
-    columns = (np.fromiter(hashes, np.int64) >> (32 - _HASH_BITS)).astype(np.int32)
-    return columns[distinct.indices.to_numpy()]
+def _word_and_stem_hashes(words: pa.Array, length: np.ndarray) -> np.ndarray:
+    """A row of hashes for each word of ``length`` code points: its own, then those of its stems.
+
+    A hash is the sum of its bytes' codes, so one running sum gives those of all prefixes.
+    """
+    data, offsets = flat_bytes(words)
+    place = (np.arange(len(data)) - offsets[:-1].repeat(np.diff(offsets))) % _PLACES
+    sums = np.cumsum(np.insert(_BYTE_CODES[place << 8 | data], 0, 0), dtype=np.uint32)
+    at_letter = sums[np.append(data & 0xC0 != 0x80, True)]
+    first = offsets_of(length)[:-1, None]
+    stems = at_letter.take(first + _STEM_LENGTHS, mode="clip") - at_letter[first]
+    # Inverting the bits keeps a stem apart from the word that is spelled like it.
+    return (np.column_stack([np.diff(sums[offsets]), ~stems]) >> 32 - _HASH_BITS).view(np.int32)
 
 
 def _length_features(words: WordCounts) -> np.ndarray:

@@ -96,6 +96,16 @@ def test_without_labels_nothing_is_dropped(spark):
     assert score_toxicity(documents(spark, []), untrained).isEmpty()
 
 
+def test_words_share_just_the_stems_that_their_spellings_do():
+    texts = ["", "éléphant", "!", "ÉLÉPHANTS", "élégant", "élé", "x" * 99, "élé élé"]
+    words = count_words(pa.array(texts))
+    held = [set(words.word[words.row == row]) for row in range(len(texts))]
+    assert [len(hashes) for hashes in held] == [0, 6, 0, 7, 5, 1, 7, 1]
+    assert [len(held[1] & hashes) for hashes in held[3:6]] == [5, 1, 0]
+    assert words.lengths.tolist() == [0, 1, 0, 1, 1, 1, 1, 2] and words.count[-1] == 2
+    assert set(count_words(pa.array(texts), np.array([*held[4]])).word) == held[4]
+
+
 def test_the_fit_reaches_the_observed_shares():
     words = count_words(pa.array(["yes"] * 100 + [""] * 100))
     labels = np.array([1.0] * 80 + [0.0] * 110 + [1.0] * 10)
