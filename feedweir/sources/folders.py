@@ -23,8 +23,11 @@ class Folder:
     def name(self) -> str:
         return self.path.rstrip("/").rpartition("/")[2]
 
+    def _java_class(self, name: str):
+        return getattr(self.spark._jvm, name)
+
     def _resolve(self):
-        location = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        location = self._java_class("org.apache.hadoop.fs.Path")(self.path)
         return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
 
     @property
@@ -40,7 +43,13 @@ class Folder:
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names directly inside that match a glob; none if the folder is missing."""
         system, location = (self / pattern)._resolve()
-        return sorted(status.getPath().getName() for status in system.globStatus(location))
+        found = system.globStatus(location)
+        if found is None:
+            return []
+        # The paths leave the JVM as one string, since each call into it costs a round trip.
+        paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        joined = self._java_class("scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
     def last_number(self) -> int:
         """The last of the files inside that count up from 1, or 0; found without listing them."""
