@@ -23,6 +23,7 @@ from feedweir.session import task_count
 
 _HASH_BITS = 22
 _STEM_LENGTHS = range(3, 9)
+_TEXTS_AT_ONCE = 200
 # A random code for each byte at each place of a word. Longer words start the places again.
 _PLACES = 32
 _BYTE_CODES = np.array([xxh32_intdigest(n.to_bytes(2)) for n in range(_PLACES << 8)], np.uint32)
@@ -103,22 +104,26 @@ def _labelled_sample(
         cells = list_slices(cells, np.searchsorted(words.row, np.arange(len(texts) + 1)))
         return pa.StructArray.from_arrays([words.lengths, cells], ["length", "cells"])
 
+    def counted_in_slices(texts: pa.Array) -> pa.Array:
+        starts = range(0, max(len(texts), 1), _TEXTS_AT_ONCE)
+        return pa.concat_arrays([counted(texts.slice(start, _TEXTS_AT_ONCE)) for start in starts])
+
     marks = F.array(*(F.max(F.col(name).cast("boolean").cast("double")) for name in categories))
     verdicts = labels.dropna(subset="doc_id").groupBy("doc_id").agg(marks.alias("marks"))
     present = verdicts.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     chosen = F.broadcast(training_sample(present, max_rows, "doc_id"))
-    count = batch_function(
-        docs.sparkSession, counted, "struct<length:int, cells:array<struct<word:int, count:int>>>"
-    )
+    counts_type = "struct<length: int, cells: array<struct<word: int, count: int>>>"
+    count = batch_function(docs.sparkSession, counted_in_slices, counts_type)
     rows = texts_of(docs).join(chosen, "doc_id").groupBy("doc_id", "marks")
     # The texts are far smaller than their counts, so it is they that are shuffled.
     once = rows.agg(F.min("text").alias("text")).repartition(task_count(docs.sparkSession))
     once = once.select("doc_id", "marks", count("text").alias("counts"))
     once = materialize(once.select("doc_id", "marks", "counts.*"), "labelled-sample")
-    # These windows see one short row per sampled document.
+    # One short row per sampled document, so ``max_rows`` bounds this task.
+    sizes = once.select("doc_id", "marks", F.size("cells").alias("size")).repartition(1)
     turn = F.row_number().over(Window.partitionBy("marks").orderBy(F.xxhash64("doc_id")))
     in_turns = Window.orderBy("turn", "doc_id")
-    places = once.select("doc_id", F.size("cells").alias("size"), turn.alias("turn")).withColumns(
+    places = sizes.select("doc_id", "size", turn.alias("turn")).withColumns(
         {"row": F.row_number().over(in_turns) - 1, "held": F.sum("size").over(in_turns)}
     )
     sample = once.join(F.broadcast(places.where(F.col("held") <= max_cells)), "doc_id").toArrow()
