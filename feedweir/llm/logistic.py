@@ -73,17 +73,18 @@ def fit_logistic(
     penalty: float,
     min_evidence: float,
     min_lift: float = 1.0,
-    balanced: bool = False,
+    balance: float = 0.0,
 ) -> LinearModel:
     """Fit the rows whose label is 0 or 1, and not NaN, with a squared penalty on the weights.
 
     A word enters if its association with the label is beyond chance, or if it is ``min_lift`` times
     as common in the rows labelled 1 and its G statistic reaches ``min_evidence``. The other rare
-    words would memorise the sample. With ``balanced``, both labels weigh the same in total.
+    words would memorise the sample. At a ``balance`` of 0 all rows weigh the same, and at 1 both
+    labels do.
     """
     vocabulary = _telling_words(words, labels, min_evidence, min_lift)
     row, column, value = words.restricted(vocabulary)
-    counted = _equal_class_weights(labels) if balanced else ~np.isnan(labels)
+    counted = ~np.isnan(labels) * _equal_class_weights(labels) ** balance
     target, split = np.nan_to_num(labels), len(vocabulary)
     # Common and rare words get steps of like effect, which saves most of the iterations.
     norms = np.append(np.bincount(column, value**2, split), (dense**2).sum(axis=0))

@@ -144,6 +144,7 @@ def train_chain(
     penalty: float = 1.0,
     min_evidence: float = 6.0,
     min_lift: float = 7.0,
+    balance: float = 0.3,
 ) -> ClassifierChain:
     """Fit a chain on at most ``max_rows`` documents that have a row in ``labels``.
 
@@ -151,8 +152,8 @@ def train_chain(
     than ``max_cells``. Those counts, of eight bytes each, are all that is collected. The
     combinations of labels take turns at that room, so that rare ones lose the fewest documents.
 
-    ``fit_logistic`` says which words get a weight. A rare category weighs as much as its absence,
-    so the probabilities are those at even prior odds.
+    ``fit_logistic`` says which words get a weight. A greater ``balance``, up to 1, finds more of a
+    rare category, and wrongly flags more documents too.
 
     ``labels`` has ``doc_id`` and a 0 or 1 for each category. Later models learn from out-of-fold
     probabilities of the earlier ones, and so trust them only as far as they hold on unseen text.
@@ -165,7 +166,7 @@ def train_chain(
     dense = _length_features(words)
 
     def fit(target: np.ndarray) -> LinearModel:
-        return fit_logistic(words, dense, target, penalty, min_evidence, min_lift, balanced=True)
+        return fit_logistic(words, dense, target, penalty, min_evidence, min_lift, balance)
 
     # Copies of a text share a fold, or each would give away the label of the others.
     fold = sum_by(words.row, words.word, len(dense)) % folds
