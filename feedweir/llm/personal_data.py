@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedweir.llm.columns import WORD, WORD_CHARACTERS, let, texts_of
+from feedweir.llm.near_copies import copy_families
 from feedweir.operators.relational import join_aggregate, join_skewed, with_computed
 from feedweir.scratch import materialize
 
@@ -124,10 +125,18 @@ def _entity_spans(texts: DataFrame, protected: Sequence[str]) -> DataFrame:
     return materialize(_located(once).where(valid), "entity-spans")
 
 
-def _revealing_terms(
+def _holders(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """Each of ``terms`` with every distinct text that has it, and that text's ``family``."""
+    uses = _likely_among(texts.select("text_key", _distinct_terms()), terms, "term")
+    held = materialize(join_skewed(uses, terms, ["term"], "left_semi").distinct(), "term-uses")
+    families = copy_families(_with_texts(held.select("text_key").distinct(), texts))
+    return materialize(join_skewed(held, families, ["text_key"]), "term-holders")
+
+
+def _revealing_uses(
     texts: DataFrame, entity_spans: DataFrame, max_disclosure: float, min_texts: int
 ) -> DataFrame:
-    """The terms that disclose more than that share of some entity's information."""
+    """Each ``text_key`` with its terms that disclose more than that share of some entity."""
     is_number = F.col("kind").isin("card", "phone")
     entity = F.when(is_number, _digits(F.col("value"))).otherwise(F.lower("value")).alias("entity")
     mentions = entity_spans.select("text_key", "copies", entity).distinct()
@@ -145,18 +154,25 @@ def _revealing_terms(
     )
 
     together = _with_texts(mentions, texts).select(
-        "entity", "with_entity", "copies", _distinct_terms()
+        "text_key", "entity", "with_entity", "copies", _distinct_terms()
     )
-    pairs = together.groupBy("entity", "with_entity", "term").agg(
+    meetings = materialize(together, "meetings")
+    pairs = meetings.groupBy("entity", "with_entity", "term").agg(
         F.count("*").alias("texts"), F.sum("copies").alias("with_both")
     )
-    supported = pairs.where(F.col("texts") >= min_texts).select("term", "with_entity", "with_both")
     uses = texts.select(_distinct_terms()).groupBy("term").agg(F.count("*").alias("with_term"))
-    counted = join_aggregate(supported.distinct(), uses, ["term"])
+    counted = join_aggregate(pairs.where(F.col("texts") >= min_texts), uses, ["term"])
     information = -F.log(F.col("with_entity") / max(texts.count(), 1))
     mutual_information = F.log(F.col("with_both") / F.col("with_term")) + information
-    revealing = counted.where(mutual_information > max_disclosure * information)
-    return materialize(revealing.select("term").distinct(), "revealing-terms")
+    suspects = counted.where(mutual_information > max_disclosure * information)
+    suspects = materialize(suspects, "suspects")
+
+    holders = _holders(texts, suspects.select("term").distinct())
+    shared = meetings.join(holders, ["text_key", "term"]).groupBy("entity", "term")
+    judged = suspects.join(shared.agg(F.count_distinct("family").alias("both")), ["entity", "term"])
+    revealing = judged.where(F.col("both") >= min_texts).select("term").distinct()
+    found = join_skewed(holders.drop("family"), revealing, ["term"], "left_semi")
+    return materialize(found, "revealing-uses")
 
 
 def _uses_of(terms: Column) -> Column:
@@ -184,10 +200,9 @@ def _uses_of(terms: Column) -> Column:
     return let(words, hits_only)
 
 
-def _term_spans(texts: DataFrame, revealing: DataFrame) -> DataFrame:
+def _term_spans(texts: DataFrame, uses: DataFrame) -> DataFrame:
     """The span of every use of a revealing term, in each distinct text."""
-    uses = _likely_among(texts.select("text_key", _distinct_terms()), revealing, "term")
-    by_text = join_skewed(uses, revealing, ["term"], "left_semi").groupBy("text_key")
+    by_text = uses.groupBy("text_key")
     affected = materialize(by_text.agg(F.collect_set("term").alias("terms")), "revealing-texts")
     found = _with_texts(affected, texts).select(
         "text_key", F.lit("term").alias("kind"), _uses_of(F.col("terms")).alias("matches")
@@ -230,16 +245,18 @@ def sanitise(
     broader: DataFrame | None = None,
     max_disclosure: float = 0.95,
     min_texts: int = 3,
-    everywhere: bool = False,
+    everywhere: bool = True,
 ) -> DataFrame:
     """Each row's ``doc_id``, its ``spans`` in code points, and its ``sanitised`` text.
 
     The entities are what ``RULES`` find, and the ``protected`` phrases in either case. Each becomes
     its kind, as in ``[EMAIL]``. A term that discloses more than ``max_disclosure`` of an entity's
-    information would undo that, and so is a span in all texts that have an entity, or with
-    ``everywhere`` in the others too. It becomes a safe ``broader`` term if that table, of ``term``
-    and ``broader``, has one, and otherwise ``[TERM]``. Any rare word seems to reveal its
-    neighbours, so a term and an entity must share ``min_texts`` different texts to count.
+    information would undo that, and so is a span in every text; turning ``everywhere`` off spares
+    those without an entity. It becomes a safe ``broader`` term if that table, of ``term`` and
+    ``broader``, has one, and otherwise ``[TERM]``.
+
+    Any rare word seems to reveal its neighbours, so a term and an entity must share ``min_texts``
+    texts to count, of which near copies are one.
 
     Spans are sorted as in ``KINDS``, then by start. Entities may overlap, and are then replaced as
     one. Whole texts are read, however long, and a null one is empty. Repeated rows and null ids
@@ -247,11 +264,11 @@ def sanitise(
     """
     texts = _keyed_texts(docs)
     entities = _entity_spans(texts, protected)
-    revealing = _revealing_terms(texts, entities, max_disclosure, min_texts)
-    searched = texts if everywhere else _with_texts(entities.select("text_key").distinct(), texts)
-    terms = _term_spans(searched, revealing).withColumn("replacement", F.lit(None).cast("string"))
+    revealing = _revealing_uses(texts, entities, max_disclosure, min_texts)
+    uses = revealing if everywhere else revealing.join(entities, "text_key", "left_semi")
+    terms = _term_spans(texts, uses).withColumn("replacement", F.lit(None).cast("string"))
     if broader is not None:
-        unsafe = revealing.union(entities.select(F.lower("value"))).distinct()
+        unsafe = revealing.select("term").union(entities.select(F.lower("value"))).distinct()
         terms = _generalised(terms.drop("replacement"), broader, unsafe)
     spans = entities.unionByName(terms, allowMissingColumns=True)
 

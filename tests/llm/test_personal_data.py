@@ -65,7 +65,7 @@ def test_terms_that_reveal_an_entity_are_generalised_or_removed_everywhere(spark
     rows += [(30, "A lone xylophone at 10.0.0.1")] * 5
     broader = [("glassblower", "artisan"), ("Zelda", "a glassblower"), (None, "x"), ("the", None)]
     taxonomy = spark.createDataFrame(broader, "term string, broader string")
-    result = by_id(sanitise(documents(spark, rows), broader=taxonomy, everywhere=True))
+    result = by_id(sanitise(documents(spark, rows), broader=taxonomy))
 
     assert result[3].sanitised == "[TERM] the artisan, 3: [EMAIL]"
     assert list(map(tuple, result[3].spans)) == [
@@ -76,7 +76,7 @@ def test_terms_that_reveal_an_entity_are_generalised_or_removed_everywhere(spark
     assert all((result[n].spans, result[n].sanitised) == ([], text) for n, text in rows[:300])
 
 
-def test_the_revealing_terms_are_those_of_a_plain_count_and_clean_texts_stay(spark):
+def test_the_revealing_terms_are_those_of_a_plain_count(spark):
     chance, protected = random.Random(7), ["blue pox", "c++ fever"]
     texts = []
     for number in range(400):
@@ -96,11 +96,24 @@ def test_the_revealing_terms_are_those_of_a_plain_count_and_clean_texts_stay(spa
 
     assert 5 < len(revealing) < 20
     for number, text in enumerate(texts):
-        hidden, named = re.subn(r"blue pox|c\+\+ fever", "[PROTECTED]", text)
-        expected = ["[TERM]" if named and word in revealing else word for word in hidden.split()]
+        hidden = re.sub(r"blue pox|c\+\+ fever", "[PROTECTED]", text)
+        expected = ["[TERM]" if word in revealing else word for word in hidden.split()]
         assert result[number].sanitised.split() == expected
 
 
+def test_the_run_searches_every_text_and_counts_near_copies_once(spark, tmp_path):
+    rows = [(n, prose(n, 10)) for n in range(100, 400)]
+    rows += [(n, f"{prose(n, 30)} quorvath q@example.org") for n in range(8)]
+    rows += [(20, "ask quorvath")]
+    rows += [(30 + n, f"{prose(30)} xylophone 10.0.0.1 {prose(40 + n, 9)}") for n in range(8)]
+    rows += [(50, f"{prose(30)} xylophone"), (51, "a xylophone")]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    result = by_id(personal_data_spans(spark, str(tmp_path)))
+
+    assert result[20].spans == "term:4:12"
+    assert {n for n, row in result.items() if "term" in row.spans} == {*range(8), 20}
+
+
 def test_long_runs_and_long_directories_stay_cheap(spark):
     directory = " ".join(f"user{n}@example.org" for n in range(5000))
     runs = ["a" * 300_000 + "@", "1" * 300_000, "1 " * 150_000, "x@y" + ".z" * 100_000]
