@@ -2,7 +2,8 @@
 
 Follows the C-sanitised model of Sanchez and Batet (2016). An entity c carries the information
 IC(c) = -log p(c), and a term t discloses PMI(c; t) = log p(c | t) - log p(c) of it, with both
-probabilities counted over all documents.
+probabilities counted over all documents. Any rare word would seem to reveal the entities of its
+text, so p(c | t) is smoothed towards p(c), the more so the less evidence ties the two together.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,6 +17,13 @@ from feedweir.operators.relational import join_aggregate, join_skewed, with_comp
 from feedweir.scratch import materialize
 
 _BLOOM_SLOT_BITS = 18
+# A shared text is one piece of evidence, or this many if the term is a name beside the mention.
+_NAME_EVIDENCE = 3
+_BESIDE_CHARACTERS = 40
+# A rare word often meets an entity once by chance, but hardly twice. So the odds of a real tie
+# are even between one piece of evidence and two, and each piece multiplies them.
+_EVEN_ODDS_EVIDENCE = 1.5
+_ODDS_PER_PIECE = 1000.0
 
 
 def _digits(value: Column) -> Column:
@@ -99,9 +107,13 @@ def _located(matches: DataFrame) -> DataFrame:
     return placed.drop("matches", "pos", "col")
 
 
-def _distinct_terms() -> Column:
+def _terms() -> Column:
     words = F.regexp_extract_all("text", F.lit(WORD), 0)
-    return F.explode(F.array_distinct(F.transform(words, lambda word: F.lower(word)))).alias("term")
+    return F.array_distinct(F.transform(words, lambda word: F.lower(word)))
+
+
+def _distinct_terms() -> Column:
+    return F.explode(_terms()).alias("term")
 
 
 def _entity_spans(texts: DataFrame, protected: Sequence[str]) -> DataFrame:
@@ -133,44 +145,87 @@ def _holders(texts: DataFrame, terms: DataFrame) -> DataFrame:
     return materialize(join_skewed(held, families, ["text_key"]), "term-holders")
 
 
-def _revealing_uses(
-    texts: DataFrame, entity_spans: DataFrame, max_disclosure: float, min_texts: int
-) -> DataFrame:
-    """Each ``text_key`` with its terms that disclose more than that share of some entity."""
+def _names_beside(spans: Column) -> Column:
+    """The words within ``spans``, and the capitalised or caseless ones beside them, as terms."""
+    # One more character on either side shows whether the outermost words are whole.
+    reach = _BESIDE_CHARACTERS + 1
+    inner, outer = f"[{WORD_CHARACTERS}]", f"[^{WORD_CHARACTERS}]"
+    name = rf"(?<={outer})[\p{{Lu}}\p{{Lt}}\p{{Lo}}]{inner}*+(?={outer})"
+    spelled = rf"(?<!{inner})\p{{L}}{inner}*+"
+
+    def around(wide: Column, span: Column) -> Column:
+        width = span["end"] - span["start"] + 2 * reach
+        context = F.decode(wide.substr(4 * span["start"] + 1, 4 * width), "UTF-32")
+        return F.concat(
+            F.regexp_extract_all(context, F.lit(name), 0),
+            F.regexp_extract_all(span["value"], F.lit(spelled), 0),
+        )
+
+    padded = F.encode(F.concat(F.lit(" " * reach), "text", F.lit(" " * reach)), "UTF-32")
+    names = let(padded, lambda wide: F.flatten(F.transform(spans, lambda span: around(wide, span))))
+    return F.transform(names, lambda word: F.lower(word))
+
+
+def _meetings(texts: DataFrame, entity_spans: DataFrame) -> DataFrame:
+    """Every entity with every term of each distinct text that has it, and that one's evidence."""
     is_number = F.col("kind").isin("card", "phone")
     entity = F.when(is_number, _digits(F.col("value"))).otherwise(F.lower("value")).alias("entity")
-    mentions = entity_spans.select("text_key", "copies", entity).distinct()
+    mentions = entity_spans.groupBy("text_key", "copies", entity).agg(
+        F.collect_list(F.struct("start", "end", "value")).alias("spans")
+    )
     entities = mentions.groupBy("entity").agg(
-        F.count("*").alias("texts"),
-        F.sum("copies").alias("with_entity"),
-        F.bit_xor(F.xxhash64("text_key")).alias("text_set"),
+        F.sum("copies").alias("with_entity"), F.bit_xor(F.xxhash64("text_key")).alias("text_set")
     )
     # Entities in just the same texts, such as those of a mirrored directory, are revealed by the
-    # same terms. One stands for all, so that such a text isn't paired with each of them.
-    alike = entities.where(F.col("texts") >= min_texts).groupBy("text_set", "texts", "with_entity")
-    mentions = join_skewed(mentions, alike.agg(F.min("entity").alias("entity")), ["entity"])
-    mentions = materialize(
-        mentions.select("text_key", "copies", "entity", "with_entity"), "mentions"
-    )
+    # same terms. They are scored as one, so that such a text isn't paired with each of them.
+    keys = ["text_key", "copies", "text_set", "with_entity"]
+    alike = join_aggregate(mentions, entities, ["entity"]).groupBy(*keys)
+    alike = materialize(alike.agg(F.flatten(F.collect_list("spans")).alias("spans")), "mentions")
+
+    def weighed(terms: Column, names: Column) -> Column:
+        parts = (_NAME_EVIDENCE, F.array_intersect(terms, names)), (1, F.array_except(terms, names))
+        return F.array(
+            *(F.struct(F.lit(n).alias("evidence"), part.alias("terms")) for n, part in parts)
+        )
 
-    together = _with_texts(mentions, texts).select(
-        "text_key", "entity", "with_entity", "copies", _distinct_terms()
-    )
-    meetings = materialize(together, "meetings")
-    pairs = meetings.groupBy("entity", "with_entity", "term").agg(
-        F.count("*").alias("texts"), F.sum("copies").alias("with_both")
+    names = _names_beside(F.col("spans"))
+    parts = let(_terms(), lambda terms: let(names, lambda named: weighed(terms, named)))
+    met = _with_texts(alike, texts).select(*keys, F.inline_outer(parts))
+    return materialize(met.select(*keys, "evidence", F.explode("terms").alias("term")), "meetings")
+
+
+def _revealing_uses(texts: DataFrame, entity_spans: DataFrame, max_disclosure: float) -> DataFrame:
+    """Each ``text_key`` with its terms that disclose more than that share of some entity."""
+    prior = F.col("with_entity") / max(texts.count(), 1)
+
+    def reveals(share: Column, evidence: Column) -> Column:
+        trust = 1 / (1 + F.pow(F.lit(_ODDS_PER_PIECE), _EVEN_ODDS_EVIDENCE - evidence))
+        smoothed = prior + trust * (share - prior)
+        return F.log(smoothed / prior) > -max_disclosure * F.log(prior)
+
+    meetings = _meetings(texts, entity_spans)
+    pairs = meetings.groupBy("text_set", "with_entity", "term").agg(
+        F.sum("copies").alias("with_both"), F.sum("evidence").alias("at_most")
     )
+    # Both filters test upper bounds of the score. They change no result, and leave few texts among
+    # which to look for near copies.
+    possible = pairs.where(reveals(F.lit(1.0), F.col("at_most")))
     uses = texts.select(_distinct_terms()).groupBy("term").agg(F.count("*").alias("with_term"))
-    counted = join_aggregate(pairs.where(F.col("texts") >= min_texts), uses, ["term"])
-    information = -F.log(F.col("with_entity") / max(texts.count(), 1))
-    mutual_information = F.log(F.col("with_both") / F.col("with_term")) + information
-    suspects = counted.where(mutual_information > max_disclosure * information)
+    share = F.col("with_both") / F.col("with_term")
+    suspects = join_aggregate(possible, uses, ["term"]).where(reveals(share, F.col("at_most")))
     suspects = materialize(suspects, "suspects")
 
     holders = _holders(texts, suspects.select("term").distinct())
-    shared = meetings.join(holders, ["text_key", "term"]).groupBy("entity", "term")
-    judged = suspects.join(shared.agg(F.count_distinct("family").alias("both")), ["entity", "term"])
-    revealing = judged.where(F.col("both") >= min_texts).select("term").distinct()
+    met = join_skewed(meetings, holders, ["text_key", "term"])
+    pieces = met.groupBy("text_set", "term", "family").agg(F.max("evidence").alias("evidence"))
+    shared = pieces.groupBy("text_set", "term").agg(
+        F.sum("evidence").alias("evidence"), F.count("*").alias("shared_families")
+    )
+    spread = holders.groupBy("term").agg(F.count_distinct("family").alias("families"))
+    judged = join_aggregate(suspects.join(shared, ["text_set", "term"]), spread, ["term"])
+    # A much copied text must not outvote the unrelated ones that have the term without the entity.
+    evidence = F.col("evidence") * F.col("shared_families") / F.col("families")
+    revealing = judged.where(reveals(share, evidence)).select("term").distinct()
     found = join_skewed(holders.drop("family"), revealing, ["term"], "left_semi")
     return materialize(found, "revealing-uses")
 
@@ -244,7 +299,7 @@ def sanitise(
     protected: Sequence[str] = (),
     broader: DataFrame | None = None,
     max_disclosure: float = 0.95,
-    min_texts: int = 3,
+    *,
     everywhere: bool = True,
 ) -> DataFrame:
     """Each row's ``doc_id``, its ``spans`` in code points, and its ``sanitised`` text.
@@ -255,8 +310,9 @@ def sanitise(
     those without an entity. It becomes a safe ``broader`` term if that table, of ``term`` and
     ``broader``, has one, and otherwise ``[TERM]``.
 
-    Any rare word seems to reveal its neighbours, so a term and an entity must share ``min_texts``
-    texts to count, of which near copies are one.
+    Every entity is scored against every term of its texts, and weak evidence is damped. A name in
+    or beside a single mention is strong evidence, and so are two shared texts. An ordinary word of
+    one shared text is weak evidence, however many exact or near copies that text has.
 
     Spans are sorted as in ``KINDS``, then by start. Entities may overlap, and are then replaced as
     one. Whole texts are read, however long, and a null one is empty. Repeated rows and null ids
@@ -264,7 +320,7 @@ def sanitise(
     """
     texts = _keyed_texts(docs)
     entities = _entity_spans(texts, protected)
-    revealing = _revealing_uses(texts, entities, max_disclosure, min_texts)
+    revealing = _revealing_uses(texts, entities, max_disclosure)
     uses = revealing if everywhere else revealing.join(entities, "text_key", "left_semi")
     terms = _term_spans(texts, uses).withColumn("replacement", F.lit(None).cast("string"))
     if broader is not None:

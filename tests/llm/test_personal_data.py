@@ -114,6 +114,23 @@ def test_the_run_searches_every_text_and_counts_near_copies_once(spark, tmp_path
     assert {n for n, row in result.items() if "term" in row.spans} == {*range(8), 20}
 
 
+def test_entities_of_one_or_two_texts_are_scored_too(spark):
+    rows = [(n, f"ask {prose(n, 10)} at example org") for n in range(100, 400)]
+    cases = {
+        "\U0001f600 Ask Quorvath at +1 555 010 0199": "\U0001f600 Ask [TERM] at [PHONE]",
+        "ask brindlemoor at brindlemoor@example.org": "ask [TERM] at [EMAIL]",
+        f"ozwick {prose(1)} 10.0.0.1": f"[TERM] {prose(1)} [IP]",
+        "ask ozwick at 10.0.0.1": "ask [TERM] at [IP]",
+        f"Xylophone {prose(2)} 10.0.0.2 Yarrowby": f"Xylophone {prose(2)} [IP] [TERM]",
+        "Marimba at 10.0.0.3": "Marimba at [IP]",
+        "a marimba": "a marimba",
+    }
+    rows += [*enumerate(cases), *[(50, "Marimba at 10.0.0.3")] * 20]
+    result = by_id(sanitise(documents(spark, rows)))
+    assert [result[n].sanitised for n in range(len(cases))] == list(cases.values())
+    assert not any(result[n].spans for n in range(100, 400))
+
+
 def test_long_runs_and_long_directories_stay_cheap(spark):
     directory = " ".join(f"user{n}@example.org" for n in range(5000))
     runs = ["a" * 300_000 + "@", "1" * 300_000, "1 " * 150_000, "x@y" + ".z" * 100_000]
