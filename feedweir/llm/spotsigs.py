@@ -26,6 +26,8 @@ ANCHORS = frozenset(
     el los las una del y es
     """.split()
 )
+# Prose hardly ever runs for this many words without an anchor.
+_LONG_STRETCH = 32
 # Keeps rounding from pruning a pair that lies exactly on the threshold.
 _SLACK = 1e-9
 # The columns that name one list of the index.
@@ -45,7 +47,8 @@ def spot_signatures(
     A signature is an anchor and a chain of the content words after it: the next one, and then every
     ``spot_distance``-th, until there are ``chain_length`` or the text ends. The start of the text
     is an anchor too. If no anchor leads to a content word, as in a list or an unknown language,
-    every word starts a chain. Case and punctuation don't count; no words give the empty set.
+    every word starts a chain. So does every word of a stretch without anchors that has at least 32
+    words or most of the text's. Case and punctuation don't count; no words give the empty set.
     """
 
     def of_words(words: Column) -> Column:
@@ -63,8 +66,20 @@ def spot_signatures(
         def unanchored(word: Column, place: Column) -> Column:
             return F.xxhash64(word, *(F.get(words, place + 1 + step) for step in steps))
 
+        def of_stretch(before: Column, after: Column) -> Column:
+            length = after - before - 1
+            places = F.sequence(before + 1, after - 1)
+            chains = F.transform(places, lambda place: unanchored(F.get(words, place), place))
+            return F.when((length >= _LONG_STRETCH) | (2 * length > F.size(words)), chains)
+
+        def between(stops: Column) -> Column:
+            bounds = F.concat(F.array(F.lit(-1)), stops), F.concat(stops, F.array(F.size(words)))
+            return F.flatten(F.array_compact(F.zip_with(*bounds, of_stretch)))
+
+        anchor_places = F.array_except(F.transform(words, lambda _, place: place), content)
         has_anchor = F.try_element_at(content, F.lit(-1)) >= F.size(content)
         spots = F.array_compact(F.transform(content, anchored))
+        spots = F.concat(spots, let(anchor_places, between))
         return F.when(has_anchor, spots).otherwise(F.transform(words, unanchored))
 
     words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORD), 0)

@@ -1,4 +1,5 @@
 import random
+from itertools import groupby
 from unittest import mock
 
 import pytest
@@ -22,9 +23,13 @@ def plain_signatures(text: str | None, length: int = 4, distance: int = 1) -> se
     words = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
     content = [place for place, word in enumerate(words) if word not in ANCHORS]
     span = length * distance
+    chains = [(word, *words[n + 1 : n + 1 + span : distance]) for n, word in enumerate(words)]
     if not any(place and words[place - 1] in ANCHORS for place in content):
-        return {(word, *words[n + 1 : n + 1 + span : distance]) for n, word in enumerate(words)}
-    return {
+        return set(chains)
+    runs = groupby(range(len(words)), lambda place: words[place] in ANCHORS)
+    stretches = [list(places) for is_anchor, places in runs if not is_anchor]
+    long = [places for places in stretches if len(places) >= 32 or 2 * len(places) > len(words)]
+    return {chains[place] for places in long for place in places} | {
         (*words[place - 1 : place], *(words[link] for link in content[n : n + span : distance]))
         for n, place in enumerate(content)
         if not place or words[place - 1] in ANCHORS
@@ -64,6 +69,23 @@ def test_likeness_is_the_jaccard_similarity_of_plain_signatures(spark, length, d
     assert [row[0] for row in rows.collect()] == expected
 
 
+def test_a_stray_anchor_does_not_hide_the_long_stretches_around_it(spark):
+    def items(start: int, end: int) -> str:
+        return " | ".join(f"item{n}" for n in range(start, end))
+
+    pairs = [
+        (items(0, 200), f"{items(0, 60)} the {items(60, 130)} of {items(130, 200)}"),
+        (items(0, 28), f"{items(0, 26)} the end"),
+        (f"the {items(0, 200)}", f"the {items(0, 4)} {items(300, 496)}"),
+    ]
+    sets = [spot_signatures(F.col(side)) for side in ("one", "other")]
+    rows = spark.createDataFrame(pairs, "one string, other string").select(likeness(*sets))
+    interrupted, new_tail, only_same_start = (row[0] for row in rows.collect())
+    assert interrupted > 0.9
+    assert new_tail > 0.6
+    assert only_same_start < 0.01
+
+
 def test_sets_of_too_different_lengths_are_pruned(spark):
     sets = F.array(F.lit(1)), F.array(F.lit(1), F.lit(2))
     assert tuple(
