@@ -151,5 +151,7 @@ def ingest_announced_files(
     def if_loaded(count: str) -> Column:
         return F.when(F.col("status") == STATUS_LOADED, F.coalesce(count, F.lit(0))).alias(count)
 
-    report = ledger.read().withColumns(address).join(counted.read(), "object_key", "left")
+    # The counts have a row per file, but compress so well that Spark would broadcast them.
+    row_counts = counted.read().hint("merge")
+    report = ledger.read().withColumns(address).join(row_counts, "object_key", "left")
     return report.select("filename", "status", if_loaded("rows_in"), if_loaded("rows_valid"))

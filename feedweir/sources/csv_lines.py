@@ -1,6 +1,7 @@
 """The lines of the CSV files in a manifest, each with its own file's header.
 
-Only the headers are read in Python. The files themselves go to Spark's own readers.
+Spark's file sources keep every path and its status in the driver. So tasks fetch the small files
+themselves, and only those worth splitting go to Spark's reader. Spark cuts all of them into lines.
 """
 
 import codecs
@@ -17,8 +18,7 @@ from feedweir.operators.relational import join_skewed, union_all
 from feedweir.scratch import materialize, materialize_measuring
 from feedweir.session import task_count
 from feedweir.sources.object_store import ObjectStore
-from feedweir.sources.objects import SOURCE, all_succeeded, object_read, per_object
-from feedweir.sources.tables import empty_table
+from feedweir.sources.objects import SOURCE, object_read, per_object
 
 _MAX_HEADER_BYTES = 1 << 20
 
@@ -55,12 +55,11 @@ def _with_files(scanned: DataFrame, files: DataFrame) -> DataFrame:
     return joined.where(F.when(F.isnull("object_key"), unknown).otherwise(True)).drop("uri")
 
 
-def _whole_files(files: DataFrame, paths: list[str]) -> DataFrame:
-    spark = files.sparkSession
-    contents = empty_table(spark, "uri string, content binary")
-    if paths:
-        contents = spark.read.format("binaryFile").load(paths).select(file_uri(), "content")
-    return data_lines(_with_files(contents, files.select("uri", *SOURCE)))
+def _whole_files(store: ObjectStore, files: DataFrame) -> DataFrame:
+    fetched = object_read(store, files.select(*SOURCE, "size_bytes"))
+    failure = F.raise_error(F.format_string("Could not read %s/%s: %s", *SOURCE, "error"))
+    content = F.when(F.isnull("error"), F.col("content")).otherwise(failure)
+    return data_lines(fetched.select(*SOURCE, content.alias("content")))
 
 
 def _split_files(files: DataFrame, paths: list[str]) -> DataFrame:
@@ -85,32 +84,31 @@ def read_csv_lines(
 ) -> DataFrame:
     """The ``data_lines`` of distinct files that ``probe_csv`` could read, with bucket and key.
 
-    Spark is given ``files_at_once`` paths at a time, so that its index of them stays bounded. A
-    file over ``whole_file_bytes`` is read by lines, and by many tasks. A failed read fails the job,
+    A file of up to ``whole_file_bytes`` is read whole by a task, and its name stays on the
+    executors. A larger one is read by lines, and by many tasks; Spark is given ``files_at_once`` of
+    those paths at a time, so that its index of them stays bounded. A failed read fails the job,
     because going on would leave a file half loaded.
     """
     spark = files.sparkSession
-    # By default Spark starts a task for each path, only to learn its size.
-    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", task_count(spark))
     # Hadoop takes a colon in a name for the end of a scheme, so the store reads such files itself.
     has_colon = F.col("uri").rlike("^[^/]*+(?://[^/]*+)?+/.*:")
-    counts = F.array(F.count("*"), F.count_if(has_colon))
-    files, (count, with_colon) = materialize_measuring(files, "csv-files", counts)
-    parts = []
-    if with_colon:
-        contents = all_succeeded(object_read(store, files.where(has_colon).select(*SOURCE)))
-        parts, files = [data_lines(contents)], files.where(~has_colon)
-    places = files.select("uri", (F.col("size_bytes") > whole_file_bytes).alias("is_large"))
+    to_split = (F.col("size_bytes") > whole_file_bytes) & ~has_colon
+    files, count = materialize_measuring(files, "csv-files", F.count_if(to_split))
+    whole = _whole_files(store, files.where(~to_split))
+    if not count:
+        return whole
+    # By default Spark starts a task for each path, only to learn its size.
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", task_count(spark))
+    large = files.where(to_split)
+    places = large.select("uri")
 
     def read(some: Sequence[Row]) -> DataFrame:
         uris = [file.uri for file in some]
-        own = files.where(F.col("uri").between(min(uris, default=""), max(uris, default="")))
-        small = _whole_files(own, _literal_paths([file for file in some if not file.is_large]))
-        large = _literal_paths([file for file in some if file.is_large])
-        return small.unionByName(_split_files(own, large)) if large else small
+        own = large.where(F.col("uri").between(min(uris), max(uris)))
+        return _split_files(own, _literal_paths(some))
 
     if count <= files_at_once:
-        return union_all([read(places.collect()), *parts])
+        return union_all([whole, read(places.collect())])
     ranges = places.repartitionByRange(count // files_at_once + 1, "uri")
     chunks = batched(ranges.sortWithinPartitions("uri").toLocalIterator(), files_at_once)
-    return union_all([*(materialize(read(some), "csv-lines") for some in chunks), *parts])
+    return union_all([whole, *(materialize(read(some), "csv-lines") for some in chunks)])
