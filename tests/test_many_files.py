@@ -7,6 +7,7 @@ import pytest
 from feedweir.feeds import LANDING_BUCKET, WEATHER
 from feedweir.operators.notifications import STATUS_LOADED, STATUS_NEW
 from feedweir.plans.incremental import ingest_announced_files
+from feedweir.plans.ingest import ingest_feeds
 from feedweir.plans.ledger import ledger_table
 from feedweir.session import task_count
 from feedweir.sources.csv_lines import probe_csv, read_csv_lines
@@ -50,3 +51,12 @@ def test_a_file_that_vanishes_after_its_probe_fails_the_read(spark, store):
     os.remove(f"{store.root}/b/goes")
     with pytest.raises(Exception, match="Could not read b/goes"):
         lines.count()
+
+
+def test_a_tree_may_hold_more_files_than_the_driver_could_list(spark, store, tmp_path, many_keys):
+    store.put(LANDING_BUCKET, f"{WEATHER.prefix}timeless.csv", b"station_id\n1\n")
+    files = list_buckets(spark, store, [LANDING_BUCKET], "raw/")
+    report, count = ingest_feeds(store, files, f"{tmp_path}/tables")[WEATHER], len(many_keys)
+    assert (report.rows_in, report.rows_valid, report.files_set_aside) == (count, count, 1)
+    stored = read_dated(spark, f"{tmp_path}/tables/weather")
+    assert_rows(stored.select("station_id"), zip(range(count)))
