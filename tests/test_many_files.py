@@ -7,7 +7,7 @@ import pytest
 from feedweir.feeds import LANDING_BUCKET, WEATHER
 from feedweir.operators.notifications import STATUS_LOADED, STATUS_NEW
 from feedweir.plans.incremental import ingest_announced_files
-from feedweir.plans.ingest import ingest_feeds
+from feedweir.plans.ingest import ingest_feeds, scan_by_position
 from feedweir.plans.ledger import ledger_table
 from feedweir.session import task_count
 from feedweir.sources.csv_lines import probe_csv, read_csv_lines
@@ -60,3 +60,14 @@ def test_a_tree_may_hold_more_files_than_the_driver_could_list(spark, store, tmp
     assert (report.rows_in, report.rows_valid, report.files_set_aside) == (count, count, 1)
     stored = read_dated(spark, f"{tmp_path}/tables/weather")
     assert_rows(stored.select("station_id"), zip(range(count)))
+
+
+def test_a_scan_names_only_its_large_files_to_the_driver(spark, store, many_keys):
+    large, count = f"{WEATHER.prefix}large.csv", len(many_keys)
+    long_lines = (f"{count + n},{'a' * 100_000}" for n in range(90))
+    store.put(LANDING_BUCKET, large, "\n".join([",".join(WEATHER.columns), *long_lines]).encode())
+    lines = scan_by_position(spark, store, LANDING_BUCKET, WEATHER.prefix, WEATHER)
+    indexed = [os.path.basename(path) for path in lines.inputFiles() if path.endswith(".csv")]
+    assert indexed == ["large.csv"]
+    expected = [(f"{n}", n >= count) for n in range(count + 90)]
+    assert_rows(lines.select("station_id", "header_ok"), expected)
