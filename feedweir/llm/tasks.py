@@ -19,10 +19,22 @@ def _limit_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES)
 
 
+def _release_memory() -> None:
+    """Give back what Arrow has freed. Workers are reused, and would carry it into later jobs."""
+    pa.default_memory_pool().release_unused()
+
+
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` over batches of a few megabytes, however long the rows are."""
     _limit_batches(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+
+    def on_batches(batches: Batches) -> Batches:
+        for result in function(batches):
+            _release_memory()
+            yield result
+        _release_memory()
+
+    return rows.mapInArrow(on_batches, schema)
 
 
 def batch_function(
@@ -32,7 +44,9 @@ def batch_function(
     _limit_batches(spark)
 
     def on_batch(values: pa.Array) -> pa.Array:
-        return function(values)
+        result = function(values)
+        _release_memory()
+        return result
 
     return F.arrow_udf(on_batch, return_type)
 

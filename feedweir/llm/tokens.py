@@ -4,11 +4,12 @@ import json
 import os
 from collections.abc import Callable
 from functools import partial
-from itertools import batched, repeat
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -22,8 +23,6 @@ _WORDWISE_NORMALISERS = (
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
-# What Python needs for a remembered word, beside its text and its ids.
-_BYTES_PER_ENTRY = 110
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -35,7 +34,9 @@ class WordwiseEncoder:
     """Cuts texts where no token can cross, and remembers the ids of the words between the cuts.
 
     ``find_cuts`` says for each gap between two bytes whether it is such a place. ``encode_words``
-    gives a list of ids per word. All words are forgotten once they take ``memory_bytes``.
+    gives a list of ids per word. Words and ids are kept in two Arrow arrays, as Python objects
+    would take several times the room. Adding to the arrays copies them, so all words are forgotten
+    once two copies take ``memory_bytes``.
     """
 
     def __init__(
@@ -56,7 +57,7 @@ class WordwiseEncoder:
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_slices(data, cuts).dictionary_encode()
-        by_word = self._ids_of(words.dictionary.to_pylist()).take(words.indices)
+        by_word = self._ids_of(words.dictionary).take(words.indices)
         ids = by_word.values.to_numpy()
         offsets = by_word.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)].astype(np.int64)
         if end_id is None:
@@ -64,23 +65,24 @@ class WordwiseEncoder:
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
     def _forget(self) -> None:
-        self._places: dict[bytes, int] = {}
+        self._words = pa.array([], pa.large_binary())
         self._ids = pa.array([], pa.list_(pa.int32()))
-        self._held_bytes = 0
 
-    def _ids_of(self, words: list[bytes]) -> pa.ListArray:
-        if self._held_bytes > self._memory_bytes:
+    def _ids_of(self, words: pa.Array) -> pa.ListArray:
+        if 2 * (self._words.nbytes + self._ids.nbytes) > self._memory_bytes:
             self._forget()
-        places = np.fromiter(map(self._places.get, words, repeat(-1)), np.int64, len(words))
+        # The remembered words are sought among the batch's, so that they need no index.
+        in_batch = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        known = np.flatnonzero(in_batch >= 0)
+        places = np.full(len(words), -1)
+        places[in_batch[known]] = known
         unknown = np.flatnonzero(places < 0)
         if len(unknown):
-            new_words = [words[index] for index in unknown.tolist()]
-            new_ids = self._encode_words([word.decode() for word in new_words])
+            new_words = words.take(unknown)
+            new_ids = self._encode_words(new_words.cast(pa.large_string()).to_pylist())
             places[unknown] = len(self._ids) + np.arange(len(unknown))
             self._ids = pa.concat_arrays([self._ids, new_ids])
-            self._places.update(zip(new_words, places[unknown].tolist()))
-            self._held_bytes += sum(map(len, new_words)) + new_ids.nbytes
-            self._held_bytes += _BYTES_PER_ENTRY * len(new_words)
+            self._words = pa.concat_arrays([self._words, new_words])
         return self._ids.take(places)
 
 
@@ -94,7 +96,8 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
     table = np.zeros((256, 256), bool)
     table[ord("!") :, list(b" \t\r\n")] = True
     table[np.ix_([code for code in range(128) if chr(code).isalpha()], list(b".,;:!?"))] = True
-    cuts = table.ravel().take(byte_pairs(data))
+    # Unlike ``take``, indexing makes no 64-bit copy of the pairs.
+    cuts = table.ravel()[byte_pairs(data)]
     # The white space beyond ASCII begins with these bytes, and a run of it must stay whole.
     cuts[1:] &= data[:-2] != 0xC2
     cuts[2:] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)

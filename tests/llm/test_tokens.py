@@ -1,4 +1,5 @@
 import json
+import tracemalloc
 from functools import cache
 from pathlib import Path
 
@@ -60,3 +61,27 @@ def test_words_are_encoded_once_until_the_memory_is_full(memory_bytes, expected)
     by_length = WordwiseEncoder(lambda data: data[1:] == ord(" "), lengths, memory_bytes)
     assert encoded(by_length, ["a bb bb"]) == encoded(by_length, ["a bb bb"]) == [[1, 3, 3]]
     assert asked == expected
+
+
+def test_a_remembered_word_takes_little_more_than_its_text_and_its_ids():
+    asked = []
+
+    def numbers(words):
+        asked.append(len(words))
+        return pa.array([[int(word)] for word in words], pa.list_(pa.int32()))
+
+    def check(some):
+        assert encoded(by_number, ["".join(f" {n}" for n in some)]) == [list(some)]
+
+    by_number = WordwiseEncoder(lambda data: data[1:] == ord(" "), numbers)
+    check(range(10))
+    in_arrow = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        for some in (range(0, 50_000, 2), range(50_000), range(50_000)[::-1]):
+            check(some)
+        held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - in_arrow
+    finally:
+        tracemalloc.stop()
+    assert asked == [10, 24_995, 24_995]
+    assert held < 40 * 50_000
